@@ -1,0 +1,150 @@
+"""Names and small files on whatever file system Spark is set up for, and scratch space on it."""
+
+import json
+import posixpath
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+class FileSystem:
+    """The Hadoop file system that holds a path. It has no way to delete on request."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(path).getFileSystem(self._settings)
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme, as listings give it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def glob(self, pattern: str) -> list[str]:
+        """The files and folders that match a pattern, in name order."""
+        found = self._fs.globStatus(self._path(pattern))
+        if not found:
+            return []
+        # The paths leave the JVM as one text, instead of in several calls each.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        return sorted(self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
+
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The names in a folder that match a pattern, in order."""
+        return [posixpath.basename(path) for path in self.glob(f"{folder}/{pattern}")]
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a new folder with a unique name, which goes away when the application ends."""
+        path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(path)
+        self._fs.deleteOnExit(self._path(path))
+        return path
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. The target's parent must exist and the target must not."""
+        destination = self._path(target)
+        if self._fs.exists(destination):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), destination):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def first_line(self, path: str) -> str | None:
+        """The first line of a possibly compressed file, or of a folder's first part with one."""
+        location = self._path(path)
+        if self._fs.getFileStatus(location).isDirectory():
+            lines = map(self.first_line, self.glob(f"{path}/[!_.]*"))
+            return next((line for line in lines if line is not None), None)
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+        codec, io = codecs.getCodec(location), self._jvm.java.io
+        with closing(self._fs.open(location)) as raw:
+            stream = codec.createInputStream(raw) if codec else raw
+            return io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine()
+
+    def create(self, path: str, text: str) -> None:
+        """Write a small new file that appears whole or not at all."""
+        draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._path(draft), False)) as stream:
+            stream.write(text.encode())
+        self.move(draft, path)
+
+
+class CommitLog:
+    """Numbered JSON records in a folder. The newest says what has been finished so far."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files = FileSystem(spark, folder)
+        self._folder = folder
+
+    def latest(self) -> dict:
+        """The newest record, or an empty one."""
+        records = self._records()
+        return json.loads(self._files.first_line(records[-1])) if records else {}
+
+    def add(self, record: dict) -> None:
+        records = self._records()
+        number = int(posixpath.basename(records[-1]).removesuffix(".json")) + 1 if records else 0
+        self._files.create(f"{self._folder}/{number:012d}.json", json.dumps(record))
+
+    def _records(self) -> list[str]:
+        return self._files.glob(f"{self._folder}/[0-9]*.json")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path under the shared checkpoint folder, good until the application ends."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = tempfile.gettempdir()
+    return f"{_scratch_root(spark, root)}/{label}-{uuid.uuid4().hex}"
+
+
+@cache
+def _scratch_root(spark: SparkSession, checkpoint_folder: str) -> str:
+    return FileSystem(spark, checkpoint_folder).make_temporary_folder(checkpoint_folder, "tickloom")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once, into a shared scratch table that outlives any executor.
+
+    This cuts the lineage like a checkpoint, and later scans can still prune columns and rows.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """List folders with one task per core rather than one per folder, unless set otherwise."""
+    if spark.conf.get(_LISTING_TASKS_SETTING, None):
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)
