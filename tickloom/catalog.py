@@ -1,0 +1,33 @@
+"""All ready-made queries by name. Each takes `(spark, data_dir)` and returns a DataFrame."""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (
+    "plans.snapshots.queries",
+    "plans.prices.queries",
+    "plans.history.queries",
+    "plans.curves.queries",
+    "plans.factors.queries",
+    "plans.exchanges.queries",
+    "plans.feeds.queries",
+    "models.queries",
+    "plans.snapshots.steps",
+    "plans.history.steps",
+)
+
+
+def named_queries() -> dict[str, Query]:
+    """The public functions of the query modules, except the `load_` helpers that they share."""
+    modules = [import_module(f"{__package__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith(("_", "load_"))
+    }

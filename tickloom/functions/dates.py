@@ -1,7 +1,8 @@
 """Dates as feeds write them, read without any help from the session's time zone.
 
 A text is readable if, after trimming spaces, it is a real day written `yyyyMMdd` or `yyyy-MM-dd`.
-The second form may go on with a space or `T`, `HH:mm:ss`, and then `Z` or an offset `+HH:mm`.
+The second form may go on with a space or `T`, `HH:mm:ss`, and then `Z` or an offset `+HH:mm`
+of up to 18 hours either way.
 """
 
 import datetime as dt
@@ -16,8 +17,8 @@ DateLike = dt.date | str | int
 
 SECONDS_PER_DAY = 86_400
 
-_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_TIME = rf"[ T]{_HOUR_MINUTE}:[0-5]\d(?:Z|[+-]{_HOUR_MINUTE})?"
+_OFFSET = r"Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00"
+_TIME = rf"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:{_OFFSET})?"
 _READABLE = rf"^(?!0000)(?:\d{{4}}-\d\d-\d\d(?:{_TIME})?|\d{{8}})\z"
 
 
@@ -45,27 +46,19 @@ def day_as_written(value: ColumnLike) -> Column:
     Going through UTC instead would move a Tokyo midnight to the day before.
     """
     text = _trimmed(value)
-    hyphenated = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    day = F.when(F.octet_length(text) == 8, hyphenated).otherwise(text.substr(1, 10))
-    return F.when(text.rlike(_READABLE), day.try_cast("date"))
+    return F.when(text.rlike(_READABLE), _iso_day(text).try_cast("date"))
 
 
 def utc_instant(value: ColumnLike) -> Column:
     """The instant in a text; null if unreadable. No time means midnight, no offset UTC."""
     text = _trimmed(value)
     length = F.octet_length(text)
-
-    def two_digits(position: int) -> Column:
-        return text.substr(position, 2).try_cast("int")
-
-    clock = two_digits(12) * 3600 + two_digits(15) * 60 + two_digits(18)
-    sign = F.when(text.substr(20, 1) == "-", -1).otherwise(1)
-    offset = sign * (two_digits(21) * 3600 + two_digits(24) * 60)
-    return F.timestamp_seconds(
-        F.unix_date(day_as_written(value)).cast("bigint") * SECONDS_PER_DAY
-        + F.when(length >= len("yyyy-MM-dd HH:mm:ss"), clock).otherwise(0)
-        - F.when(length == len("yyyy-MM-dd HH:mm:ss+HH:mm"), offset).otherwise(0)
+    with_zone = (
+        F.when(length > len("yyyy-MM-dd HH:mm:ss"), text)
+        .when(length > len("yyyy-MM-dd"), F.concat(text, F.lit("Z")))
+        .otherwise(F.concat(_iso_day(text), F.lit("T00:00:00Z")))
     )
+    return F.when(text.rlike(_READABLE), with_zone.try_cast("timestamp"))
 
 
 def utc_day(instant: ColumnLike) -> Column:
@@ -73,6 +66,11 @@ def utc_day(instant: ColumnLike) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def compact_day(day: ColumnLike) -> Column:
+    """A day written `yyyyMMdd`. Arithmetic does this several times faster than `date_format`."""
+    return F.lpad((F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).cast("string"), 8, "0")
+
+
 def month_start(value: ColumnLike) -> Column:
     """The first day of a month written `yyyyMM`, or null."""
     text = _trimmed(value)
@@ -112,5 +110,10 @@ def _day_literals(days: Iterable[dt.date]) -> str:
     return ", ".join(f"DATE '{day.isoformat()}'" for day in days)
 
 
+def _iso_day(text: Column) -> Column:
+    hyphenated = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(F.octet_length(text) == len("yyyyMMdd"), hyphenated).otherwise(text.substr(1, 10))
+
+
 def _trimmed(value: ColumnLike) -> Column:
     return F.trim(as_column(value).cast("string"))

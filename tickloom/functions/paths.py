@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnLike, as_column
-from tickloom.functions.dates import day_as_written
+from tickloom.functions.dates import compact_day, day_as_written
 
-# The tokens of a path template, each with the Spark date pattern that fills it.
-DATE_TOKENS = {"YYYY": "yyyy", "MM": "MM", "DD": "dd", "YYYYMMDD": "yyyyMMdd"}
+# The tokens of a path template, each of which is its own part of a day written YYYYMMDD.
+DATE_TOKENS = ("YYYY", "MM", "DD", "YYYYMMDD")
 
 # The file formats that can be read, each named after its suffix.
 FORMATS = ("csv", "csv.gz", "parquet", "feather")
@@ -32,7 +32,8 @@ def path_day(path: ColumnLike) -> Column:
 
 def fill_template(template: ColumnLike, day: ColumnLike, **tokens: Column) -> Column:
     """The template with its date tokens filled in. Keywords add or override tokens."""
-    dated = {name: F.date_format(day, pattern) for name, pattern in DATE_TOKENS.items()}
+    digits = compact_day(day)
+    dated = {name: digits.substr("YYYYMMDD".index(name) + 1, len(name)) for name in DATE_TOKENS}
     path = as_column(template)
     for name, value in (dated | tokens).items():
         path = F.replace(path, F.lit(f"{{{name}}}"), value)

@@ -1,11 +1,16 @@
 """Expressions along an ordered series. `series` is a window with a partition and an order."""
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnLike
 
 
+def up_to_here(series: WindowSpec) -> WindowSpec:
+    """The frame of all rows through the current one."""
+    return series.rowsBetween(Window.unboundedPreceding, 0)
+
+
 def last_rows(series: WindowSpec, rows: int) -> WindowSpec:
     """The frame of `rows` rows that ends with the current one."""
     return series.rowsBetween(1 - rows, 0)

@@ -16,7 +16,8 @@ from tickloom.plans.curves.term_structure import STANDARD_MATURITIES, constant_m
 # The decay times, in days, among which a curve's shape is sought.
 MIN_TAU, MAX_TAU = 30.0, 3650.0
 
-_GRID_POINTS = 48
+# Neighbouring grid points are 3% apart, which is fine enough to tell twin minima apart.
+_GRID_POINTS = 160
 _BASINS = 3
 _BISECTIONS = 12
 _PARAMETERS = ("level", "slope", "curvature", "tau", "rmse")

@@ -4,11 +4,11 @@ The forecast mixes the ticker's typical move over a week, a month and its whole
 of Corsi's heterogeneous autoregression (2009), with one set of weights for the whole market.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import DateLike, as_date
-from tickloom.functions.windows import last_rows
+from tickloom.functions.windows import last_rows, up_to_here
 from tickloom.operators.regression import huber_regression, linear_score
 from tickloom.plans.prices.bars import SHORT_WINDOW, ticker_days
 from tickloom.sources.storage import materialize
@@ -27,7 +27,7 @@ def forecast_volatility(bars: DataFrame, test_start: DateLike) -> DataFrame:
     spans = {
         "weekly_move": last_rows(series, 5),
         "monthly_move": last_rows(series, SHORT_WINDOW),
-        "usual_move": series.rowsBetween(Window.unboundedPreceding, 0),
+        "usual_move": up_to_here(series),
     }
     # Averaging roots keeps one split or bad print from passing for a month of turbulence.
     root = F.expr("sqrt(abs(log_return))")

@@ -14,7 +14,7 @@ PREMIA = {"beta_mkt": "premium_mkt", "beta_smb": "premium_smb", "beta_hml": "pre
 def volume_regressions(features: DataFrame, min_rows: int = 30) -> DataFrame:
     """Each ticker's least-squares fit of its log return on the four volume features."""
     slopes = {name: f"b_{name}" for name in VOLUME_FEATURES}
-    return least_squares(features, ["ticker"], TARGET, slopes).where(f"row_count >= {min_rows}")
+    return least_squares(features, "ticker", TARGET, slopes).where(f"row_count >= {min_rows}")
 
 
 def robust_volume_lines(features: DataFrame, delta: float = 0.02) -> DataFrame:
@@ -35,7 +35,7 @@ def robust_volume_lines(features: DataFrame, delta: float = 0.02) -> DataFrame:
 
 def factor_loadings(months: DataFrame, min_months: int = 12) -> DataFrame:
     """Each ticker's monthly alpha and three betas, from its monthly excess returns."""
-    fits = least_squares(months, ["ticker"], "excess_return", BETAS)
+    fits = least_squares(months, "ticker", "excess_return", BETAS)
     fits = fits.withColumnsRenamed({"row_count": "months", "intercept": "alpha"})
     return fits.where(f"months >= {min_months}")
 
@@ -44,6 +44,6 @@ def risk_premia(months: DataFrame, min_tickers: int = 5) -> DataFrame:
     """What a unit of each beta earned in each month: the second pass of Fama and MacBeth (1973)."""
     months = materialize(months.dropna(subset="excess_return"), "excess-returns")
     exposed = months.join(factor_loadings(months).select("ticker", *BETAS.values()), "ticker")
-    fits = least_squares(exposed, ["month"], "excess_return", PREMIA)
+    fits = least_squares(exposed, "month", "excess_return", PREMIA)
     fits = fits.withColumnRenamed("row_count", "tickers").drop("r_squared")
     return fits.where(f"tickers >= {min_tickers}")

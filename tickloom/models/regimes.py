@@ -1,6 +1,6 @@
 """Calm and turbulent regimes: a two-state hidden Markov model shared by all tickers.
 
-A day shows two returns, overnight and intraday, each divided by the ticker's median move of that
+A day shows two returns, overnight and intraday, each divided by the ticker's usual move of that
 kind, so a state is calm or turbulent by the ticker's own standard. Within a state both follow
 Student's t, whose tails keep a lone split or bad print from passing for a regime. The model is
 learned by expectation-maximisation: tasks run the forward-backward recursions for their tickers,
@@ -60,8 +60,8 @@ def label_regimes(series: DataFrame, model: RegimeModel) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            moves, present = _moves(batch)
-            beliefs = _forward_backward(moves, present, model)
+            beliefs = _infer(batch, model)
+            present = beliefs.present
             turbulent = beliefs.smoothed[..., 1].T[present.T]
             yield pa.record_batch(
                 {
@@ -80,8 +80,10 @@ def label_regimes(series: DataFrame, model: RegimeModel) -> DataFrame:
 
 
 class _Beliefs(NamedTuple):
-    """State probabilities by day and ticker, the expected transitions, and the log likelihood."""
+    """A chunk's returns and state probabilities by day and ticker, with their totals."""
 
+    moves: np.ndarray
+    present: np.ndarray
     filtered: np.ndarray
     smoothed: np.ndarray
     transitions: np.ndarray
@@ -92,13 +94,10 @@ def _improve(series: DataFrame, model: RegimeModel) -> tuple[RegimeModel, float]
     """One pass: a better model, and the given one's log likelihood per return."""
 
     def expectations(batch: pa.RecordBatch) -> np.ndarray:
-        moves, present = _moves(batch)
-        beliefs = _forward_backward(moves, present, model)
-        squares = np.nan_to_num(moves)[:, :, None, :] ** 2
-        discount = (DEGREES_OF_FREEDOM + 1) / (DEGREES_OF_FREEDOM + squares / model.scales**2)
-        weights = beliefs.smoothed[..., None] * discount * np.isfinite(moves)[:, :, None, :]
-        fit = np.diag([beliefs.likelihood, np.isfinite(moves).sum()])
-        return np.array([beliefs.transitions, (weights * squares).sum((0, 1)), weights.sum((0, 1)), fit])
+        beliefs = _infer(batch, model)
+        weights, squares = _weighted_squares(beliefs, model)
+        fit = np.diag([beliefs.likelihood, np.isfinite(beliefs.moves).sum()])
+        return np.array([beliefs.transitions, squares.sum((0, 1)), weights.sum((0, 1)), fit])
 
     transitions, squares, weights, fit = sum_over_chunks(series, expectations, (4, 2, 2))
     # One imagined day that agrees with the old model keeps an unseen state well defined.
@@ -108,6 +107,27 @@ def _improve(series: DataFrame, model: RegimeModel) -> tuple[RegimeModel, float]
     return RegimeModel(transitions, scales), fit[0, 0] / max(fit[1, 1], 1)
 
 
+def _infer(batch: pa.RecordBatch, model: RegimeModel) -> _Beliefs:
+    """Infer the states twice, refitting each ticker's own scale in between.
+
+    The median move overstates the scale of a ticker that was turbulent most of the time.
+    """
+    moves, present = _moves(batch)
+    weights, squares = _weighted_squares(_forward_backward(moves, present, model), model)
+    refit = np.sqrt(((squares / model.scales**2).sum((0, 2)) + 1) / (weights.sum((0, 2)) + 1))
+    beliefs = _forward_backward(moves / refit, present, model)
+    change_of_unit = (np.isfinite(moves) * np.log(refit)).sum()
+    return beliefs._replace(likelihood=beliefs.likelihood - change_of_unit)
+
+
+def _weighted_squares(beliefs: _Beliefs, model: RegimeModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each return's weight in each state, which is low for outliers, and its weighted square."""
+    moves = beliefs.moves[:, :, None, :]
+    discount = (DEGREES_OF_FREEDOM + 1) / (DEGREES_OF_FREEDOM + (moves / model.scales) ** 2)
+    weights = beliefs.smoothed[..., None] * discount
+    return np.nan_to_num(weights), np.nan_to_num(weights * moves**2)
+
+
 def _moves(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Scaled returns by day, ticker and kind, NaN if unknown, and which days the tickers have.
 
@@ -141,4 +161,4 @@ def _forward_backward(moves: np.ndarray, present: np.ndarray, model: RegimeModel
     revision = (smoothed / predicted * present[..., None])[1:].reshape(-1, 2)
     transitions = filtered[:-1].reshape(-1, 2).T @ revision * model.transitions
     likelihood = np.log((predicted * density).sum(axis=-1)).sum() + peak.sum()
-    return _Beliefs(filtered, smoothed.clip(0, 1), transitions, likelihood)
+    return _Beliefs(moves, present, filtered, smoothed.clip(0, 1), transitions, likelihood)

@@ -47,7 +47,7 @@ def kmeans(
         if len(groups) < clusters:
             centres, previous = _with_farthest_point(points, features, centres[index]), None
         elif sum(moved) <= settled_share * sum(size):
-            return previous
+            return previous if any(moved) else centres
         else:
             centres, previous = np.round(mean, _CENTRE_DECIMALS), centres
     raise RuntimeError(f"k-means has not settled in {max_steps} steps")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrays import count_at_most
 from tickloom.functions.columns import ColumnLike, as_column
 from tickloom.operators.skew import HotKeys
-from tickloom.operators.tables import with_parsed
+from tickloom.operators.tables import stack_by_name, computed_once
 from tickloom.sources.storage import materialize
 
 _SAMPLES_PER_SLICE = 32
@@ -28,8 +28,8 @@ class _Cuts(NamedTuple):
     places: Column
     size: int
 
-    def passed_by(self, place: Column, hot: HotKeys) -> Column:
-        return F.when(hot.holds(), count_at_most(self.places, place, self.size)).otherwise(0)
+    def passed_by(self, place: Column) -> Column:
+        return count_at_most(self.places, place, self.size)
 
 
 def over_series(
@@ -48,18 +48,17 @@ def over_series(
     if not hot:
         return compute(rows, Window.partitionBy(*keys).orderBy(*order))
 
-    place = _place([*keys, *order])
-    sliced = rows.withColumn("_slice", _find_cuts(rows, place, hot).passed_by(place, hot))
+    place, large = _place([*keys, *order]), rows.where(hot.holds())
+    sliced = large.withColumn("_slice", _find_cuts(large, place, hot).passed_by(place))
     within_slice = Window.partitionBy(*keys, "_slice")
     backwards = within_slice.orderBy(*[as_column(column).desc() for column in order])
     # No slice is empty, so the `reach` slices before one always supply enough rows.
     borrowed = (
-        sliced.where(hot.holds())
-        .withColumn("_from_end", F.row_number().over(backwards))
+        sliced.withColumn("_from_end", F.row_number().over(backwards))
         .where(f"_from_end <= {reach}")
         .withColumn("_slice", F.expr(f"explode(sequence(_slice + 1, _slice + {reach}))"))
     )
-    padded = sliced.unionByName(borrowed, allowMissingColumns=True)
+    padded = stack_by_name([rows.where(~hot.holds()), sliced, borrowed])
     computed = compute(padded, within_slice.orderBy(*order))
     return computed.where("_from_end IS NULL").drop("_slice", "_from_end")
 
@@ -75,38 +74,61 @@ def with_ranks(
     """
     groups = [*hot.columns, *within]
     if not hot:
-        whole_group = Window.partitionBy(*groups)
-        for value in values:
-            below, through = _local_ranks(whole_group.orderBy(value))
-            rows = rows.withColumns({f"{value}_below": below, f"{value}_through": through})
-        return rows.withColumn("group_rows", F.count("*").over(whole_group))
+        return _rank_whole_groups(rows, groups, values)
+    rows = materialize(rows.withColumn("_hot", hot.holds()), "to-rank", partition_by="_hot")
+    small, large = (rows.where(condition).drop("_hot") for condition in ("NOT _hot", "_hot"))
+    ranked = large
+    for value in values:
+        ranked = _rank_in_slices(ranked, large, hot, groups, value, row_id)
+    return _rank_whole_groups(small, groups, values).unionByName(ranked)
+
 
-    ranked = rows = materialize(rows, "to-rank")
+def _rank_whole_groups(rows: DataFrame, groups: Sequence[str], values: Sequence[str]) -> DataFrame:
+    whole_group = Window.partitionBy(*groups)
     for value in values:
-        place = _place([*groups, value])
-        cuts = _find_cuts(rows, place, hot)
-        # The cuts and the hot keys, both bounded, bound the number of slices.
-        sizes = _slice_sizes(_slice_by_value(rows.where(hot.holds()), place, cuts, hot), groups)
-        one_value = F.expr("_slice % 2 = 1")
-        salt = F.when(one_value, hot.salt([row_id]))
-        below, through = _local_ranks(Window.partitionBy(*groups, "_slice", "_salt").orderBy(value))
-        before = F.coalesce("_rows_before", F.lit(0))
-        ranked = (
-            _slice_by_value(ranked, place, cuts, hot)
-            .withColumn("_salt", salt)
-            .withColumns({"_below": below, "_through": through})
-            .withColumn("_local", F.count("*").over(Window.partitionBy(*groups, "_slice", "_salt")))
-            .join(F.broadcast(sizes), [*groups, "_slice"], "left")
-            .select(
-                *[name for name in ranked.columns if name != "group_rows"],
-                (before + F.col("_below")).alias(f"{value}_below"),
-                (before + F.when(one_value, F.col("_rows")).otherwise(F.col("_through"))).alias(
-                    f"{value}_through"
-                ),
-                F.coalesce("_group_rows", "_local").alias("group_rows"),
-            )
-        )
-    return ranked
+        by_value = whole_group.orderBy(value)
+        below, through = (F.rank().over(by_value) - 1).cast("bigint"), F.count("*").over(by_value)
+        rows = rows.withColumns({f"{value}_below": below, f"{value}_through": through})
+    return rows.withColumn("group_rows", F.count("*").over(whole_group))
+
+
+def _rank_in_slices(
+    rows: DataFrame, stored: DataFrame, hot: HotKeys, groups: Sequence[str], value: str, row_id: str
+) -> DataFrame:
+    """Rank within slices and add the sizes of earlier slices, counted on the cheaper `stored`.
+
+    Rows equal to a cut get an odd slice of their own, and those between cuts an even one. A very
+    frequent value is bound to be a cut, and since its rows all rank alike they can be salted.
+    """
+    place = _place([*groups, value])
+    cuts = _find_cuts(stored, place, hot)
+    on_cut = F.get(cuts.places, F.expr("_slice - 1")).eqNullSafe(place).cast("int")
+
+    def sliced(table: DataFrame) -> DataFrame:
+        table = computed_once(table, "_slice", cuts.passed_by(place))
+        return table.withColumn("_slice", F.expr("2 * _slice") - on_cut)
+
+    # One row per slice, of which the cuts and the hot keys allow a bounded number.
+    whole_group = Window.partitionBy(*groups)
+    sizes = (
+        sliced(stored)
+        .groupBy(*groups, "_slice")
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_end", F.sum("_size").over(whole_group.orderBy("_slice")))
+        .withColumn("_total", F.sum("_size").over(whole_group))
+    )
+    salted = sliced(rows).withColumn("_salt", F.when(F.expr("_slice % 2 = 1"), hot.salt([row_id])))
+    overall = {
+        f"{value}_below": F.expr(f"_end - _size + {value}_below"),
+        f"{value}_through": F.expr(f"if(_salt IS NULL, _end - _size + {value}_through, _end)"),
+        "group_rows": F.col("_total"),
+    }
+    return (
+        _rank_whole_groups(salted, [*groups, "_slice", "_salt"], [value])
+        .join(F.broadcast(sizes), [*groups, "_slice"])
+        .withColumns(overall)
+        .drop("_slice", "_salt", "_size", "_end", "_total")
+    )
 
 
 def _place(columns: Sequence[ColumnLike]) -> Column:
@@ -114,42 +136,11 @@ def _place(columns: Sequence[ColumnLike]) -> Column:
 
 
 def _find_cuts(rows: DataFrame, place: Column, hot: HotKeys) -> _Cuts:
-    """Sample a fixed number of rows for each piece, of which there is a bounded number."""
+    """Cut the hot keys' rows by sampling a fixed number of them for each of their pieces."""
     stride = min(_SAMPLES_PER_SLICE, hot.piece_rows)
-    sample = rows.where(hot.holds()).sample(stride / hot.piece_rows, seed=0)
+    sample = rows.sample(stride / hot.piece_rows, seed=0)
     in_order = F.sort_array(F.collect_list(place))
     spaced = F.array_distinct(F.filter(in_order, lambda _, index: (index + 1) % stride == 0))
     cuts = sample.agg(spaced.alias("places"))
     text, size = cuts.select(F.to_json("places", _EXACT_JSON), F.size("places")).first()
     return _Cuts(F.from_json(F.lit(text), cuts.schema["places"].dataType, _EXACT_JSON), size)
-
-
-def _slice_by_value(rows: DataFrame, place: Column, cuts: _Cuts, hot: HotKeys) -> DataFrame:
-    """Give the rows equal to a cut an odd slice of their own, and those between cuts an even one.
-
-    A very frequent value is bound to be a cut. Its rows all rank alike, so they can be salted.
-    """
-    on_cut = F.get(cuts.places, F.expr("_passed - 1")).eqNullSafe(place).cast("int")
-    return (
-        with_parsed(rows, "_passed", cuts.passed_by(place, hot))
-        .withColumn("_slice", F.expr("2 * _passed") - on_cut)
-        .drop("_passed")
-    )
-
-
-def _slice_sizes(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
-    whole_group = Window.partitionBy(*groups)
-    return (
-        sliced.groupBy(*groups, "_slice")
-        .agg(F.count("*").alias("_rows"))
-        .withColumns(
-            {
-                "_rows_before": F.sum("_rows").over(whole_group.orderBy("_slice")) - F.col("_rows"),
-                "_group_rows": F.sum("_rows").over(whole_group),
-            }
-        )
-    )
-
-
-def _local_ranks(by_value: WindowSpec) -> tuple[Column, Column]:
-    return (F.rank().over(by_value) - 1).cast("bigint"), F.count("*").over(by_value)

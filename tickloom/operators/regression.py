@@ -1,61 +1,96 @@
-"""Linear fits from aggregates, so that no group's rows ever meet in one task."""
+"""Linear fits from partial summaries, so that no group's rows ever meet in one task."""
 
 import warnings
-from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
+from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A feature is redundant if those before it leave less than this share of its variance.
-_COLLINEAR_SHARE = 1e-12
+# Features are collinear if, on a common scale, some mix of them is this close to nothing.
+_RANK_TOLERANCE = 1e-12
+# A task hands its summaries over when it holds those of this many keys.
+_MAX_OPEN_KEYS = 4_096
 
 
-def least_squares(
-    rows: DataFrame, keys: Sequence[str], target: str, slopes: dict[str, str]
-) -> DataFrame:
+def least_squares(rows: DataFrame, key: str, target: str, slopes: dict[str, str]) -> DataFrame:
     """Per key, the least-squares fit of `target` over the rows that have all values.
 
-    `slopes` maps each feature to the name of its coefficient. The result has the keys,
-    `row_count`, `intercept`, the slopes and `r_squared`. The last is null for a constant target,
-    and all but `row_count` are null if the coefficients are not unique.
+    `slopes` maps each feature to the name of its coefficient. The result has the key, `row_count`,
+    `intercept`, the slopes and `r_squared`. The last is null for a constant target, and all but
+    `row_count` are null if the coefficients are not unique.
+
+    Before the shuffle, each task reduces a key's rows to the small triangle of their QR
+    factorisation, and triangles combine the same way. Covariances would be simpler to add up, but
+    a single huge volume takes most of their precision.
     """
     variables = [*slopes, target]
-    size, y = len(variables), len(slopes)
-    moments = [f"avg({name}) AS mean{i}" for i, name in enumerate(variables)]
-    for (i, a), (j, b) in combinations_with_replacement(enumerate(variables), 2):
-        both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
-        moments.append(f"if({both_vary}, covar_pop({a}, {b}), 0) AS c{i}_{j}")
-    fits = rows.dropna(subset=variables).groupBy(*keys)
-    fits = fits.agg(F.count("*").alias("row_count"), *map(F.expr, moments))
-
-    carried = [*keys, "row_count", *[f"mean{i}" for i in range(size)]]
-    matrix = [f"c{min(i, j)}_{max(i, j)} AS c{i}_{j}" for i, j in product(range(size), repeat=2)]
-    fits = fits.selectExpr(*carried, *matrix, *[f"c{i}_{i} AS variance{i}" for i in range(size)])
-    carried += [f"variance{i}" for i in range(size)]
-    # Gauss-Jordan elimination leaves the slopes and the residual variance in the last column.
-    for p in range(y):
-        pivot = f"if(c{p}_{p} > {_COLLINEAR_SHARE} * variance{p}, c{p}_{p}, NULL)"
-        cells = [
-            f"c{p}_{j} / {pivot} AS c{i}_{j}"
-            if i == p
-            else f"c{i}_{j} - c{i}_{p} * c{p}_{j} / {pivot} AS c{i}_{j}"
-            for i, j in product(range(size), range(p + 1, size))
-        ]
-        fits = fits.selectExpr(*carried, *cells)
-
-    explained_mean = " + ".join(f"c{i}_{y} * mean{i}" for i in range(y))
-    return fits.selectExpr(
-        *keys,
-        "row_count",
-        f"mean{y} - ({explained_mean}) AS intercept",
-        *[f"c{i}_{y} AS {name}" for i, name in enumerate(slopes.values())],
-        f"1 - try_divide(c{y}_{y}, variance{y}) AS r_squared",
+    values = ", ".join(f"double({name})" for name in variables)
+    summaries = rows.dropna(subset=[key, *variables]).selectExpr(
+        key, "1L AS row_count", f"array(1D, {values}) AS matrix"
+    )
+    results = ["intercept", *slopes.values(), "r_squared"]
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts, triangles in _triangles(batches, len(variables) + 1):
+            matrices = [triangle.ravel() for triangle in triangles]
+            yield pa.record_batch({key: keys, "row_count": counts, "matrix": matrices})
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts, triangles in _triangles(batches, len(variables) + 1):
+            fits = np.array([_solve(triangle) for triangle in triangles])
+            columns = [pa.array(column, from_pandas=True) for column in fits.T]
+            yield pa.record_batch([keys, counts, *columns], [key, "row_count", *results])
+
+    head = f"{key} {dict(rows.dtypes)[key]}, row_count bigint"
+    return (
+        summaries.mapInArrow(reduce, f"{head}, matrix array<double>")
+        .repartition(key)
+        .sortWithinPartitions(key)
+        .mapInArrow(solve, ", ".join([head, *[f"{name} double" for name in results]]))
     )
 
 
+def _triangles(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[pa.Array, pa.Array, Sequence[np.ndarray]]]:
+    """Combine rows of key, count and flat matrix by key. Sorted input gives each key just once."""
+    open_keys: dict[object, tuple[int, np.ndarray]] = {}
+
+    def hand_over(keys: list, key_type: pa.DataType) -> tuple:
+        counts, triangles = zip(*map(open_keys.pop, keys), strict=True)
+        return pa.array(keys, key_type), pa.array(counts, pa.int64()), triangles
+
+    for batch in batches:
+        keys, counts, matrices = batch.sort_by(batch.schema.names[0]).columns
+        runs = pc.run_end_encode(keys)
+        ends = runs.run_ends.to_pylist()
+        for key, start, end in zip(runs.values.to_pylist(), [0, *ends], ends, strict=False):
+            count, triangle = open_keys.get(key, (0, np.zeros((width, width))))
+            stacked = np.append(matrices[start:end].flatten().to_numpy(), triangle)
+            count += pc.sum(counts[start:end]).as_py()
+            open_keys[key] = count, np.linalg.qr(stacked.reshape(-1, width), mode="r")
+        if len(open_keys) > _MAX_OPEN_KEYS:
+            yield hand_over(list(open_keys)[:-1], keys.type)
+    if open_keys:
+        yield hand_over(list(open_keys), keys.type)
+
+
+def _solve(triangle: np.ndarray) -> np.ndarray:
+    """The coefficients and R squared from the triangle of ones, features and target; NaN if none."""
+    lengths = np.linalg.norm(triangle, axis=0)
+    design, target = triangle[:-1, :-1], triangle[:, -1]
+    if not lengths[:-1].all() or np.linalg.norm(design / lengths[:-1], -2) < _RANK_TOLERANCE:
+        return np.full(len(triangle), np.nan)
+    spread = np.linalg.norm(target[1:])
+    r_squared = 1 - (target[-1] / spread) ** 2 if spread > _RANK_TOLERANCE * lengths[-1] else np.nan
+    return np.append(np.linalg.solve(design, target[:-1]), r_squared)
+
+
 def linear_score(coefficients: Sequence[float], features: Sequence[str]) -> Column:
     """The first coefficient plus each further one times its feature."""
     terms = zip(coefficients, ["1", *features], strict=True)
@@ -145,4 +180,4 @@ def _has_full_rank(moments: np.ndarray) -> bool:
     scale = np.sqrt(np.diag(moments))
     if not scale.all():
         return False
-    return np.linalg.eigvalsh(moments / np.outer(scale, scale))[0] > _COLLINEAR_SHARE
+    return np.linalg.eigvalsh(moments / np.outer(scale, scale))[0] > _RANK_TOLERANCE

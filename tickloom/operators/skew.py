@@ -7,13 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE_ROWS_SETTING = "spark.tickloom.pieceRows"
-DEFAULT_PIECE_ROWS = 100_000
+from tickloom.operators.tables import latest_by
+from tickloom.session import task_count
 
-# These bound what is collected and broadcast, never the result. A key beyond the largest
-# MAX_HOT_KEYS holds less than that fraction of the rows, and simply stays in one piece.
-MAX_HOT_KEYS = 8_192
-MAX_PIECES = 32_768
+# A key with no more rows than this is never worth splitting, whatever its share.
+MIN_PIECE_ROWS_SETTING = "spark.tickloom.minPieceRows"
+DEFAULT_MIN_PIECE_ROWS = 1 << 16
+
+# A piece is a quarter of a task's fair share of the rows. The number of pieces in a table bounds
+# everything that is collected or broadcast about its hot keys.
+PIECES_PER_TASK = 4
+MAX_PIECES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -50,19 +54,27 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
 
     The counts only steer how work is split, so they may come from a cheaper superset of the rows.
     """
-    piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-    sizes = dict(
-        rows.groupBy(F.xxhash64(*columns))
-        .count()
-        .where(f"count > {piece_rows}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    piece_rows = max(piece_rows, math.ceil(sum(sizes.values()) / MAX_PIECES))
+    spark = rows.sparkSession
+    least = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    piece_count = min(PIECES_PER_TASK * task_count(spark), MAX_PIECES)
+    counts = rows.select(F.xxhash64(*columns).alias("key")).rollup("key").count()
+    sizes = dict(counts.where(f"count > {least}").orderBy(F.desc("count")).take(piece_count + 1))
+    piece_rows = max(least, math.ceil(sizes.pop(None, 0) / piece_count))
     pieces = {key: math.ceil(size / piece_rows) for key, size in sizes.items() if size > piece_rows}
     return HotKeys(tuple(columns), pieces, piece_rows)
 
 
+def reduce_hot_copies(rows: DataFrame, hot: HotKeys, within: Sequence[str], order: str) -> DataFrame:
+    """Keep only a hot key's row of highest `order` for each value of `within`, before any shuffle.
+
+    Other keys pass through as they are, for a window that has to shuffle them anyway.
+    """
+    if not hot:
+        return rows
+    reduced = latest_by(rows.where(hot.holds()), [*hot.columns, *within], order)
+    return rows.where(~hot.holds()).unionByName(reduced)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

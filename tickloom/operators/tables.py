@@ -50,11 +50,11 @@ def stack_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like `withColumn`, for a costly expression that later steps filter on.
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, for a costly expression that later steps filter on or loop over.
 
-    Spark pushes a filter through a projection by copying the expression into it, which would
-    parse each text once per condition. It does not do that to the output of a generator.
+    Spark copies a projection's expression into every condition that uses it, which would parse
+    each text several times. It does not do that to the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 

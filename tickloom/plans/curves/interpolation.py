@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.skew import find_hot_keys, salted_join
-from tickloom.operators.tables import with_parsed
+from tickloom.operators.tables import computed_once
 from tickloom.plans.curves.knots import CURVE, gather_curves, usable_reporting_conflicts
 
 DAYS_PER_YEAR = 365
@@ -28,7 +28,7 @@ def with_zero_rate(rows: DataFrame) -> DataFrame:
         maturity IS NULL OR days IS NULL, NULL,
         int(least(greatest({knots_below}, 1), size(days) - 1)))"""
     return (
-        with_parsed(rows, "_upper", F.expr(upper))
+        computed_once(rows, "_upper", F.expr(upper))
         .selectExpr(
             "*",
             "days[_upper - 1] AS t1",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.windows import rolling_std
+from tickloom.operators.tables import computed_once
 from tickloom.plans.curves.interpolation import DAYS_PER_YEAR, rates_at
 from tickloom.plans.curves.knots import CURVE
 
@@ -38,10 +39,9 @@ def most_suspect_knots(curves: DataFrame) -> DataFrame:
     inner_knots = f"""transform(sequence(1, size(days) - 2), i -> struct(
         days[i] AS days, rates[i] AS rate, {expected} AS expected_rate,
         rates[i] - ({expected}) AS error))"""
+    checked = curves.where("size(days) >= 3").selectExpr(*CURVE, f"{inner_knots} AS knots")
     return (
-        curves.where("size(days) >= 3")
-        .selectExpr(*CURVE, f"{inner_knots} AS knots")
-        .withColumn("largest", F.expr("array_max(transform(knots, knot -> abs(knot.error)))"))
+        computed_once(checked, "largest", F.expr("array_max(transform(knots.error, e -> abs(e)))"))
         .withColumn("worst", F.expr("filter(knots, knot -> abs(knot.error) >= largest - 1e-12)[0]"))
         .select(*CURVE, "worst.*")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import day_as_written, next_weekday, previous_weekday, weekdays_before
 from tickloom.functions.paths import date_token, fill_template, path_day
 from tickloom.operators.skew import find_hot_keys, salted_join
-from tickloom.operators.tables import with_parsed
+from tickloom.operators.tables import computed_once
 from tickloom.sources.dated import EARLIEST_DAY
 
 
@@ -29,16 +29,17 @@ def template_files(files: DataFrame, templates: DataFrame) -> DataFrame:
     """The listed files that belong to a template, each with its `path_template` and `file_date`.
 
     Templates are never compared with paths one by one. Each is filled with the days that occur in
-    paths of its *shape*, the text with all digits zeroed, and the result is looked up by equality.
+    paths of its *shape*, the text with every number made 0, and looked up by equality.
     """
     any_day = F.lit(EARLIEST_DAY)
     templates = templates.select("path_template").dropna().distinct()
     templates = templates.withColumn("shape", _shape(fill_template("path_template", any_day)))
-    days = files.select(_shape(F.col("path")).alias("shape"), path_day("path").alias("file_date"))
+    files = computed_once(files, "file_date", path_day("path"))
+    days = files.select(_shape(F.col("path")).alias("shape"), "file_date")
     hot = find_hot_keys(templates, ["shape"])
     expected = salted_join(templates, days.distinct(), hot, ["path_template"]).drop("shape")
-    expected = with_parsed(expected, "path", fill_template("path_template", "file_date"))
-    return expected.join(files, "path")
+    expected = computed_once(expected, "path", fill_template("path_template", "file_date"))
+    return expected.join(files, ["path", "file_date"])
 
 
 def write_catalog(listing: DataFrame, templates: DataFrame, path: str) -> DataFrame:
@@ -121,4 +122,4 @@ def outages(files: DataFrame) -> DataFrame:
 
 
 def _shape(path: Column) -> Column:
-    return F.translate(path, "123456789", "000000000")
+    return F.regexp_replace(path, "[0-9]+", "0")

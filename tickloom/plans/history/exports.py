@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import day_as_written, utc_instant
 from tickloom.functions.numbers import finite
 from tickloom.functions.paths import fill_template
-from tickloom.operators.tables import with_parsed
+from tickloom.operators.tables import computed_once
 from tickloom.sources.dated import require_dated_name, scanned_file_day
 from tickloom.sources.delimited import read_written_csv
 from tickloom.sources.sinks import read_numbered, write_csv_folders, write_sorted
@@ -23,7 +23,7 @@ def split_by_day(history: DataFrame, root: str, template: str = DAY_OUTPUT_TEMPL
     """
     require_dated_name(template)
     path = fill_template(F.lit(template), "file_date")
-    rows = with_parsed(history, "file_date", day_as_written("date"))
+    rows = computed_once(history, "file_date", day_as_written("date"))
     rows = rows.select(*history.columns, F.coalesce(path, F.lit(QUARANTINE_FOLDER)).alias("path"))
     folders = write_csv_folders(rows, root, "path", expected=[QUARANTINE_FOLDER])
     folders.remove(f"{root}/{QUARANTINE_FOLDER}")

@@ -13,7 +13,7 @@ from tickloom.functions.dates import DateLike, as_instant, utc_instant
 from tickloom.functions.numbers import finite, log_change, relative_change
 from tickloom.operators.ordered import over_series
 from tickloom.operators.skew import HotKeys, find_hot_keys
-from tickloom.operators.tables import keep_listed, require_columns, with_parsed
+from tickloom.operators.tables import keep_listed, require_columns, computed_once
 from tickloom.plans.defaults import HOME_MARKET, STUDY_END, STUDY_START
 from tickloom.sources.delimited import read_csv_by_name
 from tickloom.sources.storage import materialize
@@ -54,7 +54,7 @@ def in_period(start: DateLike = STUDY_START, end: DateLike = STUDY_END) -> Colum
 
 def timed_rows(history: DataFrame) -> DataFrame:
     """The rows with a ticker and a readable date: `row_id`, `ticker`, `ts`, `close`, `volume`."""
-    timed = with_parsed(history.where("ticker IS NOT NULL"), "ts", utc_instant("date"))
+    timed = computed_once(history.where("ticker IS NOT NULL"), "ts", utc_instant("date"))
     close = finite("close").alias("close")
     return timed.where("ts IS NOT NULL").select("row_id", "ticker", "ts", close, "volume")
 

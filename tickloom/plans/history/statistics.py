@@ -7,7 +7,7 @@ from tickloom.functions.dates import day_as_written
 from tickloom.functions.numbers import correlation, varies
 from tickloom.operators.ordered import with_ranks
 from tickloom.operators.skew import HotKeys
-from tickloom.operators.tables import with_parsed
+from tickloom.operators.tables import computed_once
 from tickloom.plans.history.features import target_pairs
 
 _MIN_PAIRS = 3
@@ -64,7 +64,7 @@ def active_tickers(history: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """
     traded = history.where("ticker IS NOT NULL AND country IS NOT NULL AND volume > 0")
     months = (
-        with_parsed(traded, "day", day_as_written("date"))
+        computed_once(traded, "day", day_as_written("date"))
         .where("day IS NOT NULL")
         .groupBy("country", F.trunc("day", "month").alias("month"))
         .agg(

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tickloom.functions import returns
 from tickloom.functions.dates import DateLike, day_as_written
 from tickloom.functions.numbers import finite
-from tickloom.functions.windows import full_std, rolling_std
-from tickloom.operators.tables import latest_by, require_columns, with_parsed
+from tickloom.functions.windows import full_std, rolling_std, up_to_here
+from tickloom.operators.skew import find_hot_keys, reduce_hot_copies
+from tickloom.operators.tables import require_columns, computed_once
 from tickloom.sources.dated import read_dated_csv
 
 DAY_FILE_TEMPLATE = "{YYYYMMDD}.prices.csv.gz"
@@ -78,13 +79,20 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a ticker and a day, with a typed `date` and only finite numbers."""
     lines = lines.withColumnsRenamed(NEW_NAMES).where("ticker IS NOT NULL")
     numbers = {name: finite(name) for name, kind in lines.dtypes if kind == "double"}
-    dated = with_parsed(lines, "date", day_as_written("date")).where("date IS NOT NULL")
+    dated = computed_once(lines, "date", day_as_written("date")).where("date IS NOT NULL")
     return dated.withColumns(numbers)
 
 
 def to_bars(lines: DataFrame) -> DataFrame:
     """The corrected history: one bar per ticker and day."""
-    return latest_by(typed_lines(lines), ["ticker", "date"], "row_id")
+    hot = find_hot_keys(lines, ["ticker"])
+    return last_line_per_day(reduce_hot_copies(typed_lines(lines), hot, ["date"], "row_id"))
+
+
+def last_line_per_day(lines: DataFrame) -> DataFrame:
+    """The bars among typed lines. Windows over `ticker_days` reuse this step's shuffle and sort."""
+    next_date = F.lead("date").over(Window.partitionBy("ticker").orderBy("date", "row_id"))
+    return lines.withColumn("next_date", next_date).where("NOT next_date <=> date").drop("next_date")
 
 
 def with_returns(bars: DataFrame) -> DataFrame:
@@ -107,14 +115,17 @@ def newest_measures(bars: DataFrame, series: Sequence[str], *extras: Column) ->
     One aggregation per series takes the place of a sliding window per bar.
     """
     newest_first = Window.partitionBy(*series).orderBy(F.desc("date"))
+    # Texts ride along as grouping keys, because aggregating one would force a sort-based plan.
+    texts = [name for name, kind in bars.dtypes if kind == "string" and name not in series]
     aged = bars.withColumns(
         {
             "previous_close": F.lead("close").over(newest_first),
             "age": F.row_number().over(newest_first),
+            **{name: F.first(name).over(up_to_here(newest_first)) for name in texts},
         }
     ).withColumns(_returns())
-    newest = [name for name in aged.columns if name not in (*series, "age")]
-    return aged.groupBy(*series).agg(
+    newest = [name for name in aged.columns if name not in (*series, *texts, "age")]
+    return aged.groupBy(*series, *texts).agg(
         *[F.expr(f"min_by({name}, age) AS {name}") for name in newest],
         *[
             full_std(F.expr(f"if(age <= {size}, {value}, NULL)"), size).alias(name)

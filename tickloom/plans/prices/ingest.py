@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrays import count_at_most
 from tickloom.functions.dates import day_as_written, day_list, is_one_of
 from tickloom.functions.numbers import finite
-from tickloom.operators.tables import distinct_days, require_columns, with_parsed
+from tickloom.operators.tables import distinct_days, require_columns, computed_once
 from tickloom.plans.prices.bars import ESSENTIAL_COLUMNS, ticker_days, typed_lines
 from tickloom.sources.storage import materialize
 from tickloom.sources.stored import StoredTable
@@ -35,7 +35,7 @@ class Validation(NamedTuple):
 def with_rejection_reason(lines: DataFrame) -> DataFrame:
     """Add each line's `day`, and the first `reason` why it would spoil the returns, if any."""
     require_columns(lines, ["row_id", "file_date", *ESSENTIAL_COLUMNS])
-    lines = with_parsed(lines, "day", day_as_written("date"))
+    lines = computed_once(lines, "day", day_as_written("date"))
     # Joining on the unique row_id keeps a much repeated ticker and day from meeting in one task.
     newest = lines.groupBy("ticker", "day").agg(F.max("row_id").alias("row_id"))
     good_prices = (finite("open") > 0) & (finite("close") > 0)
@@ -99,7 +99,9 @@ def merge_day_files(lines: DataFrame, table: StoredTable, files_per_batch: int =
         new = _combined(deliveries.where(is_one_of("first_file_date", files)))
         if merged:
             new = materialize(new, "new-bars")
-            new = _combined(new.unionByName(table.read(matching=new.select("ticker", "date"))))
+            oldest = new.agg(F.min("date")).first()[0]
+            stored = table.read(new.select("ticker", "date")).where(F.col("date") >= oldest)
+            new = _combined(new.unionByName(stored))
         merged += files
         table.write(new, table.last_batch() + 1, {"merged_files": sorted(map(str, merged))})
     return table.read()
@@ -116,7 +118,7 @@ def calendar_gaps(lines: DataFrame) -> DataFrame:
         .withColumn("next_seen", F.lead("date").over(ticker_days()))
         .where("date_diff(next_seen, date) > 1")
     )
-    pauses = with_parsed(pauses, "passed", count_at_most(calendar, F.col("date"), len(days)))
+    pauses = computed_once(pauses, "passed", count_at_most(calendar, F.col("date"), len(days)))
     before_next = count_at_most(calendar, F.date_sub("next_seen", 1), len(days))
     return pauses.select(
         "ticker",

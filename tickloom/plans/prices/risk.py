@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import count_at_most
-from tickloom.functions.windows import last_rows
+from tickloom.functions.windows import last_rows, up_to_here
 from tickloom.plans.prices.bars import LONG_WINDOW, ticker_days
 
 # A volatility, or a difference between two, that is no larger than this is rounding error.
@@ -54,7 +54,7 @@ def shocks(bars: DataFrame, deviations: float = 4.0) -> DataFrame:
 def high_spells(bars: DataFrame) -> DataFrame:
     """The unbroken runs of bars in which `volatility_p21` exceeds `volatility_p60`."""
     high = f"coalesce(volatility_p21 - volatility_p60 > {NEGLIGIBLE}, false)"
-    so_far = ticker_days().rowsBetween(Window.unboundedPreceding, 0)
+    so_far = up_to_here(ticker_days())
     return (
         bars.withColumn("high", F.expr(high))
         .withColumns(
@@ -120,7 +120,7 @@ def with_ewma_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:
     if not 0 < decay < 1:
         raise ValueError("decay must lie strictly between 0 and 1")
     stretch = max(1, int(_MAX_LOG_WEIGHT / -math.log(decay)))
-    so_far = ticker_days().rowsBetween(Window.unboundedPreceding, 0)
+    so_far = up_to_here(ticker_days())
     by_stretch = Window.partitionBy("ticker").orderBy("_stretch")
     within_stretch = Window.partitionBy("ticker", "_stretch").orderBy("date")
     share = f"if(_seen = 1, 1, 1 - {decay}D)"

@@ -6,20 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import DateLike, as_date
-from tickloom.operators.tables import drop_columns, keep_listed, latest_by
+from tickloom.functions.dates import DateLike, as_date, compact_day
+from tickloom.operators.tables import drop_columns, keep_listed
 from tickloom.plans.defaults import LOOKBACK_DAYS
-from tickloom.plans.prices.bars import MEASURES, newest_measures, read_day_files, typed_lines
+from tickloom.plans.prices.bars import MEASURES, newest_measures, read_day_files, to_bars
 from tickloom.sources.delimited import read_written_csv, write_csv
 
 DROPPED_COLUMNS = ("country", "brand_name")
 
 
-def snapshot_lines(lines: DataFrame) -> DataFrame:
-    """Typed lines with just the columns that a snapshot carries."""
-    return typed_lines(drop_columns(lines, DROPPED_COLUMNS))
-
-
 def snapshot_columns(lines: DataFrame) -> list[str]:
     """The columns of the snapshots of these typed lines: their own values, then the measures."""
     return [*[name for name in lines.columns if name not in ("row_id", "file_date")], *MEASURES]
@@ -32,7 +27,7 @@ def folder_name(day: dt.date) -> str:
 
 def folder_column(day: str) -> Column:
     """`folder_name` for a date column."""
-    return F.concat(F.lit("file_date="), F.date_format(day, "yyyyMMdd"))
+    return F.concat(F.lit("file_date="), compact_day(day))
 
 
 def risk_snapshot(
@@ -49,9 +44,9 @@ def risk_snapshot(
     end = as_date(as_of)
     start = end - dt.timedelta(days=lookback_days)
     lines = keep_listed(lines, "ticker", tickers).where(F.col("file_date").between(start, end))
-    lines = snapshot_lines(lines).where(F.col("date").between(start, end))
-    newest = newest_measures(latest_by(lines, ["ticker", "date"], "row_id"), ["ticker"])
-    return newest.where(F.col("date") == end).select(snapshot_columns(lines))
+    bars = to_bars(drop_columns(lines, DROPPED_COLUMNS)).where(F.col("date").between(start, end))
+    newest = newest_measures(bars, ["ticker"])
+    return newest.where(F.col("date") == end).select(snapshot_columns(bars))
 
 
 def run_daily_snapshot(

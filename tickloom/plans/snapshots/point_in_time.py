@@ -13,19 +13,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import is_one_of
+from tickloom.functions.windows import up_to_here
 from tickloom.operators.lookback import lookback_join
-from tickloom.operators.tables import latest_by
+from tickloom.operators.skew import find_hot_keys, reduce_hot_copies
+from tickloom.operators.tables import drop_columns, spread
 from tickloom.plans.defaults import LOOKBACK_DAYS
 from tickloom.plans.prices.bars import (
     LONG_WINDOW,
     SHORT_WINDOW,
+    last_line_per_day,
     newest_measures,
     ticker_days,
+    typed_lines,
     with_returns,
     with_volatilities,
 )
 from tickloom.plans.prices.risk import NEGLIGIBLE
-from tickloom.plans.snapshots.daily import snapshot_columns, snapshot_lines
+from tickloom.plans.snapshots.daily import DROPPED_COLUMNS, snapshot_columns
 
 RESTATED_MEASURES = ("log_return", "volatility_p21", "volatility_p60")
 
@@ -43,12 +47,14 @@ _REACH = {
 
 
 def to_versions(lines: DataFrame) -> DataFrame:
-    """What each day file says about each ticker and day: its line with the highest `row_id`.
+    """What the day files say about each ticker and day, as typed lines.
 
-    The functions below read versions more than once, so store them first.
+    Of a hot ticker's lines, only each file's last word on a day is kept. The functions below read
+    versions more than once, so store them first.
     """
-    lines = snapshot_lines(lines)
-    return latest_by(lines, ["ticker", "date", "file_date"], "row_id").select(lines.columns)
+    hot = find_hot_keys(lines, ["ticker"])
+    versions = typed_lines(drop_columns(lines, DROPPED_COLUMNS))
+    return reduce_hot_copies(versions, hot, ["date", "file_date"], "row_id")
 
 
 def published_snapshots(versions: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -115,9 +121,9 @@ def _final_bars(versions: DataFrame, lookback_days: int) -> DataFrame:
         WHEN file_date > date THEN least(date_sub(file_date, 1), date_add(date, {lookback_days}))
         WHEN file_date < date THEN date_add(date, {lookback_days}) END"""
     )
-    so_far = ticker_days().rowsBetween(Window.unboundedPreceding, 0)
+    so_far = up_to_here(ticker_days())
     settled = F.coalesce(F.max(in_doubt_until).over(so_far) < F.col("date"), F.lit(True))
-    return latest_by(versions, ["ticker", "date"], "row_id").withColumn("settled", settled)
+    return last_line_per_day(spread(versions, "ticker")).withColumn("settled", settled)
 
 
 def _unsettled_days(bars: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tickloom.functions.paths import uri_decode
 from tickloom.functions.windows import full_std
 from tickloom.operators.lookback import lookback_join
 from tickloom.operators.skew import find_hot_keys, salted_join
-from tickloom.operators.tables import distinct_days, latest_by, with_parsed
+from tickloom.operators.tables import distinct_days, latest_by, computed_once
 from tickloom.plans.defaults import LOOKBACK_DAYS
 from tickloom.plans.prices.bars import SHORT_WINDOW
 from tickloom.plans.snapshots.backfill import within_reach
@@ -37,7 +37,7 @@ def run_problems(runs: DataFrame, last_file_date: dt.date | None) -> DataFrame:
         .when(F.expr("tickers IS NULL OR size(array_compact(tickers)) = 0"), "no tickers")
         .when(F.col("as_of") > last_file_date, "dated after the last file")
     )
-    dated = with_parsed(runs, "as_of", day_as_written("file_date"))
+    dated = computed_once(runs, "as_of", day_as_written("file_date"))
     return dated.select("run_id", "file_date", problem.alias("problem")).dropna(subset="problem")
 
 
@@ -125,7 +125,7 @@ def portfolio_volatility(
 
 
 def _dated(runs: DataFrame) -> DataFrame:
-    return with_parsed(runs, "as_of", day_as_written("file_date")).where("as_of IS NOT NULL")
+    return computed_once(runs, "as_of", day_as_written("file_date")).where("as_of IS NOT NULL")
 
 
 def _members(runs: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ No result depends on them: every job gives the same rows in any time zone and wi
 or off.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,16 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy on a stage that is limited by CPU, not by bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Use another default for a setting during a block. A value set by the user is respected."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

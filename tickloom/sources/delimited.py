@@ -23,7 +23,8 @@ _DIALECT = {
 # Only a field with nothing in it is null: `NA` is a ticker and `""` is an empty text. A header
 # that contradicts the schema is an error, since Spark would otherwise swap columns silently.
 READ_OPTIONS = _DIALECT | {"nullValue": "\0", "enforceSchema": "false"}
-WRITE_OPTIONS = _DIALECT | {"compression": "gzip"}
+# Digits compress hardly better at higher levels, which take several times as long.
+WRITE_OPTIONS = _DIALECT | {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def as_struct(schema: Schema) -> StructType:

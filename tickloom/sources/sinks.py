@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.tables import small_table
-from tickloom.session import task_count
+from tickloom.session import default_setting, task_count
 from tickloom.sources.delimited import WRITE_OPTIONS, read_written_csv, write_csv
 from tickloom.sources.storage import FileSystem
 
@@ -41,7 +41,9 @@ def write_csv_folders(
         return {unquote(posixpath.basename(path).partition("=")[2]): path for path in paths}
 
     by_folder = rows.withColumnRenamed(folder, _FOLDER).hint("rebalance", _FOLDER)
-    by_folder.write.partitionBy(_FOLDER).options(**WRITE_OPTIONS).csv(f"{staging}/rows")
+    # Creating many small files takes long however few bytes they hold, so keep all cores at it.
+    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB"):
+        by_folder.write.partitionBy(_FOLDER).options(**WRITE_OPTIONS).csv(f"{staging}/rows")
     sources = staged("rows")
     if without_rows := sorted(set(expected) - set(sources)):
         _write_headers(spark, without_rows, schema.names, f"{staging}/headers")

@@ -5,11 +5,13 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import default_setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -117,13 +119,13 @@ def _scratch_root(spark: SparkSession, checkpoint_folder: str) -> str:
     return FileSystem(spark, checkpoint_folder).make_temporary_folder(checkpoint_folder, "tickloom")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute rows once, into a shared scratch table that outlives any executor.
 
     This cuts the lineage like a checkpoint, and later scans can still prune columns and rows.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -137,14 +139,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with one task per core rather than one per folder, unless set otherwise."""
-    if spark.conf.get(_LISTING_TASKS_SETTING, None):
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS_SETTING)
+    return default_setting(spark, _LISTING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism))

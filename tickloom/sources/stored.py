@@ -47,7 +47,10 @@ class StoredTable:
         return self._commits.latest().get("notes", {})
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of `matching`, a table of key parts."""
+        """The current rows, or those that agree with a row of `matching`, a table of key parts.
+
+        A later filter on key columns reaches the Parquet scan.
+        """
         layers = self._commits.latest().get("layers", [])
         rows = self._scan(layers)
         if matching is not None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.plans.curves.interpolation import interpolate, with_zero_rate
 from tickloom.plans.curves.knots import CURVE, gather_curves, is_usable
 from tickloom.plans.defaults import RISK_FREE_MATURITY
-from tickloom.sources.storage import materialize
+from tickloom.sources.storage import cached, materialize
 from tickloom.sources.stored import StoredTable
 from tickloom.streaming.job import StreamJob
 
@@ -34,19 +34,20 @@ class RateAnswers(StreamJob):
         return stream.dropDuplicates(["request_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        answers = interpolate(batch, self._curves)
+        answers = interpolate(batch, self._curves).drop("days", "rates")
         answers = answers.withColumn("extrapolated", F.expr("maturity NOT BETWEEN t1 AND t2"))
-        self._answers.write(answers, number)
-        new = answers.dropna(subset=list(CURVE)).selectExpr(
-            *CURVE,
-            "1L AS requests",
-            "bigint(zero_rate IS NOT NULL) AS answered",
-            "bigint(extrapolated IS TRUE) AS extrapolated",
-            "zero_rate AS rate_sum",
-        )
-        counted = new.unionByName(self._totals.read(batch.select(*CURVE).distinct()))
-        sums = [F.sum(name).alias(name) for name in new.drop(*CURVE).columns]
-        self._totals.write(counted.groupBy(*CURVE).agg(*sums), number)
+        with cached(answers):
+            self._answers.write(answers, number)
+            new = answers.dropna(subset=list(CURVE)).selectExpr(
+                *CURVE,
+                "1L AS requests",
+                "bigint(zero_rate IS NOT NULL) AS answered",
+                "bigint(extrapolated IS TRUE) AS extrapolated",
+                "zero_rate AS rate_sum",
+            )
+            counted = new.unionByName(self._totals.read(new.select(*CURVE).distinct()))
+            sums = [F.sum(name).alias(name) for name in new.drop(*CURVE).columns]
+            self._totals.write(counted.groupBy(*CURVE).agg(*sums), number)
 
     def answers(self) -> DataFrame:
         """Every request with its zero rate, which is null if it could not be answered."""

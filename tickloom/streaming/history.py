@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import DateLike, as_instant, utc_day
 from tickloom.functions.windows import last_rows
 from tickloom.operators.ordered import over_series
-from tickloom.operators.skew import find_hot_keys, salted_join
+from tickloom.operators.skew import HotKeys, find_hot_keys, salted_join
 from tickloom.plans.defaults import HOME_MARKET, STUDY_END, STUDY_START
 from tickloom.plans.history.features import (
     FEATURE_REACH,
@@ -17,6 +17,7 @@ from tickloom.plans.history.features import (
     time_order,
     timed_rows,
 )
+from tickloom.sources.storage import cached
 from tickloom.sources.stored import StoredTable
 from tickloom.streaming.job import StreamJob
 
@@ -40,7 +41,9 @@ class VolumeFeatures(StreamJob):
         super().__init__(spark, folder)
         self._country, self._start, self._end = country, start, end
         self._rows = StoredTable(spark, f"{folder}/rows", _ROW_SCHEMA)
-        self._features = StoredTable(spark, f"{folder}/features", FEATURE_TABLE_SCHEMA, ["row_id"])
+        self._features = StoredTable(
+            spark, f"{folder}/features", FEATURE_TABLE_SCHEMA, keys=["ticker", "row_id"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rows = timed_rows(in_country(stream, self._country))
@@ -51,24 +54,36 @@ class VolumeFeatures(StreamJob):
         rows = self._rows.read()
         hot = find_hot_keys(rows, ["ticker"])
 
-        # Only a ticker's rows from its earliest new one on are redone, led in by the two before.
-        news = rows.where(f"batch = {number}").groupBy("ticker").agg(F.min("ts").alias("since"))
-        rows = salted_join(rows, news, hot, ["row_id"])
-        backwards = Window.partitionBy("ticker").orderBy(*[part.desc() for part in time_order()])
-        lead_in = rows.where("ts < since").withColumn("place", F.row_number().over(backwards))
-        rows = rows.where("ts >= since").union(lead_in.where(f"place <= {FEATURE_REACH}").drop("place"))
-
         def revise(series_rows: DataFrame, series: WindowSpec) -> DataFrame:
             newest_input = F.max("batch").over(last_rows(series, FEATURE_REACH + 1))
             return add_features(series_rows.withColumn("revised", newest_input == number), series)
 
-        features = over_series(rows, hot, time_order(), FEATURE_REACH, revise)
-        self._features.write(features.where(F.col("revised") & in_period(self._start, self._end)), number)
+        with cached(_restart_points(batch, rows, hot)) as restarts:
+            rows = salted_join(rows, restarts, hot, ["row_id"]).where("ts >= restart")
+            features = over_series(rows, hot, time_order(), FEATURE_REACH, revise).where("revised")
+            self._features.write(features.where(in_period(self._start, self._end)), number)
 
     def read(self) -> DataFrame:
         return self._features.read()
 
 
+def _restart_points(batch: DataFrame, rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """For each ticker of a batch, the instant `restart` two rows before its earliest new one.
+
+    A batch of recent rows thus shuffles only the recent end of the stored history.
+    """
+    news = batch.groupBy("ticker").agg(F.min("ts").alias("earliest_new"))
+    backwards = Window.partitionBy("ticker").orderBy(F.desc("ts"))
+    lead_in = (
+        salted_join(rows, news, hot, ["row_id"])
+        .where("ts < earliest_new")
+        .withColumn("place", F.row_number().over(backwards))
+        .where(f"place <= {FEATURE_REACH}")
+    )
+    instants = lead_in.select("ticker", "ts").union(news)
+    return instants.groupBy("ticker").agg(F.min("ts").alias("restart"))
+
+
 def daily_bars(history: DataFrame) -> DataFrame:
     """One bar per ticker and UTC day, counting repeated lines once. For a stream or a table."""
     rows = timed_rows(history).where("close IS NOT NULL")
@@ -99,5 +114,12 @@ class DailyBars(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         self._table.write(batch, number)
 
+    def take_in(self, batch: DataFrame, number: int) -> None:
+        """The batch is read just once, by the write or else by a count, so it needs no cache."""
+        if number > self._table.last_batch():
+            self.store(batch, number)
+        else:
+            batch.count()
+
     def read(self) -> DataFrame:
         return self._table.read()

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.sources.storage import cached
+from tickloom.sources.storage import batched_listing, cached
 from tickloom.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of bounded size, however long the job was down.
@@ -45,26 +45,30 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def take_in(self, batch: DataFrame, number: int) -> None:
+        """Compute a batch once, however often `store` reads it.
+
+        Spark's own state advances only if the whole batch is computed, so that must happen even
+        when the batch is a repeat whose writes are all skipped.
+        """
+        with cached(batch) as rows:
+            if rows.count():
+                self.store(rows, number)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, such as "1 minute"; by default, until input runs out."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
-            .foreachBatch(self._take_in)
+            .foreachBatch(self.take_in)
             .trigger(**trigger)
-            .start()
         )
+        with batched_listing(self.spark):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in everything that has arrived since the last stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
-
-    def _take_in(self, batch: DataFrame, number: int) -> None:
-        # Spark's own state advances only if the whole batch is computed, and that must happen
-        # even when the batch is a repeat whose writes are all skipped.
-        with cached(batch) as rows:
-            if rows.count():
-                self.store(rows, number)
