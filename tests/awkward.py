@@ -194,7 +194,9 @@ def factor_files(random: Random) -> list[dict]:
 
 def exchange_lists(random: Random) -> list[dict]:
     def entries(values: list) -> list | None:
-        return sometimes(random, random.choices(values, k=random.choice([1, 9, 9])), [None, []], 0.1)
+        return sometimes(
+            random, random.choices(values, k=random.choice([1, 9, 9])), [None, []], 0.1
+        )
 
     rows = [
         {

@@ -33,7 +33,8 @@ def assert_same_rows(actual: Rows, expected: Rows, rel: float = 1e-9, abs: float
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns, strict=True):
+    for name in actual.column_names:
+        got, wanted = actual[name], expected[name]
         same = got.is_null().to_numpy() == wanted.is_null().to_numpy()
         if pa.types.is_floating(got.type):
             same &= np.isclose(got.to_numpy(), wanted.to_numpy(), rel, abs, equal_nan=True)
@@ -49,8 +50,12 @@ def assert_same_rows(actual: Rows, expected: Rows, rel: float = 1e-9, abs: float
 def _canonical(rows: Rows) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+        pa.field(
+            field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type
+        )
         for field in table.schema
     ]
     exact_first = sorted(fields, key=lambda field: pa.types.is_floating(field.type))
-    return table.cast(pa.schema(fields)).sort_by([(field.name, "ascending") for field in exact_first])
+    return table.cast(pa.schema(fields)).sort_by(
+        [(field.name, "ascending") for field in exact_first]
+    )

@@ -54,4 +54,6 @@ def write_day_files(folder: Path, files: dict[dt.date, list[dict]]) -> str:
 def folder_lines(folder: Path) -> list[str]:
     """The lines of a folder's gzip parts."""
     parts = sorted(folder.glob("part-*.csv.gz"))
-    return [line for part in parts for line in gzip.decompress(part.read_bytes()).decode().splitlines()]
+    return [
+        line for part in parts for line in gzip.decompress(part.read_bytes()).decode().splitlines()
+    ]

@@ -21,6 +21,7 @@ def stopped_at_commit(number: int, after: bool = False) -> Iterator[None]:
         if is_last:
             raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(CommitLog, "add", failing)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -7,15 +7,19 @@ from tickloom.cli import main
 
 def test_list_describes_every_query(capsys):
     main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(named_queries())
 
 
 def test_snapshot(spark, tmp_path):
     prices = {"open": 1, "close": 2, "dividends": 0, "brand_name": "b", "country": "usa"}
-    rows = [{"date": 20150102, "ticker": ticker} | prices for ticker in "ABC"]
+    rows = [{"date": 20150102, "ticker": ticker, "day high": 3} | prices for ticker in "ABC"]
     template = write_day_files(tmp_path, {dt.date(2015, 1, 2): rows})
-    main(["snapshot", template, "20150102", f"{tmp_path}/out", "--tickers", "A", "C"])
-    assert len(folder_lines(tmp_path / "out/file_date=20150102")) == 3
+    options = ["--tickers", "A", "C", "--keep", "`day high` double"]
+    main(["snapshot", template, "20150102", f"{tmp_path}/out", *options])
+    header, *lines = folder_lines(tmp_path / "out/file_date=20150102")
+    assert header.startswith("date,ticker,open,close,dividends,day high,previous_close,")
+    assert sorted(line.split(",")[1:6:4] for line in lines) == [["A", "3.0"], ["C", "3.0"]]
 
 
 def test_backfill(spark, awkward_dir, tmp_path):

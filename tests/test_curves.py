@@ -26,7 +26,9 @@ KNOWN_RATES = {
 
 
 def test_known_rates_from_curve_files_beside_broken_curves(spark, tmp_path, caplog):
-    curves = {"usa base": KNOTS[::-1] + KNOTS[:1], "conflict": [*KNOTS, (7, 9.9)], "single": KNOTS[:1]}
+    curves = {
+        "usa base": KNOTS[::-1] + KNOTS[:1], "conflict": [*KNOTS, (7, 9.9)], "single": KNOTS[:1]
+    }
     for curve_id, knots in curves.items():
         rows = [{"days": days, "rate": rate} for days, rate in knots]
         write_file(tmp_path / curve_id / "20150105.zero_rate.csv", rows)
@@ -47,7 +49,9 @@ def test_validation_accounts_for_every_line(spark, awkward_dir, small_pieces, tm
     report = validate_curves(load_table(spark, awkward_dir, "zero_curves"), str(tmp_path))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/knots"), defined(awkward_dir, "usable_knots"))
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine").groupBy("reason").sum("copies")
-    rejected = report.where("status != 'ok'").groupBy("status").agg(F.expr("sum(lines - bad_lines)"))
+    rejected = report.where("status != 'ok'").groupBy("status").agg(
+        F.expr("sum(lines - bad_lines)")
+    )
     bad_lines = report.agg(F.sum("bad_lines")).first()[0]
     assert dict(quarantined.collect()) == dict(rejected.collect()) | {"bad_line": bad_lines}
 
@@ -58,7 +62,8 @@ def test_flat_yields_equal_bisection(spark, any_dir):
     yields = book_flat_yields(spark, any_dir).collect()
     assert sorted(row.book_id for row in yields) == sorted(books)
     for row in yields:
-        amounts, maturities, values = books[row.book_id][["amount", "maturity", "value"]].to_numpy().T
+        book = books[row.book_id]
+        amounts, maturities, values = book[["amount", "maturity", "value"]].to_numpy().T
         low, high = -10.0, 10.0
         while high - low > 1e-13:
             middle = (low + high) / 2

@@ -16,9 +16,9 @@ from tickloom.plans.prices.risk import volatility_percentiles
 def test_feature_quantiles_lie_close_to_their_place(spark, any_dir):
     rows = defined(any_dir, "feature_series_long").to_pandas().dropna(subset="value")
     values = {key: np.sort(v) for key, v in rows.groupby([rows.ts.dt.year, "feature"]).value}
-    estimates = history.approx_feature_quantiles(spark, any_dir).toPandas().sort_values("percentile")
+    estimates = history.approx_feature_quantiles(spark, any_dir).toPandas()
     assert len(estimates) == 5 * len(values)
-    for key, group in estimates.groupby(["year", "feature"]):
+    for key, group in estimates.sort_values("percentile").groupby(["year", "feature"]):
         assert list(group.percentile) == [1, 25, 50, 75, 99] and set(group.n) == {len(values[key])}
         assert group.estimate.is_monotonic_increasing
         first = np.searchsorted(values[key], group.estimate - 1e-14) + 1
@@ -52,14 +52,18 @@ def test_active_tickers(spark, any_dir):
     rows = rows[rows.volume > 0]
     digits = rows.date.str.strip().str.replace("-", "")
     periods = (digits.str[:4] + "-" + digits.str[4:6], digits.str[:4], "all")
-    groups = pd.concat(rows.assign(period=period) for period in periods).groupby(["country", "period"])
+    rows = pd.concat(rows.assign(period=period) for period in periods)
+    groups = rows.groupby(["country", "period"])
     expected = groups.ticker.agg(["size", "nunique"]).reset_index().itertuples(index=False)
     assert sorted(history.approx_active_tickers(spark, any_dir).collect()) == sorted(expected)
 
 
 def test_active_tickers_beyond_the_exact_range_ignore_repeats(spark):
     rows = spark.range(300_000).selectExpr(
-        "string(id) AS ticker", "'usa' AS country", "concat('20040', 1 + id % 2, '01') AS date", "1 volume"
+        "string(id) AS ticker",
+        "'usa' AS country",
+        "concat('20040', 1 + id % 2, '01') AS date",
+        "1 AS volume",
     )
     once = active_tickers(rows).toPandas().set_index("period").sort_index()
     assert np.allclose(once.tickers, once.row_count, rtol=0.03)
@@ -93,7 +97,8 @@ def test_scatter_sample_is_whole_true_and_fair(spark, any_dir):
     tickers, samples = complete.to_pandas().groupby("ticker"), sample.to_pandas().groupby("ticker")
     assert samples.size().equals(tickers.size().clip(upper=200))
     assert samples.population.max().equals(tickers.size())
-    early = (tickers.ts.rank("first", pct=True) <= 0.5)[drawn & (tickers.ts.transform("size") > 200)]
+    thinned = tickers.ts.transform("size") > 200
+    early = tickers.ts.rank("first", pct=True)[drawn & thinned] <= 0.5
     assert abs(early.mean() - 0.5) <= 0.01 + 2.5 / np.sqrt(len(early))
 
 

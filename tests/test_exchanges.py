@@ -26,7 +26,9 @@ def test_groups_and_codes_keep_their_input_order(spark, tmp_path):
     _, groups, codes = map(list, zip(*entries, strict=True))
     rows = [(1, groups, codes), (2, ["B", None, "B", "B", "A"], [7, 1, None, 7]), (3, None, [1])]
     schema = "list_id bigint, exchange_group array<string>, exchange_codes array<bigint>"
-    result = sorted(publish_code_groups(small_table(spark, rows, schema), f"{tmp_path}/maps").collect())
+    result = sorted(
+        publish_code_groups(small_table(spark, rows, schema), f"{tmp_path}/maps").collect()
+    )
 
     assert [row.exchange_group for row in result if row.list_id == 1] == list(GROUPS)
     assert result[len(GROUPS) :] == [(2, 1, "B", "7,null,7", 3), (2, 2, None, "1", 1)]

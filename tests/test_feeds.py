@@ -13,7 +13,9 @@ from tickloom.plans.feeds.inbox import PRICE_FILE_SCHEMA, stack_day_files
 from tickloom.sources.delimited import as_struct
 
 
-@pytest.mark.parametrize(("query", "suffix"), [("scan_by_extension", ""), ("scan_feather", "feather")])
+@pytest.mark.parametrize(
+    ("query", "suffix"), [("scan_by_extension", ""), ("scan_feather", "feather")]
+)
 def test_decoded_rows_equal_a_plain_reading(spark, data_dir, query, suffix):
     rows = getattr(queries, query)(spark, data_dir).toArrow()
     expected = [row for row in delivered_rows(data_dir) if row["path"].lower().endswith(suffix)]
@@ -40,14 +42,17 @@ def test_day_files_are_stacked_by_name_within_the_period(spark, tmp_path, caplog
     first = {"date": "2015-01-02 00:00:00+09:00", "ticker": "NA", "stock splits": 2}
     write_file(tmp_path / "a/20150102.prices.csv.gz", [first])
     write_file(tmp_path / "a/old_20150102.prices.csv.gz", [first])
-    write_file(tmp_path / "b/c/20141231.prices.csv.gz", [{"lot size": 9, "ticker": "B", "date": "?"}])
+    write_file(
+        tmp_path / "b/c/20141231.prices.csv.gz", [{"lot size": 9, "ticker": "B", "date": "?"}]
+    )
     for day in ("20150101", "20150105"):
         # Corrupt on purpose. Only the file inside the period may be noticed.
         (tmp_path / f"a/{day}.prices.csv.gz").write_bytes(b"not gzip")
     template = f"{tmp_path}/**/{{YYYYMMDD}}.prices.csv.gz"
 
     rows = stack_day_files(spark, template, 20141231, 20150102)
-    assert sorted(rows.select("file_date", "date", "ticker", "stock_splits", "lot_size").collect()) == [
+    rows = rows.select("file_date", "date", "ticker", "stock_splits", "lot_size")
+    assert sorted(rows.collect()) == [
         (dt.date(2014, 12, 31), None, "B", None, 9),
         (dt.date(2015, 1, 2), dt.date(2015, 1, 2), "NA", 2.0, None),
     ]

@@ -96,7 +96,9 @@ def test_date_tokens_come_from_the_base_name(spark):
 
 
 def test_keywords_add_and_override_template_tokens(spark):
-    filled = paths.fill_template("x", F.expr("DATE '0987-03-04'"), feed=F.lit("f"), DD=F.lit("last"))
+    filled = paths.fill_template(
+        "x", F.expr("DATE '0987-03-04'"), feed=F.lit("f"), DD=F.lit("last")
+    )
     template = "{feed}/{YYYY}/{MM}/{DD}/{YYYYMMDD}.{unknown}"
     assert evaluate(spark, filled, [template]) == ["f/0987/03/last/09870304.{unknown}"]
 

@@ -109,7 +109,9 @@ def test_direction_classifier_never_sees_what_it_scores(spark, awkward_dir):
     features = table_volume_features(spark, awkward_dir)
     later = F.col("ts") >= dt.datetime(2004, 1, 1, tzinfo=dt.UTC)
     own = ("log_returns", "volume", "volume_change")
-    changed = features.withColumns({c: F.when(later, 1 - F.col(c)).otherwise(F.col(c)) for c in own})
+    changed = features.withColumns(
+        {c: F.when(later, 1 - F.col(c)).otherwise(F.col(c)) for c in own}
+    )
     scores = [predict_directions(rows, 20040101).drop("up") for rows in (features, changed)]
     assert_same_rows(*scores, rel=0, abs=0)
     untrained = predict_directions(features, 19000101).select("probability").distinct().collect()
@@ -149,15 +151,19 @@ def garch_path(returns: np.ndarray, alpha, beta) -> tuple:
 
 def test_garch_fit_is_at_least_as_good_as_a_full_grid(spark, any_dir):
     bars = defined(any_dir, "measured_bars").to_pandas().dropna(subset="log_return")
-    series = {name: rows.to_numpy() for name, rows in bars.sort_values("date").groupby("ticker").log_return}
+    series = bars.sort_values("date").groupby("ticker").log_return.apply(np.array)
     fits = fit_garch(load_returns(spark, any_dir), min_returns=100).collect()
-    assert {fit.ticker for fit in fits} == {t for t, r in series.items() if len(r) >= 100 and r.any()}
+    assert {fit.ticker for fit in fits} == {
+        t for t, r in series.items() if len(r) >= 100 and r.any()
+    }
     grid = np.array([(a / 50, b / 50) for a in range(50) for b in range(50 - a)])
     for fit in fits:
         returns = series[fit.ticker]
         assert min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.999
         stated = (fit.observations, fit.variance, fit.loss, fit.next_volatility)
-        assert stated == pytest.approx((len(returns), *garch_path(returns, fit.alpha, fit.beta)), 1e-9)
+        assert stated == pytest.approx(
+            (len(returns), *garch_path(returns, fit.alpha, fit.beta)), 1e-9
+        )
         assert fit.loss <= garch_path(returns, *grid.T)[1].min() + 1e-9
 
 
@@ -186,7 +192,9 @@ def test_risk_profiles(spark, any_dir):
     assert_good_clusters(snapshot, queries.risk_profile_clusters(spark, any_dir).toPandas())
 
 
-@pytest.mark.parametrize("levels", [[0.1], [0.1] * 30 + [0.2, 0.3], [0.0, *[0.1] * 30, *range(1, 8)]])
+@pytest.mark.parametrize(
+    "levels", [[0.1], [0.1] * 30 + [0.2, 0.3], [0.0, *[0.1] * 30, *range(1, 8)]]
+)
 def test_risk_profiles_with_few_distinct_points(spark, levels):
     snapshot = pd.DataFrame({name: levels for name in VOLATILITIES}).assign(volatility_p60=0.3)
     snapshot["ticker"] = snapshot.index.astype(str)

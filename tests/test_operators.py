@@ -32,7 +32,7 @@ def skewed(spark, small_pieces):
 
 def test_only_large_keys_are_hot(skewed):
     hot = find_hot_keys(skewed, ["key"])
-    assert [row.key for row in skewed.where(hot.holds()).select("key").distinct().collect()] == ["hot"]
+    assert skewed.where(hot.holds()).select("key").distinct().collect() == [("hot",)]
     assert not find_hot_keys(skewed, ["id"])
 
 
@@ -78,7 +78,9 @@ def test_dropping_an_absent_column_is_an_error(spark):
 
 def test_keeping_listed_values(spark):
     rows = small_table(spark, zip(["AB", "A", "a", None]), "ticker string")
-    counts = [keep_listed(rows, "ticker", listed).count() for listed in (None, "AB", ["A", "A"], [])]
+    counts = [
+        keep_listed(rows, "ticker", listed).count() for listed in (None, "AB", ["A", "A"], [])
+    ]
     assert counts == [4, 1, 1, 0]
     assert keep_listed(rows, "ticker", rows.union(rows)).count() == 3
 
@@ -92,7 +94,7 @@ def test_components_of_a_long_chain_and_a_large_star(spark, small_pieces):
 
 @pytest.fixture(scope="module")
 def panel():
-    """Forty series that drift from one to the next, with gaps, a constant and a partial constant."""
+    """Forty series, each like the next, with gaps, a constant and a partial constant."""
     random = np.random.default_rng(0)
     values = pd.DataFrame(random.normal(size=(46, 80))).rolling(7).mean().dropna().T
     values.columns = [f"s{n:02d}" for n in random.permutation(40)]
@@ -137,7 +139,9 @@ def test_approximate_peers_find_planted_twins_among_many(spark):
     random = np.random.default_rng(1)
     base = random.normal(size=(60, 3_000))
     values = np.hstack([base, 0.75 * base + 0.66 * random.normal(size=base.shape)])
-    twins = [n for n in range(3_000) if np.corrcoef(values[:, n], values[:, n + 3_000])[0, 1] >= 0.7]
+    twins = [
+        n for n in range(3_000) if np.corrcoef(values[:, n], values[:, n + 3_000])[0, 1] >= 0.7
+    ]
     series = as_series(spark, pd.DataFrame(values).rename(columns=str))
     found = correlation.approximate_top_peers(series, "name", "value", 5, 0.7).collect()
     pairs = {(int(row.name), int(row.peer)) for row in found}
@@ -173,7 +177,9 @@ def test_least_squares_on_degenerate_groups(spark):
 
 
 def test_least_squares_gives_one_row_per_key_however_many_there_are(spark):
-    rows = spark.range(90_000, numPartitions=2).selectExpr("id % 30000 AS k", "id AS x", "k + 2 * x AS y")
+    rows = spark.range(90_000, numPartitions=2).selectExpr(
+        "id % 30000 AS k", "id AS x", "k + 2 * x AS y"
+    )
     fits = least_squares(rows, "k", "y", {"x": "slope"}).toPandas().sort_values("k")
     assert list(fits.k) == list(range(30_000)) and set(fits.row_count) == {3}
     assert np.allclose(fits.intercept, fits.k) and np.allclose(fits.slope, 2)

@@ -29,7 +29,6 @@ def count_steps(plan: str, step: str) -> int:
 @pytest.mark.parametrize(
     ("name", "shuffles", "sorts"),
     [
-        ("table_risk_snapshot", 1, 2),
         ("table_volume_features", 1, 1),
         ("daily_risk_history", 1, 1),
         ("total_return_drawdowns", 1, 1),
@@ -44,6 +43,12 @@ def test_series_are_shuffled_once_and_stay_in_the_jvm(plan, name, shuffles, sort
     assert not re.search("Python|Arrow|SortAggregate", text)
 
 
+def test_the_snapshot_reads_its_lines_once_and_reduces_copies_before_the_shuffle(plan):
+    text = plan("table_risk_snapshot")
+    assert (count_steps(text, "Scan parquet ?"), count_steps(text, "Exchange")) == (1, 2)
+    assert "partial_max_by" in text and not re.search("Python|Arrow", text)
+
+
 def test_filters_and_column_choices_reach_the_scan(plan):
     snapshot = plan("table_risk_snapshot")
     assert "GreaterThanOrEqual(file_date,2014-10-04)" in snapshot and "brand_name" not in snapshot

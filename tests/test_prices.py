@@ -15,7 +15,9 @@ from tickloom.plans.prices.risk import with_ewma_volatility
 
 def test_a_volatility_needs_a_full_window(spark):
     rows = [("A", day, 10.0, 11.0, 0.0) for day in days("2015-01-01", 61, weekdays_only=False)]
-    bars = small_table(spark, rows, "ticker string, date date, open double, close double, dividends double")
+    bars = small_table(
+        spark, rows, "ticker string, date date, open double, close double, dividends double"
+    )
     counts = with_volatilities(with_returns(bars)).agg(*map(F.count, VOLATILITIES)).first()
     assert tuple(counts) == (40, 1, 40, 41)
 
@@ -26,7 +28,9 @@ def test_ewma_stays_exact_over_a_very_long_history(spark, decay):
     returns = pd.Series(random.normal(0, 0.02, 20_000)).mask(random.random(20_000) < 0.05)
     returns[:3] = None
     calendar = days("1960-01-01", len(returns), weekdays_only=False)
-    bars = spark.createDataFrame(pd.DataFrame({"ticker": "A", "date": calendar, "log_return": returns}))
+    bars = spark.createDataFrame(
+        pd.DataFrame({"ticker": "A", "date": calendar, "log_return": returns})
+    )
     result = with_ewma_volatility(bars, decay).toPandas().sort_values("date")
     expected = np.sqrt((returns**2).ewm(alpha=1 - decay, adjust=False, ignore_na=True).mean())
     np.testing.assert_allclose(result.ewma_volatility, expected, rtol=1e-12)
@@ -35,7 +39,9 @@ def test_ewma_stays_exact_over_a_very_long_history(spark, decay):
 def test_accepted_and_rejected_lines_together_are_the_input(spark, awkward_dir, tmp_path):
     lines = load_lines(spark, awkward_dir)
     accepted, quarantine, counts = ingest.validate_lines(lines, str(tmp_path))
-    assert_same_rows(accepted.drop("date").union(quarantine.drop("date", "reason")), lines.drop("date"))
+    assert_same_rows(
+        accepted.drop("date").union(quarantine.drop("date", "reason")), lines.drop("date")
+    )
     assert dict(accepted.dtypes)["date"] == "date"
     assert accepted.select("ticker", "date").distinct().count() == accepted.count()
     assert counts.groupBy().sum().first() == (accepted.count(), quarantine.count())

@@ -39,14 +39,20 @@ def test_daily_job_matches_its_definition_when_headers_drift(spark, awkward_dir,
 
 def test_daily_job_matches_pandas_for_each_ticker_alone(spark, tmp_path):
     closes = pd.Series(np.random.default_rng(0).lognormal(4, 0.02, len(WEEKDAYS)), WEEKDAYS)
-    files = {day: [line(day, "A", 1.0), line(day, "B", 7.0), line(day, "C", 9.0)] for day in WEEKDAYS}
+    files = {
+        day: [line(day, "A", 1.0), line(day, "B", 7.0), line(day, "C", 9.0)] for day in WEEKDAYS
+    }
     for day, close in closes.items():
         files[day].append(line(day, "A", close))
     template = write_day_files(tmp_path / "in", files)
-    a, b = sorted(run_daily_snapshot(spark, template, "2015-01-02", ["A", "B"], str(tmp_path)).collect())
+    a, b = sorted(
+        run_daily_snapshot(spark, template, "2015-01-02", ["A", "B"], str(tmp_path)).collect()
+    )
 
     log_returns = np.log(closes).diff()
-    assert (a.previous_close, a.log_return) == pytest.approx((closes.iloc[-2], log_returns.iloc[-1]))
+    assert (a.previous_close, a.log_return) == pytest.approx(
+        (closes.iloc[-2], log_returns.iloc[-1])
+    )
     assert a.volatility_p21 == pytest.approx(log_returns.tail(21).std())
     assert a.volatility_p60 == pytest.approx(log_returns.tail(60).std())
     assert (b.previous_close, b.volatility_p21, b.volatility_p60) == (7.0, 0.0, 0.0)
@@ -54,10 +60,14 @@ def test_daily_job_matches_pandas_for_each_ticker_alone(spark, tmp_path):
 
 def test_five_missing_weekdays_empty_the_long_volatility(spark, tmp_path):
     absences = {"four": WEEKDAYS[10:14], "five": WEEKDAYS[20:25]}
-    files = {day: [line(day, t, 5.0) for t, gap in absences.items() if day not in gap] for day in WEEKDAYS}
+    files = {
+        day: [line(day, ticker, 5.0) for ticker, gap in absences.items() if day not in gap]
+        for day in WEEKDAYS
+    }
     template = write_day_files(tmp_path / "in", files)
     snapshot = run_daily_snapshot(spark, template, 20150102, None, str(tmp_path))
-    assert dict(snapshot.select("ticker", "volatility_p60").collect()) == {"four": 0.0, "five": None}
+    volatilities = dict(snapshot.select("ticker", "volatility_p60").collect())
+    assert volatilities == {"four": 0.0, "five": None}
 
 
 def test_a_rerun_replaces_only_its_own_day(spark, tmp_path):
@@ -103,8 +113,13 @@ def test_a_stopped_backfill_keeps_finished_days_and_redoes_the_rest(spark, awkwa
 
 
 def test_runs_that_can_give_nothing_are_reported(spark, awkward_dir, caplog):
-    runs = [(1, "soon", ["NA"]), (2, "20150102", [None]), (3, "20990101", ["NA"]), (4, "20141203", ["NA"])]
-    runs = small_table(spark, [(*run, None) for run in runs], SCHEMAS["snapshot_runs"])
+    runs = [
+        (1, "soon", ["NA"], None),
+        (2, "20150102", [None], None),
+        (3, "20990101", ["NA"], None),
+        (4, "20141203", ["NA"], None),
+    ]
+    runs = small_table(spark, runs, SCHEMAS["snapshot_runs"])
     assert [row.run_id for row in serve_runs(runs, load_lines(spark, awkward_dir)).collect()] == [4]
     assert caplog.messages == [
         "dated after the last file: run 3 (1 in all)",
@@ -116,9 +131,13 @@ def test_runs_that_can_give_nothing_are_reported(spark, awkward_dir, caplog):
 def test_a_later_run_without_rows_leaves_a_header_only_folder(spark, awkward_dir, tmp_path):
     def write(runs):
         runs = small_table(spark, runs, SCHEMAS["snapshot_runs"])
-        return sorted(write_runs(runs, load_lines(spark, awkward_dir), f"{tmp_path}/root").collect())
+        return sorted(
+            write_runs(runs, load_lines(spark, awkward_dir), f"{tmp_path}/root").collect()
+        )
 
-    first = write([(1, "20141203", ["NA"], "a"), (2, "20141204", ["NA"], "a"), (3, "20141204", ["NA"], "..")])
+    first = write(
+        [(1, "20141203", ["NA"], "a"), (2, "20141204", ["NA"], "a"), (3, "20141204", ["NA"], "..")]
+    )
     assert [(row.run_id, row.tickers) for row in first] == [(3, "NA"), (1, "NA"), (2, "NA")]
     assert write([(4, "2014-12-03", None, "a")]) == [("a", dt.date(2014, 12, 3), 4, 0, "")]
     header = ",".join(as_struct(SNAPSHOT_SCHEMA).names)

@@ -46,7 +46,9 @@ def test_bad_files_are_reported_and_stop_no_others(spark, tmp_path, caplog):
     for name, content in broken.items():
         (tmp_path / name).write_bytes(content)
     expected = {f"{tmp_path}/{name}": "corrupt" for name in broken}
-    expected |= {write_file(tmp_path / "a.txt", ROWS): "unsupported", f"{tmp_path}/no.txt": "missing"}
+    expected |= {
+        write_file(tmp_path / "a.txt", ROWS): "unsupported", f"{tmp_path}/no.txt": "missing"
+    }
 
     decoded = read_files(spark, [*good, *expected], SCHEMA).reported()
     assert dict(decoded.problems().select("path", "status").collect()) == expected
@@ -57,7 +59,7 @@ def test_bad_files_are_reported_and_stop_no_others(spark, tmp_path, caplog):
 
 
 def test_decoded_csv_is_matched_by_name_and_forgives_bad_numbers(spark, tmp_path):
-    lines = ["﻿volume,extra,price", "1200.0,x,n/a", "12.5,x, 2 ", "1e400,x,inf", f"{2**63},,"]
+    lines = ["\ufeffvolume,extra,price", "1200.0,x,n/a", "12.5,x, 2 ", "1e400,x,inf", f"{2**63},,"]
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
     rows = read_files(spark, f"file:{tmp_path}/a.csv", SCHEMA).rows().drop("path").collect()
     assert rows == [(None, None, 1200), (None, 2.0, None), (None, None, None), (None, None, None)]
@@ -120,7 +122,9 @@ def test_texts_and_numbers_survive_the_csv_round_trip(spark, tmp_path):
 
 def test_a_second_write_replaces_only_the_folders_it_names(spark, tmp_path):
     def write(rows, expected=()):
-        write_csv_folders(small_table(spark, rows, "to string, a int, b int"), str(tmp_path), "to", expected)
+        write_csv_folders(
+            small_table(spark, rows, "to string, a int, b int"), str(tmp_path), "to", expected
+        )
 
     write([("kept", 1, 1), ("replaced", 2, 2), ("emptied", 3, 3)])
     write([("replaced", 4, 4)], expected=["emptied", "new/empty"])

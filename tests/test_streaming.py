@@ -77,7 +77,8 @@ def test_a_spoiled_curve_brings_back_the_one_before_or_removes_the_row(spark, tm
         latest = LatestCurves(spark, f"{tmp_path}/job").catch_up(stream)
         return [(row.curve_date.day, row.rate_30) for row in latest.collect()]
 
-    assert deliver("('c', 1, 20, 1D), ('c', 1, 40, 3D), ('c', 2, 9, 5D), ('c', 2, 30, 4D)") == [(2, 0.04)]
+    two_curves = "('c', 1, 20, 1D), ('c', 1, 40, 3D), ('c', 2, 9, 5D), ('c', 2, 30, 4D)"
+    assert deliver(two_curves) == [(2, 0.04)]
     assert deliver("('c', 2, 9, 6D)") == [(1, 0.02)]
     assert deliver("('c', 1, 20, 0D), ('c', 2, 50, 1D)") == []
 

@@ -11,6 +11,7 @@ from tickloom.catalog import named_queries
 from tickloom.functions.dates import as_date, as_instant
 from tickloom.plans import defaults
 from tickloom.plans.history.features import run_volume_features
+from tickloom.plans.prices.bars import DAY_FILE_SCHEMA
 from tickloom.plans.snapshots.backfill import backfill_snapshots
 from tickloom.plans.snapshots.daily import run_daily_snapshot
 from tickloom.session import build_session
@@ -38,6 +39,7 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         options.lookback_days,
         options.on_out_of_bounds,
+        ", ".join([DAY_FILE_SCHEMA, *options.keep]),
     ).show()
 
 
@@ -73,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("template", help="such as 'prices/{YYYYMMDD}.prices.csv.gz'")
     snapshot.add_argument("date", type=as_date)
     snapshot.add_argument("--on-out-of-bounds", choices=OUT_OF_BOUNDS_MODES, default="warn")
+    snapshot.add_argument("--keep", nargs="+", default=[], help="more columns, as 'high double'")
     snapshot.set_defaults(run=_snapshot)
 
     backfill = commands.add_parser("backfill", help="write or resume the snapshots of a period")

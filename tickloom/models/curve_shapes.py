@@ -58,7 +58,8 @@ def principal_movements(
         .agg(*[F.expr(f"max(if(maturity = {m}, change, NULL)) AS at{m}") for m in maturities])
     )
     pairs = combinations_with_replacement(maturities, 2)
-    count, *cells = changes.selectExpr("count(*)", *[f"covar_samp(at{a}, at{b})" for a, b in pairs]).first()
+    covariances = [f"covar_samp(at{a}, at{b})" for a, b in pairs]
+    count, *cells = changes.selectExpr("count(*)", *covariances).first()
     rows = []
     if count > len(maturities):
         covariance = np.zeros((len(maturities), len(maturities)))

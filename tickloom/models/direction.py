@@ -48,5 +48,7 @@ def _fit(training: DataFrame) -> list[float]:
     if not (ups and downs):
         return [math.log((ups + 1) / (downs + 1))] + [0.0] * len(INPUTS)
     examples = VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(training)
-    model = LogisticRegression(regParam=1e-4).fit(examples.selectExpr("features", "int(up) AS label"))
-    return [round(float(weight), _WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients)]
+    examples = examples.selectExpr("features", "int(up) AS label")
+    model = LogisticRegression(regParam=1e-4).fit(examples)
+    weights = [model.intercept, *model.coefficients]
+    return [round(float(weight), _WEIGHT_DECIMALS) for weight in weights]

@@ -37,7 +37,7 @@ def factor_loadings(months: DataFrame, min_months: int = 12) -> DataFrame:
     """Each ticker's monthly alpha and three betas, from its monthly excess returns."""
     fits = least_squares(months, "ticker", "excess_return", BETAS)
     fits = fits.withColumnsRenamed({"row_count": "months", "intercept": "alpha"})
-    return fits.where(f"months >= {min_months}")
+    return fits.where(f"months >= {min_months}").withColumn("months", fits.months.cast("int"))
 
 
 def risk_premia(months: DataFrame, min_tickers: int = 5) -> DataFrame:

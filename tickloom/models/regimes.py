@@ -31,7 +31,9 @@ class RegimeModel(NamedTuple):
     scales: np.ndarray
 
 
-_FIRST_GUESS = RegimeModel(np.array([[0.98, 0.02], [0.04, 0.96]]), np.array([[1.1, 1.1], [2.2, 2.2]]))
+_FIRST_GUESS = RegimeModel(
+    transitions=np.array([[0.98, 0.02], [0.04, 0.96]]), scales=np.array([[1.1, 1.1], [2.2, 2.2]])
+)
 
 
 def volatility_regimes(bars: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ class RiskModel(NamedTuple):
 def fit_risk_factors(
     bars: DataFrame, factors: int = 5, tolerance: float = 2e-3, max_passes: int = 30, seed: int = 0
 ) -> RiskModel:
-    """Fit the model to bars with returns, until a pass lowers the error by less than `tolerance`."""
+    """Fit to bars with returns, until a pass lowers the error by a share below `tolerance`."""
     series = collect_series(bars.dropna(subset="log_return"), "ticker", ["log_return"])
     series = materialize(spread(series), "returns")
     days = distinct_days(series.select(F.explode("date").alias("day")), "day")
@@ -63,21 +63,23 @@ def fit_risk_factors(
         for batch in chunks(batches):
             scores, seen, scale = _standardise(batch, calendar)
             exposures = _exposures(scores, seen, returns)
-            unexplained = (seen * (scores - exposures @ returns.T) ** 2).sum(axis=1) / seen.sum(axis=1)
+            unexplained = np.average((scores - exposures @ returns.T) ** 2, axis=1, weights=seen)
             explained = pa.array(1 - unexplained, mask=scale == 0)
             values = [*(exposures * scale[:, None]).T, scale * np.sqrt(unexplained), explained]
             known = {"ticker": batch["ticker"], "observations": batch["date"].value_lengths()}
             yield pa.record_batch(known | dict(zip(results, values, strict=True)))
 
-    by_ticker = "ticker string, observations int, " + ", ".join(f"{name} double" for name in results)
-    by_date = "date date, " + ", ".join(f"factor_{n} double" for n in numbers)
+    by_ticker = ", ".join(f"{name} double" for name in results)
+    by_date = ", ".join(f"factor_{n} double" for n in numbers)
     return RiskModel(
-        series.mapInArrow(describe, by_ticker),
-        small_table(bars.sparkSession, zip(days, *returns.T, strict=True), by_date),
+        series.mapInArrow(describe, f"ticker string, observations int, {by_ticker}"),
+        small_table(bars.sparkSession, zip(days, *returns.T, strict=True), f"date date, {by_date}"),
     )
 
 
-def _improve(series: DataFrame, calendar: np.ndarray, returns: np.ndarray) -> tuple[np.ndarray, float]:
+def _improve(
+    series: DataFrame, calendar: np.ndarray, returns: np.ndarray
+) -> tuple[np.ndarray, float]:
     """One pass: better factor returns, and the squared error that the given ones leave."""
     days, rank = returns.shape
 
@@ -95,7 +97,7 @@ def _improve(series: DataFrame, calendar: np.ndarray, returns: np.ndarray) -> tu
 
 
 def _principal_axes(returns: np.ndarray, moments: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Equivalent factors: uncorrelated, of unit size, strongest first, the mean exposure positive."""
+    """Equivalent factors: orthogonal, of unit size, strongest first, mean exposures positive."""
     strengths, directions = np.linalg.eigh(moments)
     axes, sizes, _ = np.linalg.svd(returns @ directions * np.sqrt(strengths.clip(0)), False)
     axes *= np.where(returns @ totals @ axes < 0, -1, 1) * (sizes > 1e-6 * sizes[0])

@@ -40,7 +40,7 @@ def kmeans(
         groups = (
             points.withColumns({"_cluster": nearest_centre(features, centres), "_was": was})
             .groupBy("_cluster")
-            .agg(means.alias("mean"), F.expr("count(*) AS size"), F.expr("count_if(_was != _cluster)"))
+            .agg(means, F.count("*"), F.expr("count_if(_was != _cluster)"))
             .collect()
         )
         index, mean, size, moved = map(list, zip(*sorted(groups), strict=True))

@@ -231,7 +231,6 @@ def _map_tiles(
         f"size({value}) >= {min_days} AND array_min({value}) < array_max({value})"
     )
     blocks = series.groupBy(*groups).agg(F.expr(f"ceil(count(*) / {block_series}) AS blocks"))
-    # A group's series are far fewer than its tiles' copies of them, so this join is the lesser cost.
     dealt = (
         salted_join(series, blocks, find_hot_keys(series, groups), [key])
         .withColumn("block", F.expr(f"pmod(hash({key}), blocks)"))

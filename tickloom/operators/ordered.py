@@ -7,29 +7,53 @@ plain window.
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import count_at_most
 from tickloom.functions.columns import ColumnLike, as_column
 from tickloom.operators.skew import HotKeys
-from tickloom.operators.tables import stack_by_name, computed_once
+from tickloom.operators.tables import spread, stack_by_name
 from tickloom.sources.storage import materialize
 
 _SAMPLES_PER_SLICE = 32
 _EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-class _Cuts(NamedTuple):
-    """Ascending places, as an array literal. Each is the place of an actual row."""
+class _Cuts:
+    """Evenly spaced places among the rows of hot keys, each the place of an actual row.
 
-    places: Column
-    size: int
+    They come from a fixed number of sampled rows per piece, so their number is bounded.
+    """
+
+    def __init__(self, rows: DataFrame, order: Sequence[ColumnLike], hot: HotKeys):
+        self._place = F.struct(*[as_column(part).alias(f"p{i}") for i, part in enumerate(order)])
+        stride = min(_SAMPLES_PER_SLICE, hot.piece_rows)
+        in_order = F.sort_array(F.collect_list(self._place))
+        spaced = F.filter(in_order, lambda _, index: (index + 1) % stride == 0)
+        cuts = rows.sample(stride / hot.piece_rows, seed=0).agg(spaced.alias("places"))
+        texts = F.transform("places", lambda place: F.to_json(place, _EXACT_JSON))
+        self._texts = list(dict.fromkeys(cuts.select(texts).first()[0]))
+        self._type = cuts.schema["places"].dataType
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, the number of cuts at or before each row.
+
+        This is a bisection with one projection per step, which keeps it in generated code.
+        """
+        rows = rows.withColumn("_slice", F.lit(0))
+        for level in reversed(range(len(self._texts).bit_length())):
+            middles = self._literal(self._texts[2**level - 1 :: 2 ** (level + 1)])
+            passed = (F.get(middles, "_slice") <= self._place).eqNullSafe(True)
+            rows = rows.withColumn("_slice", F.expr("2 * _slice") + passed.cast("int"))
+        return rows
+
+    def is_on_cut(self) -> Column:
+        """Whether a row with its `_slice` lies exactly at the cut that starts the slice."""
+        return F.get(self._literal(self._texts), F.expr("_slice - 1")).eqNullSafe(self._place)
 
-    def passed_by(self, place: Column) -> Column:
-        return count_at_most(self.places, place, self.size)
+    def _literal(self, texts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(texts)}]"), self._type, _EXACT_JSON)
 
 
 def over_series(
@@ -48,8 +72,8 @@ def over_series(
     if not hot:
         return compute(rows, Window.partitionBy(*keys).orderBy(*order))
 
-    place, large = _place([*keys, *order]), rows.where(hot.holds())
-    sliced = large.withColumn("_slice", _find_cuts(large, place, hot).passed_by(place))
+    large = rows.where(hot.holds())
+    sliced = _Cuts(large, [*keys, *order], hot).with_slice(large)
     within_slice = Window.partitionBy(*keys, "_slice")
     backwards = within_slice.orderBy(*[as_column(column).desc() for column in order])
     # No slice is empty, so the `reach` slices before one always supply enough rows.
@@ -80,7 +104,7 @@ def with_ranks(
     ranked = large
     for value in values:
         ranked = _rank_in_slices(ranked, large, hot, groups, value, row_id)
-    return _rank_whole_groups(small, groups, values).unionByName(ranked)
+    return _rank_whole_groups(spread(small, *groups), groups, values).unionByName(ranked)
 
 
 def _rank_whole_groups(rows: DataFrame, groups: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -100,13 +124,11 @@ def _rank_in_slices(
     Rows equal to a cut get an odd slice of their own, and those between cuts an even one. A very
     frequent value is bound to be a cut, and since its rows all rank alike they can be salted.
     """
-    place = _place([*groups, value])
-    cuts = _find_cuts(stored, place, hot)
-    on_cut = F.get(cuts.places, F.expr("_slice - 1")).eqNullSafe(place).cast("int")
+    cuts = _Cuts(stored, [*groups, value], hot)
 
     def sliced(table: DataFrame) -> DataFrame:
-        table = computed_once(table, "_slice", cuts.passed_by(place))
-        return table.withColumn("_slice", F.expr("2 * _slice") - on_cut)
+        doubled = F.expr("2 * _slice") - cuts.is_on_cut().cast("int")
+        return cuts.with_slice(table).withColumn("_slice", doubled)
 
     # One row per slice, of which the cuts and the hot keys allow a bounded number.
     whole_group = Window.partitionBy(*groups)
@@ -118,29 +140,15 @@ def _rank_in_slices(
         .withColumn("_total", F.sum("_size").over(whole_group))
     )
     salted = sliced(rows).withColumn("_salt", F.when(F.expr("_slice % 2 = 1"), hot.salt([row_id])))
+    piece = [*groups, "_slice", "_salt"]
     overall = {
         f"{value}_below": F.expr(f"_end - _size + {value}_below"),
         f"{value}_through": F.expr(f"if(_salt IS NULL, _end - _size + {value}_through, _end)"),
         "group_rows": F.col("_total"),
     }
     return (
-        _rank_whole_groups(salted, [*groups, "_slice", "_salt"], [value])
+        _rank_whole_groups(spread(salted, *piece), piece, [value])
         .join(F.broadcast(sizes), [*groups, "_slice"])
         .withColumns(overall)
         .drop("_slice", "_salt", "_size", "_end", "_total")
     )
-
-
-def _place(columns: Sequence[ColumnLike]) -> Column:
-    return F.struct(*[as_column(part).alias(f"part{i}") for i, part in enumerate(columns)])
-
-
-def _find_cuts(rows: DataFrame, place: Column, hot: HotKeys) -> _Cuts:
-    """Cut the hot keys' rows by sampling a fixed number of them for each of their pieces."""
-    stride = min(_SAMPLES_PER_SLICE, hot.piece_rows)
-    sample = rows.sample(stride / hot.piece_rows, seed=0)
-    in_order = F.sort_array(F.collect_list(place))
-    spaced = F.array_distinct(F.filter(in_order, lambda _, index: (index + 1) % stride == 0))
-    cuts = sample.agg(spaced.alias("places"))
-    text, size = cuts.select(F.to_json("places", _EXACT_JSON), F.size("places")).first()
-    return _Cuts(F.from_json(F.lit(text), cuts.schema["places"].dataType, _EXACT_JSON), size)

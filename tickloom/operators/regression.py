@@ -81,7 +81,7 @@ def _triangles(
 
 
 def _solve(triangle: np.ndarray) -> np.ndarray:
-    """The coefficients and R squared from the triangle of ones, features and target; NaN if none."""
+    """Coefficients and R squared from the triangle of ones, features and target; NaN if none."""
     lengths = np.linalg.norm(triangle, axis=0)
     design, target = triangle[:-1, :-1], triangle[:, -1]
     if not lengths[:-1].all() or np.linalg.norm(design / lengths[:-1], -2) < _RANK_TOLERANCE:

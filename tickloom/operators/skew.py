@@ -1,9 +1,10 @@
 """Finding the keys that are too large for one task, and joining on them."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +65,9 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(columns), pieces, piece_rows)
 
 
-def reduce_hot_copies(rows: DataFrame, hot: HotKeys, within: Sequence[str], order: str) -> DataFrame:
+def reduce_hot_copies(
+    rows: DataFrame, hot: HotKeys, within: Sequence[str], order: str
+) -> DataFrame:
     """Keep only a hot key's row of highest `order` for each value of `within`, before any shuffle.
 
     Other keys pass through as they are, for a window that has to shuffle them anyway.
@@ -75,6 +78,21 @@ def reduce_hot_copies(rows: DataFrame, hot: HotKeys, within: Sequence[str], orde
     return rows.where(~hot.holds()).unionByName(reduced)
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """`dropDuplicates`, for a stream in which one row may come in huge numbers.
+
+    A stream's `dropDuplicates` has no partial step, so all copies would go to one task. Here each
+    task first thins out the exact copies within every batch of rows that it reads.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return (rows.mapInArrow(thin, rows.schema) if rows.isStreaming else rows).dropDuplicates(keys)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -74,6 +74,17 @@ def distinct_days(rows: DataFrame, column: str) -> list[dt.date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day)
 
 
+def join_by_day(rows: DataFrame, one_per_day: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a table with at most one narrow row per value of its date column `on`.
+
+    That table is broadcast. The calendar bounds it, at 36,525 rows a century, however many tickers
+    or curves lie behind it, and `rows` keep their partitioning.
+    """
+    if dict(one_per_day.dtypes)[on] != "date":
+        raise TypeError(f"{on} is no date column, so nothing bounds the size of a broadcast")
+    return rows.join(F.broadcast(one_per_day), on, how)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every core for rows that are few bytes but much work, which Spark would coalesce."""
     return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -84,7 +84,7 @@ def flat_yields(flows: DataFrame) -> DataFrame:
         (total, due) -> struct(
             total.worth + due.payment * exp(-(guess.rate + guess.step) * due.years),
             total.timed + due.payment * exp(-(guess.rate + guess.step) * due.years) * due.years),
-        total -> ln(try_divide(total.worth, present_value)) * try_divide(total.worth, total.timed))"""
+        total -> try_divide((ln(total.worth) - ln(present_value)) * total.worth, total.timed))"""
     flat_yield = f"""aggregate(
         sequence(1, {_MAX_NEWTON_STEPS}),
         struct(lowest_rate AS rate, 0D AS step),

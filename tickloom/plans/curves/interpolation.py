@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import percent_to_fraction
 from tickloom.operators.skew import find_hot_keys, salted_join
 from tickloom.operators.tables import computed_once
 from tickloom.plans.curves.knots import CURVE, gather_curves, usable_reporting_conflicts
@@ -27,6 +28,7 @@ def with_zero_rate(rows: DataFrame) -> DataFrame:
     upper = f"""if(
         maturity IS NULL OR days IS NULL, NULL,
         int(least(greatest({knots_below}, 1), size(days) - 1)))"""
+    percent = F.expr("r1 + (r2 - r1) / (double(t2) - t1) * (double(maturity) - t1)")
     return (
         computed_once(rows, "_upper", F.expr(upper))
         .selectExpr(
@@ -36,9 +38,7 @@ def with_zero_rate(rows: DataFrame) -> DataFrame:
             "rates[_upper - 1] AS r1",
             "rates[_upper] AS r2",
         )
-        .withColumn(
-            "zero_rate", F.expr("(r1 + (r2 - r1) / (double(t2) - t1) * (double(maturity) - t1)) / 100")
-        )
+        .withColumn("zero_rate", percent_to_fraction(percent))
         .drop("_upper", "r1", "r2")
     )
 

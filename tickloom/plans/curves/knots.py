@@ -45,7 +45,7 @@ def is_knot() -> Column:
 
 
 def gather_curves(lines: DataFrame) -> DataFrame:
-    """One row per curve: the arrays `days`, ascending, and `rates`, and whether it has a `conflict`.
+    """One row per curve: its ascending `days`, their `rates`, and whether it has a `conflict`.
 
     Lines are first reduced to one per maturity, so the calendar bounds the arrays however often a
     line is repeated. A column `conflict` on the lines passes on a conflict found earlier.
@@ -81,7 +81,7 @@ def usable_reporting_conflicts(curves: DataFrame) -> DataFrame:
     curves = materialize(curves, "curves")
     count, example = curves.where("conflict").agg(F.count("*"), F.min(F.struct(*CURVE))).first()
     if count:
-        log.warning("rejected for having the same days twice: %s of %s (%d in all)", *example, count)
+        log.warning("rejected for the same days twice: %s of %s (%d in all)", *example, count)
     return usable(curves)
 
 

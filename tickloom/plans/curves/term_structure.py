@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.windows import rolling_std
-from tickloom.operators.tables import computed_once
 from tickloom.plans.curves.interpolation import DAYS_PER_YEAR, rates_at
 from tickloom.plans.curves.knots import CURVE
 
@@ -35,15 +34,17 @@ def most_suspect_knots(curves: DataFrame) -> DataFrame:
     Errors that differ only by rounding tie, and then the shortest maturity wins.
     """
     slope = "(rates[i + 1] - rates[i - 1]) / (double(days[i + 1]) - days[i - 1])"
-    expected = f"rates[i - 1] + {slope} * (double(days[i]) - days[i - 1])"
-    inner_knots = f"""transform(sequence(1, size(days) - 2), i -> struct(
-        days[i] AS days, rates[i] AS rate, {expected} AS expected_rate,
-        rates[i] - ({expected}) AS error))"""
-    checked = curves.where("size(days) >= 3").selectExpr(*CURVE, f"{inner_knots} AS knots")
+    expected = f"rates[i - 1] + {slope} * (double(days[i]) - days[i - 1]) AS expected_rate"
+    reported = ("days", "rate", "expected_rate", "error")
     return (
-        computed_once(checked, "largest", F.expr("array_max(transform(knots.error, e -> abs(e)))"))
-        .withColumn("worst", F.expr("filter(knots, knot -> abs(knot.error) >= largest - 1e-12)[0]"))
-        .select(*CURVE, "worst.*")
+        curves.where("size(days) >= 3")
+        .selectExpr("*", "explode(sequence(1, size(days) - 2)) AS i")
+        .selectExpr(*CURVE, "days[i] AS days", "rates[i] AS rate", expected)
+        .withColumn("error", F.expr("rate - expected_rate"))
+        .withColumn("largest", F.max(F.abs("error")).over(Window.partitionBy(*CURVE)))
+        .where("abs(error) >= largest - 1e-12")
+        .groupBy(*CURVE)
+        .agg(*[F.min_by(name, "days").alias(name) for name in reported])
     )
 
 

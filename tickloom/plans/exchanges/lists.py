@@ -113,16 +113,19 @@ def membership_periods(lists: DataFrame) -> DataFrame:
 
 
 def _pairs() -> Column:
-    zipped = f"slice(arrays_zip(exchange_group, exchange_codes), 1, least({_GROUP_COUNT}, {_CODE_COUNT}))"
+    shorter = f"least({_GROUP_COUNT}, {_CODE_COUNT})"
+    zipped = f"slice(arrays_zip(exchange_group, exchange_codes), 1, {shorter})"
     pairs = F.expr(zipped).cast("array<struct<exchange_group string, exchange_code bigint>>")
     return F.coalesce(pairs, F.array())
 
 
 def _without_nulls(pairs: Column) -> Column:
     """The pairs that have both a group and a code, sorted."""
-    return F.sort_array(
-        F.filter(pairs, lambda pair: F.isnotnull(pair.exchange_group) & F.isnotnull(pair.exchange_code))
-    )
+
+    def is_whole(pair: Column) -> Column:
+        return F.isnotnull(pair.exchange_group) & F.isnotnull(pair.exchange_code)
+
+    return F.sort_array(F.filter(pairs, is_whole))
 
 
 def _distinct_pairs(sorted_pairs: str) -> Column:

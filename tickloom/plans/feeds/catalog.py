@@ -21,7 +21,10 @@ def listed_files(listing: DataFrame) -> DataFrame:
     return (
         listing.where("size_bytes IS DISTINCT FROM 0")
         .groupBy("path")
-        .agg(F.min("modified_at").alias("first_arrival"), F.max("modified_at").alias("last_arrival"))
+        .agg(
+            F.min("modified_at").alias("first_arrival"),
+            F.max("modified_at").alias("last_arrival"),
+        )
     )
 
 
@@ -57,9 +60,8 @@ def write_catalog(listing: DataFrame, templates: DataFrame, path: str) -> DataFr
     catalog = (
         files.withColumns({"date_token": date_token("path"), "file_date": path_day("path")})
         .join(matches.agg(F.min("path_template").alias("path_template")), "path", "left")
-        .selectExpr(
-            "path", "date_token", "file_date", "path_template", status, "last_arrival AS modified_at"
-        )
+        .withColumnRenamed("last_arrival", "modified_at")
+        .selectExpr("path", "date_token", "file_date", "path_template", status, "modified_at")
     )
     catalog.write.parquet(path)
     return listing.sparkSession.read.schema(catalog.schema).parquet(path)

@@ -13,7 +13,7 @@ from tickloom.functions.dates import DateLike, as_instant, utc_instant
 from tickloom.functions.numbers import finite, log_change, relative_change
 from tickloom.operators.ordered import over_series
 from tickloom.operators.skew import HotKeys, find_hot_keys
-from tickloom.operators.tables import keep_listed, require_columns, computed_once
+from tickloom.operators.tables import computed_once, keep_listed, require_columns
 from tickloom.plans.defaults import HOME_MARKET, STUDY_END, STUDY_START
 from tickloom.sources.delimited import read_csv_by_name
 from tickloom.sources.storage import materialize
@@ -125,6 +125,6 @@ def long_series(features: DataFrame) -> DataFrame:
 
 def target_pairs(features: DataFrame) -> DataFrame:
     """One row per row and volume `feature` for which both its `value` and the return exist."""
-    rows = features.dropna(subset=TARGET)
-    pairs = rows.unpivot(["row_id", "ticker", "ts", TARGET], list(VOLUME_FEATURES), "feature", "value")
+    kept = ["row_id", "ticker", "ts", TARGET]
+    pairs = features.dropna(subset=TARGET).unpivot(kept, list(VOLUME_FEATURES), "feature", "value")
     return pairs.dropna(subset="value").select("row_id", "feature", "ticker", "ts", TARGET, "value")

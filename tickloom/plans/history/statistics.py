@@ -40,7 +40,7 @@ def return_correlations(features: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 def quintile_returns(features: DataFrame, hot: HotKeys) -> DataFrame:
-    """The returns that follow each fifth of a ticker's lagged volume changes. Ties stay together."""
+    """The returns that follow each fifth of a ticker's lagged volume changes; ties share one."""
     rows = features.selectExpr("row_id", "ticker", "log_returns", "lagged_volume_change AS change")
     quintile = F.expr("int(1 + 5 * change_below DIV group_rows) AS quintile")
     return (

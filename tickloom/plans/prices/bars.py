@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions import returns
+from tickloom.functions.columns import quoted
 from tickloom.functions.dates import DateLike, day_as_written
 from tickloom.functions.numbers import finite
 from tickloom.functions.windows import full_std, rolling_std, up_to_here
 from tickloom.operators.skew import find_hot_keys, reduce_hot_copies
-from tickloom.operators.tables import require_columns, computed_once
+from tickloom.operators.tables import computed_once, require_columns
 from tickloom.sources.dated import read_dated_csv
+from tickloom.sources.delimited import Schema
 
 DAY_FILE_TEMPLATE = "{YYYYMMDD}.prices.csv.gz"
 DAY_FILE_SCHEMA = """
@@ -65,14 +67,20 @@ def read_day_files(
     start: DateLike,
     end: DateLike,
     on_out_of_bounds: str = "warn",
+    schema: Schema = DAY_FILE_SCHEMA,
 ) -> DataFrame:
-    """The lines of a period's day files. Without a `row_id`, later files and lines rank higher."""
-    lines = read_dated_csv(spark, template, start, end, DAY_FILE_SCHEMA, on_out_of_bounds)
-    if "row_id" not in lines.columns:
-        day = F.shiftleft(F.unix_date("file_date").cast("bigint"), _POSITION_BITS)
-        position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
-        lines = lines.withColumn("row_id", day + position)
-    return require_columns(lines, ESSENTIAL_COLUMNS)
+    """The lines of a period's day files, with those declared columns that the files have."""
+    lines = read_dated_csv(spark, template, start, end, schema, on_out_of_bounds)
+    return with_row_ids(require_columns(lines, ESSENTIAL_COLUMNS))
+
+
+def with_row_ids(lines: DataFrame) -> DataFrame:
+    """Give freshly read lines that have no `row_id` one by which later files and lines win."""
+    if "row_id" in lines.columns:
+        return lines
+    day = F.shiftleft(F.unix_date("file_date").cast("bigint"), _POSITION_BITS)
+    position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
+    return lines.withColumn("row_id", day + position)
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -92,7 +100,7 @@ def to_bars(lines: DataFrame) -> DataFrame:
 def last_line_per_day(lines: DataFrame) -> DataFrame:
     """The bars among typed lines. Windows over `ticker_days` reuse this step's shuffle and sort."""
     next_date = F.lead("date").over(Window.partitionBy("ticker").orderBy("date", "row_id"))
-    return lines.withColumn("next_date", next_date).where("NOT next_date <=> date").drop("next_date")
+    return lines.withColumn("_next", next_date).where("NOT _next <=> date").drop("_next")
 
 
 def with_returns(bars: DataFrame) -> DataFrame:
@@ -126,7 +134,7 @@ def newest_measures(bars: DataFrame, series: Sequence[str], *extras: Column) ->
     ).withColumns(_returns())
     newest = [name for name in aged.columns if name not in (*series, *texts, "age")]
     return aged.groupBy(*series, *texts).agg(
-        *[F.expr(f"min_by({name}, age) AS {name}") for name in newest],
+        *[F.expr(f"min_by({name}, age) AS {name}") for name in map(quoted, newest)],
         *[
             full_std(F.expr(f"if(age <= {size}, {value}, NULL)"), size).alias(name)
             for name, (value, size) in VOLATILITIES.items()

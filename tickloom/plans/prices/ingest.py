@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrays import count_at_most
 from tickloom.functions.dates import day_as_written, day_list, is_one_of
 from tickloom.functions.numbers import finite
-from tickloom.operators.tables import distinct_days, require_columns, computed_once
+from tickloom.operators.tables import computed_once, distinct_days, require_columns
 from tickloom.plans.prices.bars import ESSENTIAL_COLUMNS, ticker_days, typed_lines
 from tickloom.sources.storage import materialize
 from tickloom.sources.stored import StoredTable

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import count_at_most
 from tickloom.functions.windows import last_rows, up_to_here
+from tickloom.operators.tables import join_by_day
 from tickloom.plans.prices.bars import LONG_WINDOW, ticker_days
 
 # A volatility, or a difference between two, that is no larger than this is rounding error.
@@ -85,7 +86,7 @@ def market_beta(bars: DataFrame, size: int = LONG_WINDOW) -> DataFrame:
         F.var_samp("market_return").over(frame),
     )
     beta = F.when(F.count("log_return").over(frame) == size, slope)
-    with_market = bars.join(F.broadcast(one_per_day), "date", "left")
+    with_market = join_by_day(bars, one_per_day, "date", "left")
     return with_market.select("ticker", "date", "market_return", beta.alias("beta"))
 
 
@@ -124,7 +125,8 @@ def with_ewma_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:
     by_stretch = Window.partitionBy("ticker").orderBy("_stretch")
     within_stretch = Window.partitionBy("ticker", "_stretch").orderBy("date")
     share = f"if(_seen = 1, 1, 1 - {decay}D)"
-    variance = f"pow({decay}D, _step) * (coalesce(_sum, 0) + {decay**stretch}D * coalesce(_carry, 0))"
+    carried = f"{decay**stretch}D * coalesce(_carry, 0)"
+    variance = f"pow({decay}D, _step) * (coalesce(_sum, 0) + {carried})"
     return (
         bars.withColumn("_seen", F.count("log_return").over(so_far))
         .selectExpr("*", f"_seen DIV {stretch} AS _stretch", f"_seen % {stretch} AS _step")
@@ -148,6 +150,6 @@ def volatility_percentiles(bars: DataFrame, steps: int = 200) -> DataFrame:
         F.expr(f"percentile_approx(volatility_p21, array({shares}), {5 * steps}) AS quantiles")
     )
     passed = count_at_most(F.col("quantiles"), F.col("volatility_p21"), steps)
-    return bars.join(F.broadcast(one_per_day), "date").select(
+    return join_by_day(bars, one_per_day, "date").select(
         "ticker", "date", "volatility_p21", (passed / steps).alias("percentile")
     )

@@ -7,10 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import DateLike, as_date, compact_day
-from tickloom.operators.tables import drop_columns, keep_listed
+from tickloom.operators.tables import drop_columns, keep_listed, latest_by
 from tickloom.plans.defaults import LOOKBACK_DAYS
-from tickloom.plans.prices.bars import MEASURES, newest_measures, read_day_files, to_bars
-from tickloom.sources.delimited import read_written_csv, write_csv
+from tickloom.plans.prices.bars import (
+    DAY_FILE_SCHEMA,
+    MEASURES,
+    newest_measures,
+    read_day_files,
+    typed_lines,
+)
+from tickloom.sources.delimited import Schema, read_written_csv, write_csv
 
 DROPPED_COLUMNS = ("country", "brand_name")
 
@@ -44,9 +50,11 @@ def risk_snapshot(
     end = as_date(as_of)
     start = end - dt.timedelta(days=lookback_days)
     lines = keep_listed(lines, "ticker", tickers).where(F.col("file_date").between(start, end))
-    bars = to_bars(drop_columns(lines, DROPPED_COLUMNS)).where(F.col("date").between(start, end))
+    lines = typed_lines(drop_columns(lines, DROPPED_COLUMNS))
+    # `to_bars` would save a shuffle, but its count of hot tickers would unzip every file twice.
+    bars = latest_by(lines.where(F.col("date").between(start, end)), ["ticker", "date"], "row_id")
     newest = newest_measures(bars, ["ticker"])
-    return newest.where(F.col("date") == end).select(snapshot_columns(bars))
+    return newest.where(F.col("date") == end).select(snapshot_columns(lines))
 
 
 def run_daily_snapshot(
@@ -57,16 +65,17 @@ def run_daily_snapshot(
     output_dir: str,
     lookback_days: int = LOOKBACK_DAYS,
     on_out_of_bounds: str = "warn",
+    schema: Schema = DAY_FILE_SCHEMA,
 ) -> DataFrame:
     """Read the look-back's day files, write the snapshot, and return it as read back.
 
     `template` names the day files, as in `prices/{YYYYMMDD}.prices.csv.gz`. The snapshot replaces
     the folder `file_date=YYYYMMDD` of `output_dir` and no other. A day without rows, such as a
-    Sunday, leaves a header-only file.
+    Sunday, leaves a header-only file. Further columns in `schema` pass through to the snapshot.
     """
     end = as_date(file_date)
     start = end - dt.timedelta(days=lookback_days)
-    lines = read_day_files(spark, template, start, end, on_out_of_bounds)
+    lines = read_day_files(spark, template, start, end, on_out_of_bounds, schema)
     snapshot = risk_snapshot(lines, end, tickers, lookback_days)
     folder = f"{output_dir}/{folder_name(end)}"
     write_csv(snapshot, folder)

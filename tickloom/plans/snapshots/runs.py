@@ -14,7 +14,7 @@ from tickloom.functions.paths import uri_decode
 from tickloom.functions.windows import full_std
 from tickloom.operators.lookback import lookback_join
 from tickloom.operators.skew import find_hot_keys, salted_join
-from tickloom.operators.tables import distinct_days, latest_by, computed_once
+from tickloom.operators.tables import computed_once, distinct_days, latest_by
 from tickloom.plans.defaults import LOOKBACK_DAYS
 from tickloom.plans.prices.bars import SHORT_WINDOW
 from tickloom.plans.snapshots.backfill import within_reach
@@ -56,7 +56,8 @@ def serve_runs(runs: DataFrame, lines: DataFrame, lookback_days: int = LOOKBACK_
     versions = to_versions(within_reach(lines, distinct_days(runs, "as_of"), lookback_days))
     snapshots = replay(versions, requests.select("ticker", "as_of").distinct(), lookback_days)
     requests = requests.withColumnRenamed("as_of", "date")
-    served = salted_join(requests, snapshots, find_hot_keys(requests, ["date", "ticker"]), ["run_id"])
+    hot = find_hot_keys(requests, ["date", "ticker"])
+    served = salted_join(requests, snapshots, hot, ["run_id"])
     return served.select(*requests.drop("date", "ticker").columns, *snapshots.columns)
 
 
@@ -134,7 +135,7 @@ def _members(runs: DataFrame) -> DataFrame:
 
 
 def _safe_directory(directory: str) -> Column:
-    """A plain relative name as it is. Any other becomes one escaped name, to stay under the root."""
+    """A plain relative name as it is. Any other is escaped, so that it stays under the root."""
     escaped = F.replace(F.url_encode(directory), F.lit("*"), F.lit("%2A"))
     name = F.col(directory)
     return F.when(name.rlike(_PLAIN_DIRECTORY), name).otherwise(F.concat(F.lit("~"), escaped))

@@ -18,6 +18,7 @@ MAX_SORTED_FILES = 100_000
 
 _FOLDER = "target_folder"
 _CONCURRENT_MOVES = 16
+_MIN_TASK_BYTES_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def write_csv_folders(
@@ -31,37 +32,28 @@ def write_csv_folders(
     One job writes all folders to a staging area, with several parts for a large folder. A new
     folder is then renamed into place, and one that exists is overwritten by Spark.
     """
-    spark = rows.sparkSession
+    spark, schema = rows.sparkSession, rows.drop(folder).schema
     files = FileSystem(spark, root)
-    staging = files.make_temporary_folder(root, "_staging")
-    schema = rows.drop(folder).schema
 
-    def staged(kind: str) -> dict[str, str]:
-        paths = files.glob(f"{staging}/{kind}/{_FOLDER}=*")
-        return {unquote(posixpath.basename(path).partition("=")[2]): path for path in paths}
-
-    by_folder = rows.withColumnRenamed(folder, _FOLDER).hint("rebalance", _FOLDER)
-    # Creating many small files takes long however few bytes they hold, so keep all cores at it.
-    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB"):
-        by_folder.write.partitionBy(_FOLDER).options(**WRITE_OPTIONS).csv(f"{staging}/rows")
-    sources = staged("rows")
-    if without_rows := sorted(set(expected) - set(sources)):
-        _write_headers(spark, without_rows, schema.names, f"{staging}/headers")
-        sources |= staged("headers")
-
-    targets = {_inside(root, name): source for name, source in sorted(sources.items())}
-    for parent in {posixpath.dirname(target) for target in targets}:
-        files.make_folder(parent)
-
-    def publish(target: str) -> None:
+    def publish(source: str, target: str) -> None:
         try:
-            files.move(targets[target], target)
+            files.move(source, target)
         except FileExistsError:
-            write_csv(read_written_csv(spark, [targets[target]], schema), target)
+            write_csv(read_written_csv(spark, [source], schema), target)
 
-    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-        list(pool.map(publish, targets))
-    return list(targets)
+    with files.staging_folder(root) as staging:
+        _write_rows(rows.withColumnRenamed(folder, _FOLDER), f"{staging}/rows")
+        staged = _staged_folders(files, f"{staging}/rows")
+        if without_rows := sorted(set(expected) - set(staged)):
+            _write_headers(spark, without_rows, schema.names, f"{staging}/headers")
+            staged |= _staged_folders(files, f"{staging}/headers")
+
+        targets = [_inside(root, name) for name in staged]
+        for parent in set(map(posixpath.dirname, targets)):
+            files.make_folder(parent)
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(publish, staged.values(), targets))
+    return targets
 
 
 def write_sorted(rows: DataFrame, order: Sequence[Column], folder: str) -> None:
@@ -89,6 +81,13 @@ def read_numbered(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _write_rows(rows: DataFrame, path: str) -> None:
+    # Creating many small files takes long however few bytes they hold, so keep all cores at it.
+    with default_setting(rows.sparkSession, _MIN_TASK_BYTES_SETTING, "1KB"):
+        writer = rows.hint("rebalance", _FOLDER).write.partitionBy(_FOLDER)
+        writer.options(**WRITE_OPTIONS).csv(path)
+
+
 def _write_headers(spark: SparkSession, folders: list[str], names: list[str], path: str) -> None:
     header = F.to_csv(F.struct(*map(F.lit, names)), {"escape": '"'})
     (
@@ -100,6 +99,12 @@ def _write_headers(spark: SparkSession, folders: list[str], names: list[str], pa
     )
 
 
+def _staged_folders(files: FileSystem, path: str) -> dict[str, str]:
+    """The partitions written under a path, by the folder name that each stands for."""
+    partitions = files.glob(f"{path}/{_FOLDER}=*")
+    return {unquote(partition.rpartition("=")[2]): partition for partition in partitions}
+
+
 def _inside(root: str, folder: str) -> str:
     if any(name in ("", ".", "..") for name in folder.split("/")):
         raise ValueError(f"not a plain relative folder name: {folder!r}")

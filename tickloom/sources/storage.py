@@ -17,7 +17,7 @@ _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.paralleli
 
 
 class FileSystem:
-    """The Hadoop file system that holds a path. It has no way to delete on request."""
+    """The Hadoop file system that holds a path. It deletes only folders of its own making."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
@@ -48,13 +48,21 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a new folder with a unique name, which goes away when the application ends."""
-        path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self.make_folder(path)
+    def make_scratch_folder(self, parent: str) -> str:
+        """Make a folder with a new name, which goes away when the application ends."""
+        path = self._make_unique_folder(parent, "tickloom")
         self._fs.deleteOnExit(self._path(path))
         return path
 
+    @contextmanager
+    def staging_folder(self, parent: str) -> Iterator[str]:
+        """Make a hidden folder with a new name, which goes away when the block ends."""
+        path = self._make_unique_folder(parent, "_staging")
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. The target's parent must exist and the target must not."""
         destination = self._path(target)
@@ -82,6 +90,11 @@ class FileSystem:
             stream.write(text.encode())
         self.move(draft, path)
 
+    def _make_unique_folder(self, parent: str, prefix: str) -> str:
+        path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(path)
+        return path
+
 
 class CommitLog:
     """Numbered JSON records in a folder. The newest says what has been finished so far."""
@@ -116,7 +129,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @cache
 def _scratch_root(spark: SparkSession, checkpoint_folder: str) -> str:
-    return FileSystem(spark, checkpoint_folder).make_temporary_folder(checkpoint_folder, "tickloom")
+    return FileSystem(spark, checkpoint_folder).make_scratch_folder(checkpoint_folder)
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
@@ -141,4 +154,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with one task per core rather than one per folder, unless set otherwise."""
-    return default_setting(spark, _LISTING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
+    return default_setting(spark, _LISTING_TASKS_SETTING, str(cores))

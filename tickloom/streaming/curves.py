@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.skew import drop_copies
 from tickloom.plans.curves.interpolation import interpolate, with_zero_rate
 from tickloom.plans.curves.knots import CURVE, gather_curves, is_usable
 from tickloom.plans.defaults import RISK_FREE_MATURITY
@@ -31,7 +32,7 @@ class RateAnswers(StreamJob):
         self._totals = StoredTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, keys=CURVE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["request_id"])
+        return drop_copies(stream, ["request_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         answers = interpolate(batch, self._curves).drop("days", "rates")
@@ -72,7 +73,9 @@ class LatestCurves(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         known = self._curves.read(batch.select(*CURVE).distinct())
-        known = known.selectExpr(*CURVE, "inline(arrays_zip(days, rates)) AS (days, rate)", "conflict")
+        known = known.selectExpr(
+            *CURVE, "inline(arrays_zip(days, rates)) AS (days, rate)", "conflict"
+        )
         lines = batch.withColumn("conflict", F.lit(False)).unionByName(known)
         self._curves.write(gather_curves(lines), number)
 

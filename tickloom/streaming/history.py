@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import DateLike, as_instant, utc_day
 from tickloom.functions.windows import last_rows
 from tickloom.operators.ordered import over_series
-from tickloom.operators.skew import HotKeys, find_hot_keys, salted_join
+from tickloom.operators.skew import HotKeys, drop_copies, find_hot_keys, salted_join
 from tickloom.plans.defaults import HOME_MARKET, STUDY_END, STUDY_START
 from tickloom.plans.history.features import (
     FEATURE_REACH,
@@ -21,7 +21,8 @@ from tickloom.sources.storage import cached
 from tickloom.sources.stored import StoredTable
 from tickloom.streaming.job import StreamJob
 
-_ROW_SCHEMA = "row_id bigint, ticker string, ts timestamp, close double, volume bigint, batch bigint"
+_ROW_SCHEMA = """
+    row_id bigint, ticker string, ts timestamp, close double, volume bigint, batch bigint"""
 _BAR_SCHEMA = """
     ticker string, date date, first_close double, high double, low double, last_close double,
     volume bigint, row_count bigint"""
@@ -88,7 +89,7 @@ def daily_bars(history: DataFrame) -> DataFrame:
     """One bar per ticker and UTC day, counting repeated lines once. For a stream or a table."""
     rows = timed_rows(history).where("close IS NOT NULL")
     # Adding zero turns -0.0 into 0.0, which streaming state would tell apart.
-    distinct = rows.selectExpr("ticker", "ts", "close + 0D AS close", "volume").dropDuplicates()
+    distinct = drop_copies(rows.selectExpr("ticker", "ts", "close + 0D AS close", "volume"))
     return distinct.groupBy("ticker", utc_day("ts").alias("date")).agg(
         F.expr("min(struct(ts, close)).close AS first_close"),
         F.expr("max(close) AS high"),

@@ -13,11 +13,12 @@ from tickloom.plans.prices.bars import (
     LONG_WINDOW,
     newest_measures,
     typed_lines,
+    with_row_ids,
 )
 from tickloom.plans.snapshots.backfill import SnapshotArchive
 from tickloom.plans.snapshots.point_in_time import to_versions
 from tickloom.sources.dated import scanned_file_day, template_glob
-from tickloom.sources.delimited import READ_OPTIONS
+from tickloom.sources.delimited import READ_OPTIONS, Schema
 from tickloom.sources.stored import StoredTable
 from tickloom.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob
 
@@ -32,11 +33,17 @@ _BAR_FIELDS = ("date", "row_id", "open", "close", "dividends")
 
 
 def stream_day_files(
-    spark: SparkSession, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    schema: Schema = DAY_FILE_SCHEMA,
 ) -> DataFrame:
-    """The lines of the day files that arrive in a folder. A drifted header stops the stream."""
+    """The lines of the day files that arrive in a folder.
+
+    `schema` lists the files' columns in their order, and any other header stops the stream.
+    """
     return (
-        spark.readStream.schema(DAY_FILE_SCHEMA)
+        spark.readStream.schema(schema)
         .options(**READ_OPTIONS, multiLine="true", maxFilesPerTrigger=files_per_batch)
         .option("pathGlobFilter", template_glob(DAY_FILE_TEMPLATE))
         .csv(folder)
@@ -60,7 +67,7 @@ class DailySnapshots(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         days = distinct_days(batch, "file_date")
         in_reach = F.col("file_date") >= days[0] - self._lookback
-        self._versions.write(to_versions(batch), number, retain=in_reach)
+        self._versions.write(to_versions(with_row_ids(batch)), number, retain=in_reach)
         self._archive.publish(self._versions.read(), days)
 
     def read(self) -> DataFrame:
