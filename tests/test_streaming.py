@@ -6,6 +6,7 @@ from pyarrow import parquet
 from tests.compare import assert_same_rows, defined
 from tests.files import day_file_rows, write_day_files
 from tests.stops import stopped_at_commit
+from tickloom.functions.dates import as_instant, utc_instant
 from tickloom.plans.curves.queries import load_curves
 from tickloom.sources.tables import load_table
 from tickloom.streaming.curves import LatestCurves, RateAnswers
@@ -37,8 +38,22 @@ def test_latest_risk(spark, awkward_dir, tmp_path, resumed):
     assert_same_rows(result, defined(awkward_dir, "latest_risk"))
 
 
-def test_volume_features(spark, awkward_dir, tmp_path, small_pieces, resumed):
-    result = resumed(VolumeFeatures(spark, f"{tmp_path}/job"), "price_history", stop=4)
+@pytest.mark.parametrize("stop", [5, 6])
+def test_volume_features(spark, awkward_dir, tmp_path, small_pieces, resumed, stop):
+    result = resumed(VolumeFeatures(spark, f"{tmp_path}/job"), "price_history", stop)
+    assert_same_rows(result, defined(awkward_dir, "table_volume_features"))
+
+
+def test_volume_features_in_order_never_read_the_stored_history(spark, awkward_dir, tmp_path):
+    history = load_table(spark, awkward_dir, "price_history")
+    job = VolumeFeatures(spark, str(tmp_path))
+    is_early = utc_instant("date") < as_instant(20031227)
+    for rows in (history.where(is_early), history.where(~is_early)):
+        rows.write.mode("append").parquet(f"{tmp_path}/in")
+        result = job.catch_up(stream_table(spark, f"{tmp_path}/in", "price_history"))
+        for part in tmp_path.glob("rows/*/part-*"):
+            # Corrupt on purpose, so that reading the history would fail.
+            part.write_bytes(b"not parquet")
     assert_same_rows(result, defined(awkward_dir, "table_volume_features"))
 
 

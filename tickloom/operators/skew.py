@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import quoted
 from tickloom.operators.tables import latest_by
 from tickloom.session import task_count
 
@@ -37,7 +38,8 @@ class HotKeys:
 
     def holds(self) -> Column:
         """Whether a row's key is hot."""
-        return F.xxhash64(*self.columns).isin(list(self.pieces_by_hash))
+        hashes = ", ".join(f"{key}L" for key in self.pieces_by_hash)
+        return F.expr(f"xxhash64({', '.join(map(quoted, self.columns))}) IN ({hashes})")
 
     def pieces(self) -> Column:
         """Into how many pieces a row's key is to be split."""

@@ -16,12 +16,12 @@ from tickloom.plans.factors.files import (
 from tickloom.plans.factors.releases import FactorStore, current_factors, rolling_performance
 from tickloom.sources.sections import csv_section
 from tickloom.sources.storage import scratch_path
-from tickloom.sources.tables import load_table
+from tickloom.sources.tables import load_file_table
 
 
 def load_factor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release files, each with its whole text."""
-    return load_table(spark, data_dir, "factor_files")
+    return load_file_table(spark, data_dir, "factor_files")
 
 
 def load_current_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.dates import day_as_written
 from tickloom.functions.paths import date_token, file_format, fill_template
-from tickloom.operators.tables import spread
 from tickloom.plans.feeds import catalog, inbox
 from tickloom.sources.files import DecodedFiles, decode_files, read_table
 from tickloom.sources.storage import scratch_path
-from tickloom.sources.tables import load_table, table_path
+from tickloom.sources.tables import load_file_table, load_table, table_path
 
 
 def load_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +20,11 @@ def load_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "range_requests")
 
 
+def load_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered price files, each with its bytes."""
+    return load_file_table(spark, data_dir, "inbox_files")
+
+
 def dated_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed path, told apart as a real day file or one of three kinds of stray."""
     listing, templates = load_listing(spark, data_dir), load_range_requests(spark, data_dir)
@@ -66,17 +70,17 @@ def date_tokens_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_read_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file can be read, its number of rows, and its column drift."""
-    return inbox.read_report(_decode(load_table(spark, data_dir, "inbox_files")))
+    return inbox.read_report(_decode(load_inbox(spark, data_dir)))
 
 
 def scan_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all delivered files, decoded from their stored bytes by suffix."""
-    return inbox.price_rows(_decode(load_table(spark, data_dir, "inbox_files")))
+    return inbox.price_rows(_decode(load_inbox(spark, data_dir)))
 
 
 def scan_feather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the delivered Feather files, a format that Spark has no source for."""
-    files = load_table(spark, data_dir, "inbox_files").where(file_format("path") == "feather")
+    files = load_inbox(spark, data_dir).where(file_format("path") == "feather")
     return inbox.price_rows(_decode(files))
 
 
@@ -86,4 +90,4 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decode(files: DataFrame) -> DecodedFiles:
-    return decode_files(spread(files, "path"), inbox.PRICE_FILE_SCHEMA)
+    return decode_files(files, inbox.PRICE_FILE_SCHEMA)

@@ -99,9 +99,7 @@ def merge_day_files(lines: DataFrame, table: StoredTable, files_per_batch: int =
         new = _combined(deliveries.where(is_one_of("first_file_date", files)))
         if merged:
             new = materialize(new, "new-bars")
-            oldest = new.agg(F.min("date")).first()[0]
-            stored = table.read(new.select("ticker", "date")).where(F.col("date") >= oldest)
-            new = _combined(new.unionByName(stored))
+            new = _combined(new.unionByName(table.read(new.select("ticker", "date"))))
         merged += files
         table.write(new, table.last_batch() + 1, {"merged_files": sorted(map(str, merged))})
     return table.read()

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import DateLike, as_date, is_one_of
+from tickloom.functions.dates import DateLike, as_date
 from tickloom.operators.tables import distinct_days
 from tickloom.plans.defaults import LOOKBACK_DAYS
 from tickloom.plans.prices.bars import MEASURES
@@ -51,7 +51,7 @@ class SnapshotArchive:
         if not days:
             return
         versions = within_reach(versions, days, self._lookback_days)
-        rows = published_snapshots(versions, self._lookback_days).where(is_one_of("date", days))
+        rows = published_snapshots(versions, days, self._lookback_days)
         rows = rows.to(as_struct(SNAPSHOT_SCHEMA)).withColumn("folder", folder_column("date"))
         write_csv_folders(rows, self._output_dir, "folder", map(folder_name, days))
         self._progress.add({"days": sorted(map(str, finished + days))})

@@ -33,6 +33,9 @@ from tickloom.plans.snapshots.daily import DROPPED_COLUMNS, snapshot_columns
 
 RESTATED_MEASURES = ("log_return", "volatility_p21", "volatility_p60")
 
+# Up to this many days, replaying every ticker costs less than a pass of windows.
+_FEW_DAYS = 2
+
 # How many bars back each measure reaches.
 _REACH = {
     "previous_close": 1,
@@ -57,8 +60,15 @@ def to_versions(lines: DataFrame) -> DataFrame:
     return reduce_hot_copies(versions, hot, ["date", "file_date"], "row_id")
 
 
-def published_snapshots(versions: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The rows that the daily job gives on every day. A filter on `date` limits the replay too."""
+def published_snapshots(
+    versions: DataFrame, days: Sequence[dt.date], lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The rows that the daily job gives on each of the `days`."""
+    is_wanted = is_one_of("date", days)
+    if len(days) <= _FEW_DAYS:
+        wanted = versions.where(is_wanted).selectExpr("ticker", "date AS as_of").distinct()
+        return replay(versions, wanted, lookback_days)
+
     bars = _final_bars(versions, lookback_days)
     first_day = F.date_sub("date", lookback_days)
     in_lookback = {
@@ -66,8 +76,8 @@ def published_snapshots(versions: DataFrame, lookback_days: int = LOOKBACK_DAYS)
         for name, reach in _REACH.items()
     }
     settled = with_volatilities(with_returns(bars)).withColumns(in_lookback).where("settled")
-    replayed = replay(versions, _unsettled_days(bars), lookback_days)
-    return settled.select(snapshot_columns(versions)).unionByName(replayed)
+    replayed = replay(versions, _unsettled_days(bars.where(is_wanted)), lookback_days)
+    return settled.where(is_wanted).select(snapshot_columns(versions)).unionByName(replayed)
 
 
 def replay(versions: DataFrame, wanted: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

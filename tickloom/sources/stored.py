@@ -49,11 +49,15 @@ class StoredTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of `matching`, a table of key parts.
 
-        A later filter on key columns reaches the Parquet scan.
+        If `matching` has dates, only stored rows within their span are read, so a batch of recent
+        keys does not pay for a long history. `matching` is then computed twice.
         """
         layers = self._commits.latest().get("layers", [])
         rows = self._scan(layers)
-        if matching is not None:
+        if layers and matching is not None:
+            for name in [name for name, kind in matching.dtypes if kind == "date"]:
+                first, last = matching.agg(F.min(name), F.max(name)).first()
+                rows = rows.where(F.col(name).between(first, last))
             rows = rows.join(matching, matching.columns, "left_semi")
         return self._newest(rows) if len(layers) > 1 else rows.select(self._schema.names)
 

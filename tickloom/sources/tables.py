@@ -34,3 +34,13 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def load_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table whose rows are whole files, and so far more work than their size suggests.
+
+    It is shuffled only if it is too small to give every core a split of its own.
+    """
+    files, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    has_enough_splits = files.rdd.getNumPartitions() >= cores
+    return files if has_enough_splits else files.repartition(cores, files.columns[0])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.skew import drop_copies
+from tickloom.operators.tables import stack_by_name
 from tickloom.plans.curves.interpolation import interpolate, with_zero_rate
 from tickloom.plans.curves.knots import CURVE, gather_curves, is_usable
 from tickloom.plans.defaults import RISK_FREE_MATURITY
@@ -72,25 +73,33 @@ class LatestCurves(StreamJob):
         self._latest = StoredTable(spark, f"{folder}/latest", _LATEST_SCHEMA, keys=["curve_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
+        knots = "inline(arrays_zip(days, rates)) AS (days, rate)"
         known = self._curves.read(batch.select(*CURVE).distinct())
-        known = known.selectExpr(
-            *CURVE, "inline(arrays_zip(days, rates)) AS (days, rate)", "conflict"
-        )
-        lines = batch.withColumn("conflict", F.lit(False)).unionByName(known)
-        self._curves.write(gather_curves(lines), number)
-
-        # An id without any usable curve gets a row of nulls, which hides its earlier row.
-        newest = F.max(F.when(is_usable(), F.struct("curve_date", "days", "rates")))
-        latest = (
-            self._curves.read(batch.select("curve_id").distinct())
-            .groupBy("curve_id")
-            .agg(newest.alias("newest"))
-            .select("curve_id", "newest.*", F.lit(RISK_FREE_MATURITY).alias("maturity"))
-        )
-        rated = with_zero_rate(latest).selectExpr(
-            *CURVE, "array_size(days) AS knots", "zero_rate AS rate_30"
-        )
-        self._latest.write(rated, number)
+        lines = stack_by_name([batch, known.selectExpr(*CURVE, knots, "conflict")])
+        with cached(gather_curves(lines.fillna({"conflict": False}))) as touched:
+            self._curves.write(touched, number)
+            self._latest.write(self._new_latest(touched), number)
 
     def read(self) -> DataFrame:
         return self._latest.read().where("curve_date IS NOT NULL")
+
+    def _new_latest(self, touched: DataFrame) -> DataFrame:
+        current = self._latest.read(touched.select("curve_id").distinct())
+        candidates = [_rated(touched), current.join(touched, list(CURVE), "left_anti")]
+        spoiled = touched.where(~is_usable()).join(current, list(CURVE)).select("curve_id")
+        if not spoiled.isEmpty():
+            candidates.append(_rated(self._curves.read(spoiled)))
+        newest = F.max(F.struct("curve_date", "knots", "rate_30")).alias("newest")
+        latest = stack_by_name(candidates).groupBy("curve_id").agg(newest)
+        return latest.select("curve_id", "newest.*")
+
+
+def _rated(curves: DataFrame) -> DataFrame:
+    """Curves as rows of the result. One that is unusable has no date, so it can only hide a row."""
+    maturity = F.when(is_usable(), RISK_FREE_MATURITY)
+    return with_zero_rate(curves.withColumn("maturity", maturity)).select(
+        "curve_id",
+        F.when(is_usable(), F.col("curve_date")).alias("curve_date"),
+        F.size("days").alias("knots"),
+        F.col("zero_rate").alias("rate_30"),
+    )

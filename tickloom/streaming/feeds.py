@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import utc_day
+from tickloom.operators.tables import stack_by_name
 from tickloom.plans.feeds.catalog import listed_files, template_files
 from tickloom.sources.storage import cached, materialize
 from tickloom.sources.stored import StoredTable
@@ -16,19 +17,12 @@ _FRESHNESS_SCHEMA = """
     last_arrival timestamp"""
 
 
-def freshness(files: DataFrame) -> DataFrame:
-    """Per template: its days, their bounds, and how many first came after their own UTC day."""
-    return files.groupBy("path_template").agg(
-        F.count("*").alias("files"),
-        F.min("file_date").alias("first_date"),
-        F.max("file_date").alias("last_date"),
-        F.count_if(utc_day("first_arrival") > F.col("file_date")).alias("late_files"),
-        F.max("last_arrival").alias("last_arrival"),
-    )
-
-
 class FeedFreshness(StreamJob):
-    """Keeps `freshness` current for the templates, a table with a column `path_template`."""
+    """Keeps each template's number of files, their date bounds and its late files current.
+
+    A file is late if it first came after its own day, in UTC. `templates` is a table with a column
+    `path_template`. A batch takes back what its files counted for before, and counts them anew.
+    """
 
     output_mode = "update"
 
@@ -47,9 +41,34 @@ class FeedFreshness(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         with cached(template_files(batch, self._templates)) as arrivals:
+            before = self._arrivals.read(arrivals.select("path_template", "file_date"))
+            totals = self._freshness.read(arrivals.select("path_template").distinct())
+            changes = stack_by_name([totals, _counted(before, -1), _counted(arrivals, 1)])
+            # The totals go first: a repeat of this batch must still find the earlier arrivals.
+            self._freshness.write(_added_up(changes), number)
             self._arrivals.write(arrivals, number)
-            touched = self._arrivals.read(arrivals.select("path_template").distinct())
-            self._freshness.write(freshness(touched), number)
 
     def read(self) -> DataFrame:
         return self._freshness.read()
+
+
+def _counted(files: DataFrame, weight: int) -> DataFrame:
+    is_late = utc_day("first_arrival") > F.col("file_date")
+    return files.select(
+        "path_template",
+        F.lit(weight).alias("files"),
+        F.col("file_date").alias("first_date"),
+        F.col("file_date").alias("last_date"),
+        F.when(is_late, weight).otherwise(0).alias("late_files"),
+        "last_arrival",
+    )
+
+
+def _added_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("path_template").agg(
+        F.sum("files").alias("files"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("late_files").alias("late_files"),
+        F.max("last_arrival").alias("last_arrival"),
+    )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import DateLike, as_instant, utc_day
 from tickloom.functions.windows import last_rows
 from tickloom.operators.ordered import over_series
-from tickloom.operators.skew import HotKeys, drop_copies, find_hot_keys, salted_join
+from tickloom.operators.skew import drop_copies, find_hot_keys, salted_join
+from tickloom.operators.tables import stack_by_name
 from tickloom.plans.defaults import HOME_MARKET, STUDY_END, STUDY_START
 from tickloom.plans.history.features import (
     FEATURE_REACH,
@@ -21,15 +22,19 @@ from tickloom.sources.storage import cached
 from tickloom.sources.stored import StoredTable
 from tickloom.streaming.job import StreamJob
 
-_ROW_SCHEMA = """
-    row_id bigint, ticker string, ts timestamp, close double, volume bigint, batch bigint"""
+_ROW_SCHEMA = "row_id bigint, ticker string, ts timestamp, close double, volume bigint"
+_TAIL_SCHEMA = f"ticker string, tail array<struct<{_ROW_SCHEMA}>>"
 _BAR_SCHEMA = """
     ticker string, date date, first_close double, high double, low double, last_close double,
     volume bigint, row_count bigint"""
 
 
 class VolumeFeatures(StreamJob):
-    """Keeps the feature table current. A late row also revises the two rows that follow it."""
+    """Keeps the feature table current. A late row also revises the two rows that follow it.
+
+    Rows that come in order need only their ticker's last two rows, which are kept apart. The
+    stored history is read only for the tickers that have a late row.
+    """
 
     def __init__(
         self,
@@ -42,6 +47,7 @@ class VolumeFeatures(StreamJob):
         super().__init__(spark, folder)
         self._country, self._start, self._end = country, start, end
         self._rows = StoredTable(spark, f"{folder}/rows", _ROW_SCHEMA)
+        self._tails = StoredTable(spark, f"{folder}/tails", _TAIL_SCHEMA, keys=["ticker"])
         self._features = StoredTable(
             spark, f"{folder}/features", FEATURE_TABLE_SCHEMA, keys=["ticker", "row_id"]
         )
@@ -51,38 +57,49 @@ class VolumeFeatures(StreamJob):
         return rows.where(F.col("ts") <= as_instant(self._end))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._rows.write(batch.withColumn("batch", F.lit(number)), number)
-        rows = self._rows.read()
-        hot = find_hot_keys(rows, ["ticker"])
+        tails = self._tails.read(batch.select("ticker").distinct())
+        arrivals = batch.groupBy("ticker").agg(F.min("ts").alias("earliest_new"))
+        is_late = F.expr("earliest_new <= array_max(tail.ts)")
+        with cached(arrivals.join(tails, "ticker").withColumn("late", is_late)) as known:
+            parts = [batch.withColumn("new", F.lit(True))]
+            parts.append(known.where("NOT late").select(F.inline("tail")))
+            late = known.where("late").select("ticker", "earliest_new")
+            if not late.isEmpty():
+                parts.append(_history_since(late, self._rows.read()))
+            with cached(stack_by_name(parts)) as rows:
+                self._features.write(self._revised_features(rows), number)
+            self._rows.write(batch, number)
+            self._tails.write(_tails(batch.unionByName(known.select(F.inline("tail")))), number)
 
+    def read(self) -> DataFrame:
+        return self._features.read()
+
+    def _revised_features(self, rows: DataFrame) -> DataFrame:
         def revise(series_rows: DataFrame, series: WindowSpec) -> DataFrame:
-            newest_input = F.max("batch").over(last_rows(series, FEATURE_REACH + 1))
-            return add_features(series_rows.withColumn("revised", newest_input == number), series)
+            follows_new = F.bool_or("new").over(last_rows(series, FEATURE_REACH + 1))
+            return add_features(series_rows.withColumn("revised", follows_new), series)
 
-        with cached(_restart_points(batch, rows, hot)) as restarts:
-            rows = salted_join(rows, restarts, hot, ["row_id"]).where("ts >= restart")
-            features = over_series(rows, hot, time_order(), FEATURE_REACH, revise).where("revised")
-            self._features.write(features.where(in_period(self._start, self._end)), number)
+        hot = find_hot_keys(rows, ["ticker"])
+        features = over_series(rows, hot, time_order(), FEATURE_REACH, revise)
+        return features.where("revised").where(in_period(self._start, self._end))
 
-    def read(self) -> DataFrame:
-        return self._features.read()
 
+def _history_since(late: DataFrame, history: DataFrame) -> DataFrame:
+    """Each late ticker's stored rows from its `earliest_new` instant on, and the two before."""
+    rows = salted_join(history, late, find_hot_keys(history, ["ticker"]), ["row_id"])
+    lead_in = _last_rows(rows.where("ts < earliest_new"))
+    return rows.where("ts >= earliest_new").unionByName(lead_in).drop("earliest_new")
 
-def _restart_points(batch: DataFrame, rows: DataFrame, hot: HotKeys) -> DataFrame:
-    """For each ticker of a batch, the instant `restart` two rows before its earliest new one.
 
-    A batch of recent rows thus shuffles only the recent end of the stored history.
-    """
-    news = batch.groupBy("ticker").agg(F.min("ts").alias("earliest_new"))
-    backwards = Window.partitionBy("ticker").orderBy(F.desc("ts"))
-    lead_in = (
-        salted_join(rows, news, hot, ["row_id"])
-        .where("ts < earliest_new")
-        .withColumn("place", F.row_number().over(backwards))
-        .where(f"place <= {FEATURE_REACH}")
-    )
-    instants = lead_in.select("ticker", "ts").union(news)
-    return instants.groupBy("ticker").agg(F.min("ts").alias("restart"))
+def _last_rows(rows: DataFrame) -> DataFrame:
+    """Each ticker's last two rows. Every task cuts its own rows down before the shuffle."""
+    backwards = Window.partitionBy("ticker").orderBy(*[part.desc() for part in time_order()])
+    numbered = rows.withColumn("from_end", F.row_number().over(backwards))
+    return numbered.where(f"from_end <= {FEATURE_REACH}").drop("from_end")
+
+
+def _tails(rows: DataFrame) -> DataFrame:
+    return _last_rows(rows).groupBy("ticker").agg(F.collect_list(F.struct("*")).alias("tail"))
 
 
 def daily_bars(history: DataFrame) -> DataFrame:
