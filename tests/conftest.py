@@ -17,7 +17,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -6,7 +6,7 @@ from itertools import count
 
 import pytest
 
-from tickloom.sources.storage import CommitLog
+from tickloom.storage import CommitLog
 
 
 @contextmanager

@@ -1,8 +1,8 @@
 import datetime as dt
 
 from tests.files import folder_lines, write_day_files, write_file
-from tickloom.catalog import named_queries
 from tickloom.cli import main
+from tickloom.registry import named_queries
 
 
 def test_list_describes_every_query(capsys):

@@ -3,8 +3,8 @@
 import pytest
 
 from tests.compare import assert_same_rows, defined
-from tickloom.catalog import named_queries
 from tickloom.definitions import sql_files
+from tickloom.registry import named_queries
 
 QUERIES = named_queries()
 

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tickloom.catalog import named_queries
 from tickloom.operators.skew import MIN_PIECE_ROWS_SETTING
+from tickloom.registry import named_queries
 from tickloom.session import default_setting
 
 

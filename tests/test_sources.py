@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.files import folder_lines, write_file
+from tickloom import storage
 from tickloom.operators.tables import small_table
-from tickloom.sources import storage
-from tickloom.sources.dated import OutOfBoundsWarning, find_dated_files, list_dated_files
+from tickloom.sources.dated import (
+    OutOfBoundsWarning,
+    find_dated_files,
+    list_dated_files,
+    read_dated_csv,
+)
 from tickloom.sources.delimited import read_csv, read_csv_by_name, read_written_csv
 from tickloom.sources.files import read_files, read_table
 from tickloom.sources.sinks import read_numbered, write_csv_folders, write_sorted
@@ -111,6 +116,14 @@ def test_periods_in_bounds(spark, template):
         find_dated_files(spark, template, 20150102, 20150102, "RAISE")
 
 
+def test_day_files_may_be_empty_or_folders_and_have_spaces_in_their_names(spark, tmp_path):
+    write_file(tmp_path / "day 20150102.csv.gz", [{"a": 1}])
+    write_file(tmp_path / "day 20150105.csv.gz/part-00000-19991231.csv.gz", [{"a": 2}])
+    (tmp_path / "day 20150106.csv.gz").touch()
+    rows = read_dated_csv(spark, f"{tmp_path}/day {{YYYYMMDD}}.csv.gz", 20150101, 20150106, "a int")
+    assert sorted(rows.collect()) == [(1, dt.date(2015, 1, 2)), (2, dt.date(2015, 1, 5))]
+
+
 def test_texts_and_numbers_survive_the_csv_round_trip(spark, tmp_path):
     texts = ["", None, " padded ", 'quote " and, comma', "two\nlines", "back\\", "NA", "#note"]
     numbers = [0.1 + 0.2, 1e-300, -0.0, None, float("inf"), float("nan"), 2.0**60, 1 / 3]

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.catalog import named_queries
 from tickloom.functions.dates import as_date, as_instant
 from tickloom.plans import defaults
 from tickloom.plans.history.features import run_volume_features
 from tickloom.plans.prices.bars import DAY_FILE_SCHEMA
 from tickloom.plans.snapshots.backfill import backfill_snapshots
 from tickloom.plans.snapshots.daily import run_daily_snapshot
+from tickloom.registry import named_queries
 from tickloom.session import build_session
 from tickloom.sources.dated import OUT_OF_BOUNDS_MODES
 from tickloom.sources.tables import load_table

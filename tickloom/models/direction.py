@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.dates import DateLike, as_instant
 from tickloom.operators.regression import linear_score
-from tickloom.sources.storage import materialize
+from tickloom.storage import materialize
 
 # Volume changes have a very long right tail, so every input is squashed. The rise and the fall
 # enter separately, since a surge need not mean the opposite of a lull.

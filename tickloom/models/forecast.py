@@ -11,7 +11,7 @@ from tickloom.functions.dates import DateLike, as_date
 from tickloom.functions.windows import last_rows, up_to_here
 from tickloom.operators.regression import huber_regression, linear_score
 from tickloom.plans.prices.bars import SHORT_WINDOW, ticker_days
-from tickloom.sources.storage import materialize
+from tickloom.storage import materialize
 
 # Nearly all errors are larger than this, so the fit comes close to the least absolute error.
 _HUBER_DELTA = 0.002

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tickloom.operators.regression import huber_regression, least_squares
 from tickloom.operators.tables import small_table
 from tickloom.plans.history.features import TARGET, VOLUME_FEATURES
-from tickloom.sources.storage import materialize
+from tickloom.storage import materialize
 
 BETAS = {"mkt_rf": "beta_mkt", "smb": "beta_smb", "hml": "beta_hml"}
 PREMIA = {"beta_mkt": "premium_mkt", "beta_smb": "premium_smb", "beta_hml": "premium_hml"}

@@ -9,7 +9,7 @@ from tickloom.operators.ordered import with_ranks
 from tickloom.operators.skew import find_hot_keys
 from tickloom.plans.prices.bars import VOLATILITIES
 from tickloom.plans.prices.risk import NEGLIGIBLE
-from tickloom.sources.storage import materialize
+from tickloom.storage import materialize
 
 
 def risk_profiles(snapshot: DataFrame, profiles: int = 5) -> DataFrame:

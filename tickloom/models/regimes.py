@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.operators.tables import spread
 from tickloom.operators.vectors import chunks, collect_series, padded, sum_over_chunks
-from tickloom.sources.storage import materialize
+from tickloom.storage import materialize
 
 RETURNS = ("overnight_log_ret", "today_log_ret")
 DEGREES_OF_FREEDOM = 6.0

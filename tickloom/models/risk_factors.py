@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.tables import distinct_days, small_table, spread
 from tickloom.operators.vectors import by_day, chunks, collect_series, sum_over_chunks
-from tickloom.sources.storage import materialize
+from tickloom.storage import materialize
 
 # A return counts for at most this many of the ticker's median moves, so no split is a factor.
 CLIP_MEDIANS = 8.0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.skew import find_hot_keys, salted_join
-from tickloom.sources.storage import materialize
+from tickloom.storage import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

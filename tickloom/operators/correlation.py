@@ -19,7 +19,7 @@ from tickloom.operators.components import connected_components
 from tickloom.operators.skew import find_hot_keys, salted_join
 from tickloom.operators.tables import spread
 from tickloom.operators.vectors import by_day, chunks, padded
-from tickloom.sources.storage import materialize
+from tickloom.storage import materialize
 
 BLOCK_SERIES = 1_024
 

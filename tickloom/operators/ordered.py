@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import ColumnLike, as_column
 from tickloom.operators.skew import HotKeys
 from tickloom.operators.tables import spread, stack_by_name
-from tickloom.sources.storage import materialize
+from tickloom.storage import materialize
 
 _SAMPLES_PER_SLICE = 32
 _EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -72,18 +72,17 @@ def over_series(
     if not hot:
         return compute(rows, Window.partitionBy(*keys).orderBy(*order))
 
-    large = rows.where(hot.holds())
-    sliced = _Cuts(large, [*keys, *order], hot).with_slice(large)
+    sliced = _Cuts(rows.where(hot.holds()), [*keys, *order], hot).with_slice(rows)
     within_slice = Window.partitionBy(*keys, "_slice")
     backwards = within_slice.orderBy(*[as_column(column).desc() for column in order])
-    # No slice is empty, so the `reach` slices before one always supply enough rows.
+    # Each slice holds at least its cut's row, so the `reach` slices before one supply enough.
     borrowed = (
-        sliced.withColumn("_from_end", F.row_number().over(backwards))
+        sliced.where(hot.holds())
+        .withColumn("_from_end", F.row_number().over(backwards))
         .where(f"_from_end <= {reach}")
         .withColumn("_slice", F.expr(f"explode(sequence(_slice + 1, _slice + {reach}))"))
     )
-    padded = stack_by_name([rows.where(~hot.holds()), sliced, borrowed])
-    computed = compute(padded, within_slice.orderBy(*order))
+    computed = compute(stack_by_name([sliced, borrowed]), within_slice.orderBy(*order))
     return computed.where("_from_end IS NULL").drop("_slice", "_from_end")
 
 

@@ -13,7 +13,7 @@ from tickloom.functions.numbers import finite
 from tickloom.functions.paths import path_day, uri_decode
 from tickloom.operators.skew import find_hot_keys, salted_join
 from tickloom.sources.delimited import read_csv
-from tickloom.sources.storage import materialize
+from tickloom.storage import materialize
 
 log = logging.getLogger(__name__)
 

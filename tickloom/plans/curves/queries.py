@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.plans.curves import books, term_structure
 from tickloom.plans.curves.interpolation import interpolate, interpolate_as_of
 from tickloom.plans.curves.knots import gather_curves, usable, validate_curves
-from tickloom.sources.storage import scratch_path
 from tickloom.sources.tables import load_table
+from tickloom.storage import scratch_path
 
 
 def load_curves(spark: SparkSession, data_dir: str) -> DataFrame:

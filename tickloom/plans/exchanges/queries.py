@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans.exchanges import lists
-from tickloom.sources.storage import scratch_path
 from tickloom.sources.tables import load_table
+from tickloom.storage import scratch_path
 
 
 def load_lists(spark: SparkSession, data_dir: str) -> DataFrame:

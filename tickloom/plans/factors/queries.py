@@ -15,8 +15,8 @@ from tickloom.plans.factors.files import (
 )
 from tickloom.plans.factors.releases import FactorStore, current_factors, rolling_performance
 from tickloom.sources.sections import csv_section
-from tickloom.sources.storage import scratch_path
 from tickloom.sources.tables import load_file_table
+from tickloom.storage import scratch_path
 
 
 def load_factor_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from tickloom.functions.dates import day_as_written
 from tickloom.functions.paths import date_token, file_format, fill_template
 from tickloom.plans.feeds import catalog, inbox
 from tickloom.sources.files import DecodedFiles, decode_files, read_table
-from tickloom.sources.storage import scratch_path
 from tickloom.sources.tables import load_file_table, load_table, table_path
+from tickloom.storage import scratch_path
 
 
 def load_listing(spark: SparkSession, data_dir: str) -> DataFrame:

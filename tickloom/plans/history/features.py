@@ -16,7 +16,7 @@ from tickloom.operators.skew import HotKeys, find_hot_keys
 from tickloom.operators.tables import computed_once, keep_listed, require_columns
 from tickloom.plans.defaults import HOME_MARKET, STUDY_END, STUDY_START
 from tickloom.sources.delimited import read_csv_by_name
-from tickloom.sources.storage import materialize
+from tickloom.storage import materialize
 
 HISTORY_FILE_COLUMNS = ("Date", "Ticker", "Country", "Close", "Volume")
 HISTORY_FILE_SCHEMA = """

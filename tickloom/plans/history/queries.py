@@ -11,8 +11,8 @@ from tickloom.plans.history.features import (
     long_series,
     target_pairs,
 )
-from tickloom.sources.storage import scratch_path
 from tickloom.sources.tables import load_table
+from tickloom.storage import scratch_path
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrays import count_at_most
 from tickloom.functions.dates import day_as_written, day_list, is_one_of
 from tickloom.functions.numbers import finite
+from tickloom.functions.windows import up_to_here
 from tickloom.operators.tables import computed_once, distinct_days, require_columns
 from tickloom.plans.prices.bars import ESSENTIAL_COLUMNS, ticker_days, typed_lines
-from tickloom.sources.storage import materialize
 from tickloom.sources.stored import StoredTable
+from tickloom.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -105,6 +106,41 @@ def merge_day_files(lines: DataFrame, table: StoredTable, files_per_batch: int =
     return table.read()
 
 
+def delivery_report(lines: DataFrame) -> DataFrame:
+    """Per day file, how many of its lines were unusable, early, on time or late, and how late."""
+    delay = F.when(F.isnotnull("ticker"), F.date_diff("file_date", day_as_written("date")))
+    return (
+        computed_once(lines, "delay", delay)
+        .groupBy("file_date")
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("count_if(delay IS NULL) AS unusable"),
+            F.expr("count_if(delay < 0) AS early"),
+            F.expr("count_if(delay = 0) AS on_time"),
+            F.expr("count_if(delay > 0) AS late"),
+            F.expr("max(delay) AS longest_delay"),
+        )
+    )
+
+
+def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
+    """Runs of bars with one and the same close: halts or stuck feeds, which understate risk."""
+    moved = ~(F.lag("close").over(ticker_days()) == F.col("close")).eqNullSafe(True)
+    last_move = F.expr("max(if(moved, date, NULL))").over(up_to_here(ticker_days()))
+    return (
+        bars.withColumn("moved", moved)
+        .withColumn("start_date", last_move)
+        .groupBy("ticker", "start_date")
+        .agg(
+            F.expr("max(date) AS end_date"),
+            F.expr("int(count(*)) AS bars"),
+            F.expr("max(close) AS close"),
+            F.expr("int(count_if(volume > 0)) AS traded_bars"),
+        )
+        .where(f"bars >= {min_bars}")
+    )
+
+
 def calendar_gaps(lines: DataFrame) -> DataFrame:
     """The runs of trading days, that is days with a file, that a ticker skips between two rows."""
     days = distinct_days(lines, "file_date")

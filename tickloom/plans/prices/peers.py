@@ -10,7 +10,7 @@ from tickloom.functions.dates import is_one_of
 from tickloom.operators import correlation
 from tickloom.operators.skew import find_hot_keys, salted_join
 from tickloom.operators.vectors import collect_series
-from tickloom.sources.storage import materialize
+from tickloom.storage import materialize
 
 
 def return_series(bars: DataFrame) -> DataFrame:

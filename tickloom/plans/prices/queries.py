@@ -15,8 +15,8 @@ from tickloom.plans.prices.bars import (
     with_returns,
     with_volatilities,
 )
-from tickloom.sources.storage import scratch_path
 from tickloom.sources.tables import load_table
+from tickloom.storage import scratch_path
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +46,16 @@ def price_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.merge_day_files(load_lines(spark, data_dir), table)
 
 
+def day_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day file was about its own day, and how far back its late lines reach."""
+    return ingest.delivery_report(load_lines(spark, data_dir))
+
+
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of five or more bars at one close, which pull a ticker's volatility to zero."""
+    return ingest.stale_runs(to_bars(load_lines(spark, data_dir)))
+
+
 def ticker_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading days on which a ticker has no row, which stretch its next return."""
     return ingest.calendar_gaps(load_lines(spark, data_dir))
@@ -120,6 +130,11 @@ def rolling_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.value_at_risk(load_returns(spark, data_dir))
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each ticker's loss limits were broken too often or too rarely to be trusted."""
+    return risk.breach_test(rolling_value_at_risk(spark, data_dir))
+
+
 def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """A volatility in which recent returns weigh most, available from the first return on."""
     bars = risk.with_ewma_volatility(load_returns(spark, data_dir))

@@ -16,6 +16,9 @@ NEGLIGIBLE = 1e-9
 # Weights may grow to e ** 500 without a squared return times its weight overflowing a double.
 _MAX_LOG_WEIGHT = 500
 
+# The 95th percentile of the chi-square distribution with one degree of freedom.
+_CHI_SQUARE_95 = 3.841459
+
 
 def most_volatile(bars: DataFrame, leaders: int = 5) -> DataFrame:
     """The tickers with the highest `volatility_p21` in each industry on each day.
@@ -109,6 +112,28 @@ def value_at_risk(bars: DataFrame, size: int = LONG_WINDOW, tail: int = 3) -> Da
     )
 
 
+def breach_test(limits: DataFrame, expected_share: float = 3 / (LONG_WINDOW + 1)) -> DataFrame:
+    """Whether each ticker broke its `value_at_risk` about as often as it should (Kupiec, 1995).
+
+    A fresh return falls below the third worst of 60 others in 3 cases out of 61. A ticker is
+    `rejected` if its `likelihood_ratio` against that share is significant at the 5% level.
+    """
+
+    def evidence(count: str, share: float) -> str:
+        return f"if({count} = 0, 0, 2 * ({count}) * ln(({count}) / (days * {share}D)))"
+
+    broken = evidence("breaches", expected_share)
+    held = evidence("days - breaches", 1 - expected_share)
+    return (
+        limits.dropna(subset="breach")
+        .groupBy("ticker")
+        .agg(F.expr("count(*) AS days"), F.expr("count_if(breach) AS breaches"))
+        .withColumn("breach_share", F.expr("breaches / days"))
+        .withColumn("likelihood_ratio", F.expr(f"{broken} + {held}"))
+        .withColumn("rejected", F.col("likelihood_ratio") > _CHI_SQUARE_95)
+    )
+
+
 def with_ewma_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:
     """Add `ewma_volatility`, the root of `v = decay * v + (1 - decay) * log_return ** 2`.
 

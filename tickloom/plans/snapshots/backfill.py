@@ -14,7 +14,7 @@ from tickloom.plans.snapshots.daily import folder_column, folder_name
 from tickloom.plans.snapshots.point_in_time import published_snapshots, to_versions
 from tickloom.sources.delimited import as_struct, read_written_csv
 from tickloom.sources.sinks import write_csv_folders
-from tickloom.sources.storage import CommitLog, FileSystem, materialize
+from tickloom.storage import CommitLog, FileSystem, materialize
 
 SNAPSHOT_SCHEMA = f"""
     date date, ticker string, open double, close double, volume bigint, dividends double,

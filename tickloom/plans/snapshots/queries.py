@@ -9,9 +9,9 @@ from tickloom.plans.prices.queries import load_lines, load_returns
 from tickloom.plans.snapshots.backfill import backfill_snapshots
 from tickloom.plans.snapshots.daily import risk_snapshot
 from tickloom.plans.snapshots.point_in_time import restatements, to_versions
-from tickloom.plans.snapshots.runs import portfolio_volatility, serve_runs, write_runs
-from tickloom.sources.storage import materialize, scratch_path
+from tickloom.plans.snapshots.runs import portfolio_volatility, run_problems, serve_runs, write_runs
 from tickloom.sources.tables import load_table
+from tickloom.storage import materialize, scratch_path
 
 
 def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,11 @@ def requested_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.select("run_id", "ticker", "date", "close", *MEASURES)
 
 
+def snapshot_run_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that cannot give any row, and why."""
+    return run_problems(load_runs(spark, data_dir), load_lines(spark, data_dir))
+
+
 def snapshot_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each output folder holds once all runs are written, the last run of a day winning."""
     root = scratch_path(spark, "runs")

@@ -3,7 +3,6 @@
 A *run* has a `run_id`, a `file_date` as text, a list of `tickers` and an `output_directory`.
 """
 
-import datetime as dt
 import logging
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +21,7 @@ from tickloom.plans.snapshots.daily import folder_column
 from tickloom.plans.snapshots.point_in_time import replay, to_versions
 from tickloom.sources.delimited import read_written_csv
 from tickloom.sources.sinks import write_csv_folders
-from tickloom.sources.storage import FileSystem
+from tickloom.storage import FileSystem
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +29,9 @@ log = logging.getLogger(__name__)
 _PLAIN_DIRECTORY = r"^[A-Za-z0-9][\w .-]*(/[A-Za-z0-9][\w .-]*)*\z"
 
 
-def run_problems(runs: DataFrame, last_file_date: dt.date | None) -> DataFrame:
+def run_problems(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """The runs that cannot give any row, with the first `problem` that applies."""
+    last_file_date = lines.agg(F.max("file_date")).first()[0]
     problem = (
         F.when(F.isnull("as_of"), "unreadable date")
         .when(F.expr("tickers IS NULL OR size(array_compact(tickers)) = 0"), "no tickers")
@@ -46,8 +46,7 @@ def serve_runs(runs: DataFrame, lines: DataFrame, lookback_days: int = LOOKBACK_
 
     A ticker and day is computed once, however many runs ask for it.
     """
-    last_file_date = lines.agg(F.max("file_date")).first()[0]
-    kinds = run_problems(runs, last_file_date).groupBy("problem").agg(F.min("run_id"), F.count("*"))
+    kinds = run_problems(runs, lines).groupBy("problem").agg(F.min("run_id"), F.count("*"))
     for problem, example, count in sorted(kinds.collect()):
         log.warning("%s: run %d (%d in all)", problem, example, count)
 

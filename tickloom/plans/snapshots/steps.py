@@ -12,8 +12,8 @@ from tickloom.plans.snapshots.daily import DROPPED_COLUMNS, folder_column
 from tickloom.plans.snapshots.queries import load_runs
 from tickloom.sources.delimited import read_written_csv
 from tickloom.sources.sinks import write_csv_folders
-from tickloom.sources.storage import scratch_path
 from tickloom.sources.tables import load_table
+from tickloom.storage import scratch_path
 
 
 def date_offset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.dates import DateLike, as_date
 from tickloom.functions.paths import DATE_TOKENS
+from tickloom.operators.tables import computed_once
 from tickloom.sources.delimited import Schema, read_csv_by_name
-from tickloom.sources.storage import FileSystem, batched_listing
+from tickloom.storage import FileSystem, batched_listing
 
 # No feed has history before this day.
 EARLIEST_DAY = dt.date(2000, 1, 3)
@@ -114,15 +115,18 @@ def read_dated_csv(
     paths = [file.path for file in find_dated_files(spark, template, start, end, on_out_of_bounds)]
     # Gzip cannot be split anyway, so nothing is lost by letting its fields span lines.
     multi_line = str(template.endswith(".gz")).lower()
-    file_date = scanned_file_day().alias("file_date")
-    return read_csv_by_name(spark, paths, schema, file_date, multiLine=multi_line)
+    source = F.col("_metadata.file_path").alias("_source")
+    rows = read_csv_by_name(spark, paths, schema, source, multiLine=multi_line)
+    return computed_once(rows, "file_date", scanned_file_day("_source")).drop("_source")
 
 
-def scanned_file_day(path: str = "_metadata.file_path") -> Column:
+def scanned_file_day(uri: str = "_metadata.file_path") -> Column:
     """The day in the name of a row's file, or of its folder if the file is a part."""
-    name = F.substring_index(path, "/", -1)
-    dated_name = F.when(name.startswith("part-"), F.substring_index(path, "/", -2)).otherwise(name)
-    return F.try_to_date(F.regexp_extract(dated_name, r"\d{8}", 0), "yyyyMMdd")
+    name = F.substring_index(uri, "/", -1)
+    dated_name = F.when(name.startswith("part-"), F.substring_index(uri, "/", -2)).otherwise(name)
+    # The digits of an escape such as %20 are no part of a date.
+    digits = F.regexp_extract(dated_name, r"^(?:%..|[^%])*?(\d{8})", 1)
+    return F.try_to_date(digits, "yyyyMMdd")
 
 
 def _walk(spark: SparkSession, files: FileSystem, pattern: str) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tickloom.functions.columns import quoted
 from tickloom.operators.tables import stack_by_name
-from tickloom.sources.storage import FileSystem, batched_listing
+from tickloom.storage import FileSystem, batched_listing
 
 Schema = StructType | str
 
@@ -22,7 +22,8 @@ _DIALECT = {
 }
 # Only a field with nothing in it is null: `NA` is a ticker and `""` is an empty text. A header
 # that contradicts the schema is an error, since Spark would otherwise swap columns silently.
-READ_OPTIONS = _DIALECT | {"nullValue": "\0", "enforceSchema": "false"}
+# The parser's default buffer, two megabytes per file, would be most of the cost of a small file.
+READ_OPTIONS = _DIALECT | {"nullValue": "\0", "enforceSchema": "false", "inputBufferSize": "65536"}
 # Digits compress hardly better at higher levels, which take several times as long.
 WRITE_OPTIONS = _DIALECT | {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 

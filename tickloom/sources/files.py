@@ -21,7 +21,7 @@ from tickloom.functions.paths import FORMATS, file_format
 from tickloom.operators.tables import small_table, spread
 from tickloom.sources.decoding import CorruptFile, conform, decode
 from tickloom.sources.delimited import Schema, as_struct, read_csv
-from tickloom.sources.storage import FileSystem, materialize
+from tickloom.storage import FileSystem, materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,8 @@ PROBLEMS = {
 # A task hands its results over whenever it holds this many bytes.
 _FLUSH_BYTES = 16 << 20
 
+_connections: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
+
 
 class DecodedFiles(NamedTuple):
     """`files` has one row per file: `path`, `format`, `status`, `header` and its `rows`."""
@@ -133,7 +135,10 @@ def locate(path: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme = re.match(r"\w+:(?://[^/]*)?(?=/)", path)
     if scheme is None:
         return arrow_fs.LocalFileSystem(), os.path.abspath(path)
-    storage, root = arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", scheme[0]) + "/")
+    uri = re.sub("^s3a:", "s3:", scheme[0]) + "/"
+    if uri not in _connections:
+        _connections[uri] = arrow_fs.FileSystem.from_uri(uri)
+    storage, root = _connections[uri]
     return storage, root.rstrip("/") + path[scheme.end() :]
 
 

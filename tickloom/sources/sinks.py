@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.tables import small_table
 from tickloom.session import default_setting, task_count
 from tickloom.sources.delimited import WRITE_OPTIONS, read_written_csv, write_csv
-from tickloom.sources.storage import FileSystem
+from tickloom.storage import FileSystem
 
 # Spark numbers part files with five digits, so more of them would not sort by name.
 MAX_SORTED_FILES = 100_000

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickloom.operators.tables import latest_by
 from tickloom.sources.delimited import Schema, as_struct
-from tickloom.sources.storage import CommitLog
+from tickloom.storage import CommitLog
 
 _BATCH = "written_in_batch"
 

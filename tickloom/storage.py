@@ -74,9 +74,12 @@ class FileSystem:
     def first_line(self, path: str) -> str | None:
         """The first line of a possibly compressed file, or of a folder's first part with one."""
         location = self._path(path)
-        if self._fs.getFileStatus(location).isDirectory():
+        status = self._fs.getFileStatus(location)
+        if status.isDirectory():
             lines = map(self.first_line, self.glob(f"{path}/[!_.]*"))
             return next((line for line in lines if line is not None), None)
+        if status.getLen() == 0:
+            return None
         codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
         codec, io = codecs.getCodec(location), self._jvm.java.io
         with closing(self._fs.open(location)) as raw:

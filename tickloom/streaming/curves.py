@@ -8,8 +8,8 @@ from tickloom.operators.tables import stack_by_name
 from tickloom.plans.curves.interpolation import interpolate, with_zero_rate
 from tickloom.plans.curves.knots import CURVE, gather_curves, is_usable
 from tickloom.plans.defaults import RISK_FREE_MATURITY
-from tickloom.sources.storage import cached, materialize
 from tickloom.sources.stored import StoredTable
+from tickloom.storage import cached, materialize
 from tickloom.streaming.job import StreamJob
 
 _ANSWER_SCHEMA = """

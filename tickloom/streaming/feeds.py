@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import utc_day
 from tickloom.operators.tables import stack_by_name
 from tickloom.plans.feeds.catalog import listed_files, template_files
-from tickloom.sources.storage import cached, materialize
 from tickloom.sources.stored import StoredTable
+from tickloom.storage import cached, materialize
 from tickloom.streaming.job import StreamJob
 
 _ARRIVAL_SCHEMA = """

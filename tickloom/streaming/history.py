@@ -18,8 +18,8 @@ from tickloom.plans.history.features import (
     time_order,
     timed_rows,
 )
-from tickloom.sources.storage import cached
 from tickloom.sources.stored import StoredTable
+from tickloom.storage import cached
 from tickloom.streaming.job import StreamJob
 
 _ROW_SCHEMA = "row_id bigint, ticker string, ts timestamp, close double, volume bigint"

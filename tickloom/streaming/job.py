@@ -5,8 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.sources.storage import batched_listing, cached
 from tickloom.sources.tables import SCHEMAS
+from tickloom.storage import batched_listing, cached
 
 # A backlog is worked off in batches of bounded size, however long the job was down.
 DEFAULT_FILES_PER_BATCH = 1_000

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.tables import distinct_days, latest_by
+from tickloom.operators.tables import computed_once, distinct_days, latest_by
 from tickloom.plans.defaults import LOOKBACK_DAYS
 from tickloom.plans.prices.bars import (
     DAY_FILE_SCHEMA,
@@ -42,14 +42,13 @@ def stream_day_files(
 
     `schema` lists the files' columns in their order, and any other header stops the stream.
     """
-    return (
+    lines = (
         spark.readStream.schema(schema)
         .options(**READ_OPTIONS, multiLine="true", maxFilesPerTrigger=files_per_batch)
         .option("pathGlobFilter", template_glob(DAY_FILE_TEMPLATE))
         .csv(folder)
-        .select("*", scanned_file_day().alias("file_date"))
-        .where("file_date IS NOT NULL")
     )
+    return computed_once(lines, "file_date", scanned_file_day()).where("file_date IS NOT NULL")
 
 
 class DailySnapshots(StreamJob):
