@@ -36,6 +36,12 @@ def test_every_format_reads_alike(spark, tmp_path, name, schema):
     assert [row.asDict() for row in rows.collect()] == ROWS
 
 
+@pytest.mark.parametrize(("name", "options"), [("a.csv.gz", {}), ("a.csv", {"multiLine": "true"})])
+def test_quoted_fields_may_span_lines(spark, tmp_path, name, options):
+    path = write_file(tmp_path / name, [{"text": "two\nlines", "number": 1}])
+    assert read_table(spark, path, **options).collect() == [("two\nlines", 1)]
+
+
 def test_a_bad_path_raises_its_own_kind_of_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="file does not exist"):
         read_table(spark, f"{tmp_path}/absent.csv")

@@ -19,7 +19,7 @@ from tickloom.operators.vectors import chunks, collect_series, padded, sum_over_
 from tickloom.storage import materialize
 
 RETURNS = ("overnight_log_ret", "today_log_ret")
-DEGREES_OF_FREEDOM = 6.0
+DEGREES_OF_FREEDOM = 10.0
 
 _MIN_SCALE = 0.1
 

@@ -34,9 +34,9 @@ FEATURE_TABLE_COLUMNS = tuple(field.split()[0] for field in FEATURE_TABLE_SCHEMA
 FEATURE_REACH = 2
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
+def read_history(spark: SparkSession, path: str, **csv_options: str) -> DataFrame:
     """A history CSV file. Without a column `row_id`, lines are numbered in file order."""
-    history = read_csv_by_name(spark, [path], HISTORY_FILE_SCHEMA)
+    history = read_csv_by_name(spark, [path], HISTORY_FILE_SCHEMA, **csv_options)
     if "row_id" not in require_columns(history, HISTORY_FILE_COLUMNS).columns:
         history = history.select(F.monotonically_increasing_id().alias("row_id"), "*")
     return history.toDF(*[name.lower() for name in history.columns])

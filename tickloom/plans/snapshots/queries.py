@@ -31,7 +31,7 @@ def requested_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_run_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that cannot give any row, and why."""
+    """The runs with an unreadable date, without tickers, or dated after the last file."""
     return run_problems(load_runs(spark, data_dir), load_lines(spark, data_dir))
 
 

@@ -30,7 +30,7 @@ _PLAIN_DIRECTORY = r"^[A-Za-z0-9][\w .-]*(/[A-Za-z0-9][\w .-]*)*\z"
 
 
 def run_problems(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The runs that cannot give any row, with the first `problem` that applies."""
+    """The runs that look mistaken, with the first `problem` that applies."""
     last_file_date = lines.agg(F.max("file_date")).first()[0]
     problem = (
         F.when(F.isnull("as_of"), "unreadable date")

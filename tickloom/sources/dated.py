@@ -113,10 +113,8 @@ def read_dated_csv(
 ) -> DataFrame:
     """Stack a period's CSV files by column name, adding `file_date`. No other file is opened."""
     paths = [file.path for file in find_dated_files(spark, template, start, end, on_out_of_bounds)]
-    # Gzip cannot be split anyway, so nothing is lost by letting its fields span lines.
-    multi_line = str(template.endswith(".gz")).lower()
     source = F.col("_metadata.file_path").alias("_source")
-    rows = read_csv_by_name(spark, paths, schema, source, multiLine=multi_line)
+    rows = read_csv_by_name(spark, paths, schema, source)
     return computed_once(rows, "file_date", scanned_file_day("_source")).drop("_source")
 
 

@@ -35,11 +35,17 @@ def as_struct(schema: Schema) -> StructType:
 def read_csv(
     spark: SparkSession, paths: str | Sequence[str], schema: Schema | None = None, **options: str
 ) -> DataFrame:
-    """Plain or gzip CSV files that share one header. Without a schema, types are inferred."""
-    reader = spark.read.options(**(READ_OPTIONS | options))
+    """Plain or gzip CSV files that share one header. Without a schema, types are inferred.
+
+    A quoted field may span lines in gzip files, which cannot be split anyway. For plain files
+    that takes the option `multiLine`, and then each file is read by a single task.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    all_gzip = all(path.lower().endswith(".gz") for path in paths)
+    reader = spark.read.options(**(READ_OPTIONS | {"multiLine": all_gzip} | options))
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
     with batched_listing(spark):
-        return reader.csv(paths if isinstance(paths, str) else list(paths))
+        return reader.csv(paths)
 
 
 def read_header(files: FileSystem, path: str) -> tuple[str, ...]:

@@ -62,13 +62,15 @@ class DecodedFiles(NamedTuple):
         return stored
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: Schema | None = None, **csv_options: str
+) -> DataFrame:
     """One file, or one folder of parts. Without a schema, the data's own is used."""
     if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(f"{PROBLEMS['missing']}: {path}")
     name = path.lower().rstrip("/")
     if name.endswith((".csv", ".csv.gz")):
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, **csv_options)
     if name.endswith(".parquet"):
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if name.endswith(".feather"):

@@ -3,9 +3,10 @@
 import posixpath
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.tables import small_table
@@ -69,13 +70,10 @@ def read_numbered(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that `write_sorted` wrote, with their `position` from 1, without sorting again."""
     stored = spark.read.parquet(folder)
     rows = stored.select("*", "_metadata.file_name", "_metadata.row_index")
-    earlier_files = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, 0)
-    # One row per file, hence at most MAX_SORTED_FILES of them.
-    offsets = (
-        rows.groupBy("file_name")
-        .count()
-        .select("file_name", (F.sum("count").over(earlier_files) - F.col("count")).alias("before"))
-    )
+    # One entry per file, hence at most MAX_SORTED_FILES of them.
+    sizes = dict(sorted(rows.groupBy("file_name").count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
+    offsets = small_table(spark, starts, "file_name string, before bigint")
     return rows.join(F.broadcast(offsets), "file_name").select(
         F.expr("before + row_index + 1 AS position"), *stored.columns
     )
