@@ -1,8 +1,12 @@
 import datetime as dt
 
+from tests.compare import assert_same_rows, defined
 from tests.files import folder_lines, write_day_files, write_file
 from tickloom.cli import main
+from tickloom.plans.prices.ingest import price_table
 from tickloom.registry import named_queries
+from tickloom.sources.tables import load_table
+from tickloom.streaming.prices import LatestRisk
 
 
 def test_list_describes_every_query(capsys):
@@ -27,6 +31,23 @@ def test_backfill(spark, awkward_dir, tmp_path):
     assert len(list(tmp_path.glob("file_date=*"))) == 2
 
 
+def test_merge_takes_in_only_new_files_and_their_corrections(spark, tmp_path):
+    prices = {"open": 1, "volume": 1, "dividends": 0, "stock splits": 0, "industry_tag": "x"}
+    for day, close in ((2, 5.0), (5, 6.0)):
+        line = {"date": 20150102, "ticker": "A", "close": close} | prices
+        template = write_day_files(tmp_path, {dt.date(2015, 1, day): [line]})
+        main(["merge", f"{tmp_path}/table", template, "20150101", f"2015010{day}"])
+    table = price_table(spark, f"{tmp_path}/table")
+    assert table.read().select("close", "deliveries").collect() == [(6.0, 2)]
+
+
+def test_stream(spark, awkward_dir, tmp_path):
+    load_table(spark, awkward_dir, "daily_prices").write.parquet(f"{tmp_path}/in")
+    main(["stream", "latest-risk", f"{tmp_path}/in", f"{tmp_path}/job"])
+    result = LatestRisk(spark, f"{tmp_path}/job").read()
+    assert_same_rows(result, defined(awkward_dir, "latest_risk"))
+
+
 def test_features(spark, tmp_path, capsys):
     row = {"Date": "2020-01-01", "Ticker": "XYZ", "Country": "japan", "Close": 1, "Volume": 2}
     path = write_file(tmp_path / "prices.csv", [row])

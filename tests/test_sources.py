@@ -42,6 +42,13 @@ def test_quoted_fields_may_span_lines(spark, tmp_path, name, options):
     assert read_table(spark, path, **options).collect() == [("two\nlines", 1)]
 
 
+def test_integers_written_as_floats_keep_their_value(spark, tmp_path):
+    volumes = [1200.0, 2**62 + 1, -5, 12.5, "n/a", 2**63]
+    path = write_file(tmp_path / "a.csv", [{"volume": volume} for volume in volumes])
+    rows = read_table(spark, path, "volume bigint").collect()
+    assert [row.volume for row in rows] == [1200, 2**62 + 1, -5, None, None, None]
+
+
 def test_a_bad_path_raises_its_own_kind_of_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="file does not exist"):
         read_table(spark, f"{tmp_path}/absent.csv")
@@ -184,6 +191,15 @@ def test_appended_rows_expire_when_layers_are_merged(spark, tmp_path):
     assert sorted(row.id for row in table.read().collect()) == [1, 1, 2, 2, 3]
 
 
+def test_of_two_writers_only_one_can_follow_a_commit(spark, tmp_path):
+    first, second = (storage.CommitLog(spark, str(tmp_path)) for _ in range(2))
+    assert first.latest() == second.latest() == {}
+    first.add({"writer": 1})
+    with pytest.raises(FileExistsError):
+        second.add({"writer": 2})
+    assert second.latest() == storage.CommitLog(spark, str(tmp_path)).latest() == {"writer": 1}
+
+
 def test_scratch_space_on_a_cluster_must_be_shared(spark, tmp_path, monkeypatch):
     setting = {storage.CHECKPOINT_SETTING: str(tmp_path)}
     monkeypatch.setattr(spark.conf, "get", setting.get)

@@ -10,13 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.dates import as_date, as_instant
 from tickloom.plans import defaults
 from tickloom.plans.history.features import run_volume_features
-from tickloom.plans.prices.bars import DAY_FILE_SCHEMA
+from tickloom.plans.prices.bars import DAY_FILE_SCHEMA, read_day_files
+from tickloom.plans.prices.ingest import merge_day_files, price_table
 from tickloom.plans.snapshots.backfill import backfill_snapshots
 from tickloom.plans.snapshots.daily import run_daily_snapshot
 from tickloom.registry import named_queries
 from tickloom.session import build_session
 from tickloom.sources.dated import OUT_OF_BOUNDS_MODES
 from tickloom.sources.tables import load_table
+from tickloom.streaming.curves import LatestCurves
+from tickloom.streaming.history import DailyBars, VolumeFeatures
+from tickloom.streaming.job import stream_table
+from tickloom.streaming.prices import DailySnapshots, LatestRisk, stream_day_files
+
+# The streaming jobs that need no other input, each with the table whose rows arrive as Parquet.
+# The daily snapshots read gzip CSV day files instead.
+STREAMS = {
+    "daily-snapshots": (DailySnapshots, None),
+    "latest-risk": (LatestRisk, "daily_prices"),
+    "volume-features": (VolumeFeatures, "price_history"),
+    "daily-bars": (DailyBars, "price_history"),
+    "latest-curves": (LatestCurves, "zero_curves"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -48,6 +63,20 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     backfill_snapshots(lines, options.output, options.start, options.end, options.lookback_days)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    lines = read_day_files(spark, options.template, options.start, options.end)
+    merge_day_files(lines, price_table(spark, options.table))
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    job, table = STREAMS[options.name]
+    if table is None:
+        arrivals = stream_day_files(spark, options.arrivals)
+    else:
+        arrivals = stream_table(spark, options.arrivals, table)
+    job(spark, options.folder).start(arrivals, options.interval).awaitTermination()
+
+
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     rows = run_volume_features(
         spark, options.history, options.country, options.tickers, options.start, options.end
@@ -80,10 +109,20 @@ def _parser() -> argparse.ArgumentParser:
 
     backfill = commands.add_parser("backfill", help="write or resume the snapshots of a period")
     backfill.add_argument("data_dir", help="the folder that holds daily_prices.parquet")
-    backfill.add_argument("start", type=as_date)
-    backfill.add_argument("end", type=as_date)
     backfill.set_defaults(run=_backfill)
 
+    merge = commands.add_parser("merge", help="merge a period's new day files into a price table")
+    merge.add_argument("table", help="the price table's folder")
+    merge.add_argument("template")
+    merge.set_defaults(run=_merge)
+
+    stream = commands.add_parser("stream", help="keep a result current as files arrive")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("arrivals", help="the folder in which files arrive")
+    stream.add_argument("folder", help="the job's own folder, for its result and checkpoint")
+    stream.add_argument("--interval", help="such as '1 minute'; by default, stop once caught up")
+    stream.set_defaults(run=_stream)
+
     features = commands.add_parser("features", help="compute volume features from a history CSV")
     features.add_argument("history")
     features.add_argument("--country", default=defaults.HOME_MARKET)
@@ -96,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.set_defaults(run=_query)
 
+    for command in (backfill, merge):
+        command.add_argument("start", type=as_date)
+        command.add_argument("end", type=as_date)
     for command in (snapshot, backfill):
         command.add_argument("output", help="the folder that gets a file_date=YYYYMMDD per day")
         command.add_argument("--lookback-days", type=int, default=defaults.LOOKBACK_DAYS)

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tickloom.functions.columns import ColumnLike, as_column
 
@@ -38,6 +39,13 @@ def parse_number(text: ColumnLike) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))
 
 
+def parse_integer(text: ColumnLike, kind: DataType | str = "bigint") -> Column:
+    """The integer in a text, or null. `1200.0` counts, as writers that hold floats give it."""
+    text = as_column(text)
+    whole = F.when(text.contains("."), F.regexp_replace(text, r"\.0* *\z", "")).otherwise(text)
+    return whole.try_cast(kind)
+
+
 def percent_to_fraction(percent: ColumnLike) -> Column:
     """2.5 becomes 0.025."""
     return as_column(percent) / 100

@@ -25,6 +25,8 @@ BLOCK_SERIES = 1_024
 
 # On the common days a series is constant if its variance is only this share of its mean square.
 _CONSTANT_SHARE = 1e-12
+
+# Signatures are made long enough to leave about this many series in a bucket.
 _BUCKET_SERIES = 256
 _MIN_SIGNATURE_BITS = 4
 
@@ -82,7 +84,7 @@ def approximate_top_peers(
     get longer as series get more, and are just numerous enough that a pair at `min_correlation`
     meets with probability `recall`. Correlations are exact.
     """
-    series = materialize(series, "series")
+    series = materialize(spread(series, key), "series")
     bits, bands = signature_shape(series.count(), min_correlation, recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,8 +233,10 @@ def _map_tiles(
         f"size({value}) >= {min_days} AND array_min({value}) < array_max({value})"
     )
     blocks = series.groupBy(*groups).agg(F.expr(f"ceil(count(*) / {block_series}) AS blocks"))
+    sized = salted_join(series, blocks, find_hot_keys(series, groups), [key])
+    # A series goes to every tile of its block, so all cores share the making of those copies.
     dealt = (
-        salted_join(series, blocks, find_hot_keys(series, groups), [key])
+        spread(sized, key)
         .withColumn("block", F.expr(f"pmod(hash({key}), blocks)"))
         .withColumn("partner", F.expr("explode(sequence(0L, blocks - 1))"))
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")

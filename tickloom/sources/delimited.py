@@ -4,10 +4,12 @@ import csv
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tickloom.functions.columns import quoted
+from tickloom.functions.numbers import parse_integer
 from tickloom.operators.tables import stack_by_name
 from tickloom.storage import FileSystem, batched_listing
 
@@ -43,9 +45,19 @@ def read_csv(
     paths = [paths] if isinstance(paths, str) else list(paths)
     all_gzip = all(path.lower().endswith(".gz") for path in paths)
     reader = spark.read.options(**(READ_OPTIONS | {"multiLine": all_gzip} | options))
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
     with batched_listing(spark):
-        return reader.csv(paths)
+        return scan_csv(reader, paths, schema) if schema else reader.csv(paths, inferSchema=True)
+
+
+def scan_csv(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], schema: Schema
+) -> DataFrame:
+    """Scan under a schema. Integers are read as text first, as Spark would null a `1200.0`."""
+    fields = as_struct(schema).fields
+    integers = [field for field in fields if isinstance(field.dataType, IntegralType)]
+    scanned = [_as_text(field.name) if field in integers else field for field in fields]
+    parsed = {field.name: parse_integer(quoted(field.name), field.dataType) for field in integers}
+    return reader.schema(StructType(scanned)).csv(paths).withColumns(parsed)
 
 
 def read_header(files: FileSystem, path: str) -> tuple[str, ...]:
@@ -74,7 +86,7 @@ def read_csv_by_name(
 
     scans = []
     for header, group in paths_by_header.items():
-        fields = [declared.get(name, StructField(name, StringType())) for name in header]
+        fields = [declared.get(name, _as_text(name)) for name in header]
         known = [quoted(name) for name in header if name in declared]
         scans.append(read_csv(spark, group, StructType(fields), **options).select(*known, *extras))
     rows = stack_by_name(scans)
@@ -91,3 +103,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_written_csv(spark: SparkSession, folders: Sequence[str], schema: Schema) -> DataFrame:
     """Read back folders of gzip CSV, including texts that span lines."""
     return read_csv(spark, folders, schema, multiLine="true")
+
+
+def _as_text(name: str) -> StructField:
+    return StructField(name, StringType())

@@ -105,19 +105,23 @@ class CommitLog:
     def __init__(self, spark: SparkSession, folder: str):
         self._files = FileSystem(spark, folder)
         self._folder = folder
+        names = self._files.names(folder, "[0-9]*.json")
+        self._next = int(names[-1].removesuffix(".json")) if names else 0
+        self._latest = {}
 
     def latest(self) -> dict:
-        """The newest record, or an empty one."""
-        records = self._records()
-        return json.loads(self._files.first_line(records[-1])) if records else {}
+        """The newest record, or an empty one. Only records not seen before are read."""
+        while self._files.exists(self._next_path()):
+            self._latest = json.loads(self._files.first_line(self._next_path()))
+            self._next += 1
+        return self._latest
 
     def add(self, record: dict) -> None:
-        records = self._records()
-        number = int(posixpath.basename(records[-1]).removesuffix(".json")) + 1 if records else 0
-        self._files.create(f"{self._folder}/{number:012d}.json", json.dumps(record))
+        """Follow the record last given by `latest`. Fails if another writer has done so first."""
+        self._files.create(self._next_path(), json.dumps(record))
 
-    def _records(self) -> list[str]:
-        return self._files.glob(f"{self._folder}/[0-9]*.json")
+    def _next_path(self) -> str:
+        return f"{self._folder}/{self._next:012d}.json"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -18,7 +18,7 @@ from tickloom.plans.prices.bars import (
 from tickloom.plans.snapshots.backfill import SnapshotArchive
 from tickloom.plans.snapshots.point_in_time import to_versions
 from tickloom.sources.dated import scanned_file_day, template_glob
-from tickloom.sources.delimited import READ_OPTIONS, Schema
+from tickloom.sources.delimited import READ_OPTIONS, Schema, scan_csv
 from tickloom.sources.stored import StoredTable
 from tickloom.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob
 
@@ -42,12 +42,13 @@ def stream_day_files(
 
     `schema` lists the files' columns in their order, and any other header stops the stream.
     """
-    lines = (
-        spark.readStream.schema(schema)
-        .options(**READ_OPTIONS, multiLine="true", maxFilesPerTrigger=files_per_batch)
-        .option("pathGlobFilter", template_glob(DAY_FILE_TEMPLATE))
-        .csv(folder)
+    reader = spark.readStream.options(
+        **READ_OPTIONS,
+        multiLine="true",
+        maxFilesPerTrigger=files_per_batch,
+        pathGlobFilter=template_glob(DAY_FILE_TEMPLATE),
     )
+    lines = scan_csv(reader, folder, schema)
     return computed_once(lines, "file_date", scanned_file_day()).where("file_date IS NOT NULL")
 
 
