@@ -44,6 +44,7 @@ def test_daily_job_matches_pandas_for_each_ticker_alone(spark, tmp_path):
     }
     for day, close in closes.items():
         files[day].append(line(day, "A", close))
+    files[WEEKDAYS[-2]] = [row | {"row_id": n} for n, row in enumerate(files[WEEKDAYS[-2]])]
     template = write_day_files(tmp_path / "in", files)
     a, b = sorted(
         run_daily_snapshot(spark, template, "2015-01-02", ["A", "B"], str(tmp_path)).collect()

@@ -1,4 +1,5 @@
 import datetime as dt
+import gzip
 import warnings
 
 import pytest
@@ -94,6 +95,17 @@ def test_csv_files_with_differing_headers_are_stacked_by_name(spark, tmp_path):
         read_csv(spark, paths[0], "b int, a int").collect()
 
 
+@pytest.mark.parametrize("name", ["a.csv", "a.csv.gz"])
+@pytest.mark.parametrize("header", ["\ufeffb,x,a", 'b,,"a"', "b,A,a", "b,b,a"])
+def test_headers_may_have_a_byte_order_mark_or_blank_or_repeated_names(
+    spark, tmp_path, name, header
+):
+    content = f"{header}\r\n2,0,one\r\n\r\n".encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    rows = read_csv_by_name(spark, [f"{tmp_path}/{name}"], "a string, b int")
+    assert rows.collect() == [("one", 2)]
+
+
 @pytest.fixture
 def template(tmp_path):
     names = ["2014/12/20141231.csv", "2015/01/20150102.csv", "2015/01/20150105.csv"]

@@ -76,11 +76,10 @@ def read_day_files(
 
 def with_row_ids(lines: DataFrame) -> DataFrame:
     """Give freshly read lines that have no `row_id` one by which later files and lines win."""
-    if "row_id" in lines.columns:
-        return lines
     day = F.shiftleft(F.unix_date("file_date").cast("bigint"), _POSITION_BITS)
     position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
-    return lines.withColumn("row_id", day + position)
+    given = F.col("row_id") if "row_id" in lines.columns else F.lit(None)
+    return lines.withColumn("row_id", F.coalesce(given, day + position))
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """CSV files with a header, read and written by Spark's own splittable CSV source."""
 
 import csv
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -86,9 +86,11 @@ def read_csv_by_name(
 
     scans = []
     for header, group in paths_by_header.items():
-        fields = [declared.get(name, _as_text(name)) for name in header]
-        known = [quoted(name) for name in header if name in declared]
-        scans.append(read_csv(spark, group, StructType(fields), **options).select(*known, *extras))
+        layout = _layout(header, declared)
+        # Spark can hold every part to the header only if no column had to be renamed.
+        checked = {"enforceSchema": tuple(layout.names) != header} | options
+        known = [quoted(name) for name in declared if name in header]
+        scans.append(read_csv(spark, group, layout, **checked).select(*known, *extras))
     rows = stack_by_name(scans)
     ordered = [name for name in declared if name in rows.columns]
     ordered += [name for name in rows.columns if name not in declared]
@@ -105,5 +107,17 @@ def read_written_csv(spark: SparkSession, folders: Sequence[str], schema: Schema
     return read_csv(spark, folders, schema, multiLine="true")
 
 
+def _layout(header: tuple[str, ...], declared: dict[str, StructField]) -> StructType:
+    """A field per header name. Blank and repeated names, which Spark refuses, are replaced."""
+    uses = Counter(name.lower() for name in header)
+    fields = []
+    for place, name in enumerate(header):
+        if name in declared and place == header.index(name):
+            fields.append(declared[name])
+        else:
+            fields.append(_as_text(name if name and uses[name.lower()] == 1 else f"_c{place}"))
+    return StructType(fields)
+
+
 def _as_text(name: str) -> StructField:
     return StructField(name, StringType())
