@@ -6,7 +6,7 @@ from pyarrow import parquet
 from tests.compare import assert_same_rows, defined
 from tests.files import day_file_rows, write_day_files
 from tests.stops import stopped_at_commit
-from tickloom.functions.dates import as_instant, utc_instant
+from tickloom.functions.dates import as_date, as_instant, utc_instant
 from tickloom.plans.curves.queries import load_curves
 from tickloom.sources.tables import load_table
 from tickloom.streaming.curves import LatestCurves, RateAnswers
@@ -98,6 +98,15 @@ def test_a_spoiled_curve_brings_back_the_one_before_or_removes_the_row(spark, tm
     assert deliver("('c', 1, 20, 0D), ('c', 2, 50, 1D)") == []
 
 
+def test_a_day_file_out_of_order_is_published_with_a_warning(spark, awkward_dir, tmp_path, caplog):
+    files, job = day_file_rows(awkward_dir), DailySnapshots(spark, f"{tmp_path}/job")
+    for day in map(as_date, (20141203, 20141202)):
+        write_day_files(tmp_path / "in", {day: files[day]})
+        result = job.catch_up(stream_day_files(spark, f"{tmp_path}/in"))
+    assert result.select("date").distinct().count() == 2
+    assert "the file of 2014-12-02 missed the snapshots up to 2014-12-03" in caplog.messages
+
+
 def test_daily_snapshots_never_read_an_old_file_or_change_an_old_day(spark, awkward_dir, tmp_path):
     files, job = list(day_file_rows(awkward_dir).items()), DailySnapshots(spark, f"{tmp_path}/job")
     write_day_files(tmp_path / "in", dict(files[:-12]))

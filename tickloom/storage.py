@@ -10,7 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.session import default_setting
+from tickloom.session import default_setting, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -128,7 +128,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under the shared checkpoint folder, good until the application ends."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.gettempdir()
     return f"{_scratch_root(spark, root)}/{label}-{uuid.uuid4().hex}"

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.session import PARTITIONS_SETTING, default_setting, task_count
 from tickloom.sources.tables import SCHEMAS
 from tickloom.storage import batched_listing, cached
 
@@ -65,7 +66,8 @@ class StreamJob(ABC):
             .foreachBatch(self.take_in)
             .trigger(**trigger)
         )
-        with batched_listing(self.spark):
+        partitions = default_setting(self.spark, PARTITIONS_SETTING, str(task_count(self.spark)))
+        with partitions, batched_listing(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

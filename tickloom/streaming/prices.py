@@ -1,6 +1,7 @@
 """Streams of daily price lines."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from tickloom.sources.delimited import READ_OPTIONS, Schema, scan_csv
 from tickloom.sources.stored import StoredTable
 from tickloom.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob
 
+log = logging.getLogger(__name__)
+
 _VERSION_SCHEMA = """
     row_id bigint, file_date date, date date, ticker string, open double, close double,
     volume bigint, dividends double, stock_splits double, industry string"""
@@ -66,6 +69,9 @@ class DailySnapshots(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         days = distinct_days(batch, "file_date")
+        published = self._archive.finished_days()
+        if published and days[0] < published[-1] and number > self._versions.last_batch():
+            log.warning("the file of %s missed the snapshots up to %s", days[0], published[-1])
         in_reach = F.col("file_date") >= days[0] - self._lookback
         self._versions.write(to_versions(with_row_ids(batch)), number, retain=in_reach)
         self._archive.publish(self._versions.read(), days)
