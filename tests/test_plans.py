@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tests.files import day_file_rows, write_day_files
 from tickloom.operators.skew import MIN_PIECE_ROWS_SETTING
+from tickloom.plans.prices.bars import read_day_files
 from tickloom.registry import named_queries
 from tickloom.session import default_setting
 
@@ -56,6 +58,12 @@ def test_filters_and_column_choices_reach_the_scan(plan):
     assert "open:double" not in plan("volatility_p21")
 
 
+def test_the_ticker_list_reaches_the_scan_of_the_day_files(spark, awkward_dir, tmp_path, capsys):
+    template = write_day_files(tmp_path, day_file_rows(awkward_dir))
+    read_day_files(spark, template, 20150101, 20150102, tickers=["AAA", "NA"]).explain("formatted")
+    assert "In(ticker, [AAA,NA])" in capsys.readouterr().out
+
+
 def test_each_date_text_is_parsed_once(plan):
     assert plan("table_volume_features").count("RLIKE") == 1
 

@@ -16,7 +16,7 @@ from tickloom.functions.dates import DateLike, day_as_written
 from tickloom.functions.numbers import finite
 from tickloom.functions.windows import full_std, rolling_std, up_to_here
 from tickloom.operators.skew import find_hot_keys, reduce_hot_copies
-from tickloom.operators.tables import computed_once, require_columns
+from tickloom.operators.tables import computed_once, keep_listed, require_columns
 from tickloom.sources.dated import read_dated_csv
 from tickloom.sources.delimited import Schema
 
@@ -68,10 +68,11 @@ def read_day_files(
     end: DateLike,
     on_out_of_bounds: str = "warn",
     schema: Schema = DAY_FILE_SCHEMA,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """The lines of a period's day files, with those declared columns that the files have."""
     lines = read_dated_csv(spark, template, start, end, schema, on_out_of_bounds)
-    return with_row_ids(require_columns(lines, ESSENTIAL_COLUMNS))
+    return with_row_ids(keep_listed(require_columns(lines, ESSENTIAL_COLUMNS), "ticker", tickers))
 
 
 def with_row_ids(lines: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 
 def to_bars(lines: DataFrame) -> DataFrame:
-    """The corrected history: one bar per ticker and day."""
+    """The corrected history: one bar per ticker and day. Counts the tickers' lines right away."""
     hot = find_hot_keys(lines, ["ticker"])
     return last_line_per_day(reduce_hot_copies(typed_lines(lines), hot, ["date"], "row_id"))
 

@@ -75,8 +75,8 @@ def run_daily_snapshot(
     """
     end = as_date(file_date)
     start = end - dt.timedelta(days=lookback_days)
-    lines = read_day_files(spark, template, start, end, on_out_of_bounds, schema)
-    snapshot = risk_snapshot(lines, end, tickers, lookback_days)
+    lines = read_day_files(spark, template, start, end, on_out_of_bounds, schema, tickers)
+    snapshot = risk_snapshot(lines, end, lookback_days=lookback_days)
     folder = f"{output_dir}/{folder_name(end)}"
     write_csv(snapshot, folder)
     return read_written_csv(spark, [folder], snapshot.schema)

@@ -33,7 +33,7 @@ class VolumeFeatures(StreamJob):
     """Keeps the feature table current. A late row also revises the two rows that follow it.
 
     Rows that come in order need only their ticker's last two rows, which are kept apart. The
-    stored history is read only for the tickers that have a late row.
+    stored history is read only in a batch that has a late row.
     """
 
     def __init__(
