@@ -1,7 +1,7 @@
 """The main text of web pages, by the distribution of text over blocks of lines.
 
 Stripping the markup leaves one line per block of the page, and blank lines where containers begin
-and end or where furniture stood. Text lengths are summed over a sliding window of lines. The
+and end or where menus stood. Text lengths are summed over a sliding window of lines. The
 article is where those sums surge, and it ends where they dive to nothing.
 """
 
@@ -53,20 +53,27 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits.
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+# The elements that an opening tag ends, if they were left open.
+_ENDS = {"li": ("li",), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+# Some pages lie wholly in a form, which shows in a landmark coming before its end.
+_FORM_OR_LANDMARK = re.compile(r"</?form\b|<(h1|article|main)\b", re.IGNORECASE)
 
-_BLANK_LINES_PER_BORDER = 2
+_BLANK_LINES_PER_BORDER = 3
 _MAX_LINK_SHARE = 0.7
-# A stretch of text counts beside the page's main one if it holds this share of as much text.
-_MIN_SIDE_SHARE = 0.5
+# How much more text weighs for lying in a `main` or an `article` element, or under a title.
+_PLAIN, _MAIN, _ARTICLE, _TITLED = 1, 8, 32, 4
+# A stretch that looks like the heaviest one belongs with it if it has this share of its length.
+_MIN_SECTION_SHARE = 0.5
 
 
 class Line(NamedTuple):
-    """A block's text. `length` counts what is not a link; `in_article` is what the markup says."""
+    """A block's text. `length` counts what is not a link, and `home` names its container."""
 
     text: str = ""
     length: int = 0
-    in_article: bool = False
+    weight: int = _PLAIN
     is_title: bool = False
+    home: str = ""
 
 
 class _Element(NamedTuple):
@@ -74,9 +81,10 @@ class _Element(NamedTuple):
 
     name: str = ""
     block: str = ""
+    home: str = ""
     furniture: bool = False
     in_link: bool = False
-    in_article: bool = False
+    weight: int = _PLAIN
 
 
 def with_main_text(
@@ -100,42 +108,99 @@ def with_main_text(
 
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """The text between the surge and dive points of one page."""
-    lines = strip_markup(page)
+    lines = _Stripper(page).lines
     stretches = [lines[start:stop] for start, stop in _surges_and_dives(lines, window, surge)]
     return "\n".join(line.text for part in _article(stretches) for line in part if line.text)
 
 
-def strip_markup(page: str) -> list[Line]:
-    """The page as lines: one per block of text, and blank ones at the borders of containers."""
-    lines: list[Line] = []
-    fragments: list[tuple[str, _Element]] = []
-    stack, open_names = [_Element()], Counter()
-
-    def close(name: str) -> None:
-        depth = open_names[name]
-        while depth and open_names[name] == depth:
-            open_names[stack.pop().name] -= 1
-
-    for text, closes, name, attributes in _tokens(page):
-        if text and not stack[-1].furniture:
-            fragments.append((text, stack[-1]))
-        was_in_article = stack[-1].in_article
-        if closes:
-            close(name)
-        elif name and name not in _VOID and not _SELF_CLOSING.search(attributes[-2:]):
-            # A paragraph ends where the next block starts, and a list item where the next one does.
+def _surges_and_dives(lines: list[Line], window: int, surge: int) -> Iterator[tuple[int, int]]:
+    """The stretches of lines over which the window's sum leaves zero, surges and dives back."""
+    lengths = [line.length * line.weight + surge * line.is_title for line in lines]
+    # Entry i is the sum of the window that ends with line i.
+    sums = np.convolve([*lengths, 0], np.ones(window, int))
+    threshold = min(surge, sums.max())
+    borders = np.flatnonzero(np.diff(sums > 0, prepend=False)).tolist()
+    for rise, dive in zip(borders[::2], borders[1::2], strict=True):
+        if sums[rise:dive].max() >= threshold:
+            yield rise, dive - window + 1
+
+
+def _article(stretches: list[list[Line]]) -> list[list[Line]]:
+    """The heaviest stretch, the sections that look like it, and the title that leads up to them."""
+    if not stretches:
+        return []
+    lengths = [sum(line.length for line in stretch) for stretch in stretches]
+    titled = [any(line.is_title for line in stretch) for stretch in stretches]
+    leads = [max(stretch, key=lambda line: line.length) for stretch in stretches]
+    places = range(len(stretches))
+    best = max(places, key=lambda at: lengths[at] * leads[at].weight * _TITLED ** titled[at])
+    least = _MIN_SECTION_SHARE * lengths[best]
+    chosen = [at for at in places if leads[at].home == leads[best].home and lengths[at] >= least]
+    last_title = [at for at in range(chosen[0] + 1) if titled[at]][-1:]
+    return [stretches[at] for at in sorted({*last_title, *chosen})]
+
+
+class _Stripper:
+    """Turns a page into `lines`: one per block of text, and blank ones around containers."""
+
+    def __init__(self, page: str):
+        self.lines: list[Line] = []
+        self._blocks = 0
+        self._fragments: list[tuple[str, _Element]] = []
+        # Each open element, with the numbers of lines and of blocks that came before it.
+        self._stack = [(_Element(), 0, 0)]
+        self._depths: Counter[str] = Counter()
+        for text, closes, name, attributes in _tokens(page):
+            if text and not self._current.furniture:
+                self._fragments.append((_decoded(text), self._current))
             if name in _BLOCKS:
-                close("p")
-            if name == stack[-1].name == "li":
-                close("li")
-            stack.append(_opened(stack[-1], name, attributes))
-            open_names[name] += 1
+                self._end_block()
+            if closes:
+                self._close(name)
+            elif name and name not in _VOID and not _SELF_CLOSING.search(attributes[-2:]):
+                self._open(name, attributes)
+        self._end_block()
+
+    @property
+    def _current(self) -> _Element:
+        return self._stack[-1][0]
+
+    def _end_block(self) -> None:
+        if self._fragments and (line := _as_line(self._fragments)):
+            self.lines.append(line)
+            self._blocks += 1
+        self._fragments = []
+
+    def _open(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
-            lines += _as_lines(fragments)
-            fragments = []
-        if name in _CONTAINERS and not (was_in_article and stack[-1].in_article):
-            lines += [Line()] * _BLANK_LINES_PER_BORDER
-    return lines + _as_lines(fragments)
+            self._close("p")
+        while self._current.block in _ENDS.get(name, ()):
+            self._close(self._current.block)
+        element, start = _opened(self._current, name, attributes), len(self.lines)
+        if _has_borders(element, self._current):
+            self.lines += [Line()] * _BLANK_LINES_PER_BORDER
+        self._stack.append((element, start, self._blocks))
+        self._depths[name] += 1
+
+    def _close(self, name: str) -> None:
+        """Close the innermost element of that name, if there is one, and all that it holds."""
+        depth = self._depths[name]
+        while depth and self._depths[name] == depth:
+            element, start, blocks_before = self._stack.pop()
+            self._depths[element.name] -= 1
+            if not _has_borders(element, self._current):
+                continue
+            if self._blocks > blocks_before + 1 or element.weight != _PLAIN:
+                self.lines += [Line()] * _BLANK_LINES_PER_BORDER
+            else:
+                # A container of a single block is just a paragraph.
+                self.lines[start:] = [line for line in self.lines[start:] if line.text]
+
+
+def _has_borders(element: _Element, parent: _Element) -> bool:
+    """Containers do, except within furniture or within what the page itself calls its article."""
+    is_inside = element.weight == parent.weight != _PLAIN
+    return element.name in _CONTAINERS and not element.furniture and not is_inside
 
 
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -148,6 +213,9 @@ def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
                 end = re.compile(rf"</{name}\b", re.IGNORECASE).search(page, at)
                 at = end.start() if end else len(page)
             name = ""
+        elif name == "form" and not tag[1]:
+            following = _FORM_OR_LANDMARK.search(page, at)
+            name = "" if following and following[1] else name
         yield text, bool(tag[1]), name, tag[3] or ""
     yield page[at:], False, "", ""
 
@@ -157,21 +225,25 @@ def _opened(parent: _Element, name: str, attribute_text: str) -> _Element:
     attributes = {key.lower(): value.strip("\"'") for key, value in pairs}
     words = set() if name in ("html", "body") else _naming_words(attributes)
     is_main = name == "main" or attributes.get("role") == "main"
-    is_article = is_main or name == "article" or attributes.get("itemprop") == "articleBody"
-    heads_article = parent.in_article or not words.isdisjoint(("article", "entry", "post"))
+    is_article = name == "article" or attributes.get("itemprop") == "articleBody"
+    heads_article = parent.weight != _PLAIN or not words.isdisjoint(("article", "entry", "post"))
     is_furniture = (
         name in _FURNITURE
         or not words.isdisjoint(_FURNITURE_WORDS)
         or ((name == "header" or "header" in words) and not heads_article)
+        # An article within an article is a comment on it.
+        or (name == "article" and parent.weight == _ARTICLE)
         or "hidden" in attributes
         or _INVISIBLE.search(attributes.get("style", "")) is not None
     )
+    label = attributes.get("class") or attributes.get("id")
     return _Element(
         name,
-        name if name in _BLOCKS else parent.block,
-        (parent.furniture or is_furniture) and not is_main,
-        parent.in_link or (name == "a" and "href" in attributes),
-        parent.in_article or is_article,
+        block=name if name in _BLOCKS else parent.block,
+        home=f"{name} {label}" if name in _CONTAINERS else parent.home,
+        furniture=(parent.furniture or is_furniture) and not is_main,
+        in_link=parent.in_link or (name == "a" and "href" in attributes),
+        weight=max(parent.weight, _MAIN * is_main, _ARTICLE * is_article),
     )
 
 
@@ -185,52 +257,20 @@ def _naming_words(attributes: dict[str, str]) -> set[str]:
     return found
 
 
-def _as_lines(fragments: list[tuple[str, _Element]]) -> list[Line]:
+def _as_line(fragments: list[tuple[str, _Element]]) -> Line | None:
     """The line that the fragments of a block make, if any. A menu of links is a blank line."""
-    decoded = [(_decoded(text), element) for text, element in fragments]
-    if not (text := " ".join("".join(text for text, _ in decoded).split())):
-        return []
-    element = decoded[0][1]
-    linked = sum(len(part.strip()) for part, source in decoded if source.in_link)
+    if not (text := " ".join("".join(text for text, _ in fragments).split())):
+        return None
+    element = fragments[0][1]
+    linked = sum(len(part.strip()) for part, source in fragments if source.in_link)
     is_title = element.block == "h1"
-    is_prose = is_title or (element.in_article and element.block in _HEADINGS | {"p"})
+    is_prose = is_title or (element.weight != _PLAIN and element.block in _HEADINGS | {"p"})
     if linked and not is_prose:
-        unlinked = "".join(part for part, source in decoded if not source.in_link)
+        unlinked = "".join(part for part, source in fragments if not source.in_link)
         if linked > _MAX_LINK_SHARE * (linked + sum(map(str.isalnum, unlinked))):
-            return [Line()]
-    return [Line(text, max(1, len(text) - linked), element.in_article, is_title)]
+            return Line()
+    return Line(text, max(1, len(text) - linked), element.weight, is_title, element.home)
 
 
 def _decoded(text: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
-
-
-def _surges_and_dives(lines: list[Line], window: int, surge: int) -> Iterator[tuple[int, int]]:
-    """The stretches of lines over which the window's sum leaves zero, surges and dives back.
-
-    Where the page marks its article, only those lines have a length, and any length is a surge.
-    """
-    marked = any(line.in_article for line in lines)
-    lengths = [line.length if line.in_article or not marked else 0 for line in lines]
-    # Entry i is the sum of the window that ends with line i.
-    sums = np.convolve([*lengths, 0], np.ones(window, int))
-    threshold = 1 if marked else min(surge, sums.max())
-    borders = np.flatnonzero(np.diff(sums > 0, prepend=False)).tolist()
-    for rise, dive in zip(borders[::2], borders[1::2], strict=True):
-        stop = dive - window + 1
-        if sums[rise:dive].max() >= threshold or any(line.is_title for line in lines[rise:stop]):
-            yield rise, stop
-
-
-def _article(stretches: list[list[Line]]) -> list[list[Line]]:
-    """The stretches from the first weighty one, or the title before it, to the last weighty one."""
-    if not stretches or stretches[0][0].in_article:
-        return stretches
-    masses = [sum(line.length for line in stretch) for stretch in stretches]
-    least = _MIN_SIDE_SHARE * max(masses)
-    weighty = [place for place, mass in enumerate(masses) if mass >= least]
-    lead_in = [line for stretch in stretches[: weighty[0]] for line in stretch]
-    titles = [place for place, line in enumerate(lead_in) if line.is_title]
-    body = stretches[weighty[0] : weighty[-1] + 1]
-    has_title = any(line.is_title for line in body[0])
-    return [lead_in[titles[-1] :], *body] if titles and not has_title else body
