@@ -4,6 +4,7 @@ The distinct words of a batch are laid end to end and indexed by a suffix array.
 searches give all occurrences of a piece, and those are the edges of the lattice.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -107,4 +108,7 @@ def _ids_of_texts(paths: Paths, vocabulary: Vocabulary) -> tuple[pa.Array, np.nd
 
 def _as_text(spelled: bytes, vocabulary: Vocabulary) -> str:
     text = spelled.decode(errors="replace")
+    if vocabulary.squeezes_spaces:
+        # The space before the sign of the unknown piece is part of that piece.
+        return re.sub("^ +(?!⁇)", "", text)
     return text.removeprefix(" ") if vocabulary.adds_space else text

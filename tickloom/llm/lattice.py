@@ -25,6 +25,8 @@ BATCH_BYTES = 12 << 20
 
 _BLOCK_BYTES = 1 << 18
 _MEMO_BITS = 20
+# Beyond this sum, the unigram tokenizer counts scores from zero again, to keep their precision.
+_MAX_RUNNING_SCORE = 100_000
 # The length of the character that a byte starts; 0 within a character and for the separator.
 _CHARACTER_BYTES = np.repeat(np.array([1, 0, 2, 3, 4, 0], np.int32), [128, 64, 32, 16, 8, 8])
 
@@ -51,6 +53,7 @@ class Lattice:
     def __init__(self, vocabulary: Vocabulary, find_pieces: PieceFinder):
         self._vocabulary = vocabulary
         self._find_pieces = find_pieces
+        self._longest = int(vocabulary.lengths.max())
         self._memo = np.full(1 << _MEMO_BITS, -1, np.int64)
         # A unigram model's rounding depends on the sum so far, so its texts are solved whole.
         self._by_word = vocabulary.merge_order is not None and not any(
@@ -80,7 +83,7 @@ class Lattice:
         )
         paths.scores[borders[:-1]] = 0
         for low in range(0, len(data), _BLOCK_BYTES):
-            block = data[low : low + _BLOCK_BYTES + self._vocabulary.lengths.max()]
+            block = data[low : low + _BLOCK_BYTES + self._longest]
             starts, pieces = self._edges(block)
             # Edges that start equally far into their words depend on none of each other.
             depths = _depths_in_words(block)[starts]
@@ -103,7 +106,9 @@ class Lattice:
 
     def _relax(self, paths: Paths, starts: np.ndarray, pieces: np.ndarray) -> None:
         vocabulary = self._vocabulary
-        if vocabulary.merge_order is not None:
+        if vocabulary.merge_order is None:
+            self._restart_scores(paths, starts)
+        else:
             allowed = np.flatnonzero(self._may_follow(paths.last[starts], pieces))
             starts, pieces = starts[allowed], pieces[allowed]
         ends = starts + vocabulary.lengths[pieces]
@@ -117,6 +122,11 @@ class Lattice:
         paths.scores[ends], paths.last[ends] = scores[better], pieces
         paths.counts[ends] = paths.counts[starts] + added
 
+    def _restart_scores(self, paths: Paths, starts: np.ndarray) -> None:
+        for start in set(starts[np.abs(paths.scores[starts]) > _MAX_RUNNING_SCORE]):
+            word_end = paths.word_ends[np.searchsorted(paths.word_ends, start)]
+            paths.scores[start : min(start + self._longest, word_end) + 1] -= paths.scores[start]
+
     def _may_follow(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """`MergeOrder.stay_apart`, remembered in a table of pairs with the answer as last bit."""
         pairs = before.astype(np.int64) << 32 | pieces << 1
