@@ -28,10 +28,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     """
 
     def encode_all(chunks: Iterator[pa.Array]) -> Iterator[dict]:
-        lattice = Lattice(vocabulary, suffix_array_finder(vocabulary))
-        for texts in chunks:
-            ids, offsets = _ids_of_texts(lattice.solve(texts), vocabulary)
-            yield {"token_ids": pa.ListArray.from_arrays(offsets, ids, mask=texts.is_null())}
+        return ({"token_ids": ids} for ids in _encoded(chunks, vocabulary))
 
     text = vocabulary.normalized(text_column)
     return with_computed(docs, text, encode_all, "token_ids array<int>", BATCH_BYTES)
@@ -46,16 +43,20 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     """
 
     def decode_all(chunks: Iterator[pa.Array]) -> Iterator[dict]:
-        spellings = pa.array(vocabulary.spellings, pa.large_binary())
-        for lists in chunks:
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            ids = np.where((ids >= 0) & (ids < vocabulary.size), ids, vocabulary.unknown_id)
-            data, offsets = to_bytes(spellings.take(ids))
-            texts = from_bytes(data, offsets[to_offsets(lists.value_lengths().fill_null(0))])
-            yield {"decoded": [_as_text(text, vocabulary) for text in texts.to_pylist()]}
+        return ({"decoded": _decoded(ids, vocabulary)} for ids in chunks)
 
-    decoded = with_computed(rows, F.col(ids_column), decode_all, "decoded string")
-    return decoded.withColumn("decoded", F.when(F.col(ids_column).isNotNull(), F.col("decoded")))
+    return with_computed(rows, F.col(ids_column), decode_all, "decoded string")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """`encode` and then `decode` in one step, so that the ids cross into the JVM only once."""
+
+    def there_and_back(chunks: Iterator[pa.Array]) -> Iterator[dict]:
+        for ids in _encoded(chunks, vocabulary):
+            yield {"token_ids": ids, "decoded": _decoded(ids, vocabulary)}
+
+    text, schema = vocabulary.normalized(text_column), "token_ids array<int>, decoded string"
+    return with_computed(docs, text, there_and_back, schema, BATCH_BYTES)
 
 
 def suffix_array_finder(vocabulary: Vocabulary) -> PieceFinder:
@@ -83,6 +84,13 @@ def suffix_array_finder(vocabulary: Vocabulary) -> PieceFinder:
     return find
 
 
+def _encoded(chunks: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    lattice = Lattice(vocabulary, suffix_array_finder(vocabulary))
+    for texts in chunks:
+        ids, offsets = _ids_of_texts(lattice.solve(texts), vocabulary)
+        yield pa.ListArray.from_arrays(offsets, ids, mask=texts.is_null())
+
+
 def _ids_of_texts(paths: Paths, vocabulary: Vocabulary) -> tuple[pa.Array, np.ndarray]:
     """Walk every word's path back from its end, and string the words' ids together."""
     on_path, at = np.zeros(len(paths.data), bool), paths.word_ends
@@ -106,6 +114,15 @@ def _ids_of_texts(paths: Paths, vocabulary: Vocabulary) -> tuple[pa.Array, np.nd
     return words.values, words.offsets.to_numpy()[paths.offsets]
 
 
+def _decoded(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    ids = np.where((ids >= 0) & (ids < vocabulary.size), ids, vocabulary.unknown_id)
+    data, offsets = to_bytes(pa.array(vocabulary.spellings, pa.large_binary()).take(ids))
+    spelled = from_bytes(data, offsets[to_offsets(lists.value_lengths().fill_null(0))])
+    texts = [_as_text(text, vocabulary) for text in spelled.to_pylist()]
+    return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
+
 def _as_text(spelled: bytes, vocabulary: Vocabulary) -> str:
     text = spelled.decode(errors="replace")
     if vocabulary.squeezes_spaces:

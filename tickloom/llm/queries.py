@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.embeddings import embedding_groups
-from tickloom.llm.encoding import decode, encode
+from tickloom.llm.encoding import round_trip
 from tickloom.llm.html_text import with_main_text
 from tickloom.llm.jaccard import jaccard_groups
 from tickloom.llm.language import fit_languages, with_language
@@ -84,7 +84,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, and whether decoding them gives its text back."""
     docs, vocabulary = load_corpus_table(spark, data_dir, "documents"), load_vocabulary()
-    return decode(encode(docs, vocabulary), vocabulary).selectExpr(
+    return round_trip(docs, vocabulary).selectExpr(
         "doc_id",
         "token_ids",
         "bigint(coalesce(array_size(token_ids), 0)) AS n_tokens",
