@@ -8,27 +8,26 @@ import numpy as np
 
 from tickloom.llm.arrays import eight_bytes, run_offsets
 
-_BLOCK_BITS = 14
-_PLACES = np.arange(1 << _BLOCK_BITS)
+_MAX_BLOCK_BITS = 13
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes of an array of small non-negative integers, in ascending order."""
+    """The starts of all suffixes of an array of small non-negative integers, in ascending order.
+
+    Suffixes are classed as smaller or larger than the next. The leftmost of each run of smaller
+    ones are sorted first, by recursion on the names of the substrings between them. One sweep up
+    then induces the order of the larger suffixes, and one sweep down that of the smaller.
+    """
     if len(text) < 2:
-        return np.arange(len(text), dtype=np.int32)
+        return np.arange(len(text))
     smaller = _is_smaller(text)
-    is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
-    leftmost = np.flatnonzero(is_leftmost).astype(np.int32)
-    # Inducing from the leftmost-smaller suffixes in any order sorts the substrings between them.
-    inducer = _Inducer(text, smaller)
-    order = inducer.induce(leftmost[np.argsort(text[leftmost], kind="stable")])
-    if len(leftmost) < 2:
-        return order
-    ranked = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[order[is_leftmost[order]]]
-    names = _name_substrings(text, leftmost, ranked)
-    if names.max() + 1 < len(names):
-        ranked = suffix_array(names)
-    return inducer.induce(leftmost[ranked])
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    if len(leftmost) > 1:
+        names = _name_substrings(text, smaller, leftmost)
+        are_distinct = names.max() + 1 == len(names)
+        leftmost = leftmost[np.argsort(names) if are_distinct else suffix_array(names)]
+    upward = _induce(text, ~smaller, leftmost)
+    return _induce(text.max() - text, smaller, upward[~smaller[upward]][::-1])[::-1]
 
 
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -62,70 +61,64 @@ def _is_smaller(text: np.ndarray) -> np.ndarray:
     return np.repeat(np.append(symbols[:-1] < symbols[1:], False), np.diff(runs))
 
 
-def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ranked: np.ndarray) -> np.ndarray:
-    """Number the substrings from each leftmost-smaller position through the next, by their order."""
-    starts = leftmost[ranked]
-    # The last substring holds the end of the text, and so equals no other.
-    lengths = np.append(np.diff(leftmost), -1)[ranked]
-    differs = np.append(False, lengths[1:] != lengths[:-1])
-    alike, step = np.flatnonzero(~differs)[1:], 0
-    while len(alike):
-        mismatch = text[starts[alike] + step] != text[starts[alike - 1] + step]
-        differs[alike[mismatch]] = True
-        alike, step = alike[~mismatch & (lengths[alike] > step)], step + 1
-    names = np.empty(len(ranked), np.int32)
-    names[ranked] = np.cumsum(differs, dtype=np.int32)
-    return names
-
-
-class _Inducer:
-    """The two sweeps that sort all suffixes of a text, given its leftmost-smaller ones."""
-
-    def __init__(self, text: np.ndarray, smaller: np.ndarray):
-        self._upward = _Sweep(text, ~smaller)
-        self._downward = _Sweep(text.max() - text, smaller)
-        self._smaller = smaller
-
-    def induce(self, leftmost: np.ndarray) -> np.ndarray:
-        swept = self._upward.run(leftmost)
-        return self._downward.run(swept[~self._smaller[swept]][::-1])[::-1]
-
-
-class _Sweep:
-    """Passes over the buckets in order, and queues each suffix's predecessor if that is `wanted`."""
-
-    def __init__(self, symbols: np.ndarray, wanted: np.ndarray):
-        self._symbols = symbols
-        self._sizes = np.bincount(symbols[wanted], minlength=int(symbols.max()) + 1)
-        self._bucket_before = np.append(np.int32(-1), np.where(wanted, symbols, np.int32(-1)))
-
-    def run(self, seeds: np.ndarray) -> np.ndarray:
-        """The wanted suffixes in order, with the sorted `seeds` after those of the same bucket.
-
-        Everything up to the first empty slot is final, so it is taken as one block.
-        """
-        seed_buckets = self._symbols[seeds]
-        sizes = self._sizes + np.bincount(seed_buckets, minlength=len(self._sizes))
-        heads = 1 + np.cumsum(sizes) - sizes
-        queue = np.full(1 + sizes.sum(), -1, np.int32)
-        queue[0] = len(self._symbols)
-        queue[np.cumsum(self._sizes)[seed_buckets] + np.arange(1, len(seeds) + 1)] = seeds
-
-        at, reach = 0, 1
-        while at < len(queue):
-            block = queue[at : at + reach]
-            if block[lowest := block.argmin()] < 0:
-                block = block[:lowest]
-            at, reach = at + len(block), min(4 * len(block) + 256, len(_PLACES))
-            buckets = self._bucket_before.take(block)
-            places = (buckets >= 0).nonzero()[0]
-            keys = buckets.take(places).astype(np.int64) << _BLOCK_BITS | places
-            keys.sort()
-            buckets, turns = keys >> _BLOCK_BITS, _PLACES[: len(keys)]
-            # Of several values assigned to one index the last stays: first the bucket's head less
-            # its first turn, then the slot after its last.
-            heads[buckets[::-1]] = (heads.take(buckets) - turns)[::-1]
-            slots = heads.take(buckets) + turns
-            heads[buckets] = slots + 1
-            queue[slots] = block.take(keys & (len(_PLACES) - 1)) - 1
-        return queue[1:]
+def _name_substrings(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """Number the substrings from each leftmost-smaller position through the next, by their order.
+
+    They are short, so they are sorted by a few symbols at a time, packed into one integer. With
+    its classes, none is the start of another.
+    """
+    coded = np.append(2 * text.astype(np.int32) + smaller + 1, np.int32(0))
+    bits = int(coded.max()).bit_length()
+    per_key = (63 - len(leftmost).bit_length()) // bits
+    ends = np.append(leftmost[1:], len(text))
+    ranks, tied, done = np.zeros(len(leftmost), np.int64), np.arange(len(leftmost)), 0
+    while len(tied):
+        keys, starts, lasts = ranks[tied], leftmost[tied] + done, ends[tied]
+        for step in range(per_key):
+            keys = keys << bits | coded[np.minimum(starts + step, lasts)]
+        order = np.argsort(keys)
+        keys, tied, done = keys[order], tied[order], done + per_key
+        new, old = run_offsets(keys), run_offsets(keys >> bits * per_key)
+        ranks[tied] += np.repeat(new[:-1], np.diff(new)) - np.repeat(old[:-1], np.diff(old))
+        tied = tied[np.repeat(np.diff(new) > 1, np.diff(new)) & (starts + per_key <= lasts)[order]]
+    return (np.cumsum(np.bincount(ranks) > 0, dtype=np.int32) - 1)[ranks]
+
+
+def _induce(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The `wanted` suffixes in order, with the sorted `seeds` after those of the same bucket.
+
+    The queue is swept once, and each suffix in it appends its predecessor to that one's bucket.
+    Everything up to the first empty slot is final, so it is taken as one block.
+    """
+    seed_buckets, bucket_count = symbols[seeds], int(symbols.max()) + 1
+    induced = np.bincount(symbols[wanted], minlength=bucket_count)
+    sizes = induced + np.bincount(seed_buckets, minlength=bucket_count)
+    heads = 1 + np.cumsum(sizes) - sizes
+    queue = np.full(1 + sizes.sum(), -1, np.int32)
+    queue[0] = len(symbols)
+    queue[np.cumsum(induced)[seed_buckets] + np.arange(1, len(seeds) + 1)] = seeds
+
+    # A key holds a predecessor's bucket, its turn in the block and its position, or is negative.
+    position_bits = len(symbols).bit_length()
+    turn_bits = min(_MAX_BLOCK_BITS, 63 - position_bits - bucket_count.bit_length())
+    bucket_shift, turns = position_bits + turn_bits, np.arange(1 << turn_bits)
+    keys = symbols.astype(np.int64) << bucket_shift | np.arange(len(symbols))
+    key_before, turn_keys = np.append(-1, np.where(wanted, keys, -1)), turns << position_bits
+
+    at, reach = 0, 1
+    while at < len(queue):
+        block = queue[at : at + reach]
+        if block[lowest := block.argmin()] < 0:
+            block = block[:lowest]
+        at, reach = at + len(block), min(4 * len(block) + 256, len(turns))
+        keys = key_before.take(block) | turn_keys[: len(block)]
+        keys = keys[keys >= 0]
+        keys.sort()
+        buckets, turn = keys >> bucket_shift, turns[: len(keys)]
+        # Of several values assigned to one index the last stays: first the bucket's head less its
+        # first turn, then the slot after its last.
+        heads[buckets[::-1]] = (heads[buckets] - turn)[::-1]
+        slots = heads[buckets] + turn
+        heads[buckets] = slots + 1
+        queue[slots] = keys & ((1 << position_bits) - 1)
+    return queue[1:].astype(np.int64)
