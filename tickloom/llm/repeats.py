@@ -6,7 +6,8 @@ Neighbouring windows mostly have the same anchor, and travel together as one pie
 
 1. Anchors are counted. One that occurs once in the corpus rules out its piece, which stays home.
 2. Equal pieces are merged, with a count, before they are shuffled.
-3. Each shard of pieces gets a suffix array, in which equal windows are neighbours.
+3. Each shard of pieces gets a suffix array, in which equal windows are neighbours. An anchor all
+   of whose pieces have copies is left out of it, as each of its windows already counts twice.
 4. An anchor with too many different pieces is routed again by longer substrings, and at last by
    the whole window, so no shard outgrows a task and no match is lost.
 
@@ -48,7 +49,7 @@ from tickloom.llm.tables import (
 
 MIN_WINDOW, MAX_WINDOW = 8, 1 << 14
 
-_SHARD_BYTES = 1 << 20
+_SHARD_BYTES = 3 << 19
 _MAX_PIECE_WINDOWS = 256
 # Anchors are found in blocks of windows that fit the processor's cache. A position in such a
 # block takes the low bits of its substring's hash, so that the leftmost of equal ones is least.
@@ -61,7 +62,7 @@ def with_repeated_spans(
     window: int = 200,
     id_column: str = "doc_id",
     text_column: str = "text",
-    max_pieces_per_anchor: int = 2048,
+    max_pieces_per_anchor: int = 1024,
 ) -> DataFrame:
     """Add `spans`: the maximal runs of bytes, as `start` and `end`, that lie in a repeat.
 
@@ -141,8 +142,8 @@ class _Search:
         else:
             calm = lookup_join(distinct, crowded, "anchor", "left_anti")
             finer = self.store(lookup_join(distinct, crowded, "anchor").select(*texts.columns))
-            found = _search_shards(calm, self.window)
-            found = found.union(self.repeated_ranges(finer, anchor_sizes[1:]))
+            found = self.store(self.repeated_ranges(finer, anchor_sizes[1:]))
+            found = found.union(_search_shards(calm, self.window))
 
         places = pieces.select("key", "offset", F.unhex(F.md5("data")).alias("piece"))
         ranges = lookup_join(places, found.withColumnRenamed("key", "piece"), "piece")
@@ -238,12 +239,22 @@ def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
 
     def search(batches: Batches) -> Batches:
         for shard in whole_groups(chunks(batches, "data", _SHARD_BYTES), "anchor"):
-            yield _repeats_in_shard(shard, window)
+            groups = run_offsets(shard["anchor"].to_numpy())
+            fewest_copies = np.minimum.reduceat(shard["copies"].to_numpy(), groups[:-1])
+            in_doubt = np.repeat(fewest_copies == 1, np.diff(groups))
+            yield _as_whole_repeats(shard.filter(~in_doubt))
+            if in_doubt.any():
+                yield _repeats_in_shard(shard.filter(in_doubt), window)
 
     routed = pieces.repartition("anchor").sortWithinPartitions("anchor")
     return routed.mapInArrow(search, "key binary, start bigint, end bigint")
 
 
+def _as_whole_repeats(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pc.binary_length(pieces["data"]).cast(pa.int64())
+    return pa.record_batch({"key": pieces["key"], "start": np.zeros_like(ends), "end": ends})
+
+
 def _repeats_in_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     data, offsets = to_bytes(shard["data"])
     # A suffix weighs as much as its piece has copies, or nothing if its window leaves the piece.
