@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import quoted
 from tickloom.session import task_count
+from tickloom.storage import materialize
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -40,8 +41,10 @@ def keep_listed(
     if listed is None:
         return rows
     if isinstance(listed, DataFrame):
-        kept = rows.join(listed.select(column).distinct(), column, "left_semi")
-        return kept.select(*map(quoted, rows.columns))
+        # Adaptive execution splits a hot value only if both sides come straight from a shuffle.
+        # The null-safe condition gives the list one of its own, after that of `distinct`.
+        values = listed.select(F.col(column).alias("_listed")).dropna().distinct()
+        return rows.join(values, F.col(column).eqNullSafe(F.col("_listed")), "left_semi")
     return rows.where(F.col(column).isin([listed] if isinstance(listed, str) else list(listed)))
 
 
@@ -77,12 +80,11 @@ def distinct_days(rows: DataFrame, column: str) -> list[dt.date]:
 def join_by_day(rows: DataFrame, one_per_day: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join a table with at most one narrow row per value of its date column `on`.
 
-    That table is broadcast. The calendar bounds it, at 36,525 rows a century, however many tickers
-    or curves lie behind it, and `rows` keep their partitioning.
+    The calendar bounds that table, at 36,525 rows a century, however many tickers or curves lie
+    behind it. It is computed first, so that Spark knows its true size: if that allows a broadcast,
+    `rows` keep their partitioning, and if not, both sides are shuffled.
     """
-    if dict(one_per_day.dtypes)[on] != "date":
-        raise TypeError(f"{on} is no date column, so nothing bounds the size of a broadcast")
-    return rows.join(F.broadcast(one_per_day), on, how)
+    return rows.join(materialize(one_per_day, "one-per-day"), on, how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
