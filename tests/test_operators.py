@@ -14,7 +14,8 @@ from tickloom.operators.components import connected_components
 from tickloom.operators.ordered import over_series, with_ranks
 from tickloom.operators.regression import huber_regression, least_squares
 from tickloom.operators.skew import find_hot_keys, salted_join
-from tickloom.operators.tables import drop_columns, keep_listed, small_table
+from tickloom.operators.tables import drop_columns, join_by_day, keep_listed, small_table
+from tickloom.session import default_setting
 
 SERIES_SCHEMA = "name string, kind string, date array<date>, value array<double>"
 
@@ -85,6 +86,26 @@ def test_keeping_listed_values(spark):
     assert keep_listed(rows, "ticker", rows.union(rows)).count() == 3
 
 
+def test_no_task_gets_a_whole_hot_value_that_is_listed(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    rows = session.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, id, -1) AS ticker")
+    kept = keep_listed(rows, "ticker", rows).withColumn("task", F.spark_partition_id())
+    sizes = np.bincount(kept.toArrow()["task"].to_numpy())
+    assert sizes.sum() == 90_000 and sizes.max() < 20_000
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("1m", True), ("1k", False)])
+def test_a_table_of_days_is_broadcast_only_if_it_is_small(spark, capsys, limit, is_broadcast):
+    rows = spark.range(10**6).selectExpr("date_from_unix_date(int(id % 3000)) AS day")
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+        join_by_day(rows, rows.groupBy("day").count(), "day").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark, small_pieces):
     chain = Random(0).sample(range(60), 60)
     edges = [*zip(chain, chain[1:], strict=False), *[(300, n) for n in range(100, 300)], (999, 999)]
@@ -103,6 +124,11 @@ def panel():
     return values.mask(random.random(values.shape) < 0.2)
 
 
+@pytest.fixture
+def small_tiles(monkeypatch):
+    monkeypatch.setattr(correlation, "_TILE_SERIES", 4)
+
+
 def as_series(spark, panel):
     calendar = np.array(days("2020-01-01", 200))
     rows = [
@@ -113,7 +139,7 @@ def as_series(spark, panel):
 
 
 @pytest.mark.parametrize("block_series", [3, 1_000])
-def test_top_peers_equal_brute_force(spark, panel, block_series):
+def test_top_peers_equal_brute_force(spark, panel, small_tiles, block_series):
     pairs = panel.corr(min_periods=50).mask(np.eye(40, dtype=bool)).stack()
     expected = pairs.sort_values(ascending=False).groupby(level=0).head(3)
     series = as_series(spark, panel)
@@ -122,7 +148,7 @@ def test_top_peers_equal_brute_force(spark, panel, block_series):
 
 
 @pytest.mark.parametrize("block_series", [6, 1_000])
-def test_linked_groups_equal_brute_force(spark, panel, block_series):
+def test_linked_groups_equal_brute_force(spark, panel, small_tiles, block_series):
     links = panel.corr(min_periods=45).mask(np.eye(40, dtype=bool)) >= 0.8
     reach = np.linalg.matrix_power(links.to_numpy() | np.eye(40, dtype=bool), 40)
     expected = {

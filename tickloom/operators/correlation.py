@@ -1,13 +1,15 @@
 """Finding correlated series without ever making a row per pair.
 
-Series come from `collect_series`. Those of a group are dealt into blocks of bounded size, and
-each pair of blocks, a tile, is one matrix product in one task. A tile gives back a few rows per
-series, so a large group costs more tasks but never a larger task. The arithmetic of an exact
-search still grows with the square of a group's size; `approximate_top_peers` avoids that.
+Series come from `collect_series`. Those of a group are dealt into blocks that are as large as a
+task can hold, because each series is shuffled once per block. A task gets two blocks and works
+through them in tiles, each one matrix product. A tile gives back a few rows per series, so a large
+group costs more tasks but never a larger task. The work of an exact search still grows with the
+square of a group's size; `approximate_top_peers` avoids that.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +23,14 @@ from tickloom.operators.tables import spread
 from tickloom.operators.vectors import by_day, chunks, padded
 from tickloom.storage import materialize
 
-BLOCK_SERIES = 1_024
+BLOCK_SERIES = 32_768
+_BLOCK_VALUES = 4 << 20
+_TILE_SERIES = 1_024
+
+# A sketch is a series scaled to this length and rounded. Up to a thousand days, that moves no
+# correlation by as much as the error below.
+_SKETCH_SCALE = 32_767
+_SKETCH_ERROR = 1e-3
 
 # On the common days a series is constant if its variance is only this share of its mean square.
 _CONSTANT_SHARE = 1e-12
@@ -82,27 +91,38 @@ def approximate_top_peers(
     Correlation is the cosine between centred series, so the signs of random projections tend to
     agree for correlated ones. Series are compared only where a whole band of signs agrees. Bands
     get longer as series get more, and are just numerous enough that a pair at `min_correlation`
-    meets with probability `recall`. Correlations are exact.
+    meets with probability `recall`.
+
+    The bands carry only keys and 16-bit sketches. The series themselves are fetched for the
+    distinct candidates, so the correlations returned are exact.
     """
-    series = materialize(spread(series, key), "series")
+    varying = series.select(key, value).where(f"array_min({value}) < array_max({value})")
+    series = materialize(spread(varying, key), "series")
     bits, bands = signature_shape(series.count(), min_correlation, recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            values = padded(batch[value])
-            planes = np.random.default_rng(seed).standard_normal((values.shape[1], bands * bits))
-            above = (values - values.mean(axis=1, keepdims=True)) @ planes > 0
-            buckets = above.reshape(-1, bands, bits) @ (1 << np.arange(bits))
-            yield batch.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
-
-    schema = series.withColumn("buckets", F.lit(None).cast("array<bigint>")).schema
-    bucketed = series.mapInArrow(sign, schema).select(
-        key, "date", value, F.posexplode("buckets").alias("band", "bucket")
-    )
+            units = _units(batch[value])
+            planes = np.random.default_rng(seed).standard_normal((units.shape[1], bands * bits))
+            buckets = (units @ planes > 0).reshape(-1, bands, bits) @ (1 << np.arange(bits))
+            sketches = np.rint(units * _SKETCH_SCALE).astype(np.int16)
+            yield pa.record_batch([batch[key], [*sketches], [*buckets]], [key, value, "buckets"])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            exact = (_units(batch[value]) * _units(batch["of_peer"])).sum(axis=1).clip(-1, 1)
+            yield batch.select([key, "peer"]).append_column("correlation", pa.array(exact))
+
+    signed = series.mapInArrow(sign, f"{key} string, {value} array<short>, buckets array<long>")
     groups = ["band", "bucket"]
-    best = _best_per_tile(bucketed, key, value, groups, peers, min_correlation, 2, block_series)
-    pairs = best.groupBy(key, "peer").agg(F.max("correlation").alias("correlation"))
-    return _ranked(pairs, key, peers)
+    bucketed = signed.select(key, value, F.posexplode("buckets").alias(*groups))
+    least = min_correlation - _SKETCH_ERROR
+    best = _best_per_tile(bucketed, key, value, groups, peers, least, 2, block_series)
+    candidates = materialize(best.select(key, "peer").distinct(), "candidates")
+    hot = find_hot_keys(candidates, ["peer"])
+    pairs = salted_join(candidates.join(series, key), series.toDF("peer", "of_peer"), hot, [key])
+    pairs = pairs.mapInArrow(measure, f"{key} string, peer string, correlation double")
+    return _ranked(pairs.where(F.col("correlation") >= min_correlation), key, peers)
 
 
 def signature_shape(series_count: int, min_correlation: float, recall: float) -> tuple[int, int]:
@@ -171,6 +191,13 @@ def _centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return centred, present.astype(float)
 
 
+def _units(lists: pa.Array) -> np.ndarray:
+    """Series without gaps, centred and scaled to length one."""
+    values = padded(lists)
+    values -= values.mean(axis=1, keepdims=True)
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
 def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of `size` nodes, the least node that the edges from `a` to `b` connect it with."""
     roots = np.arange(size)
@@ -228,13 +255,18 @@ def _map_tiles(
     summarize: Callable[[Tile], dict[str, pa.Array]],
     schema: str,
 ) -> DataFrame:
-    """The group columns and what `summarize` makes of each tile."""
-    series = series.select(*groups, key, "date", value).where(
+    """The group columns and what `summarize` makes of each tile.
+
+    Series without a column `date` all have the same days.
+    """
+    dates = ["date"] if "date" in series.columns else []
+    series = series.select(*groups, key, *dates, value).where(
         f"size({value}) >= {min_days} AND array_min({value}) < array_max({value})"
     )
-    blocks = series.groupBy(*groups).agg(F.expr(f"ceil(count(*) / {block_series}) AS blocks"))
+    needed = f"greatest(count(*) / {block_series}, sum(size({value})) / {_BLOCK_VALUES})"
+    blocks = series.groupBy(*groups).agg(F.expr(f"ceil({needed}) AS blocks"))
     sized = salted_join(series, blocks, find_hot_keys(series, groups), [key])
-    # A series goes to every tile of its block, so all cores share the making of those copies.
+    # A series goes to meet every block, so all cores share the making of those copies.
     dealt = (
         spread(sized, key)
         .withColumn("block", F.expr(f"pmod(hash({key}), blocks)"))
@@ -243,22 +275,33 @@ def _map_tiles(
         .drop("blocks", "partner")
     )
 
-    def run(tile_key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        *group_values, low, high = tile_key
-        members = members.sort_by(key)
+    def tiles(members: pa.Table, low: int, high: int) -> Iterator[Tile]:
         block = members["block"].to_numpy()
-        left = np.flatnonzero(block == low.as_py())
-        right = left if low == high else np.flatnonzero(block == high.as_py())
-        if not (len(left) and len(right)):
+        strips = [
+            [rows[start : start + _TILE_SERIES] for start in range(0, len(rows), _TILE_SERIES)]
+            for rows in (np.flatnonzero(block == low), np.flatnonzero(block == high))
+        ]
+        pairs = combinations_with_replacement(strips[0], 2) if low == high else product(*strips)
+        for first, second in pairs:
+            both = np.union1d(first, second)
+            rows, left = members.take(both), np.searchsorted(both, first)
+            right = left if first is second else np.searchsorted(both, second)
+            values = by_day(rows, value) if dates else padded(rows[value])
+            correlation, days = pairwise_correlation(values[left], values[right], min_days)
+            if left is right:
+                np.fill_diagonal(correlation, -np.inf)
+            yield Tile(rows[key].combine_chunks(), left, right, correlation, days)
+
+    def run(task_key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        *group_values, low, high = task_key
+        found = map(summarize, tiles(members.sort_by(key), low.as_py(), high.as_py()))
+        if not (summaries := list(map(pa.table, found))):
             return pa.table({})
-        values = by_day(members, value)
-        correlation, days = pairwise_correlation(values[left], values[right], min_days)
-        if left is right:
-            np.fill_diagonal(correlation, -np.inf)
-        columns = summarize(Tile(members[key].combine_chunks(), left, right, correlation, days))
-        labels = zip(groups, group_values, strict=True)
-        return pa.table({name: pa.repeat(one, len(columns[key])) for name, one in labels} | columns)
-
-    tile = [*groups, "low", "high"]
+        rows = pa.concat_tables(summaries)
+        for place, (name, label) in enumerate(zip(groups, group_values, strict=True)):
+            rows = rows.add_column(place, name, pa.repeat(label, len(rows)))
+        return rows
+
+    task = [*groups, "low", "high"]
     group_schema = ", ".join(f"{name} {kind}" for name, kind in series.select(*groups).dtypes)
-    return spread(dealt, *tile).groupBy(*tile).applyInArrow(run, f"{group_schema}, {schema}")
+    return spread(dealt, *task).groupBy(*task).applyInArrow(run, f"{group_schema}, {schema}")
