@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, defined
 from tests.files import write_file
 from tickloom.operators.tables import small_table
+from tickloom.plans.curves.books import flat_yields
 from tickloom.plans.curves.interpolation import run_interpolation
 from tickloom.plans.curves.knots import read_curve_files, validate_curves
 from tickloom.plans.curves.queries import book_flat_yields
@@ -70,3 +71,10 @@ def test_flat_yields_equal_bisection(spark, any_dir):
             too_low = amounts @ np.exp(-middle * maturities / 365) > values.sum()
             low, high = (middle, high) if too_low else (low, middle)
         assert row[1:] == pytest.approx((len(values), values.sum(), low), rel=1e-12, abs=1e-11)
+
+
+def test_a_yield_that_has_not_settled_is_an_error(spark):
+    schema = "book_id int, maturity int, amount double, zero_rate double, value double"
+    flows = small_table(spark, [(7, 365, 1.0, 0.0, 1.0), (7, 3650, 9.0, 0.2, 9 / np.e**2)], schema)
+    with pytest.raises(Exception, match="book 7 has not settled in 2 steps"):
+        flat_yields(flows, max_steps=2).collect()

@@ -16,9 +16,10 @@ from tickloom.models.direction import predict_directions
 from tickloom.models.forecast import forecast_volatility
 from tickloom.models.garch import fit_garch
 from tickloom.models.profiles import risk_profiles
-from tickloom.models.regimes import volatility_regimes
+from tickloom.models.regimes import RETURNS, fit_regimes, volatility_regimes
 from tickloom.models.risk_factors import fit_risk_factors
 from tickloom.operators.tables import small_table
+from tickloom.operators.vectors import collect_series
 from tickloom.plans.history.features import VOLUME_FEATURES
 from tickloom.plans.history.queries import table_volume_features
 from tickloom.plans.prices.bars import VOLATILITIES, to_bars, with_returns, with_volatilities
@@ -291,3 +292,35 @@ def test_every_bar_gets_a_regime(spark, any_dir):
     given = ["ticker", "date", "overnight_log_ret", "today_log_ret"]
     assert_same_rows(states.select(given), bars.select(given))
     assert states.to_pandas().turbulent_probability.between(0, 1).all()
+
+
+def test_garch_needs_250_returns(spark, monkeypatch):
+    returns = np.random.default_rng(0).normal(0, 0.01, (2, 250))
+    returns[0, 17] = np.nan
+    monkeypatch.setattr(queries, "load_returns", lambda *_: panel_bars(spark, log_return=returns))
+    assert [fit.observations for fit in queries.garch_volatility_fit(spark, "").collect()] == [250]
+
+
+def test_factor_returns_and_exposures_leave_the_stated_residuals(spark, data_dir):
+    factors = queries.statistical_factor_returns(spark, data_dir).toPandas().set_index("date")
+    tickers = queries.statistical_risk_factors(spark, data_dir).toPandas().set_index("ticker")
+    bars = defined(data_dir, "measured_bars").to_pandas().dropna(subset="log_return")
+    returns = bars.pivot(index="date", columns="ticker", values="log_return")[tickers.index]
+    assert sorted(factors.index) == list(returns.index)
+    factors = factors.loc[returns.index].to_numpy()
+    assert factors.T @ factors / len(factors) == pytest.approx(np.eye(5), abs=1e-9)
+
+    residuals = returns - factors @ tickers.filter(like="exposure_").to_numpy().T
+    assert list(tickers.unclipped_specific_volatility) == pytest.approx(list(residuals.std(ddof=0)))
+    moves = returns.abs()
+    assert list(tickers.clipped_days) == list((moves > 8 * moves[moves > 0].median()).sum())
+
+
+def test_clipping_can_be_turned_off_and_fits_that_run_out_of_passes_warn(spark):
+    returns = np.random.default_rng(0).standard_cauchy((12, 40)) / 100
+    bars = panel_bars(spark, log_return=returns, overnight_log_ret=returns, today_log_ret=returns)
+    with pytest.warns(UserWarning, match="risk factors have not settled"):
+        model = fit_risk_factors(bars, 2, clip_medians=None, max_passes=1)
+    assert model.exposures.agg(F.max("clipped_days")).first() == (0,)
+    with pytest.warns(UserWarning, match="regimes have not settled"):
+        fit_regimes(collect_series(bars, "ticker", RETURNS), max_passes=1)

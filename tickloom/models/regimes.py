@@ -7,6 +7,7 @@ learned by expectation-maximisation: tasks run the forward-backward recursions f
 and each pass brings back a few sums.
 """
 
+import warnings
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -49,6 +50,8 @@ def fit_regimes(series: DataFrame, tolerance: float = 1e-4, max_passes: int = 50
         previous, (model, likelihood) = likelihood, _improve(series, model)
         if likelihood - previous < tolerance:
             break
+    else:
+        warnings.warn(f"the regimes have not settled in {max_passes} passes", stacklevel=2)
     calm_first = np.argsort(model.scales.prod(axis=1))
     return RegimeModel(model.transitions[np.ix_(calm_first, calm_first)], model.scales[calm_first])
 

@@ -6,6 +6,7 @@ exposures and add up what these say about each day. Only arrays with one entry p
 the calendar bounds those. (MLlib's ALS would gather all tickers of a day in one task.)
 """
 
+import warnings
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,9 +19,6 @@ from tickloom.operators.tables import distinct_days, small_table, spread
 from tickloom.operators.vectors import by_day, chunks, collect_series, sum_over_chunks
 from tickloom.storage import materialize
 
-# A return counts for at most this many of the ticker's median moves, so no split is a factor.
-CLIP_MEDIANS = 8.0
-
 # In days: a ticker's exposures are shrunk as if it also had one day without any return.
 _EXPOSURE_RIDGE = 1.0
 _FACTOR_RIDGE = 0.1
@@ -31,7 +29,9 @@ class RiskModel(NamedTuple):
 
     `exposures` has one row per ticker: its `observations`, the daily log return `exposure_N` that
     goes with one unit of factor N, its `specific_volatility`, and the `explained_share` of its
-    variance. `factor_returns` has one row per `date`, with each `factor_N`.
+    variance. All of these describe the clipped returns. `clipped_days` counts the returns that were
+    cut, and `unclipped_specific_volatility` is what the factors leave of the returns as they were.
+    `factor_returns` has one row per `date`, with each `factor_N`.
     """
 
     exposures: DataFrame
@@ -39,9 +39,18 @@ class RiskModel(NamedTuple):
 
 
 def fit_risk_factors(
-    bars: DataFrame, factors: int = 5, tolerance: float = 2e-3, max_passes: int = 30, seed: int = 0
+    bars: DataFrame,
+    factors: int = 5,
+    clip_medians: float | None = 8.0,
+    tolerance: float = 2e-3,
+    max_passes: int = 30,
+    seed: int = 0,
 ) -> RiskModel:
-    """Fit to bars with returns, until a pass lowers the error by a share below `tolerance`."""
+    """Fit to bars with returns, until a pass lowers the error by a share below `tolerance`.
+
+    A return counts for at most `clip_medians` of its ticker's median moves, so that no stock split
+    becomes a factor; None leaves all as they are. Running out of passes gives a warning.
+    """
     series = collect_series(bars.dropna(subset="log_return"), "ticker", ["log_return"])
     series = materialize(spread(series), "returns")
     days = distinct_days(series.select(F.explode("date").alias("day")), "day")
@@ -50,41 +59,53 @@ def fit_risk_factors(
     # Spare factors, dropped at the end, make the wanted ones settle in far fewer passes.
     returns = np.random.default_rng(seed).standard_normal((len(days), 2 * factors))
     error = np.inf
-    for _ in range(max_passes if days else 0):
-        previous_error, (returns, error) = error, _improve(series, calendar, returns)
+    for passes in range(1, max_passes + 1 if days else 0):
+        previous_error, (returns, error) = error, _improve(series, calendar, returns, clip_medians)
         if error >= previous_error * (1 - tolerance):
             break
+        if passes == max_passes:
+            warnings.warn(f"the risk factors have not settled in {passes} passes", stacklevel=2)
     returns = returns[:, :factors]
 
     numbers = range(1, factors + 1)
     results = [*[f"exposure_{n}" for n in numbers], "specific_volatility", "explained_share"]
+    results.append("unclipped_specific_volatility")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            scores, seen, scale = _standardise(batch, calendar)
+            raw = by_day(batch, "log_return", calendar)
+            clipped = _clip(raw, clip_medians)
+            scores, seen, scale = _standardise(clipped)
             exposures = _exposures(scores, seen, returns)
-            unexplained = np.average((scores - exposures @ returns.T) ** 2, axis=1, weights=seen)
-            explained = pa.array(1 - unexplained, mask=scale == 0)
-            values = [*(exposures * scale[:, None]).T, scale * np.sqrt(unexplained), explained]
+            common = exposures @ returns.T
+            unexplained = np.average((scores - common) ** 2, axis=1, weights=seen)
+            values = [
+                *(exposures * scale[:, None]).T,
+                scale * np.sqrt(unexplained),
+                pa.array(1 - unexplained, mask=scale == 0),
+                np.nanstd(raw - common * scale[:, None], axis=1),
+            ]
             known = {"ticker": batch["ticker"], "observations": batch["date"].value_lengths()}
+            known["clipped_days"] = (np.abs(raw) > np.abs(clipped)).sum(axis=1, dtype=np.int32)
             yield pa.record_batch(known | dict(zip(results, values, strict=True)))
 
-    by_ticker = ", ".join(f"{name} double" for name in results)
+    counts = "ticker string, observations int, clipped_days int"
+    by_ticker = ", ".join([counts, *[f"{name} double" for name in results]])
     by_date = ", ".join(f"factor_{n} double" for n in numbers)
     return RiskModel(
-        series.mapInArrow(describe, f"ticker string, observations int, {by_ticker}"),
+        series.mapInArrow(describe, by_ticker),
         small_table(bars.sparkSession, zip(days, *returns.T, strict=True), f"date date, {by_date}"),
     )
 
 
 def _improve(
-    series: DataFrame, calendar: np.ndarray, returns: np.ndarray
+    series: DataFrame, calendar: np.ndarray, returns: np.ndarray, clip_medians: float | None
 ) -> tuple[np.ndarray, float]:
     """One pass: better factor returns, and the squared error that the given ones leave."""
     days, rank = returns.shape
 
     def daily_sums(batch: pa.RecordBatch) -> np.ndarray:
-        scores, seen, _ = _standardise(batch, calendar)
+        scores, seen, _ = _standardise(_clip(by_day(batch, "log_return", calendar), clip_medians))
         exposures = _exposures(scores, seen, returns)
         error = (seen * (scores - exposures @ returns.T) ** 2).sum(axis=0)
         return np.c_[seen.T @ _outer(exposures), scores.T @ exposures, seen.T @ exposures, error]
@@ -104,15 +125,17 @@ def _principal_axes(returns: np.ndarray, moments: np.ndarray, totals: np.ndarray
     return np.pad(axes * np.sqrt(len(axes)), ((0, 0), (0, len(totals) - len(sizes))))
 
 
-def _standardise(
-    batch: pa.RecordBatch, calendar: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Clipped, centred returns of unit variance with 0 for gaps; which are seen; their scale."""
-    values = by_day(batch, "log_return", calendar)
+def _clip(values: np.ndarray, clip_medians: float | None) -> np.ndarray:
+    if clip_medians is None:
+        return values
     moves = np.ma.masked_where(~(np.abs(values) > 0), np.abs(values))
-    limit = CLIP_MEDIANS * np.ma.median(moves, axis=1).filled(0)[:, None]
-    values = values.clip(-limit, limit)
-    values -= np.nanmean(values, axis=1, keepdims=True)
+    limit = clip_medians * np.ma.median(moves, axis=1).filled(0)[:, None]
+    return values.clip(-limit, limit)
+
+
+def _standardise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Centred returns of unit variance with 0 for gaps; which are seen; their scale."""
+    values = values - np.nanmean(values, axis=1, keepdims=True)
     scale = np.nanstd(values, axis=1)
     scores = np.nan_to_num(values) / np.where(scale > 0, scale, np.inf)[:, None]
     return scores, np.isfinite(values).astype(float), scale

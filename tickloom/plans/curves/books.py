@@ -10,7 +10,8 @@ from tickloom.plans.curves.knots import CURVE
 BASIS_POINT = 0.0001
 
 _YIELD_TOLERANCE = 1e-12
-_MAX_NEWTON_STEPS = 100
+# A last step larger than this is more than the noise of rounding.
+_UNSETTLED_STEP = 1e-9
 
 
 def price_flows(requests: DataFrame, curves: DataFrame) -> DataFrame:
@@ -54,12 +55,12 @@ def risk_by_knot(flows: DataFrame) -> DataFrame:
     )
 
 
-def flat_yields(flows: DataFrame) -> DataFrame:
+def flat_yields(flows: DataFrame, max_steps: int = 100) -> DataFrame:
     """The one rate at which each book's future receipts are worth what the curves say.
 
     Receipts due on the same day are added up first, so the calendar bounds a book's schedule.
     The log of the value is convex and falling in the rate, so Newton's method, started at the
-    book's lowest zero rate, climbs straight to the root.
+    book's lowest zero rate, climbs straight to the root. Needing over `max_steps` is an error.
     """
     schedules = (
         flows.where("book_id IS NOT NULL AND value IS NOT NULL AND amount > 0 AND maturity > 0")
@@ -86,11 +87,14 @@ def flat_yields(flows: DataFrame) -> DataFrame:
             total.timed + due.payment * exp(-(guess.rate + guess.step) * due.years) * due.years),
         total -> try_divide((ln(total.worth) - ln(present_value)) * total.worth, total.timed))"""
     flat_yield = f"""aggregate(
-        sequence(1, {_MAX_NEWTON_STEPS}),
+        sequence(1, {max_steps}),
         struct(lowest_rate AS rate, 0D AS step),
         (guess, n) -> if(
             n > 1 AND abs(guess.step) < {_YIELD_TOLERANCE},
             guess,
             struct(guess.rate + guess.step AS rate, {newton_step} AS step)),
-        guess -> guess.rate + guess.step)"""
+        guess -> if(
+            nanvl(abs(guess.step), 0D) > {_UNSETTLED_STEP},
+            raise_error('the yield of book ' || book_id || ' has not settled in {max_steps} steps'),
+            guess.rate + guess.step))"""
     return schedules.selectExpr("book_id", "flows", "present_value", f"{flat_yield} AS flat_yield")
