@@ -22,8 +22,9 @@ def test_snapshot(spark, tmp_path):
     options = ["--tickers", "A", "C", "--keep", "`day high` double"]
     main(["snapshot", template, "20150102", f"{tmp_path}/out", *options])
     header, *lines = folder_lines(tmp_path / "out/file_date=20150102")
-    assert header.startswith("date,ticker,open,close,dividends,day high,previous_close,")
-    assert sorted(line.split(",")[1:6:4] for line in lines) == [["A", "3.0"], ["C", "3.0"]]
+    delivered = "date,ticker,open,close,volume,dividends,stock_splits,industry,day high"
+    assert header.startswith(f"{delivered},previous_close,")
+    assert sorted(line.split(",")[1:9:7] for line in lines) == [["A", "3.0"], ["C", "3.0"]]
 
 
 def test_backfill(spark, awkward_dir, tmp_path):

@@ -4,8 +4,10 @@ from pyarrow import parquet
 from tests.compare import assert_same_rows, defined
 from tests.files import write_file
 from tickloom.plans.history.exports import QUARANTINE_FOLDER, split_by_day
-from tickloom.plans.history.features import HISTORY_FILE_COLUMNS, run_volume_features
+from tickloom.plans.history.features import HISTORY_FILE_COLUMNS, read_history, run_volume_features
 from tickloom.plans.history.queries import load_history
+from tickloom.plans.history.steps import sort_by_key_time
+from tickloom.session import default_setting
 from tickloom.sources.delimited import read_written_csv
 
 
@@ -48,3 +50,26 @@ def test_day_files_and_quarantine_hold_the_input_also_after_a_rerun(spark, awkwa
     report = split_by_day(history, str(tmp_path)).collect()
     folders = [f"{tmp_path}/{name}" for name in (QUARANTINE_FOLDER, *[day.path for day in report])]
     assert_same_rows(read_written_csv(spark, folders, history.schema), history)
+
+
+def test_lines_are_numbered_by_the_names_of_their_parts_not_by_size(spark, tmp_path):
+    line = {"Date": "2001-01-01", "Ticker": "A", "Country": "usa", "Close": 1}
+    for part, volumes in enumerate([range(3), range(3, 500), range(500, 540)]):
+        write_file(tmp_path / f"prices.csv/part-{part}.csv", [line | {"Volume": n} for n in volumes])
+    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
+        numbered = read_history(spark, f"{tmp_path}/prices.csv").select("row_id", "volume").collect()
+    assert sorted(numbered) == [(n, n) for n in range(540)]
+
+
+def test_the_features_keep_the_other_columns_on_request(spark, tmp_path, small_pieces):
+    path = history_file(tmp_path, [(f"2001-01-{day}", "A", day) for day in range(10, 30)])
+    plain, full = (run_volume_features(spark, path, keep_other_columns=keep) for keep in (False, True))
+    assert full.columns == [*plain.columns, "date", "country", "close", "Open"]
+    assert_same_rows(full.select(plain.columns), plain)
+    assert all(row[-4:] == (f"2001-01-{row.volume}", "usa", 1.0, "0") for row in full.collect())
+
+
+def test_the_sorted_history_comes_in_order_with_missing_values_last(spark, awkward_dir):
+    rows = sort_by_key_time(spark, awkward_dir).toArrow().to_pylist()
+    keys = [[(row[name] is None, row[name]) for name in ("ticker", "ts", "row_id")] for row in rows]
+    assert keys == sorted(keys) and rows[-1]["ticker"] is None

@@ -6,17 +6,17 @@ import pytest
 
 from tests.files import day_file_rows, write_day_files
 from tickloom.operators.skew import MIN_PIECE_ROWS_SETTING
-from tickloom.plans.prices.bars import read_day_files
+from tickloom.plans.prices.bars import read_day_files, to_bars
 from tickloom.registry import named_queries
 from tickloom.session import default_setting
 
 
 @pytest.fixture
 def plan(spark, data_dir, capsys):
-    def explain(name: str) -> str:
+    def explain(name: str, hot_above: int = 10**12) -> str:
         with (
             default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-            default_setting(spark, MIN_PIECE_ROWS_SETTING, str(10**12)),
+            default_setting(spark, MIN_PIECE_ROWS_SETTING, str(hot_above)),
         ):
             named_queries()[name](spark, data_dir).explain("formatted")
         return capsys.readouterr().out
@@ -45,6 +45,19 @@ def test_series_are_shuffled_once_and_stay_in_the_jvm(plan, name, shuffles, sort
     assert not re.search("Python|Arrow|SortAggregate", text)
 
 
+def test_the_lags_of_a_hot_ticker_are_shuffled_by_slice(plan):
+    text = plan("table_volume_features", hot_above=100)
+    shuffles = re.findall(r"hashpartitioning\((.*?)\)", text)
+    assert len(shuffles) == 2 and all("_slice" in keys for keys in shuffles)
+    assert re.search(r"row_number\(\), 2, Partial", text) and "SinglePartition" not in text
+
+
+def test_the_copies_of_a_hot_ticker_are_reduced_before_its_window(spark, small_pieces, capsys):
+    lines = spark.range(999).selectExpr("id row_id", "string(id < 9) ticker", "'20150102' date")
+    to_bars(lines).explain("formatted")
+    assert "partial_max_by" in capsys.readouterr().out
+
+
 def test_the_snapshot_reads_its_lines_once_and_reduces_copies_before_the_shuffle(plan):
     text = plan("table_risk_snapshot")
     assert (count_steps(text, "Scan parquet ?"), count_steps(text, "Exchange")) == (1, 2)

@@ -55,6 +55,7 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
         options.lookback_days,
         options.on_out_of_bounds,
         ", ".join([DAY_FILE_SCHEMA, *options.keep]),
+        options.keep_all,
     ).show()
 
 
@@ -79,7 +80,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     rows = run_volume_features(
-        spark, options.history, options.country, options.tickers, options.start, options.end
+        spark,
+        options.history,
+        options.country,
+        options.tickers,
+        options.start,
+        options.end,
+        options.keep_all,
     )
     _deliver(rows, options.output)
 
@@ -143,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--lookback-days", type=int, default=defaults.LOOKBACK_DAYS)
     for command in (snapshot, features):
         command.add_argument("--tickers", nargs="+", help="all tickers by default")
+        command.add_argument("--keep-all", action="store_true", help="pass all other columns on")
     for command in (features, query):
         command.add_argument("--output", help="a new Parquet folder; by default, show some rows")
     return parser

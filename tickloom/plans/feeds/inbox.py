@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import DateLike, day_as_written
 from tickloom.functions.paths import path_day
 from tickloom.plans.prices.bars import NEW_NAMES
-from tickloom.sources.dated import find_dated_files
+from tickloom.sources.dated import dated_file_table
 from tickloom.sources.delimited import Schema, as_struct
 from tickloom.sources.files import DecodedFiles, read_files
 
@@ -37,11 +37,11 @@ def read_report(decoded: DecodedFiles, schema: Schema = PRICE_FILE_SCHEMA) -> Da
     """Each file's status, its number of rows, and how far its columns drift from the schema."""
     expected = F.lit(as_struct(schema).names)
     extra = F.filter("header", lambda name: ~F.array_contains(expected, name))
-    return decoded.files.select(
+    return decoded.reports().select(
         "path",
         "format",
         "status",
-        F.expr("if(status = 'ok', bigint(size(rows)), NULL) AS row_count"),
+        "row_count",
         F.array_join("header", ",").alias("header"),
         F.array_size(F.array_except(expected, "header")).alias("absent_columns"),
         F.array_size(extra).alias("extra_columns"),
@@ -59,7 +59,7 @@ def stack_day_files(
 
     Files that cannot be decoded are logged and left out. Finding no file at all is an error.
     """
-    files = find_dated_files(spark, template, start, end, on_out_of_bounds)
-    rows = load_price_files(spark, [file.path for file in files], STACKED_SCHEMA)
+    files = dated_file_table(spark, template, start, end, on_out_of_bounds)
+    rows = load_price_files(spark, files, STACKED_SCHEMA)
     rows = rows.withColumnsRenamed(NEW_NAMES).withColumn("date", day_as_written("date"))
     return rows.select("path", path_day("path").alias("file_date"), *rows.drop("path").columns)

@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import quoted
 from tickloom.functions.dates import DateLike, as_instant, utc_instant
 from tickloom.functions.numbers import finite, log_change, relative_change
 from tickloom.operators.ordered import over_series
 from tickloom.operators.skew import HotKeys, find_hot_keys
 from tickloom.operators.tables import computed_once, keep_listed, require_columns
 from tickloom.plans.defaults import HOME_MARKET, STUDY_END, STUDY_START
-from tickloom.sources.delimited import read_csv_by_name
+from tickloom.sources.delimited import CsvFiles, number_lines, scanned_split
 from tickloom.storage import materialize
 
 HISTORY_FILE_COLUMNS = ("Date", "Ticker", "Country", "Close", "Volume")
@@ -34,12 +35,21 @@ FEATURE_TABLE_COLUMNS = tuple(field.split()[0] for field in FEATURE_TABLE_SCHEMA
 FEATURE_REACH = 2
 
 
-def read_history(spark: SparkSession, path: str, **csv_options: str) -> DataFrame:
-    """A history CSV file. Without a column `row_id`, lines are numbered in file order."""
-    history = read_csv_by_name(spark, [path], HISTORY_FILE_SCHEMA, **csv_options)
+def read_history(
+    spark: SparkSession, path: str, keep_other_columns: bool = False, **csv_options: str
+) -> DataFrame:
+    """A history CSV file, or a folder of parts. Its other columns are kept, as text, on request.
+
+    Without a column `row_id`, lines are numbered in file order, and parts by their names.
+    """
+    files, schema = CsvFiles(spark, [path]), HISTORY_FILE_SCHEMA
+    if keep_other_columns:
+        schema = files.with_other_columns(schema)
+    history = files.read(schema, scanned_split(), **csv_options)
     if "row_id" not in require_columns(history, HISTORY_FILE_COLUMNS).columns:
-        history = history.select(F.monotonically_increasing_id().alias("row_id"), "*")
-    return history.toDF(*[name.lower() for name in history.columns])
+        history = number_lines(history, "row_id")
+    history = history.select("row_id", *map(quoted, history.drop("row_id", "_split").columns))
+    return history.withColumnsRenamed({name: name.lower() for name in HISTORY_FILE_COLUMNS})
 
 
 def in_country(history: DataFrame, country: str = HOME_MARKET) -> DataFrame:
@@ -52,11 +62,11 @@ def in_period(start: DateLike = STUDY_START, end: DateLike = STUDY_END) -> Colum
     return F.col("ts").between(as_instant(start), as_instant(end))
 
 
-def timed_rows(history: DataFrame) -> DataFrame:
+def timed_rows(history: DataFrame, *others: str) -> DataFrame:
     """The rows with a ticker and a readable date: `row_id`, `ticker`, `ts`, `close`, `volume`."""
     timed = computed_once(history.where("ticker IS NOT NULL"), "ts", utc_instant("date"))
     close = finite("close").alias("close")
-    return timed.where("ts IS NOT NULL").select("row_id", "ticker", "ts", close, "volume")
+    return timed.where("ts IS NOT NULL").select("row_id", "ticker", "ts", close, "volume", *others)
 
 
 def time_order() -> list[Column]:
@@ -94,8 +104,7 @@ def feature_table(
     """
     hot = find_hot_keys(history, ["ticker"]) if hot is None else hot
     rows = timed_rows(history).where(F.col("ts") <= as_instant(end))
-    features = over_series(rows, hot, time_order(), FEATURE_REACH, add_features)
-    return features.where(in_period(start, end)).select(*FEATURE_TABLE_COLUMNS)
+    return _with_features(rows, start, end, hot).select(*FEATURE_TABLE_COLUMNS)
 
 
 def run_volume_features(
@@ -105,10 +114,20 @@ def run_volume_features(
     tickers: Sequence[str] | DataFrame | None = None,
     start: DateLike = STUDY_START,
     end: DateLike = STUDY_END,
+    keep_other_columns: bool = False,
 ) -> DataFrame:
-    """The feature table of a history CSV file, for a country's tickers or some of them."""
-    history = keep_listed(in_country(read_history(spark, path), country), "ticker", tickers)
-    return feature_table(materialize(history.drop("country"), "history"), start, end)
+    """The feature table of a history CSV file, for a country's tickers or some of them.
+
+    With `keep_other_columns`, every column of the file that the table lacks follows its own.
+    """
+    history = read_history(spark, path, keep_other_columns)
+    history = keep_listed(in_country(history, country), "ticker", tickers)
+    others = ["others"] if keep_other_columns else []
+    packed = F.struct(*map(quoted, history.drop(*FEATURE_TABLE_COLUMNS).columns))
+    rows = timed_rows(history.withColumn("others", packed), *others)
+    rows = materialize(rows.where(F.col("ts") <= as_instant(end)), "history")
+    features = _with_features(rows, start, end, find_hot_keys(rows, ["ticker"]))
+    return features.select(*FEATURE_TABLE_COLUMNS, *[f"{name}.*" for name in others])
 
 
 def complete_rows(features: DataFrame) -> DataFrame:
@@ -128,3 +147,8 @@ def target_pairs(features: DataFrame) -> DataFrame:
     kept = ["row_id", "ticker", "ts", TARGET]
     pairs = features.dropna(subset=TARGET).unpivot(kept, list(VOLUME_FEATURES), "feature", "value")
     return pairs.dropna(subset="value").select("row_id", "feature", "ticker", "ts", TARGET, "value")
+
+
+def _with_features(rows: DataFrame, start: DateLike, end: DateLike, hot: HotKeys) -> DataFrame:
+    features = over_series(rows, hot, time_order(), FEATURE_REACH, add_features)
+    return features.where(in_period(start, end))

@@ -17,8 +17,8 @@ from tickloom.functions.numbers import finite
 from tickloom.functions.windows import full_std, rolling_std, up_to_here
 from tickloom.operators.skew import find_hot_keys, reduce_hot_copies
 from tickloom.operators.tables import computed_once, keep_listed, require_columns
-from tickloom.sources.dated import read_dated_csv
-from tickloom.sources.delimited import Schema
+from tickloom.sources.dated import find_dated_files, scan_day_files
+from tickloom.sources.delimited import CsvFiles, Schema, as_struct, number_lines
 
 DAY_FILE_TEMPLATE = "{YYYYMMDD}.prices.csv.gz"
 DAY_FILE_SCHEMA = """
@@ -26,8 +26,10 @@ DAY_FILE_SCHEMA = """
     dividends double, `stock splits` double, brand_name string, industry_tag string,
     country string"""
 
-# The columns without which there is no return, and the new names of delivered columns.
+# The columns without which there is no return, those that are null if no file has them, and the
+# new names of delivered columns.
 ESSENTIAL_COLUMNS = ("date", "ticker", "open", "close", "dividends")
+OPTIONAL_COLUMNS = ("volume", "stock splits", "industry_tag")
 NEW_NAMES = {"stock splits": "stock_splits", "industry_tag": "industry"}
 
 SHORT_WINDOW = 21
@@ -52,8 +54,8 @@ MEASURES = (
     "today_volatility_p21",
 )
 
-# `monotonically_increasing_id` counts a task's rows in its lowest 33 bits.
-_POSITION_BITS = 33
+# A made-up `row_id` has the line's number in this many low bits, and its file's day above them.
+_LINE_BITS = 44
 
 
 def ticker_days() -> WindowSpec:
@@ -69,18 +71,36 @@ def read_day_files(
     on_out_of_bounds: str = "warn",
     schema: Schema = DAY_FILE_SCHEMA,
     tickers: Sequence[str] | None = None,
+    keep_other_columns: bool = False,
 ) -> DataFrame:
-    """The lines of a period's day files, with those declared columns that the files have."""
-    lines = read_dated_csv(spark, template, start, end, schema, on_out_of_bounds)
-    return with_row_ids(keep_listed(require_columns(lines, ESSENTIAL_COLUMNS), "ticker", tickers))
+    """The `day_file_lines` of a period. Columns beyond `schema` are kept, as text, on request."""
+    found = find_dated_files(spark, template, start, end, on_out_of_bounds)
+    files = CsvFiles(spark, [file.path for file in found])
+    schema = files.with_other_columns(schema) if keep_other_columns else schema
+    return day_file_lines(files, schema, tickers)
 
 
-def with_row_ids(lines: DataFrame) -> DataFrame:
-    """Give freshly read lines that have no `row_id` one by which later files and lines win."""
-    day = F.shiftleft(F.unix_date("file_date").cast("bigint"), _POSITION_BITS)
-    position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
-    given = F.col("row_id") if "row_id" in lines.columns else F.lit(None)
-    return lines.withColumn("row_id", F.coalesce(given, day + position))
+def day_file_lines(
+    files: CsvFiles,
+    schema: Schema = DAY_FILE_SCHEMA,
+    tickers: Sequence[str] | None = None,
+    ignore_ids: bool = False,
+) -> DataFrame:
+    """The lines of day files, with the optional columns and those declared ones that they have.
+
+    Delivered ids cannot be compared with made-up ones. So if any file lacks `row_id`, or with
+    `ignore_ids`, all lines get ids by which later files, and then later lines, win.
+    """
+    lines = require_columns(scan_day_files(files, schema), ESSENTIAL_COLUMNS)
+    lines = keep_listed(lines, "ticker", tickers)
+    if ignore_ids or not files.all_have("row_id") or "row_id" not in lines.columns:
+        day = F.shiftleft(F.unix_date("file_date").cast("bigint"), _LINE_BITS)
+        lines = number_lines(lines, "row_id").withColumn("row_id", day + F.col("row_id"))
+    fields = [field for field in as_struct(schema) if field.name != "row_id"]
+    absent = set(OPTIONAL_COLUMNS) - set(lines.columns)
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in fields if field.name in absent}
+    names = [field.name for field in fields if field.name in (*lines.columns, *nulls)]
+    return lines.withColumns(nulls).select("row_id", *map(quoted, names), "file_date")
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -129,11 +149,11 @@ def newest_measures(bars: DataFrame, series: Sequence[str], *extras: Column) ->
         {
             "previous_close": F.lead("close").over(newest_first),
             "age": F.row_number().over(newest_first),
-            **{name: F.first(name).over(up_to_here(newest_first)) for name in texts},
+            **{name: F.first(quoted(name)).over(up_to_here(newest_first)) for name in texts},
         }
     ).withColumns(_returns())
     newest = [name for name in aged.columns if name not in (*series, *texts, "age")]
-    return aged.groupBy(*series, *texts).agg(
+    return aged.groupBy(*series, *map(quoted, texts)).agg(
         *[F.expr(f"min_by({name}, age) AS {name}") for name in map(quoted, newest)],
         *[
             full_std(F.expr(f"if(age <= {size}, {value}, NULL)"), size).alias(name)

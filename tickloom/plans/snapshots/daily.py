@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import quoted
 from tickloom.functions.dates import DateLike, as_date, compact_day
 from tickloom.operators.tables import drop_columns, keep_listed, latest_by
 from tickloom.plans.defaults import LOOKBACK_DAYS
@@ -54,7 +55,7 @@ def risk_snapshot(
     # `to_bars` would save a shuffle, but its count of hot tickers would unzip every file twice.
     bars = latest_by(lines.where(F.col("date").between(start, end)), ["ticker", "date"], "row_id")
     newest = newest_measures(bars, ["ticker"])
-    return newest.where(F.col("date") == end).select(snapshot_columns(lines))
+    return newest.where(F.col("date") == end).select(*map(quoted, snapshot_columns(lines)))
 
 
 def run_daily_snapshot(
@@ -66,16 +67,20 @@ def run_daily_snapshot(
     lookback_days: int = LOOKBACK_DAYS,
     on_out_of_bounds: str = "warn",
     schema: Schema = DAY_FILE_SCHEMA,
+    keep_other_columns: bool = False,
 ) -> DataFrame:
     """Read the look-back's day files, write the snapshot, and return it as read back.
 
     `template` names the day files, as in `prices/{YYYYMMDD}.prices.csv.gz`. The snapshot replaces
     the folder `file_date=YYYYMMDD` of `output_dir` and no other. A day without rows, such as a
-    Sunday, leaves a header-only file. Further columns in `schema` pass through to the snapshot.
+    Sunday, leaves a header-only file. Further columns in `schema` pass through to the snapshot,
+    and with `keep_other_columns` so do, as text, all others that the files have.
     """
     end = as_date(file_date)
     start = end - dt.timedelta(days=lookback_days)
-    lines = read_day_files(spark, template, start, end, on_out_of_bounds, schema, tickers)
+    lines = read_day_files(
+        spark, template, start, end, on_out_of_bounds, schema, tickers, keep_other_columns
+    )
     snapshot = risk_snapshot(lines, end, lookback_days=lookback_days)
     folder = f"{output_dir}/{folder_name(end)}"
     write_csv(snapshot, folder)

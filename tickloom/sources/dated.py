@@ -10,16 +10,16 @@ import posixpath
 import re
 import warnings
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import DateLike, as_date
-from tickloom.functions.paths import DATE_TOKENS
+from tickloom.functions.paths import DATE_TOKENS, path_day
 from tickloom.operators.tables import computed_once
-from tickloom.sources.delimited import Schema, read_csv_by_name
-from tickloom.storage import FileSystem, batched_listing
+from tickloom.sources.delimited import CsvFiles, Schema, scanned_split
+from tickloom.sources.remote import list_files
+from tickloom.storage import FileSystem, materialize
 
 # No feed has history before this day.
 EARLIEST_DAY = dt.date(2000, 1, 3)
@@ -63,14 +63,15 @@ def list_dated_files(spark: SparkSession, template: str) -> list[DatedFile]:
     `old_` copies, impossible dates and files that lie in another year's folder.
     """
     require_dated_name(template)
+    if "/**/" in template:
+        return sorted(DatedFile(*file) for file in _walk(spark, template).collect())
     files = FileSystem(spark, template)
     template = files.qualified(template)
-    pattern = template_glob(template)
-    candidates = _walk(spark, files, pattern) if "/**/" in pattern else files.glob(pattern)
+    pattern = re.compile(_path_pattern(template))
     return sorted(
         DatedFile(day, path)
-        for path in candidates
-        if (day := _day_in_name(path)) and _matches(path, path_for_day(template, day))
+        for path in files.glob(template_glob(template))
+        if (day := _day_in_name(path)) and pattern.match(path)
     )
 
 
@@ -87,22 +88,35 @@ def find_dated_files(
     A period that starts before `earliest` or ends after the last file is out of bounds, and
     `on_out_of_bounds` says whether to warn, to raise or to ignore that.
     """
-    if on_out_of_bounds not in OUT_OF_BOUNDS_MODES:
-        raise ValueError(f"on_out_of_bounds must be one of {OUT_OF_BOUNDS_MODES}")
-    start, end, earliest = as_date(start), as_date(end), as_date(earliest)
+    start, end = as_date(start), as_date(end)
     available = list_dated_files(spark, template)
-    if available and (start < earliest or end > available[-1].day):
-        problem = f"{start} to {end} is out of bounds: {earliest} to {available[-1].day}"
-        if on_out_of_bounds == "raise":
-            raise ValueError(problem)
-        if on_out_of_bounds == "warn":
-            warnings.warn(problem, OutOfBoundsWarning, stacklevel=2)
     wanted = [file for file in available if start <= file.day <= end]
-    if not wanted:
-        raise FileNotFoundError(f"no file to read from {start} to {end} for {template}")
+    bounds = as_date(earliest), available[-1].day if available else None
+    _check_period(template, start, end, len(wanted), bounds, on_out_of_bounds)
     return wanted
 
 
+def dated_file_table(
+    spark: SparkSession,
+    template: str,
+    start: DateLike,
+    end: DateLike,
+    on_out_of_bounds: str = "warn",
+    earliest: DateLike = EARLIEST_DAY,
+) -> DataFrame:
+    """`find_dated_files` as a table of `day` and `path`, for any number of senders.
+
+    Tasks list the folders, and no path is collected.
+    """
+    require_dated_name(template)
+    start, end = as_date(start), as_date(end)
+    available = materialize(_walk(spark, template), "dated-files")
+    is_wanted = F.col("day").between(start, end)
+    last_day, wanted = available.agg(F.max("day"), F.count_if(is_wanted)).first()
+    _check_period(template, start, end, wanted, (as_date(earliest), last_day), on_out_of_bounds)
+    return available.where(is_wanted)
+
+
 def read_dated_csv(
     spark: SparkSession,
     template: str,
@@ -113,9 +127,13 @@ def read_dated_csv(
 ) -> DataFrame:
     """Stack a period's CSV files by column name, adding `file_date`. No other file is opened."""
     paths = [file.path for file in find_dated_files(spark, template, start, end, on_out_of_bounds)]
-    source = F.col("_metadata.file_path").alias("_source")
-    rows = read_csv_by_name(spark, paths, schema, source)
-    return computed_once(rows, "file_date", scanned_file_day("_source")).drop("_source")
+    return scan_day_files(CsvFiles(spark, paths), schema).drop("_split")
+
+
+def scan_day_files(files: CsvFiles, schema: Schema) -> DataFrame:
+    """The lines of dated files, with their `scanned_split` and their `file_date`."""
+    rows = files.read(schema, scanned_split())
+    return computed_once(rows, "file_date", scanned_file_day("_split.path"))
 
 
 def scanned_file_day(uri: str = "_metadata.file_path") -> Column:
@@ -127,15 +145,33 @@ def scanned_file_day(uri: str = "_metadata.file_path") -> Column:
     return F.try_to_date(digits, "yyyyMMdd")
 
 
-def _walk(spark: SparkSession, files: FileSystem, pattern: str) -> list[str]:
-    """The files below the pattern's top folders whose base name fits, listed in parallel."""
-    tops = files.glob(pattern.partition("/**/")[0])
-    if not tops:
-        return []
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": posixpath.basename(pattern)}
-    with batched_listing(spark):
-        found = spark.read.options(**options).text(tops).inputFiles()
-    return [re.sub("^file:///", "file:/", unquote(uri)) for uri in found]
+def _check_period(
+    template: str,
+    start: dt.date,
+    end: dt.date,
+    file_count: int,
+    bounds: tuple[dt.date, dt.date | None],
+    on_out_of_bounds: str,
+) -> None:
+    if on_out_of_bounds not in OUT_OF_BOUNDS_MODES:
+        raise ValueError(f"on_out_of_bounds must be one of {OUT_OF_BOUNDS_MODES}")
+    earliest, last_day = bounds
+    if last_day and (start < earliest or end > last_day):
+        problem = f"{start} to {end} is out of bounds: {earliest} to {last_day}"
+        if on_out_of_bounds == "raise":
+            raise ValueError(problem)
+        if on_out_of_bounds == "warn":
+            warnings.warn(problem, OutOfBoundsWarning, stacklevel=3)
+    if not file_count:
+        raise FileNotFoundError(f"no file to read from {start} to {end} for {template}")
+
+
+def _walk(spark: SparkSession, template: str) -> DataFrame:
+    """The `day` and `path` of the template's files, from all that lie below its fixed folders."""
+    template = FileSystem(spark, template).qualified(template)
+    top = re.split("[*{]", template)[0].rpartition("/")[0]
+    found = list_files(spark, top).where(F.col("path").rlike(_path_pattern(template)))
+    return found.select(path_day("path").alias("day"), "path").dropna()
 
 
 def _day_in_name(path: str) -> dt.date | None:
@@ -145,6 +181,13 @@ def _day_in_name(path: str) -> dt.date | None:
         return None
 
 
-def _matches(path: str, pattern: str) -> bool:
-    expression = re.escape(pattern).replace(r"/\*\*/", "/(.+/)?").replace(r"\*", "[^/]*")
-    return re.fullmatch(expression, path) is not None
+def _path_pattern(template: str) -> str:
+    """A regular expression for the template, filled with the day in a path's own base name."""
+    own_day = r"^(?=.*/[^/]*?([0-9]{4})([0-9]{2})([0-9]{2})[^/]*$)"
+    parts = {r"/\*\*/": "/(?:.+/)?", r"\*": "[^/]*"}
+    for token, groups in {"YYYY": r"\1", "MM": r"\2", "DD": r"\3", "YYYYMMDD": r"\1\2\3"}.items():
+        parts[re.escape(f"{{{token}}}")] = f"(?:{groups})"
+    expression = re.escape(template)
+    for written, meaning in parts.items():
+        expression = expression.replace(written, meaning)
+    return f"{own_day}{expression}$"

@@ -2,16 +2,19 @@
 
 import csv
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tickloom.functions.columns import quoted
 from tickloom.functions.numbers import parse_integer
-from tickloom.operators.tables import stack_by_name
-from tickloom.storage import FileSystem, batched_listing
+from tickloom.functions.paths import uri_decode
+from tickloom.operators.tables import small_table, spread, stack_by_name
+from tickloom.sources import remote
+from tickloom.storage import FileSystem, batched_listing, literal, materialize
 
 Schema = StructType | str
 
@@ -29,6 +32,9 @@ READ_OPTIONS = _DIALECT | {"nullValue": "\0", "enforceSchema": "false", "inputBu
 # Digits compress hardly better at higher levels, which take several times as long.
 WRITE_OPTIONS = _DIALECT | {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
+# Up to this many headers are read directly. For more, starting tasks pays off.
+MAX_DIRECT_HEADERS = 256
+
 
 def as_struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -49,9 +55,7 @@ def read_csv(
         return scan_csv(reader, paths, schema) if schema else reader.csv(paths, inferSchema=True)
 
 
-def scan_csv(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], schema: Schema
-) -> DataFrame:
+def scan_csv(reader: DataFrameReader, paths: str | list[str], schema: Schema) -> DataFrame:
     """Scan under a schema. Integers are read as text first, as Spark would null a `1200.0`."""
     fields = as_struct(schema).fields
     integers = [field for field in fields if isinstance(field.dataType, IntegralType)]
@@ -60,41 +64,77 @@ def scan_csv(
     return reader.schema(StructType(scanned)).csv(paths).withColumns(parsed)
 
 
-def read_header(files: FileSystem, path: str) -> tuple[str, ...]:
-    """The column names of a CSV file or folder of parts; none if it is empty."""
-    line = (files.first_line(path) or "").removeprefix("\ufeff")
-    return tuple(next(csv.reader([line])))
+class CsvFiles:
+    """CSV files, or folders of parts, whose headers may differ. Empty ones are left out."""
+
+    def __init__(self, spark: SparkSession, paths: Sequence[str]):
+        self._spark = spark
+        self._paths_by_header = defaultdict(list)
+        lines = _first_lines(spark, paths)
+        for path in paths:
+            if header := next(csv.reader([(lines[path] or "").removeprefix("\ufeff")])):
+                self._paths_by_header[tuple(header)].append(literal(path))
+
+    def __bool__(self) -> bool:
+        return bool(self._paths_by_header)
+
+    def all_have(self, column: str) -> bool:
+        return all(column in header for header in self._paths_by_header)
+
+    def with_other_columns(self, schema: Schema) -> StructType:
+        """The schema, followed by every other named column of any file, as text."""
+        fields = {field.name.lower(): field for field in as_struct(schema)}
+        for name in (name for header in self._paths_by_header for name in header if name):
+            fields.setdefault(name.lower(), _as_text(name))
+        return StructType(list(fields.values()))
+
+    def read(self, schema: Schema, *extras: Column, **options: str) -> DataFrame:
+        """Stack the files, matching columns by name.
+
+        Spark matches CSV columns by position, so each distinct header gets one scan. The result
+        has the declared columns that occur in some file, null for the files that lack them,
+        followed by `extras`, which may use `_metadata`.
+        """
+        if not self:
+            raise ValueError("nothing to read: all files are empty")
+        declared = {field.name: field for field in as_struct(schema)}
+        scans = []
+        for header, group in self._paths_by_header.items():
+            layout = _layout(header, declared)
+            # Spark can hold every part to the header only if no column had to be renamed.
+            checked = {"enforceSchema": tuple(layout.names) != header} | options
+            known = [quoted(name) for name in declared if name in header]
+            scans.append(read_csv(self._spark, group, layout, **checked).select(*known, *extras))
+        rows = stack_by_name(scans)
+        ordered = [name for name in declared if name in rows.columns]
+        ordered += [name for name in rows.columns if name not in declared]
+        return rows.select(*map(quoted, ordered))
 
 
 def read_csv_by_name(
     spark: SparkSession, paths: Sequence[str], schema: Schema, *extras: Column, **options: str
 ) -> DataFrame:
-    """Stack CSV files or folders whose headers may differ, matching columns by name.
+    """`CsvFiles.read` for these paths."""
+    return CsvFiles(spark, paths).read(schema, *extras, **options)
+
+
+def scanned_split() -> Column:
+    """`_split`: the `path` of a line's file, and the byte at which the line's split of it starts."""
+    return F.expr("struct(_metadata.file_path AS path, _metadata.file_block_start AS start) _split")
+
 
-    Spark matches CSV columns by position, so the paths are grouped by their first line and each
-    group gets one scan. The result has the declared columns that occur in some file, null for the
-    files that lack them, followed by `extras`, which may use `_metadata`.
+def number_lines(lines: DataFrame, name: str) -> DataFrame:
+    """Replace the `scanned_split` of freshly read lines by numbers from 0, by path and line.
+
+    Tasks get splits in an order of Spark's choosing, so lines are counted within their split and
+    stored. Only the table of splits, with one short row each, is then put in order.
     """
-    declared = {field.name: field for field in as_struct(schema)}
-    files = FileSystem(spark, paths[0])
-    paths_by_header = defaultdict(list)
-    for path in paths:
-        if header := read_header(files, path):
-            paths_by_header[header].append(path)
-    if not paths_by_header:
-        raise ValueError(f"nothing to read: all {len(paths)} files are empty, such as {paths[0]}")
-
-    scans = []
-    for header, group in paths_by_header.items():
-        layout = _layout(header, declared)
-        # Spark can hold every part to the header only if no column had to be renamed.
-        checked = {"enforceSchema": tuple(layout.names) != header} | options
-        known = [quoted(name) for name in declared if name in header]
-        scans.append(read_csv(spark, group, layout, **checked).select(*known, *extras))
-    rows = stack_by_name(scans)
-    ordered = [name for name in declared if name in rows.columns]
-    ordered += [name for name in rows.columns if name not in declared]
-    return rows.select(*map(quoted, ordered))
+    counted = materialize(lines.withColumn("_count", F.monotonically_increasing_id()), "lines")
+    splits = counted.groupBy("_split").agg(F.count("*").alias("n"), F.max("_count").alias("last"))
+    through = F.sum("n").over(Window.orderBy(uri_decode("_split.path"), "_split.start"))
+    shifts = splits.select("_split", (through - 1 - F.col("last")).alias("_shift"))
+    numbered = counted.join(materialize(shifts, "splits"), "_split")
+    return numbered.withColumn(name, F.expr("_count + _shift")).drop("_split", "_count", "_shift")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -104,7 +144,20 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_written_csv(spark: SparkSession, folders: Sequence[str], schema: Schema) -> DataFrame:
     """Read back folders of gzip CSV, including texts that span lines."""
-    return read_csv(spark, folders, schema, multiLine="true")
+    return read_csv(spark, list(map(literal, folders)), schema, multiLine="true")
+
+
+def _first_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, str | None]:
+    if len(paths) <= MAX_DIRECT_HEADERS:
+        return dict(zip(paths, map(FileSystem(spark, paths[0]).first_line, paths), strict=True))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = map(remote.first_line, batch["path"].to_pylist())
+            yield batch.append_column("line", pa.array(lines, pa.string()))
+
+    listed = spread(small_table(spark, zip(paths), "path string"), "path")
+    return dict(listed.mapInArrow(read, "path string, line string").collect())
 
 
 def _layout(header: tuple[str, ...], declared: dict[str, StructField]) -> StructType:

@@ -5,13 +5,11 @@ is for many delivered files: each is taken whole or not at all, and a bad one st
 """
 
 import logging
-import os
-import re
+import posixpath
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -21,7 +19,8 @@ from tickloom.functions.paths import FORMATS, file_format
 from tickloom.operators.tables import small_table, spread
 from tickloom.sources.decoding import CorruptFile, conform, decode
 from tickloom.sources.delimited import Schema, as_struct, read_csv
-from tickloom.storage import FileSystem, materialize
+from tickloom.sources.remote import fetch
+from tickloom.storage import FileSystem, literal, materialize
 
 log = logging.getLogger(__name__)
 
@@ -33,29 +32,34 @@ PROBLEMS = {
 
 # A task hands its results over whenever it holds this many bytes.
 _FLUSH_BYTES = 16 << 20
-
-_connections: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
+_ROWS_PER_PART = 4_096
 
 
 class DecodedFiles(NamedTuple):
-    """`files` has one row per file: `path`, `format`, `status`, `header` and its `rows`."""
+    """`parts` has a row for each run of a few thousand `rows` of a file, from its `first_row`.
+
+    Every file has at least one, and each repeats the columns of `reports`.
+    """
 
-    files: DataFrame
+    parts: DataFrame
 
     def rows(self) -> DataFrame:
         """The data rows of all readable files, each with its file's `path`."""
-        return self.files.select("path", F.inline("rows"))
+        return self.parts.select("path", F.inline("rows"))
+
+    def reports(self) -> DataFrame:
+        """One row per file: `path`, `format`, `status`, and if it is ok, `header` and `row_count`."""
+        return self.parts.where("first_row = 0").drop("first_row", "rows")
 
     def problems(self) -> DataFrame:
         """The files that gave no rows, with their `status` and a `message`."""
         messages = F.create_map(*[F.lit(text) for pair in PROBLEMS.items() for text in pair])
-        return self.files.where("status != 'ok'").select(
-            "path", "status", messages[F.col("status")].alias("message")
-        )
+        failed = self.reports().where("status != 'ok'")
+        return failed.select("path", "status", messages[F.col("status")].alias("message"))
 
     def reported(self) -> "DecodedFiles":
         """Decode now, once, and log a warning for each kind of problem."""
-        stored = DecodedFiles(materialize(self.files, "decoded-files"))
+        stored = DecodedFiles(materialize(self.parts, "decoded-files"))
         kinds = stored.problems().groupBy("message").agg(F.min("path"), F.count("*"))
         for message, example, count in sorted(kinds.collect()):
             log.warning("%s: %s (%d in all)", message, example, count)
@@ -68,18 +72,24 @@ def read_table(
     """One file, or one folder of parts. Without a schema, the data's own is used."""
     if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(f"{PROBLEMS['missing']}: {path}")
-    name = path.lower().rstrip("/")
+    name = posixpath.basename(path.lower().rstrip("/"))
+    if name.startswith(("_", ".")):
+        raise ValueError(f"Spark skips names that start with _ or .; use read_files for {path}")
     if name.endswith((".csv", ".csv.gz")):
-        return read_csv(spark, path, schema, **csv_options)
+        return read_csv(spark, literal(path), schema, **csv_options)
     if name.endswith(".parquet"):
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(literal(path))
     if name.endswith(".feather"):
-        return read_feather(spark, path, schema)
+        return read_feather(spark, literal(path), schema)
     raise ValueError(f"{PROBLEMS['unsupported']}: {path} (expected one of {', '.join(FORMATS)})")
 
 
 def read_feather(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """Feather files of up to 2 GiB each. Without a schema, that of one of the files is used."""
+    """Feather files of up to 2 GiB each.
+
+    Without a schema, the result has the columns of all files, each in a type that holds all its
+    values. Types that contradict each other, such as text and numbers, are an error.
+    """
     contents = spark.read.format("binaryFile").load(path).select("content")
     schema = as_struct(schema) if schema else _feather_schema(contents, path)
     target = to_arrow_schema(schema)
@@ -111,60 +121,51 @@ def decode_files(files: DataFrame, schema: Schema) -> DecodedFiles:
     """
     row_type = as_struct(schema)
     result = as_struct("path string, format string, status string, header array<string>")
+    result = result.add("row_count", "long").add("first_row", "long")
     result = result.add("rows", ArrayType(row_type))
     row_schema, result_schema = to_arrow_schema(row_type), to_arrow_schema(result)
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reports, tables, held = [], [], 0
-        for batch in batches:
-            for index in range(batch.num_rows):
-                report, table = _decode_one(batch.slice(index, 1).to_pylist()[0], row_schema)
-                reports.append(report)
-                tables.append(table)
-                held += table.get_total_buffer_size()
-                if held >= _FLUSH_BYTES or index == batch.num_rows - 1:
-                    yield _nest(reports, tables, result_schema)
-                    reports, tables, held = [], [], 0
+        for report, table in _decoded_parts(batches, row_schema):
+            reports.append(report)
+            tables.append(table)
+            held += table.nbytes
+            if held >= _FLUSH_BYTES or len(reports) == _ROWS_PER_PART:
+                yield _nest(reports, tables, result_schema)
+                reports, tables, held = [], [], 0
+        if reports:
+            yield _nest(reports, tables, result_schema)
 
     given = [name for name in ("path", "content") if name in files.columns]
     labelled = files.select(*given, file_format("path").alias("format"))
     return DecodedFiles(labelled.mapInArrow(decode_all, result))
 
 
-def locate(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    """PyArrow's file system for a path as Hadoop spells it, and the path within that system."""
-    # PyArrow calls Hadoop's s3a scheme s3, and would read a percent sign in a URI as an escape.
-    scheme = re.match(r"\w+:(?://[^/]*)?(?=/)", path)
-    if scheme is None:
-        return arrow_fs.LocalFileSystem(), os.path.abspath(path)
-    uri = re.sub("^s3a:", "s3:", scheme[0]) + "/"
-    if uri not in _connections:
-        _connections[uri] = arrow_fs.FileSystem.from_uri(uri)
-    storage, root = _connections[uri]
-    return storage, root.rstrip("/") + path[scheme.end() :]
+def _decoded_parts(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[tuple[dict, pa.Table]]:
+    for batch in batches:
+        for index in range(batch.num_rows):
+            report, table = _decode_one(batch.slice(index, 1).to_pylist()[0], schema)
+            for start in range(0, max(table.num_rows, 1), _ROWS_PER_PART):
+                yield report | {"first_row": start}, table.slice(start, _ROWS_PER_PART)
 
 
 def _decode_one(file: dict, schema: pa.Schema) -> tuple[dict, pa.Table]:
-    content = file.pop("content") if "content" in file else _fetch(file["path"])
+    content = file.pop("content") if "content" in file else fetch(file["path"])
     if content is None:
         return file | {"status": "missing"}, schema.empty_table()
     if file["format"] is None:
         return file | {"status": "unsupported"}, schema.empty_table()
     try:
         table = decode(content, file["format"])
-        return file | {"status": "ok", "header": table.column_names}, conform(table, schema)
+        found = {"status": "ok", "header": table.column_names, "row_count": table.num_rows}
+        return file | found, conform(table, schema)
     except CorruptFile:
         return file | {"status": "corrupt"}, schema.empty_table()
 
 
-def _fetch(path: str) -> bytes | None:
-    storage, location = locate(path)
-    if not storage.get_file_info(location).is_file:
-        return None
-    with storage.open_input_file(location) as stream:
-        return stream.read()
-
-
 def _nest(reports: list[dict], tables: list[pa.Table], schema: pa.Schema) -> pa.RecordBatch:
     """One row per report, with the table of the same place as its array `rows`."""
     ends = [0]
@@ -182,10 +183,16 @@ def _nest(reports: list[dict], tables: list[pa.Table], schema: pa.Schema) -> pa.
 def _feather_schema(contents: DataFrame, path: str) -> StructType:
     def schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            schema = decode(batch["content"][0].as_py(), "feather").schema
-            yield pa.record_batch({"schema": [schema.serialize().to_pybytes()]})
+            found = [decode(content.as_py(), "feather").schema for content in batch["content"]]
+            plain = [schema.remove_metadata().serialize().to_pybytes() for schema in found]
+            yield pa.record_batch({"schema": plain})
 
-    first = contents.mapInArrow(schemas, "schema binary").first()
-    if first is None:
+    distinct = sorted(contents.mapInArrow(schemas, "schema binary").distinct().collect())
+    if not distinct:
         raise CorruptFile(f"{PROBLEMS['corrupt']}: {path} is empty")
-    return from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(first[0])), prefer_timestamp_ntz=True)
+    layouts = [pa.ipc.read_schema(pa.py_buffer(schema)) for (schema,) in distinct]
+    try:
+        merged = pa.unify_schemas(layouts, promote_options="permissive")
+    except pa.ArrowException as error:
+        raise ValueError(f"the files of {path} do not fit one schema: {error}") from error
+    return from_arrow_schema(merged, prefer_timestamp_ntz=True).toNullable()

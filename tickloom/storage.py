@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -28,6 +29,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme, as listings give it."""
         return self._fs.makeQualified(self._path(path)).toString()
@@ -43,7 +48,7 @@ class FileSystem:
 
     def names(self, folder: str, pattern: str) -> list[str]:
         """The names in a folder that match a pattern, in order."""
-        return [posixpath.basename(path) for path in self.glob(f"{folder}/{pattern}")]
+        return [posixpath.basename(path) for path in self.glob(f"{literal(folder)}/{pattern}")]
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -76,7 +81,7 @@ class FileSystem:
         location = self._path(path)
         status = self._fs.getFileStatus(location)
         if status.isDirectory():
-            lines = map(self.first_line, self.glob(f"{path}/[!_.]*"))
+            lines = map(self.first_line, self.glob(f"{literal(path)}/[!_.]*"))
             return next((line for line in lines if line is not None), None)
         if status.getLen() == 0:
             return None
@@ -124,6 +129,11 @@ class CommitLog:
         return f"{self._folder}/{self._next:012d}.json"
 
 
+def literal(path: str) -> str:
+    """A pattern that matches just this path, for readers that take every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under the shared checkpoint folder, good until the application ends."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

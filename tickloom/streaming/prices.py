@@ -2,29 +2,32 @@
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.tables import computed_once, distinct_days, latest_by
+from tickloom.functions.paths import path_day
+from tickloom.operators.tables import latest_by
 from tickloom.plans.defaults import LOOKBACK_DAYS
 from tickloom.plans.prices.bars import (
-    DAY_FILE_SCHEMA,
     DAY_FILE_TEMPLATE,
     LONG_WINDOW,
+    day_file_lines,
     newest_measures,
     typed_lines,
-    with_row_ids,
 )
 from tickloom.plans.snapshots.backfill import SnapshotArchive
 from tickloom.plans.snapshots.point_in_time import to_versions
-from tickloom.sources.dated import scanned_file_day, template_glob
-from tickloom.sources.delimited import READ_OPTIONS, Schema, scan_csv
+from tickloom.sources.dated import DatedFile, list_dated_files, template_glob
+from tickloom.sources.delimited import CsvFiles
 from tickloom.sources.stored import StoredTable
 from tickloom.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob
 
 log = logging.getLogger(__name__)
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _VERSION_SCHEMA = """
     row_id bigint, file_date date, date date, ticker string, open double, close double,
     volume bigint, dividends double, stock_splits double, industry string"""
@@ -36,49 +39,67 @@ _BAR_FIELDS = ("date", "row_id", "open", "close", "dividends")
 
 
 def stream_day_files(
-    spark: SparkSession,
-    folder: str,
-    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
-    schema: Schema = DAY_FILE_SCHEMA,
+    spark: SparkSession, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """The lines of the day files that arrive in a folder.
-
-    `schema` lists the files' columns in their order, and any other header stops the stream.
-    """
-    reader = spark.readStream.options(
-        **READ_OPTIONS,
-        multiLine="true",
-        maxFilesPerTrigger=files_per_batch,
-        pathGlobFilter=template_glob(DAY_FILE_TEMPLATE),
-    )
-    lines = scan_csv(reader, folder, schema)
-    return computed_once(lines, "file_date", scanned_file_day()).where("file_date IS NOT NULL")
+    """The `file_date` of each day file that arrives in a folder, with the folder's `template`."""
+    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
+    names = template_glob(DAY_FILE_TEMPLATE)
+    files = reader.load(folder, maxFilesPerTrigger=files_per_batch, pathGlobFilter=names)
+    template = F.lit(f"{folder}/{DAY_FILE_TEMPLATE}").alias("template")
+    return files.select(template, path_day("path").alias("file_date")).dropna()
 
 
 class DailySnapshots(StreamJob):
-    """Publishes each day's snapshot once, when its file arrives. Files must come in date order.
+    """Publishes each day's snapshot once, when `stream_day_files` reports its file.
 
-    What the files said is kept for as long as a look-back can reach it, so none is read twice.
+    Spark fills a batch by modification time, which says nothing about a file's day. A batch
+    therefore only sets how far to go: all waiting files up to its newest day are taken in, oldest
+    first and `days_per_step` at a time. Their columns are matched by name.
+
+    What the files said is kept for as long as a look-back can reach it, so none is read twice. A
+    file that turns up after a later day was published is logged, and changes no published day.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_DAYS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lookback_days: int = LOOKBACK_DAYS,
+        days_per_step: int = 250,
+    ):
         super().__init__(spark, folder)
         self._lookback = dt.timedelta(days=lookback_days)
+        self._days_per_step = days_per_step
         self._versions = StoredTable(spark, f"{folder}/versions", _VERSION_SCHEMA)
         self._archive = SnapshotArchive(spark, f"{folder}/snapshots", lookback_days)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        days = distinct_days(batch, "file_date")
-        published = self._archive.finished_days()
-        if published and days[0] < published[-1] and number > self._versions.last_batch():
-            log.warning("the file of %s missed the snapshots up to %s", days[0], published[-1])
-        in_reach = F.col("file_date") >= days[0] - self._lookback
-        self._versions.write(to_versions(with_row_ids(batch)), number, retain=in_reach)
-        self._archive.publish(self._versions.read(), days)
+        template, newest = batch.agg(F.max("template"), F.max("file_date")).first()
+        published = set(self._archive.finished_days())
+        files = list_dated_files(self.spark, template)
+        waiting = [file for file in files if file.day <= newest and file.day not in published]
+        if waiting and published and (first := waiting[0].day) < max(published):
+            log.warning("the file of %s missed the snapshots up to %s", first, max(published))
+        for step in batched(waiting, self._days_per_step):
+            self._keep_versions(step)
+            self._archive.publish(self._versions.read(), [file.day for file in step])
 
     def read(self) -> DataFrame:
         return self._archive.read()
 
+    def _keep_versions(self, step: Sequence[DatedFile]) -> None:
+        """Store what the files say, together with the record that they have been read."""
+        notes = {"read": [], "ignore_ids": False} | self._versions.notes()
+        unread = {str(day): path for day, path in step if str(day) not in notes["read"]}
+        if unread and (files := CsvFiles(self.spark, list(unread.values()))):
+            ignore_ids = notes["ignore_ids"] or not files.all_have("row_id")
+            self._versions.write(
+                to_versions(day_file_lines(files, ignore_ids=ignore_ids)),
+                self._versions.last_batch() + 1,
+                {"read": [*notes["read"], *unread], "ignore_ids": ignore_ids},
+                retain=F.col("file_date") >= step[0].day - self._lookback,
+            )
+
 
 class LatestRisk(StreamJob):
     """Keeps each ticker's newest return and volatilities current, for lines in any order.
