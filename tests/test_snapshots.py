@@ -7,13 +7,14 @@ import pytest
 
 from tests.awkward import days
 from tests.compare import assert_same_rows, defined
-from tests.files import day_file_rows, folder_lines, write_day_files
+from tests.files import day_file_rows, folder_lines, write_day_files, write_file
 from tests.stops import stopped_at_commit
 from tickloom.operators.tables import small_table
 from tickloom.plans.prices.queries import load_lines
 from tickloom.plans.snapshots.backfill import SNAPSHOT_SCHEMA, SnapshotArchive, backfill_snapshots
 from tickloom.plans.snapshots.daily import run_daily_snapshot
 from tickloom.plans.snapshots.runs import serve_runs, write_runs
+from tickloom.session import default_setting
 from tickloom.sources.dated import OutOfBoundsWarning
 from tickloom.sources.delimited import as_struct
 from tickloom.sources.tables import SCHEMAS
@@ -59,6 +60,36 @@ def test_daily_job_matches_pandas_for_each_ticker_alone(spark, tmp_path):
     assert (b.previous_close, b.volatility_p21, b.volatility_p60) == (7.0, 0.0, 0.0)
 
 
+def test_the_last_line_wins_whatever_the_splits_and_the_sizes_of_the_parts(spark, tmp_path):
+    before, day = WEEKDAYS[-2:]
+    write_file(tmp_path / "20150101.csv/part-0.csv", [line(before, "A", 1.0)] * 30)
+    write_file(tmp_path / "20150101.csv/part-1.csv", [line(before, "A", 2.0)])
+    write_file(tmp_path / "20150102.csv", [line(day, "A", float(n)) for n in range(1, 223)])
+    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
+        template = f"{tmp_path}/{{YYYYMMDD}}.csv"
+        snapshot = run_daily_snapshot(spark, template, day, None, f"{tmp_path}/out")
+    assert snapshot.select("previous_close", "close").collect() == [(2.0, 222.0)]
+
+
+def test_a_correction_with_an_id_beats_an_older_line_without_one(spark, tmp_path):
+    before, day = WEEKDAYS[-2:]
+    files = {
+        before: [line(before, "A", 100.0)],
+        day: [line(before, "A", 50.0, row_id=1), line(day, "A", 55.0, row_id=2)],
+    }
+    template = write_day_files(tmp_path / "in", files)
+    assert run_daily_snapshot(spark, template, day, None, str(tmp_path)).first().previous_close == 50
+
+
+def test_the_snapshot_has_all_its_columns_and_others_on_request(spark, tmp_path):
+    day, others = WEEKDAYS[-1], {"high": 3.5, "adj. close": "n/a"}
+    template = write_day_files(tmp_path / "in", {day: [line(day, "A", 2.0, **others)]})
+    plain = run_daily_snapshot(spark, template, day, None, f"{tmp_path}/plain")
+    assert plain.schema == as_struct(SNAPSHOT_SCHEMA)
+    full = run_daily_snapshot(spark, template, day, None, str(tmp_path), keep_other_columns=True)
+    assert full.first().asDict() == plain.first().asDict() | {"high": "3.5", "adj. close": "n/a"}
+
+
 def test_five_missing_weekdays_empty_the_long_volatility(spark, tmp_path):
     absences = {"four": WEEKDAYS[10:14], "five": WEEKDAYS[20:25]}
     files = {
@@ -145,3 +176,15 @@ def test_a_later_run_without_rows_leaves_a_header_only_folder(spark, awkward_dir
     assert folder_lines(tmp_path / "root/a/file_date=20141203") == [header]
     assert len(folder_lines(tmp_path / "root/a/file_date=20141204")) == 2
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
+
+
+def test_only_unusable_directories_are_renamed(spark, awkward_dir, tmp_path, caplog):
+    usable = ["résultats", "a+b", "it's ${x} [1]/100%", "_drafts"]
+    escaped = {"../up": "~..%2Fup", "c:d": "~c%3Ad", "": "~", "~": "~%7E"}
+    runs = [(n, "20141203", ["NA"], name) for n, name in enumerate([*usable, *escaped])]
+    runs = small_table(spark, runs, SCHEMAS["snapshot_runs"])
+    report = write_runs(runs, load_lines(spark, awkward_dir), str(tmp_path)).collect()
+    assert [row.tickers for row in report] == ["NA"] * 8
+    written = {str(path.parent.relative_to(tmp_path)) for path in tmp_path.rglob("file_date=*")}
+    assert written == {*usable, *escaped.values()}
+    assert "directory written under an escaped name: ~ (4 in all)" in caplog.messages

@@ -53,7 +53,7 @@ class SnapshotArchive:
         versions = within_reach(versions, days, self._lookback_days)
         rows = published_snapshots(versions, days, self._lookback_days)
         rows = rows.to(as_struct(SNAPSHOT_SCHEMA)).withColumn("folder", folder_column("date"))
-        write_csv_folders(rows, self._output_dir, "folder", map(folder_name, days))
+        write_csv_folders(rows, self._output_dir, "folder", list(map(folder_name, days)))
         self._progress.add({"days": sorted(map(str, finished + days))})
 
     def read(self, days: Sequence[dt.date] | None = None) -> DataFrame:

@@ -25,8 +25,13 @@ from tickloom.storage import FileSystem
 
 log = logging.getLogger(__name__)
 
-# Folder names that can be used as they are: no dots in front, nothing a path pattern would read.
-_PLAIN_DIRECTORY = r"^[A-Za-z0-9][\w .-]*(/[A-Za-z0-9][\w .-]*)*\z"
+# The directories that cannot be written under their own name.
+_UNUSABLE_DIRECTORY = r"""(?x)
+    (^|/) \.{0,2} (/|\z)   # empty, absolute, or leading out of the root or into another directory
+  | [:\\\p{Cntrl}]         # not a path to Hadoop
+  | (^|/) file_date=       # inside the output of another run
+  | ^~                     # like an escaped name
+"""
 
 
 def run_problems(runs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -67,15 +72,21 @@ def write_runs(
 
     Each run would replace its folder, so only a folder's last run is computed. Returns one row
     per folder, with the number of rows and the tickers read back from it.
+
+    A directory that would leave the root, or that no path can hold, is logged and written as `~`
+    followed by its URL encoding.
     """
     spark = runs.sparkSession
     runs = _dated(runs).where("output_directory IS NOT NULL")
-    last_runs = latest_by(runs, ["output_directory", "as_of"], "run_id").withColumn(
-        "folder", F.concat_ws("/", _safe_directory("output_directory"), folder_column("as_of"))
-    )
+    last_runs = latest_by(runs, ["output_directory", "as_of"], "run_id")
+    directory = _safe_directory("output_directory")
+    escaped = runs.where(directory != F.col("output_directory"))
+    example, count = escaped.agg(F.min(directory), F.count_distinct(directory)).first()
+    if count:
+        log.warning("directory written under an escaped name: %s (%d in all)", example, count)
+    last_runs = last_runs.withColumn("folder", F.concat_ws("/", directory, folder_column("as_of")))
     rows = serve_runs(last_runs, lines, lookback_days).drop("run_id", "output_directory")
-    names = [name for (name,) in last_runs.select("folder").collect()]
-    folders = write_csv_folders(rows, root, "folder", names)
+    folders = write_csv_folders(rows, root, "folder", last_runs.select("folder"))
 
     depth = len([name for name in FileSystem(spark, root).qualified(root).split("/") if name])
     below_root = rf"^(?:[^/]+/+){{{depth}}}(.*)/[^/]*$"
@@ -134,7 +145,7 @@ def _members(runs: DataFrame) -> DataFrame:
 
 
 def _safe_directory(directory: str) -> Column:
-    """A plain relative name as it is. Any other is escaped, so that it stays under the root."""
-    escaped = F.replace(F.url_encode(directory), F.lit("*"), F.lit("%2A"))
+    """A name as it is, or escaped if it is unusable."""
     name = F.col(directory)
-    return F.when(name.rlike(_PLAIN_DIRECTORY), name).otherwise(F.concat(F.lit("~"), escaped))
+    escaped = F.concat(F.lit("~"), F.url_encode(name))
+    return F.when(name.rlike(_UNUSABLE_DIRECTORY), escaped).otherwise(name)

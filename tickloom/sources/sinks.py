@@ -1,60 +1,49 @@
 """Writing one table as many named folders, or as files in one total order."""
 
-import posixpath
-from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from itertools import accumulate
-from urllib.parse import unquote
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import quoted
 from tickloom.operators.tables import small_table
 from tickloom.session import default_setting, task_count
-from tickloom.sources.delimited import WRITE_OPTIONS, read_written_csv, write_csv
-from tickloom.storage import FileSystem
+from tickloom.sources.delimited import WRITE_OPTIONS
+from tickloom.storage import FileSystem, materialize
 
 # Spark numbers part files with five digits, so more of them would not sort by name.
 MAX_SORTED_FILES = 100_000
 
 _FOLDER = "target_folder"
-_CONCURRENT_MOVES = 16
+_FOLDERS_PER_STATEMENT = 1_000
 _MIN_TASK_BYTES_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# A header line is already CSV, so it is written as one field that needs no quotes.
+_HEADER_OPTIONS = {"compression": "gzip", "sep": "\x01", "quote": "", "escape": ""}
 
 
 def write_csv_folders(
-    rows: DataFrame, root: str, folder: str, expected: Iterable[str] = ()
+    rows: DataFrame, root: str, folder: str, expected: Sequence[str] | DataFrame = ()
 ) -> list[str]:
     """Write each row as gzip CSV to the folder, relative to `root`, that its column `folder` names.
 
-    The folders in `expected` get a header-only file if no row names them. A folder that is
-    written loses its older content, and all others stay as they are. Returns the paths written.
+    The folders in `expected`, a list or a table of one column, get a header-only file if no row
+    names them. A folder that is written loses its older content, and all others stay as they are.
+    Returns the paths written, for reading them back.
 
-    One job writes all folders to a staging area, with several parts for a large folder. A new
-    folder is then renamed into place, and one that exists is overwritten by Spark.
+    One job writes all folders that have rows, with several parts for a large one, and Spark
+    replaces their content only when that job commits. A rerun costs the same as a first run.
     """
-    spark, schema = rows.sparkSession, rows.drop(folder).schema
-    files = FileSystem(spark, root)
-
-    def publish(source: str, target: str) -> None:
-        try:
-            files.move(source, target)
-        except FileExistsError:
-            write_csv(read_written_csv(spark, [source], schema), target)
-
-    with files.staging_folder(root) as staging:
-        _write_rows(rows.withColumnRenamed(folder, _FOLDER), f"{staging}/rows")
-        staged = _staged_folders(files, f"{staging}/rows")
-        if without_rows := sorted(set(expected) - set(staged)):
-            _write_headers(spark, without_rows, schema.names, f"{staging}/headers")
-            staged |= _staged_folders(files, f"{staging}/headers")
-
-        targets = [_inside(root, name) for name in staged]
-        for parent in set(map(posixpath.dirname, targets)):
-            files.make_folder(parent)
-        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-            list(pool.map(publish, staged.values(), targets))
-    return targets
+    spark, names = rows.sparkSession, rows.drop(folder).columns
+    if not isinstance(expected, DataFrame):
+        expected = small_table(spark, zip(expected), f"{_FOLDER} string")
+    rows = materialize(rows.withColumnRenamed(folder, _FOLDER), "folder-rows")
+    header = F.to_csv(F.struct(*map(F.lit, names)), {"escape": '"'})
+    headers = expected.toDF(_FOLDER).subtract(rows.select(_FOLDER).distinct())
+    written = _replace_folders(rows, root, WRITE_OPTIONS)
+    return written + _replace_folders(headers.withColumn("line", header), root, _HEADER_OPTIONS)
 
 
 def write_sorted(rows: DataFrame, order: Sequence[Column], folder: str) -> None:
@@ -79,28 +68,44 @@ def read_numbered(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _write_rows(rows: DataFrame, path: str) -> None:
-    # Creating many small files takes long however few bytes they hold, so keep all cores at it.
-    with default_setting(rows.sparkSession, _MIN_TASK_BYTES_SETTING, "1KB"):
-        writer = rows.hint("rebalance", _FOLDER).write.partitionBy(_FOLDER)
-        writer.options(**WRITE_OPTIONS).csv(path)
+def _replace_folders(rows: DataFrame, root: str, options: dict[str, str]) -> list[str]:
+    """A dynamic partition overwrite, of a table whose partitions lie in the folders to write."""
+    spark, files = rows.sparkSession, FileSystem(rows.sparkSession, root)
+    folders = sorted(rows.select(_FOLDER, F.md5(_FOLDER)).distinct().collect())
+    targets = [_inside(root, name) for name, _ in folders]
+    if not folders:
+        return []
+    keyed = rows.select(*map(quoted, rows.drop(_FOLDER).columns), F.md5(_FOLDER).alias(_FOLDER))
+    base = files.qualified(root)
+    with files.staging_folder(base) as staging, _csv_table(keyed, staging, options) as table:
+        for some in batched(folders, _FOLDERS_PER_STATEMENT):
+            places = [f"({_FOLDER} = '{key}') LOCATION {_text(f'{base}/{to}')}" for to, key in some]
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION {' PARTITION '.join(places)}")
+        # Creating many small files takes long however few bytes they hold, so keep all cores at it.
+        with default_setting(spark, _MIN_TASK_BYTES_SETTING, "1KB"):
+            keyed.hint("rebalance", _FOLDER).write.insertInto(table, overwrite=True)
+    return targets
 
 
-def _write_headers(spark: SparkSession, folders: list[str], names: list[str], path: str) -> None:
-    header = F.to_csv(F.struct(*map(F.lit, names)), {"escape": '"'})
-    (
-        small_table(spark, zip(folders), f"{_FOLDER} string")
-        .withColumn("header", header)
-        .write.partitionBy(_FOLDER)
-        # The line is already CSV, so it is written as one field that needs no quotes.
-        .csv(path, compression="gzip", sep="\x01", quote="", escape="")
+@contextmanager
+def _csv_table(rows: DataFrame, location: str, options: dict[str, str]) -> Iterator[str]:
+    """An empty external CSV table for these rows. Dropping it at the end leaves its files alone."""
+    spark, table = rows.sparkSession, f"tickloom_folders_{uuid.uuid4().hex}"
+    options = options | {"partitionOverwriteMode": "dynamic"}
+    spark.sql(
+        f"""CREATE TABLE {table} ({rows.schema.toNullable().toDDL()}) USING csv
+            OPTIONS ({", ".join(f"{_text(name)} {_text(options[name])}" for name in options)})
+            PARTITIONED BY ({_FOLDER}) LOCATION {_text(location)}"""
     )
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE {table}")
 
 
-def _staged_folders(files: FileSystem, path: str) -> dict[str, str]:
-    """The partitions written under a path, by the folder name that each stands for."""
-    partitions = files.glob(f"{path}/{_FOLDER}=*")
-    return {unquote(partition.rpartition("=")[2]): partition for partition in partitions}
+def _text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def _inside(root: str, folder: str) -> str:
