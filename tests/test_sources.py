@@ -10,8 +10,10 @@ from tests.compare import assert_same_rows
 from tests.files import folder_lines, write_file
 from tickloom import storage
 from tickloom.operators.tables import small_table
+from tickloom.sources import delimited
 from tickloom.sources.dated import (
     OutOfBoundsWarning,
+    dated_file_table,
     find_dated_files,
     list_dated_files,
     read_dated_csv,
@@ -57,6 +59,37 @@ def test_a_bad_path_raises_its_own_kind_of_error(spark, tmp_path):
         read_table(spark, write_file(tmp_path / "a.txt", ROWS))
 
 
+@pytest.mark.parametrize("name", ["p[1].csv", "p{1,2}.parquet", "p*.feather"])
+def test_a_path_is_no_pattern(spark, tmp_path, name):
+    write_file((tmp_path / name).with_stem("p1"), ROWS[:1])
+    assert read_table(spark, write_file(tmp_path / name, ROWS)).count() == len(ROWS)
+
+
+def test_a_name_that_spark_hides_is_refused_rather_than_read_as_empty(spark, tmp_path):
+    path = write_file(tmp_path / "_x.csv", ROWS)
+    with pytest.raises(ValueError, match="use read_files"):
+        read_table(spark, path, SCHEMA)
+    assert read_files(spark, path, SCHEMA).rows().count() == len(ROWS)
+
+
+def test_feather_files_that_differ_lose_nothing_or_raise(spark, tmp_path):
+    write_file(tmp_path / "all.feather/1.feather", [{"a": 1}])
+    write_file(tmp_path / "all.feather/2.feather", [{"b": "x", "a": 1.5}])
+    rows = read_table(spark, f"{tmp_path}/all.feather").select("a", "b").collect()
+    assert sorted(rows) == [(1.0, None), (1.5, "x")]
+    write_file(tmp_path / "all.feather/3.feather", [{"a": "text"}])
+    with pytest.raises(ValueError, match="do not fit one schema"):
+        read_table(spark, f"{tmp_path}/all.feather")
+
+
+def test_a_large_file_is_decoded_into_several_rows(spark, tmp_path):
+    path = write_file(tmp_path / "a.csv", [{"n": n} for n in range(10_000)])
+    decoded = read_files(spark, path, "n int").reported()
+    assert sorted(row.n for row in decoded.rows().collect()) == list(range(10_000))
+    assert decoded.parts.agg(F.max(F.size("rows"))).first()[0] < 5_000
+    assert decoded.reports().select("status", "row_count").collect() == [("ok", 10_000)]
+
+
 def test_bad_files_are_reported_and_stop_no_others(spark, tmp_path, caplog):
     good = [write_file(tmp_path / name, ROWS) for name in NAMES]
     # These files are corrupted on purpose: cut short, empty, or not UTF-8.
@@ -123,6 +156,12 @@ def test_only_true_day_files_are_listed(spark, tmp_path, template):
     assert anywhere[0] == list_dated_files(spark, f"{tmp_path}/*/*/*/{{YYYYMMDD}}.csv")[0]
 
 
+def test_tasks_list_the_same_files_as_a_table(spark, template):
+    with pytest.warns(OutOfBoundsWarning):
+        listed = dated_file_table(spark, template, 20150101, 20150106)
+    assert sorted(listed.collect()) == find_dated_files(spark, template, 20150101, 20150105)
+
+
 @pytest.mark.parametrize("period", [(20000102, 20150102), (20150102, 20150106)])
 def test_periods_out_of_bounds(spark, template, period):
     with pytest.warns(OutOfBoundsWarning):
@@ -141,7 +180,11 @@ def test_periods_in_bounds(spark, template):
         find_dated_files(spark, template, 20150102, 20150102, "RAISE")
 
 
-def test_day_files_may_be_empty_or_folders_and_have_spaces_in_their_names(spark, tmp_path):
+@pytest.mark.parametrize("direct_headers", [0, 9], ids=["headers in tasks", "headers directly"])
+def test_day_files_may_be_empty_or_folders_and_have_spaces_in_their_names(
+    spark, tmp_path, monkeypatch, direct_headers
+):
+    monkeypatch.setattr(delimited, "MAX_DIRECT_HEADERS", direct_headers)
     write_file(tmp_path / "day 20150102.csv.gz", [{"a": 1}])
     write_file(tmp_path / "day 20150105.csv.gz/part-00000-19991231.csv.gz", [{"a": 2}])
     (tmp_path / "day 20150106.csv.gz").touch()
@@ -174,6 +217,20 @@ def test_a_second_write_replaces_only_the_folders_it_names(spark, tmp_path):
             write([(outside, 5, 5)])
 
 
+def test_a_rerun_takes_no_more_jobs_for_more_folders(spark, tmp_path):
+    def jobs_of_rerun(folders: int) -> int:
+        rows, root = spark.range(folders).selectExpr("string(id) AS to", "id"), f"{tmp_path}/{folders}"
+        write_csv_folders(rows.withColumn("id", F.lit(-1)), root, "to")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", root)
+        write_csv_folders(rows, root, "to", expected=rows.select("to"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert folder_lines(tmp_path / f"{folders}/1") == ["id", "1"]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(root))
+
+    assert 0 < jobs_of_rerun(40) <= jobs_of_rerun(2) + 1
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_sorted_files_read_in_name_order_even_with_one_frequent_key(spark, tmp_path):
     rows = spark.range(5_000).selectExpr("if(id % 2 = 0, 7, hash(id)) AS key", "id")
     write_sorted(rows, [F.col("key"), F.col("id")], f"{tmp_path}/out")
@@ -203,6 +260,27 @@ def test_appended_rows_expire_when_layers_are_merged(spark, tmp_path):
     assert sorted(row.id for row in table.read().collect()) == [1, 1, 2, 2, 3]
 
 
+def test_many_batches_rewrite_few_rows_and_leave_other_buckets_alone(spark, tmp_path):
+    def open_table() -> StoredTable:
+        return StoredTable(spark, str(tmp_path), "key int, value bigint", bucket_by="key")
+
+    open_table().write(spark.range(80_000).selectExpr("int(id % 50) key", "xxhash64(id) value"), 0)
+    first_load = set(tmp_path.glob("batch-*/*/part-*"))
+    table = open_table()
+    for batch in range(1, 41):
+        table.write(spark.range(0, 10, 1, 1).selectExpr("-1 AS key", "id AS value"), batch)
+    later = set(tmp_path.glob("batch-*/*/part-*")) - first_load
+    (bucket,) = {part.parent.name for part in later}
+    assert 400 < sum(parquet.read_metadata(part).num_rows for part in later) <= 4 * 400
+    assert len(later) - len(table.unused_folders()) <= 10 and table.read().count() == 80_400
+
+    for part in first_load:
+        if part.parent.name != bucket:
+            # Corrupt on purpose, so that reading another bucket would fail.
+            part.write_bytes(b"not parquet")
+    assert table.read(small_table(spark, [(-1,)], "key bigint")).count() == 400
+
+
 def test_of_two_writers_only_one_can_follow_a_commit(spark, tmp_path):
     first, second = (storage.CommitLog(spark, str(tmp_path)) for _ in range(2))
     assert first.latest() == second.latest() == {}

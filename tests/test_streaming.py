@@ -1,13 +1,19 @@
 """Each job is stopped in the middle of a batch, started again, and held to the batch result."""
 
+import os
+import random
+
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, defined
 from tests.files import day_file_rows, write_day_files
 from tests.stops import stopped_at_commit
 from tickloom.functions.dates import as_date, as_instant, utc_instant
 from tickloom.plans.curves.queries import load_curves
+from tickloom.plans.prices.queries import load_lines
+from tickloom.plans.snapshots.backfill import backfill_snapshots
 from tickloom.sources.tables import load_table
 from tickloom.streaming.curves import LatestCurves, RateAnswers
 from tickloom.streaming.feeds import FeedFreshness
@@ -51,7 +57,8 @@ def test_volume_features_in_order_never_read_the_stored_history(spark, awkward_d
     for rows in (history.where(is_early), history.where(~is_early)):
         rows.write.mode("append").parquet(f"{tmp_path}/in")
         result = job.catch_up(stream_table(spark, f"{tmp_path}/in", "price_history"))
-        for part in tmp_path.glob("rows/*/part-*"):
+        assert (stored_parts := list(tmp_path.glob("rows/*/*/part-*")))
+        for part in stored_parts:
             # Corrupt on purpose, so that reading the history would fail.
             part.write_bytes(b"not parquet")
     assert_same_rows(result, defined(awkward_dir, "table_volume_features"))
@@ -124,3 +131,38 @@ def test_daily_snapshots_never_read_an_old_file_or_change_an_old_day(spark, awkw
     expected = defined(awkward_dir, "snapshot_backfill")
     assert_same_rows(result.select(expected.column_names), expected)
     assert all(part.exists() for part in published)
+
+
+def test_a_backlog_in_any_order_of_arrival_equals_the_backfill(spark, awkward_dir, tmp_path):
+    files = dict(list(day_file_rows(awkward_dir).items())[-30:])
+    lines = load_lines(spark, awkward_dir).where(F.col("file_date") >= min(files))
+    expected = backfill_snapshots(lines, f"{tmp_path}/backfill").toArrow()
+    write_day_files(tmp_path / "in", files)
+    for moment, path in enumerate(random.Random(0).sample(sorted(tmp_path.glob("in/*")), 30)):
+        os.utime(path, (1e9 + moment, 1e9 + moment))
+
+    def catch_up(files_per_batch: int):
+        job = DailySnapshots(spark, f"{tmp_path}/job{files_per_batch}", days_per_step=18)
+        return job.catch_up(stream_day_files(spark, f"{tmp_path}/in", files_per_batch))
+
+    with stopped_at_commit(3, after=True):
+        catch_up(4)
+    for files_per_batch in (4, 15):
+        assert_same_rows(catch_up(files_per_batch), expected)
+
+
+def test_streamed_files_need_no_ids_and_no_fixed_order_of_columns(spark, tmp_path):
+    def line(day: int, close: float, **others) -> dict:
+        prices = {"close": close, "open": 1.0, "dividends": 0.0}
+        return {"ticker": "A", "date": day, **prices, "brand_name": "b", "country": "usa"} | others
+
+    deliveries = {
+        20150101: [line(20150101, 1.0), line(20150101, 100.0)],
+        20150102: [line(20150101, 50.0, row_id=1), line(20150102, 55.0, row_id=2)],
+    }
+    for day, rows in deliveries.items():
+        write_day_files(tmp_path / "in", {as_date(day): rows})
+        job = DailySnapshots(spark, f"{tmp_path}/job")
+        result = job.catch_up(stream_day_files(spark, f"{tmp_path}/in"))
+    closes = result.orderBy("date").select("close", "previous_close").collect()
+    assert closes == [(100.0, None), (55.0, 50.0)]

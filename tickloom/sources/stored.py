@@ -1,7 +1,8 @@
 """A Parquet table that is changed in numbered batches, each taking effect wholly and once."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +10,28 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickloom.operators.tables import latest_by
 from tickloom.sources.delimited import Schema, as_struct
-from tickloom.storage import CommitLog
+from tickloom.storage import CommitLog, FileSystem
+
+# Into how many buckets a new table is divided. An existing table keeps the number it began with.
+BUCKETS_SETTING = "spark.tickloom.tableBuckets"
+DEFAULT_BUCKETS = 8
 
 _BATCH = "written_in_batch"
+_BUCKET = "bucket"
+
+# The `folder` and the `bytes` of what one write put into one bucket.
+_Layer = dict
 
 
 class StoredTable:
     """Each batch writes only its own rows, to a new folder, and then commits a list of folders.
 
     Readers see committed folders only, so a stop at any moment leaves the last finished state.
-    With `keys`, a row replaces the stored row of the same key; without, rows are appended. After
-    `max_layers` batches the folders are merged into one. Folders that the newest commit does not
-    list are never read again and can be cleared away by the table's owner. One writer at a time.
+    With `keys`, a row replaces the stored row of the same key; without, rows are appended.
+
+    Rows are divided into buckets by the hash of `bucket_by`, by default the first key. A bucket
+    that has gathered more than `max_layers` folders of like size merges just those, so a row is
+    rewritten only each time the data around it has at least doubled. One writer at a time.
     """
 
     def __init__(
@@ -29,13 +40,19 @@ class StoredTable:
         path: str,
         schema: Schema,
         keys: Sequence[str] = (),
-        max_layers: int = 16,
+        bucket_by: str | None = None,
+        max_layers: int = 8,
     ):
+        if keys and bucket_by not in (None, *keys):
+            raise ValueError("a table with keys is divided by one of them")
         self._spark = spark
         self._path = path
         self._schema = as_struct(schema)
         self._keys = list(keys)
+        self._bucket_by = bucket_by or next(iter(keys), None)
         self._max_layers = max_layers
+        self._buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self._files = FileSystem(spark, path)
         self._commits = CommitLog(spark, f"{path}/_commits")
 
     def last_batch(self) -> int:
@@ -49,17 +66,19 @@ class StoredTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of `matching`, a table of key parts.
 
-        If `matching` has dates, only stored rows within their span are read, so a batch of recent
-        keys does not pay for a long history. `matching` is then computed twice.
+        `matching` is computed twice: first to narrow the scan, as in `read_near`.
+        """
+        stacks = self._stacks()
+        if matching is None or not stacks:
+            return self._current(self._scan(chain(*stacks.values())))
+        return self._current(self._near(matching).join(matching, matching.columns, "left_semi"))
+
+    def read_near(self, matching: DataFrame) -> DataFrame:
+        """The current rows in the buckets that `matching` names and in the span of its dates.
+
+        No other bucket is opened, so a small batch does not pay for a large table.
         """
-        layers = self._commits.latest().get("layers", [])
-        rows = self._scan(layers)
-        if layers and matching is not None:
-            for name in [name for name, kind in matching.dtypes if kind == "date"]:
-                first, last = matching.agg(F.min(name), F.max(name)).first()
-                rows = rows.where(F.col(name).between(first, last))
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return self._newest(rows) if len(layers) > 1 else rows.select(self._schema.names)
+        return self._current(self._near(matching))
 
     def write(
         self, rows: DataFrame, batch: int, notes: dict | None = None, retain: Column | None = None
@@ -68,22 +87,79 @@ class StoredTable:
 
         Rows that fail `retain` are no longer needed, and are left out when folders are merged.
         """
-        last = self._commits.latest()
-        if batch <= last.get("batch", -1):
+        if batch <= self.last_batch():
             return
-        layers = last.get("layers", [])
-        number = F.lit(batch).cast("bigint")
-        rows = rows.to(self._schema).withColumn(_BATCH, number)
-        if len(layers) >= self._max_layers:
-            rows = self._newest(self._scan(layers).unionByName(rows)).withColumn(_BATCH, number)
-            rows, layers = rows if retain is None else rows.where(retain), []
-        layer = f"batch-{batch:012d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{layer}")
-        self._commits.add({"batch": batch, "layers": [*layers, layer], "notes": notes or {}})
-
-    def _scan(self, layers: list[str]) -> DataFrame:
+        stacks, merging = self._stacks(), []
+        for bucket, layer in self._write_layers(rows.to(self._schema), batch).items():
+            stack = [*stacks.get(bucket, []), layer]
+            settled = self._settled_layers(stack)
+            stacks[bucket], merging = stack[:settled], merging + stack[settled:]
+        if merging:
+            merged = self._newest(self._scan(merging)).where("true" if retain is None else retain)
+            for bucket, layer in self._write_layers(merged, batch).items():
+                stacks[bucket].append(layer)
+        layout = {"buckets": self._buckets, "stacks": stacks}
+        self._commits.add({"batch": batch, "notes": notes or {}} | layout)
+
+    def unused_folders(self) -> list[str]:
+        """What merges and stopped batches left behind, for the table's owner to clear away."""
+        used = {layer["folder"] for layer in chain(*self._stacks().values())}
+        written = self._files.glob(f"{self._path}/batch-*/{_BUCKET}=*")
+        return [path for path in written if "/".join(path.split("/")[-2:]) not in used]
+
+    def _stacks(self) -> dict[str, list[_Layer]]:
+        """Each bucket's layers, oldest first. Takes over the stored number of buckets."""
+        record = self._commits.latest()
+        if record and "stacks" not in record:
+            raise ValueError(f"{self._path} was written without buckets and has to be rebuilt")
+        self._buckets = record.get("buckets", self._buckets)
+        return dict(record.get("stacks", {}))
+
+    def _bucket(self) -> Column:
+        if self._bucket_by is None:
+            return F.lit(0)
+        value = F.col(self._bucket_by).cast(self._schema[self._bucket_by].dataType)
+        return F.pmod(F.xxhash64(value), F.lit(self._buckets))
+
+    def _near(self, matching: DataFrame) -> DataFrame:
+        stacks, dates = self._stacks(), [name for name, kind in matching.dtypes if kind == "date"]
+        is_named = self._bucket_by in matching.columns
+        named = F.collect_set(self._bucket().cast("string")) if is_named else F.lit(list(stacks))
+        buckets, *spans = matching.agg(named, *[F.array(F.min(d), F.max(d)) for d in dates]).first()
+        rows = self._scan(layer for bucket in buckets for layer in stacks.get(bucket, []))
+        for name, span in zip(dates, spans, strict=True):
+            rows = rows.where(F.col(name).between(*span))
+        return rows
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        is_layered = any(len(stack) > 1 for stack in self._stacks().values())
+        return self._newest(rows) if is_layered else rows.select(self._schema.names)
+
+    def _settled_layers(self, stack: list[_Layer]) -> int:
+        """How many of the oldest layers stay: all up to one that many later ones outweigh."""
+        sizes = [layer["bytes"] for layer in stack]
+        candidates = range(len(stack) - self._max_layers)
+        return next((at for at in candidates if sizes[at] <= sum(sizes[at + 1 :])), len(stack))
+
+    def _write_layers(self, rows: DataFrame, batch: int) -> dict[str, _Layer]:
+        name = f"batch-{batch:012d}-{uuid.uuid4().hex}"
+        path = f"{self._path}/{name}"
+        rows = rows.withColumns({_BATCH: F.lit(batch).cast("bigint"), _BUCKET: self._bucket()})
+        # Rebalancing gives a small bucket one file, and still splits a large one over many tasks.
+        gathered = rows.hint("rebalance", _BUCKET) if self._bucket_by else rows
+        gathered.write.parquet(path, partitionBy=_BUCKET)
+        return {
+            part.partition("=")[2]: {
+                "folder": f"{name}/{part}",
+                "bytes": self._files.size(f"{path}/{part}"),
+            }
+            for part in self._files.names(path, f"{_BUCKET}=*")
+        }
+
+    def _scan(self, layers: Iterable[_Layer]) -> DataFrame:
         schema = StructType([*self._schema, StructField(_BATCH, LongType())])
-        return self._spark.read.schema(schema).parquet(*[f"{self._path}/{name}" for name in layers])
+        folders = [f"{self._path}/{layer['folder']}" for layer in layers]
+        return self._spark.read.schema(schema).parquet(*folders)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = latest_by(rows, self._keys, _BATCH) if self._keys else rows

@@ -33,7 +33,7 @@ class VolumeFeatures(StreamJob):
     """Keeps the feature table current. A late row also revises the two rows that follow it.
 
     Rows that come in order need only their ticker's last two rows, which are kept apart. The
-    stored history is read only in a batch that has a late row.
+    stored history is read only in a batch that has a late row, and then only that ticker's bucket.
     """
 
     def __init__(
@@ -46,7 +46,7 @@ class VolumeFeatures(StreamJob):
     ):
         super().__init__(spark, folder)
         self._country, self._start, self._end = country, start, end
-        self._rows = StoredTable(spark, f"{folder}/rows", _ROW_SCHEMA)
+        self._rows = StoredTable(spark, f"{folder}/rows", _ROW_SCHEMA, bucket_by="ticker")
         self._tails = StoredTable(spark, f"{folder}/tails", _TAIL_SCHEMA, keys=["ticker"])
         self._features = StoredTable(
             spark, f"{folder}/features", FEATURE_TABLE_SCHEMA, keys=["ticker", "row_id"]
@@ -65,7 +65,7 @@ class VolumeFeatures(StreamJob):
             parts.append(known.where("NOT late").select(F.inline("tail")))
             late = known.where("late").select("ticker", "earliest_new")
             if not late.isEmpty():
-                parts.append(_history_since(late, self._rows.read()))
+                parts.append(_history_since(late, self._rows.read_near(late.select("ticker"))))
             with cached(stack_by_name(parts)) as rows:
                 self._features.write(self._revised_features(rows), number)
             self._rows.write(batch, number)
