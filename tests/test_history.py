@@ -55,15 +55,17 @@ def test_day_files_and_quarantine_hold_the_input_also_after_a_rerun(spark, awkwa
 def test_lines_are_numbered_by_the_names_of_their_parts_not_by_size(spark, tmp_path):
     line = {"Date": "2001-01-01", "Ticker": "A", "Country": "usa", "Close": 1}
     for part, volumes in enumerate([range(3), range(3, 500), range(500, 540)]):
-        write_file(tmp_path / f"prices.csv/part-{part}.csv", [line | {"Volume": n} for n in volumes])
+        lines = [line | {"Volume": volume} for volume in volumes]
+        write_file(tmp_path / f"prices.csv/part-{part}.csv", lines)
     with default_setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
-        numbered = read_history(spark, f"{tmp_path}/prices.csv").select("row_id", "volume").collect()
-    assert sorted(numbered) == [(n, n) for n in range(540)]
+        numbered = read_history(spark, f"{tmp_path}/prices.csv").select("row_id", "volume")
+    assert sorted(numbered.collect()) == [(n, n) for n in range(540)]
 
 
 def test_the_features_keep_the_other_columns_on_request(spark, tmp_path, small_pieces):
     path = history_file(tmp_path, [(f"2001-01-{day}", "A", day) for day in range(10, 30)])
-    plain, full = (run_volume_features(spark, path, keep_other_columns=keep) for keep in (False, True))
+    plain = run_volume_features(spark, path)
+    full = run_volume_features(spark, path, keep_other_columns=True)
     assert full.columns == [*plain.columns, "date", "country", "close", "Open"]
     assert_same_rows(full.select(plain.columns), plain)
     assert all(row[-4:] == (f"2001-01-{row.volume}", "usa", 1.0, "0") for row in full.collect())

@@ -78,7 +78,8 @@ def test_a_correction_with_an_id_beats_an_older_line_without_one(spark, tmp_path
         day: [line(before, "A", 50.0, row_id=1), line(day, "A", 55.0, row_id=2)],
     }
     template = write_day_files(tmp_path / "in", files)
-    assert run_daily_snapshot(spark, template, day, None, str(tmp_path)).first().previous_close == 50
+    snapshot = run_daily_snapshot(spark, template, day, None, str(tmp_path))
+    assert snapshot.first().previous_close == 50
 
 
 def test_the_snapshot_has_all_its_columns_and_others_on_request(spark, tmp_path):

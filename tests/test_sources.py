@@ -219,7 +219,8 @@ def test_a_second_write_replaces_only_the_folders_it_names(spark, tmp_path):
 
 def test_a_rerun_takes_no_more_jobs_for_more_folders(spark, tmp_path):
     def jobs_of_rerun(folders: int) -> int:
-        rows, root = spark.range(folders).selectExpr("string(id) AS to", "id"), f"{tmp_path}/{folders}"
+        root = f"{tmp_path}/{folders}"
+        rows = spark.range(folders).selectExpr("string(id) AS to", "id")
         write_csv_folders(rows.withColumn("id", F.lit(-1)), root, "to")
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", root)
         write_csv_folders(rows, root, "to", expected=rows.select("to"))

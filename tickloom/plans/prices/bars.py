@@ -96,10 +96,9 @@ def day_file_lines(
     if ignore_ids or not files.all_have("row_id") or "row_id" not in lines.columns:
         day = F.shiftleft(F.unix_date("file_date").cast("bigint"), _LINE_BITS)
         lines = number_lines(lines, "row_id").withColumn("row_id", day + F.col("row_id"))
-    fields = [field for field in as_struct(schema) if field.name != "row_id"]
-    absent = set(OPTIONAL_COLUMNS) - set(lines.columns)
-    nulls = {field.name: F.lit(None).cast(field.dataType) for field in fields if field.name in absent}
-    names = [field.name for field in fields if field.name in (*lines.columns, *nulls)]
+    types = {field.name: field.dataType for field in as_struct(schema) if field.name != "row_id"}
+    names = [name for name in types if name in (*lines.columns, *OPTIONAL_COLUMNS)]
+    nulls = {name: F.lit(None).cast(types[name]) for name in names if name not in lines.columns}
     return lines.withColumns(nulls).select("row_id", *map(quoted, names), "file_date")
 
 

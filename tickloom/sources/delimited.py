@@ -119,7 +119,7 @@ def read_csv_by_name(
 
 
 def scanned_split() -> Column:
-    """`_split`: the `path` of a line's file, and the byte at which the line's split of it starts."""
+    """`_split`: the `path` of a line's file, and the byte at which its split starts."""
     return F.expr("struct(_metadata.file_path AS path, _metadata.file_block_start AS start) _split")
 
 

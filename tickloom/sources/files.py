@@ -48,7 +48,7 @@ class DecodedFiles(NamedTuple):
         return self.parts.select("path", F.inline("rows"))
 
     def reports(self) -> DataFrame:
-        """One row per file: `path`, `format`, `status`, and if it is ok, `header` and `row_count`."""
+        """One row per file: `path`, `format`, `status`, and if ok, `header` and `row_count`."""
         return self.parts.where("first_row = 0").drop("first_row", "rows")
 
     def problems(self) -> DataFrame:
