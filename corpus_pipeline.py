@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Ids, languages and sources may
+be null or repeated, texts are read whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,23 +19,32 @@ from tickloom.llm.vocabulary import load_vocabulary
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that lie far from every language's centroids."""
+    """Drop the documents that lie far from every language's centroids.
+
+    Null and letterless texts go too. Without any labelled document to learn from, all do.
+    """
     return drop_rejected(docs, fit_languages(docs.where(~is_held_out())))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
+    """Of each group of near duplicates, keep the document with the least id.
+
+    Repeated rows count as one document. Null and wordless texts resemble nothing, and stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all repeats of 200 bytes, and drop the documents that have no text left."""
+    """Cut out all repeats of 200 bytes, and count `n_chars` anew.
+
+    Documents whose text is then null or empty go. Repeated rows repeat each other.
+    """
     shortened = remove_repeats(docs, window=200).where("text != ''")
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out, keep or repeat each document. Its copies share its id."""
+    """Leave out, keep or repeat each document, under its own id. One without words is left out."""
     return mix_sources(docs, MIX_WEIGHTS, MIX_BUDGET, MAX_COPIES)
 
 
