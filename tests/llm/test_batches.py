@@ -56,7 +56,8 @@ def test_arrays_of_many_slices_are_summed_over_all_tasks(spark):
 
 def test_row_keys_tell_nulls_and_borders_apart(spark):
     rows = [(None, "a"), ("a", None), ("", "a"), ("a", ""), (None, None), ("-", "-"), ("-", "-")]
-    assert small_table(spark, rows, "a string, b string").groupBy(row_key("a", "b")).count().count() == 6
+    keys = small_table(spark, rows, "a string, b string").select(row_key("a", "b"))
+    assert keys.distinct().count() == 6
 
 
 def test_a_hot_key_is_split_although_its_lookup_comes_from_an_aggregation(spark):

@@ -24,7 +24,7 @@ def cosine(a: list | None, b: list | None) -> float:
 def test_stopping_early_loses_no_pair(length, threshold):
     random = np.random.default_rng(length)
     centres = random.normal(size=(30, length))
-    left, right = (random.choice(centres, 300) + random.normal(0, 0.23, (300, length)) for _ in "ab")
+    left, right = random.choice(centres, (2, 300)) + random.normal(0, 0.23, (2, 300, length))
     axes = np.linalg.qr(random.normal(size=(length, length))).Q
     found = [pair for strip in similar_pairs(left, right, axes, threshold) for pair in zip(*strip)]
     norms = np.outer(*(np.linalg.norm(side, axis=1) for side in (left, right)))

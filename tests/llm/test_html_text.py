@@ -19,12 +19,14 @@ LAYOUTS = {
         <section id="comments"><article><p>{LONG_NOISE}</p></article></section></main>
         <aside><p>{NOISE}</p></aside><form><label>{NOISE}</label></form><footer>{NOISE}</footer>""",
     "classes": f"""<body class="sidebar"><div class="cookieNotice">{NOISE}</div>
-        <div class="page has-sidebar"><div>{ARTICLE}</div><div id="side-bar">{LONG_NOISE}</div>
-        </div><div class='comment-list'><p>{LONG_NOISE}</p></div>""",
+        <div class="has-comments"><div class="content sidebar-left">{ARTICLE}</div>
+        <div id="sidebar-content">{LONG_NOISE}</div></div>
+        <div class='comment-list'><p>{LONG_NOISE}</p></div>""",
     "no hints": f"""<div>{MENU}</div><div>{NOISE}</div><div>{ARTICLE}</div>
         <div><h3>More</h3>{MENU}<p>{NOISE}</p></div><div>{NOISE}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{NOISE}<tr><td>&copy; {NOISE}</table>",
-    "divs as paragraphs": f"<div>{MENU}</div><div>{NOISE}</div><div>{AS_DIVS}</div><div>{NOISE}</div>",
+    "divs as paragraphs": f"""<div>{MENU}</div><div>{NOISE}</div><div>{AS_DIVS}</div>
+        <div>{NOISE}</div>""",
     "line breaks": f"<div>{MENU}</div><div>{'<br><br>'.join(BLOCKS)}</div><div>{NOISE}</div>",
     "advert inside": "<div>"
     + ARTICLE.replace("<p>Short.</p>", f'<div class="ad"><div>{NOISE}</div></div><p>Short.</p>')
@@ -55,7 +57,7 @@ def test_sections_that_look_alike_belong_together_and_others_do_not():
     ("page", "text"),
     [
         ("<p> a \n\t b&nbsp;&amp;&#x41;&lt;i&gt; &amp;lt; </p>", "a b &A<i> &lt;"),
-        ("<p>un<b>broken</b> <a href=x>word</a> of a longer text", "unbroken word of a longer text"),
+        ("<p>un<b>broken</b> <a href=x>word</a> of a text", "unbroken word of a text"),
         ('<script>s="</p><p>no"</script><style>p{}</style><p title="a>b">yes<!-- <p>no -->', "yes"),
         ("<TITLE>no</TITLE><P>1 < 2 > 0<BR/>next</B></DIV>", "1 < 2 > 0\nnext"),
         ('<p class="ad">no<p>yes<p hidden>no<p style="display: none">no', "yes"),

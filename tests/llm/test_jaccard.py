@@ -76,7 +76,7 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     results = kept.collect()
     found = Counter((row.doc_id, row.text and row.text.lower()) for row in results)
-    assert found == Counter([(3, f"{text} more"), (5, other), (None, "no id"), (7, None), (8, None)])
+    assert found == Counter([rows[1], (5, other), (None, "no id"), (7, None), (8, None)])
     assert kept.columns == docs.columns
     assert_own_columns_survive(results, "kept")
 

@@ -45,7 +45,8 @@ def test_sample_sources_come_near_their_targets(spark, data_dir):
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     for source, target in plain_targets(sizes, cycled(sizes), 1.5, 2).items():
         rows = by_source[source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in rows)
+        assert all(row.source_size == sizes[source] for row in rows)
+        assert all(row.target == pytest.approx(target) for row in rows)
         assert sum(row.rate * row.size for row in rows) == pytest.approx(target, rel=2e-4)
         assert sum(row.taken for row in rows) == pytest.approx(target, rel=0.02)
         tilts = [math.log(row.rate) / row.size for row in rows if 1e-9 < row.rate < 2]

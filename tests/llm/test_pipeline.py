@@ -47,7 +47,8 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark):
 
     encoded = decode(corpus_pipeline.STAGES[-1][1](spark, docs, ""), load_vocabulary()).collect()
     assert Counter((row.doc_id, row.decoded) for row in encoded) == mixed
-    assert all((row.n_chars, row.n_tokens) == (len(row.decoded), len(row.token_ids)) for row in encoded)
+    assert all(row.n_chars == len(row.decoded) for row in encoded)
+    assert all(row.n_tokens == len(row.token_ids) for row in encoded)
     assert_own_columns_survive(encoded, "score", "spans", "kept")
 
 

@@ -31,7 +31,8 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 
 def test_statistics_match_plain_counting(spark):
-    pick, parts = random.Random(0), ["a ", "a ", "a ", "A", "é😀", "#|", "\n", "\r\n", "\x1c\xa0", "\f"]
+    pick = random.Random(0)
+    parts = ["a ", "a ", "a ", "A", "é😀", "#|", "\n", "\r\n", "\x1c\xa0", "\f"]
     texts = [None, "", " \n \n", "a a a a", "a a a a a", "a a a a a a", prose(0, 250_000)]
     texts += ["".join(pick.choices(parts, k=pick.randint(0, 60))) for _ in range(300)]
     measured = with_statistics(documents(spark, list(enumerate(texts))))
@@ -44,8 +45,8 @@ def test_base_rules_hold_at_their_borders_whatever_the_labels(spark, labels):
         return " ".join([repeated, *map(str, range(distinct)), repeated])
 
     texts = [None, "", text(9), text(10), text(10), text(39, "a b c d e"), text(40, "a b c d e")]
-    docs = with_clashing_columns(documents(spark, list(zip([None, 1, 2, 2, 2, 3, 4], texts))), "kept")
-    measured = with_statistics(docs)
+    docs = documents(spark, list(zip([None, 1, 2, 2, 2, 3, 4], texts, strict=True)))
+    measured = with_statistics(with_clashing_columns(docs, "kept"))
     forest = fit_quality(measured, small_table(spark, labels, "doc_id bigint, quality int"))
     results = with_quality(measured, forest).collect()
     assert [row.kept for row in results] == [False, False, False, True, True, False, True]
@@ -64,7 +65,8 @@ def test_trees_learn_an_interaction():
 def test_constraints_hold_even_against_the_data():
     random_numbers = np.random.default_rng(1)
     rows = random_numbers.random((2_000, 3))
-    trend = np.sin(9 * rows[:, 0]) + 2 * rows[:, 0] - rows[:, 1] + np.cos(9 * rows[:, 1] * rows[:, 2])
+    x, y, z = rows.T
+    trend = np.sin(9 * x) + 2 * x - y + np.cos(9 * y * z)
     labels = (trend + random_numbers.normal(0, 0.3, 2_000) > 0.8).astype(float)
 
     def changes(directions: list[int], feature: int) -> np.ndarray:

@@ -22,7 +22,9 @@ from tickloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 def brute_force_spans(texts: list[str | None], window: int) -> list[list[tuple[int, int]]]:
     data = [(text or "").encode() for text in texts]
-    windows = [[hash(text[at : at + window]) for at in range(len(text) - window + 1)] for text in data]
+    windows = [
+        [hash(text[at : at + window]) for at in range(len(text) - window + 1)] for text in data
+    ]
     uses, spans = Counter(found for text in windows for found in text), []
     for text, own in zip(data, windows, strict=True):
         covered = bytearray(len(text))

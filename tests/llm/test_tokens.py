@@ -33,10 +33,10 @@ def public_model() -> bytes:
 
 def tied_model() -> bytes:
     """A vocabulary written by hand so that many paths tie. It has no byte pieces."""
-    scores = {"▁": -1, "a": -1, "b": -1, "ab": -2, "ba": -2, "aa": -2, "▁a": -2, "aba": -3, "bbb": -3}
-    pieces = [("<unk>", 0, 2), *[(text, score, 1) for text, score in scores.items()]]
+    texts = ["▁", "a", "b", "ab", "ba", "aa", "▁a", "aba", "bbb"]
+    pieces = [(b"<unk>", 0, 2), *[(text.encode(), -len(text), 1) for text in texts]]
     fields = [
-        b"\x0a%c%s\x15%s\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
+        b"\x0a%c%s\x15%s\x18%c" % (len(text), text, struct.pack("<f", score), kind)
         for text, score, kind in pieces
     ]
     return b"".join(b"\x0a%c%s" % (len(piece), piece) for piece in fields)
@@ -79,7 +79,8 @@ def test_null_and_very_long_texts(spark):
 
 def test_ids_that_spell_no_text(spark):
     # Corrupt on purpose: control ids, half a character, and ids that do not exist.
-    rows = small_table(spark, [([1, 264, 2],), ([3 + 0xC3],), ([264, None, -5, 10**6],)], "ids array<int>")
+    lists = [[1, 264, 2], [3 + 0xC3], [264, None, -5, 10**6]]
+    rows = small_table(spark, zip(lists), "ids array<int>")
     decoded = decode(rows, parse_vocabulary(public_model()), "ids").collect()
     assert [row.decoded for row in decoded] == ["a", "�", "a" + " ⁇ " * 3]
 

@@ -15,8 +15,8 @@ def test_a_cascade_is_exact_over_its_universe_where_its_first_level_is_not(spark
     universe = spark.range(30_000).selectExpr("concat('key', id) AS key", "id % 17 = 0 AS listed")
     listed = universe.where("listed").select("key")
     cascade = build_cascade(listed.union(listed), universe.select("key"))
-    key = F.col("key")
-    errors = [F.count_if(v != F.col("listed")) for v in (cascade.holds(key), cascade.levels[0].may_hold(key))]
+    verdicts = cascade.holds(F.col("key")), cascade.levels[0].may_hold(F.col("key"))
+    errors = [F.count_if(verdict != F.col("listed")) for verdict in verdicts]
     of_cascade, of_first_level = universe.agg(*errors).first()
     assert of_cascade == 0 < of_first_level and len(cascade.levels) > 2
     with pytest.raises(ValueError, match="more than 100 bytes"):

@@ -33,12 +33,16 @@ _BLOCKS = _PARAGRAPHS | _CONTAINERS
 _FURNITURE = set("nav aside footer form dialog menu button select label svg video audio".split())
 # Words in a class, id or role that name page furniture.
 _FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog foot footer "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "ad adbox ads adsense adslot advert adverts advertisement advertising alert aside banner "
+    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "copyright dialog discussion foot footer gdpr legal login masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo rail recommended related replies reply "
+    "respond responses share sharing side sidebar signup social sponsor sponsored subscribe "
+    "teaser teasers toolbar topbar trending widget".split()
 )
+# Beside a class that names the content, as in `content sidebar-left`, these only name its layout.
+_LAYOUT_WORDS = set("aside rail side sidebar widget".split())
+_CONTENT_WORDS = set("article blog content entry main page post story".split())
 # Words by which a class describes its element's content or layout, as in `has-sidebar`.
 _QUALIFIERS = set("has with without no tag category".split())
 
@@ -248,13 +252,11 @@ def _opened(parent: _Element, name: str, attribute_text: str) -> _Element:
 
 
 def _naming_words(attributes: dict[str, str]) -> set[str]:
-    found = set()
-    for key in ("class", "id", "role"):
-        for label in attributes.get(key, "").split():
-            words = [word.lower() for word in _NAME_WORD.findall(label)]
-            if _QUALIFIERS.isdisjoint(words[:-1]):
-                found.update(words)
-    return found
+    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
+    labels = [[word.lower() for word in _NAME_WORD.findall(label)] for label in labels]
+    labels = [set(words) for words in labels if _QUALIFIERS.isdisjoint(words[:-1])]
+    names_content = any(words & _CONTENT_WORDS and not words & _FURNITURE_WORDS for words in labels)
+    return set().union(*labels) - (_LAYOUT_WORDS if names_content else set())
 
 
 def _as_line(fragments: list[tuple[str, _Element]]) -> Line | None:

@@ -130,7 +130,7 @@ class _Search:
     store: Store
 
     def repeated_ranges(self, texts: DataFrame, anchor_sizes: Sequence[int]) -> DataFrame:
-        """`key`, `start` and `end` of repeats, for rows of `key`, `data` and a count of `copies`."""
+        """`key`, `start` and `end` of repeats, for rows of `key`, `data` and `copies`."""
         pieces = self.store(_shared_pieces(texts, self.window, anchor_sizes[0]))
         distinct = pieces.groupBy("anchor", "data").agg(F.sum("copies").alias("copies"))
         distinct = self.store(distinct).withColumn("key", F.unhex(F.md5("data")))
@@ -218,7 +218,7 @@ def _cut_pieces(data: np.ndarray, offsets: np.ndarray, window: int, anchor_size:
 
 
 def _least_hashes(data: np.ndarray, window: int, anchor_size: int) -> np.ndarray:
-    """For each window, the least hash of its substrings of `anchor_size` bytes, and its position."""
+    """For each window, the least hash of its substrings of that size, with its position."""
     hashes = scramble(eight_bytes(data)[: len(data) - 7].copy())
     for step in _doubling_steps(8, anchor_size):
         hashes = (hashes[:-step] ^ (hashes[:-step] >> 29)) * GOLDEN + hashes[step:]
@@ -277,7 +277,10 @@ def _repeats_in_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
-    """Each key's ranges, joined where they touch: a gap follows the i-th end if the next start does."""
+    """Each key's ranges, joined where they touch.
+
+    With starts and ends sorted apart, a gap opens wherever an end comes before the next start.
+    """
     lists = ranges.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     lists = lists.selectExpr("key", "sort_array(found.start) starts", "sort_array(found.end) ends")
     return lists.selectExpr(

@@ -87,8 +87,8 @@ class _Grower:
             self.nodes[node] = (feature, self._cuts[feature][cut], child, 0.0)
             self.nodes += [None, None]
             # Under a constraint, all later leaves of the two sides stay on their side of `middle`.
-            direction = self._directions[feature]
-            bounds = [(low, middle), (middle, high)][::direction] if direction else [(low, high)] * 2
+            direction, halves = self._directions[feature], [(low, middle), (middle, high)]
+            bounds = halves[::direction] if direction else [(low, high)] * 2
             above = self._bins[feature, rows] > cut
             pending.append((child, rows[~above], room - 1, *bounds[0]))
             pending.append((child + 1, rows[above], room - 1, *bounds[1]))

@@ -21,6 +21,12 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # The kinds of piece and of model, as the file format numbers them.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
+# A model file holds its pieces (1), its trainer's settings (2) and its normaliser's (3). These are
+# the fields of each that matter here, with their numbers and defaults.
+_PIECE_FIELDS = {"text": (1, b""), "score": (2, bytes(4)), "kind": (3, _NORMAL)}
+_TRAINER_FIELDS = {"kind": (3, _UNIGRAM), "marks_word_ends": (24, 0), "has_bytes": (35, 0)}
+_NORMALIZER_FIELDS = {"character_map": (2, b""), "adds_space": (3, 1), "squeezes_spaces": (4, 1)}
+
 _UNKNOWN_SPELLING = " ⁇ "
 _UNKNOWN_PENALTY = 10
 
@@ -95,39 +101,43 @@ class Vocabulary:
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a model on this machine, by default `DEFAULT_MODEL` in the folder `$TOKENIZER_DIR`."""
-    return parse_vocabulary(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    return parse_vocabulary(file.read_bytes())
 
 
 def parse_vocabulary(model: bytes) -> Vocabulary:
     """A unigram or BPE model. One whose rules are not covered here is refused, not approximated."""
     parts = _fields(model)
-    trainer, normalizer = _settings(b"".join(parts[2])), _settings(b"".join(parts[3]))
-    pieces = [_settings(piece) for piece in parts[1]]
-    texts = [piece[1].decode().replace("▁", " ") for piece in pieces]
-    scores = [struct.unpack("<f", piece.get(2, bytes(4)))[0] for piece in pieces]
-    kinds = [piece.get(3, _NORMAL) for piece in pieces]
-    model_kind, marks_word_ends, has_bytes = trainer.get(3, _UNIGRAM), trainer.get(24), trainer.get(35)
-    if model_kind not in (_UNIGRAM, _BPE) or marks_word_ends or normalizer.get(2):
-        raise ValueError("only unigram and BPE models that leave characters as they are can be read")
+    trainer = _settings(b"".join(parts[2]), _TRAINER_FIELDS)
+    normalizer = _settings(b"".join(parts[3]), _NORMALIZER_FIELDS)
+    pieces = [_settings(piece, _PIECE_FIELDS) for piece in parts[1]]
+    texts = [piece["text"].decode().replace("▁", " ") for piece in pieces]
+    scores = [struct.unpack("<f", piece["score"])[0] for piece in pieces]
+    kinds = [piece["kind"] for piece in pieces]
+    if trainer["kind"] not in (_UNIGRAM, _BPE) or trainer["marks_word_ends"]:
+        raise ValueError("only unigram and BPE models that mark the starts of words can be read")
+    if normalizer["character_map"]:
+        raise ValueError("models that rewrite characters, as by NFKC, cannot be read")
     if not set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
         raise ValueError("models with user-defined or unused pieces cannot be read")
 
     ids = {text: place for place, text in enumerate(texts) if kinds[place] == _NORMAL}
     scores += [0.0] + [min(scores[place] for place in ids.values()) - _UNKNOWN_PENALTY] * 4
     matchable, merge_order = list(ids.values()), None
-    if model_kind == _BPE:
+    if trainer["kind"] == _BPE:
         matchable, merge_order = _replay_merges(ids, scores)
     spellings = list(map(_spelling, texts, kinds))
+    byte_texts = [f"<0x{byte:02X}>" for byte in range(256)]
     return Vocabulary(
         spellings,
         np.array(matchable, np.int32),
         np.array(scores, np.float32),
         np.array([*map(len, spellings), *range(5)], np.int32),
         kinds.index(_UNKNOWN),
-        np.array([texts.index(f"<0x{byte:02X}>") for byte in range(256)]) if has_bytes else None,
+        np.array(list(map(texts.index, byte_texts))) if trainer["has_bytes"] else None,
         merge_order,
-        adds_space=bool(normalizer.get(3, True)),
-        squeezes_spaces=bool(normalizer.get(4, True)),
+        adds_space=bool(normalizer["adds_space"]),
+        squeezes_spaces=bool(normalizer["squeezes_spaces"]),
     )
 
 
@@ -164,8 +174,9 @@ def _replay_merges(ids: dict[str, int], scores: list[float]) -> tuple[list[int],
     return reachable, MergeOrder(first_state, head, tail, next_score, keys, pair_scores)
 
 
-def _settings(message: bytes) -> dict[int, int | bytes]:
-    return {number: values[-1] for number, values in _fields(message).items()}
+def _settings(message: bytes, known: dict[str, tuple[int, object]]) -> dict:
+    fields = _fields(message)
+    return {name: [default, *fields[number]][-1] for name, (number, default) in known.items()}
 
 
 def _fields(message: bytes) -> dict[int, list]:
