@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.llm.arrays import run_offsets, slabs
-from tickloom.llm.tables import unused_name
+from tickloom.llm.tables import step_settings, unused_name
 
 Batches = Iterator[pa.RecordBatch]
 Kernel = Callable[[Iterator[pa.Array]], Iterable[Mapping[str, Sequence]]]
@@ -103,6 +103,7 @@ def sum_over_tasks(
 
     total = np.zeros(shape).ravel()
     slices = rows.mapInArrow(cut, schema).repartition("start").mapInArrow(add, schema)
-    for start, cells in slices.collect():
-        total[start : start + _CELLS_PER_SLICE] = np.frombuffer(cells)
+    with step_settings(rows.sparkSession):
+        for start, cells in slices.collect():
+            total[start : start + _CELLS_PER_SLICE] = np.frombuffer(cells)
     return total.reshape(shape)

@@ -1,16 +1,19 @@
 """An exact Jaccard self-join on word shingles, by blocked products of their incidence matrix.
 
-Three bounds that follow from set sizes keep the product small, and none loses a link:
+Bounds that follow from set sizes keep the product small, and none of them loses a link:
 
-- Under any one order of all shingles, similar sets share one of their first `n - ceil(t n) + 1`.
-  Rare shingles come first, and the documents that share such a shingle form a block with the
-  lowest of them. See Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007).
-- Within a block, a pair is multiplied out only if the smaller set has `t` times the larger's size.
-- A pair is a link if its overlap reaches `t / (1 + t)` times the sum of the sizes.
+- A partner lacks at most `n - ceil(t n)` of a set's shingles. Under any one order of all shingles,
+  prefixes that are k longer than that therefore share k. Rare shingles come first, so most sets
+  are ruled out by their prefix alone. See Wang, Li and Feng, "Can We Beat the Prefix Filtering?"
+  (2012).
+- The smaller set of a link has at least `t` times the size of the larger. Sets of about one size
+  that share a prefix shingle form a block, named after the lowest of them.
+- A pair of a block is a link if its overlap reaches `t / (1 + t)` times the sum of the sizes.
 
 Equal sets are merged first, and a large block is cut into tiles. Shingles are 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from hashlib import blake2b
@@ -29,6 +32,8 @@ from tickloom.llm.tables import Store, lookup_join, row_key, scratch_tables, sto
 from tickloom.llm.words import Shingles, Words, split_words
 
 _COUNTER_BITS = 20
+# A set has to share about one in this many shingles of its prefix, which is rare by chance.
+_PREFIX_PER_MATCH = 10
 _SHINGLES_PER_TILE_SIDE = 1 << 19
 _CELLS_PER_STEP = 1 << 20
 # How many multiplications a dense product does in the time that one pair takes to list and count.
@@ -60,15 +65,15 @@ def jaccard_groups(
 
     with scratch_tables(docs.sparkSession) as store:
         profiles = store(_profiles(texts, shingle_words, similarity))
-        nodes = distinct_nodes(profiles, store, "n_shingles", "prefix")
-        tiles = _tiles(texts, _block_places(nodes, tile_rows, store))
+        nodes = distinct_nodes(profiles, store, "n_shingles", "prefix", "matches")
+        tiles = _tiles(texts, _with_places(_block_members(nodes, similarity, store), tile_rows))
 
         def multiply(batches: Batches) -> Batches:
             for group in each_group(batches, "tile"):
                 yield from _tile_links(group, shingle_words, similarity)
 
         links = tiles.mapInArrow(multiply, LINK_SCHEMA)
-        labelled = label_groups(profiles.drop("prefix"), nodes, links, store)
+        labelled = label_groups(profiles.drop("prefix", "matches"), nodes, links, store)
         return stored(labelled.drop("digest").withColumnRenamed("id", id_column))
 
 
@@ -184,30 +189,59 @@ def _profiles(texts: DataFrame, shingle_words: int, similarity: Fraction) -> Dat
         for chunk in chunks(batches, "text"):
             words = _lower_case_words(chunk["text"])
             shingles = Shingles(words, shingle_words)
-            hashes, estimates = shingles.hashes.view(np.int64), frequencies.estimate(words, shingles)
+            hashes = shingles.hashes.view(np.int64)
+            estimates = frequencies.estimate(words, shingles)
             sizes, digests, prefixes = [], [], []
             for start, stop in pairwise(shingles.offsets.tolist()):
                 distinct, places = np.unique(hashes[start:stop], return_index=True)
                 rarest = np.argsort(estimates[start:stop][places], kind="stable")
                 sizes.append(size := len(distinct))
                 digests.append(blake2b(distinct, digest_size=16).digest() if size else None)
-                prefixes.append(distinct[rarest[: size * (whole - share) // whole + 1]])
-            columns = [pa.array(digests, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))]
-            names = ["id", "key", "n_shingles", "digest", "prefix"]
-            yield pa.record_batch([chunk["id"], chunk["key"], sizes, *columns], names)
-
-    named = f"id {dict(texts.dtypes)['id']}, key binary"
-    return texts.mapInArrow(profile, f"{named}, n_shingles long, digest binary, prefix array<long>")
-
-
-def _block_places(nodes: DataFrame, tile_rows: int, store: Store) -> DataFrame:
-    """For each node that shares a rare shingle, its `blocks` and the `places` it takes in them."""
-    postings = nodes.select("node", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("node").alias("block"), F.count("*").alias("n"))
-    joined = lookup_join(postings, shared.where("n > 1").drop("n"), "shingle")
-    blocks = joined.groupBy("node").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-    members = store(nodes.select("node", "first.key", "n_shingles", "copies").join(blocks, "node"))
-
+                # The prefix has to supply the matches that its largest possible partner needs.
+                matches = _matches_needed(size * whole // share, similarity)
+                prefixes.append(distinct[rarest[: size * (whole - share) // whole + matches]])
+            found = {
+                "n_shingles": sizes,
+                "digest": pa.array(digests, pa.binary()),
+                "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+                "matches": [_matches_needed(size, similarity) for size in sizes],
+            }
+            yield pa.record_batch({"id": chunk["id"], "key": chunk["key"]} | found)
+
+    schema = "key binary, n_shingles long, digest binary, prefix array<long>, matches long"
+    return texts.mapInArrow(profile, f"id {dict(texts.dtypes)['id']}, {schema}")
+
+
+def _matches_needed(size: int, similarity: Fraction) -> int:
+    """How many prefix shingles a set must share. This never exceeds its overlap with a partner."""
+    misses = size * (similarity.denominator - similarity.numerator) // similarity.denominator
+    return min(size - misses, misses // _PREFIX_PER_MATCH + 2)
+
+
+def _shared(postings: DataFrame) -> DataFrame:
+    """The rows of `node` and `token` whose token another has too, with its lowest as `block`."""
+    tokens = postings.groupBy("token").agg(F.min("node").alias("block"), F.count("*").alias("n"))
+    return lookup_join(postings, tokens.where("n > 1").drop("n"), "token")
+
+
+def _block_members(nodes: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
+    """The nodes that may have a link, each with the sorted names of its `blocks`."""
+    shared = _shared(nodes.select("node", F.explode("prefix").alias("token")))
+    shared = shared.groupBy("node").agg(F.collect_list("token").alias("shared"))
+    hopeful = nodes.join(shared, "node").where("size(shared) >= matches")
+    hopeful = store(hopeful.select("node", "first.key", "n_shingles", "copies", "shared"))
+
+    # The sizes of a link lie in one class or in neighbouring ones, so each set also joins the next.
+    size_class = F.floor(F.log("n_shingles") / (1e-6 - math.log(similarity)))
+    classed = hopeful.withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+    postings = classed.withColumn("shingle", F.explode("shared"))
+    postings = postings.selectExpr("node", "xxhash64(shingle, class) AS token")
+    blocks = F.sort_array(F.collect_set("block")).alias("blocks")
+    return store(hopeful.drop("shared").join(_shared(postings).groupBy("node").agg(blocks), "node"))
+
+
+def _with_places(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Cut each block into `parts` of bounded size, and add the `places` that a node takes."""
     entries = members.selectExpr("node", "n_shingles", "blocks[0] lowest", "explode(blocks) block")
     needed = f"greatest(count(*) / {tile_rows}, sum(n_shingles) / {_SHINGLES_PER_TILE_SIDE})"
     sizes = entries.groupBy("block").agg(

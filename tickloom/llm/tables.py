@@ -13,8 +13,8 @@ from tickloom.storage import FileSystem, scratch_path
 
 Store = Callable[[DataFrame], DataFrame]
 
-_WRITE_DEFAULTS = {
-    # Once a table is written, the shuffles that led to it are only a burden on the local disks.
+_STEP_DEFAULTS = {
+    # Once a result is safe, the shuffles that led to it are only a burden on the local disks.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A hot key is split even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -34,6 +34,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _write(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Defaults for a block whose result is stored or collected. The user's settings prevail."""
+    with ExitStack() as settings:
+        for name, value in _STEP_DEFAULTS.items():
+            settings.enter_context(default_setting(spark, name, value))
+        yield
+
+
 def row_key(*columns: str) -> Column:
     """Sixteen bytes that tell rows apart by their values, where an id may be null or repeated."""
     digests = [F.md5(F.col(quoted(name)).cast("string")) for name in columns]
@@ -75,9 +84,6 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner"
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    with ExitStack() as settings:
-        for name, value in _WRITE_DEFAULTS.items():
-            settings.enter_context(default_setting(spark, name, value))
+    with step_settings(rows.sparkSession):
         rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
