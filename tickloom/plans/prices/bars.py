@@ -89,7 +89,8 @@ def day_file_lines(
     """The lines of day files, with the optional columns and those declared ones that they have.
 
     Delivered ids cannot be compared with made-up ones. So if any file lacks `row_id`, or with
-    `ignore_ids`, all lines get ids by which later files, and then later lines, win.
+    `ignore_ids`, all lines get ids by which later files, and then later lines, win. Otherwise a
+    line whose id is blank loses to all others.
     """
     lines = require_columns(scan_day_files(files, schema), ESSENTIAL_COLUMNS)
     lines = keep_listed(lines, "ticker", tickers)
@@ -99,7 +100,8 @@ def day_file_lines(
     types = {field.name: field.dataType for field in as_struct(schema) if field.name != "row_id"}
     names = [name for name in types if name in (*lines.columns, *OPTIONAL_COLUMNS)]
     nulls = {name: F.lit(None).cast(types[name]) for name in names if name not in lines.columns}
-    return lines.withColumns(nulls).select("row_id", *map(quoted, names), "file_date")
+    row_id = F.coalesce("row_id", F.lit(-(2**63))).alias("row_id")
+    return lines.withColumns(nulls).select(row_id, *map(quoted, names), "file_date")
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
