@@ -64,19 +64,17 @@ def similar_pairs(
     left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places of the rows of `left` and `right` that reach the cosine, one strip at a time."""
-    a, b = _unit(left) @ axes, _unit(right) @ axes
-    stops = [_LEADING_AXES << step for step in range(32) if _LEADING_AXES << step < len(axes)]
-    rest_a, rest_b = ([np.linalg.norm(side[:, stop:], axis=1) for stop in stops] for side in (a, b))
-    for first in range(0, len(a), _STRIP_ROWS):
-        rows, columns = np.arange(len(a))[first : first + _STRIP_ROWS], np.arange(len(b))
-        partial = 0.0
-        for stage, (start, stop) in enumerate(zip([0, *stops], stops, strict=False)):
-            partial = partial + a[rows, start:stop] @ b[columns, start:stop].T
-            residual = np.outer(rest_a[stage][rows], rest_b[stage][columns])
-            in_reach = partial + residual >= threshold - _SLACK
+    stages = list(zip(_stages(left, axes, 1), _stages(right, axes, -1), strict=True))
+    for first in range(0, len(left), _STRIP_ROWS):
+        rows, columns = np.arange(len(left))[first : first + _STRIP_ROWS], np.arange(len(right))
+        bounds = 1.0
+        for a, b in stages:
+            tighter = a[rows] @ b.take(columns, axis=0).T
+            tighter += bounds
+            in_reach = tighter >= threshold - _SLACK
             live_rows, live_columns = in_reach.any(axis=1), in_reach.any(axis=0)
             rows, columns = rows[live_rows], columns[live_columns]
-            partial = partial[np.ix_(live_rows, live_columns)]
+            bounds = tighter[np.ix_(live_rows, live_columns)]
             if not len(rows):
                 break
         else:
@@ -86,6 +84,19 @@ def similar_pairs(
             yield rows[in_rows], columns[in_columns]
 
 
+def _stages(vectors: np.ndarray, axes: np.ndarray, sign: int) -> Iterator[np.ndarray]:
+    """Ever longer runs of coordinates, each with the norms that remain after it and before it.
+
+    The product of two sides of opposite `sign` is how far a stage lowers the bound on the cosine:
+    it adds what the coordinates give, and swaps the old product of norms for the new.
+    """
+    rotated, start, stop = _unit(vectors) @ axes, 0, _LEADING_AXES
+    while stop < len(axes):
+        before, after = (np.linalg.norm(rotated[:, at:], axis=1) for at in (start, stop))
+        yield np.column_stack([rotated[:, start:stop], after, sign * before])
+        start, stop = stop, 2 * stop
+
+
 def _usable(name: str) -> Column:
     """The vector, or null if it has no direction."""
     is_finite = F.forall(name, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
