@@ -25,7 +25,9 @@ _CELLS_PER_SLICE = 1 << 14
 def chunk_slices(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[slice]:
     """Slices of about `size` bytes of text, or entries of lists. A value is never cut."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    return slabs(measure(values).fill_null(0).to_numpy(), size)
+    yield from slabs(measure(values).fill_null(0).to_numpy(), size)
+    # A worker outlives its task, and Arrow would keep all the memory that it ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def chunks(batches: Batches, column: str, size: int = CHUNK_SIZE) -> Batches:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Batches, chunks, sum_over_tasks, with_computed
-from tickloom.llm.tables import uniform_draw, with_own_columns
+from tickloom.llm.tables import stored, uniform_draw, with_own_columns
 from tickloom.operators.tables import small_table
 
 UNDETERMINED = "und"
@@ -81,7 +81,8 @@ def fit_languages(
         return _fit_centroids(sample.sort_by("draw"), idf, centroids_per_language)
 
     sizes = small_table(docs.sparkSession, sizes, "lang string, rows bigint, texts bigint")
-    sample = _with_ngrams(_sample(labelled, sizes, sample_size)).drop("text")
+    # Two Python steps in one task would take two workers, and both would stay for good.
+    sample = stored(_with_ngrams(_sample(labelled, sizes, sample_size)).drop("text"))
     schema = "lang string, place bigint, noise double, centroid binary"
     fitted = sorted(sample.groupBy("lang").applyInArrow(cluster, schema).collect())
     centroids = np.frombuffer(b"".join(row.centroid for row in fitted), np.float32)

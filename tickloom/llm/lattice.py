@@ -21,7 +21,7 @@ PieceFinder = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 # UTF-8 never uses this byte, so no piece matches across it.
 SEPARATOR = 0xFF
 # Each distinct word of this much text is solved once.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 3 << 20
 
 _BLOCK_BYTES = 1 << 18
 _MEMO_BITS = 20
