@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import (
     assert_own_columns_survive,
     documents,
+    plan_text,
     prose,
     sample_rows,
     with_clashing_columns,
@@ -86,6 +87,7 @@ def test_removal_never_leaves_part_of_a_character(spark):
     results = sorted(shortened.collect())
     assert [row.text for row in results] == ["ab", "cd", "", None, "short"]
     assert shortened.columns == docs.columns
+    assert plan_text(shortened.where("text != ''")).count("ArrowEvalPython") == 1
     assert_own_columns_survive(results, "spans")
 
 

@@ -120,7 +120,8 @@ def kept_bytes(text_column: str, spans_column: str, whole_characters: bool = Fal
         for chunk in chunks(named, "text"):
             yield pa.array(map(cut, *chunk.to_pydict().values()), pa.binary())
 
-    return cut_all(F.col(text_column).cast("binary"), spans_column)
+    # Spark would copy a deterministic function into a later filter, and so run it twice.
+    return cut_all.asNondeterministic()(F.col(text_column).cast("binary"), spans_column)
 
 
 @dataclass(frozen=True)
