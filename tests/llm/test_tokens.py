@@ -1,10 +1,13 @@
 """Both searches are held to the `sentencepiece` package, under BPE and under unigram rules."""
 
+import base64
 import os
 import random
 import struct
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -15,9 +18,10 @@ from tests.llm.corpus import (
     sample_rows,
     with_clashing_columns,
 )
+from tickloom.llm import lattice
 from tickloom.llm.encoding import decode, encode
 from tickloom.llm.queries import document_token_counts, encoded_documents
-from tickloom.llm.token_counts import with_token_count
+from tickloom.llm.token_counts import automaton_finder, with_token_count
 from tickloom.llm.vocabulary import DEFAULT_MODEL, parse_vocabulary
 from tickloom.operators.tables import small_table
 
@@ -77,6 +81,31 @@ def test_null_and_very_long_texts(spark):
     assert with_token_count(encode(docs.where("false"), vocabulary), vocabulary).collect() == []
 
 
+@pytest.mark.parametrize("kind", [AS_BPE, AS_UNIGRAM], ids=["bpe", "unigram"])
+def test_long_texts_without_a_space(spark, kind):
+    model = public_model() + kind
+    tokenizer, vocabulary = SentencePieceProcessor(model_proto=model), parse_vocabulary(model)
+    # Random bytes, made up to look like an embedded file.
+    blob = base64.b64encode(random.Random(0).randbytes(30_000)).decode()
+    texts = ["a" * 300_001, "=" * 20_003, "数据处理引擎，没有空格。𝔘" * 2_000, blob]
+    docs = documents(spark, list(enumerate(texts)))
+    for row in with_token_count(encode(docs, vocabulary), vocabulary).collect():
+        assert row.token_ids == tokenizer.encode(row.text) and row.n_tokens == len(row.token_ids)
+
+
+@pytest.mark.parametrize("kind", [AS_BPE, AS_UNIGRAM], ids=["bpe", "unigram"])
+@pytest.mark.parametrize("read_model", [public_model, tied_model])
+def test_edges_give_the_same_paths_in_lockstep_and_one_by_one(monkeypatch, read_model, kind):
+    vocabulary = parse_vocabulary(read_model() + kind)
+    pieces = [vocabulary.spellings[piece].decode() for piece in vocabulary.matchable]
+    texts = pa.array([*ODD_TEXTS, *random_texts(pieces, 300), *random_texts([*"aab é𝔘="], 300)])
+    found = []
+    for least_edges in (0, 1 << 40):
+        monkeypatch.setattr(lattice, "_MIN_EDGES_PER_STEP", least_edges)
+        found.append(lattice.Lattice(vocabulary, automaton_finder(vocabulary)).solve(texts))
+    assert all(map(np.array_equal, *found))
+
+
 def test_ids_that_spell_no_text(spark):
     # Corrupt on purpose: control ids, half a character, and ids that do not exist.
     lists = [[1, 264, 2], [3 + 0xC3], [264, None, -5, 10**6]]

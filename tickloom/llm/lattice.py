@@ -6,6 +6,7 @@ merges would leave it apart. Exactly one path obeys that rule, and it is the mod
 """
 
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,6 +26,9 @@ BATCH_BYTES = 3 << 20
 
 _BLOCK_BYTES = 1 << 18
 _MEMO_BITS = 20
+_REMEMBERED_PAIRS = 1 << 14
+# A step of fewer edges takes longer in numpy than in a plain loop.
+_MIN_EDGES_PER_STEP = 48
 # Beyond this sum, the unigram tokenizer counts scores from zero again, to keep their precision.
 _MAX_RUNNING_SCORE = 100_000
 # The length of the character that a byte starts; 0 within a character and for the separator.
@@ -55,6 +59,8 @@ class Lattice:
         self._find_pieces = find_pieces
         self._longest = int(vocabulary.lengths.max())
         self._memo = np.full(1 << _MEMO_BITS, -1, np.int64)
+        if merges := vocabulary.merge_order:
+            self._stays_apart = lru_cache(_REMEMBERED_PAIRS)(merges.pair_stays_apart)
         # A unigram model's rounding depends on the sum so far, so its texts are solved whole.
         self._by_word = vocabulary.merge_order is not None and not any(
             b" " in vocabulary.spellings[piece].lstrip(b" ") for piece in vocabulary.matchable
@@ -89,8 +95,11 @@ class Lattice:
             depths = _depths_in_words(block)[starts]
             order = np.argsort(depths, kind="stable")
             starts, pieces = low + starts[order], pieces[order]
-            for first, stop in pairwise(run_offsets(depths[order]).tolist()):
+            steps = run_offsets(depths[order])
+            tails = steps[1:][np.diff(steps) >= _MIN_EDGES_PER_STEP].max(initial=0)
+            for first, stop in pairwise(steps[steps <= tails].tolist()):
                 self._relax(paths, starts[first:stop], pieces[first:stop])
+            self._relax_one_by_one(paths, starts[tails:], pieces[tails:])
         return paths
 
     def _edges(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +131,25 @@ class Lattice:
         paths.scores[ends], paths.last[ends] = scores[better], pieces
         paths.counts[ends] = paths.counts[starts] + added
 
+    def _relax_one_by_one(self, paths: Paths, starts: np.ndarray, pieces: np.ndarray) -> None:
+        """`_relax` for edges that depend on each other, along the tails of a few long words."""
+        vocabulary, size = self._vocabulary, self._vocabulary.size
+        last, counts, scores = map(memoryview, (paths.last, paths.counts, paths.scores))
+        in_single_precision = memoryview(np.zeros(1, np.float32))
+        edges = starts, starts + vocabulary.lengths[pieces], pieces, vocabulary.scores[pieces]
+        has_bytes = vocabulary.byte_ids is not None
+        for start, end, piece, score in zip(*map(memoryview, edges), strict=True):
+            if vocabulary.merge_order is None:
+                if abs(scores[start]) > _MAX_RUNNING_SCORE:
+                    self._restart_scores(paths, np.array([start]))
+            elif not self._stays_apart(last[start], piece):
+                continue
+            in_single_precision[0] = scores[start] + score
+            if in_single_precision[0] > scores[end]:
+                for_unknown = end - start if has_bytes else last[start] <= size
+                scores[end], last[end] = in_single_precision[0], piece
+                counts[end] = counts[start] + (1 if piece < size else for_unknown)
+
     def _restart_scores(self, paths: Paths, starts: np.ndarray) -> None:
         for start in set(starts[np.abs(paths.scores[starts]) > _MAX_RUNNING_SCORE]):
             word_end = paths.word_ends[np.searchsorted(paths.word_ends, start)]

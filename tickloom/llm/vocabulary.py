@@ -65,6 +65,20 @@ class MergeOrder:
             undecided = undecided[goes_on]
         return apart
 
+    def pair_stays_apart(self, left: int, right: int) -> bool:
+        """`stay_apart` for a single pair."""
+        a, b = self.first_state[left], self.first_state[right]
+        while True:
+            pair = self.tail[a] * len(self.first_state) + self.head[b]
+            place = self.pairs.searchsorted(pair)
+            across = self.pair_scores[place] if self.pairs[place] == pair else -np.inf
+            in_left, in_right = self.next_score[a], self.next_score[b]
+            if across > in_left and across >= in_right:
+                return False
+            if in_left == in_right == -np.inf:
+                return True
+            a, b = (a + 1, b) if in_left >= in_right else (a, b + 1)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
