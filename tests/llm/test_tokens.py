@@ -106,6 +106,13 @@ def test_edges_give_the_same_paths_in_lockstep_and_one_by_one(monkeypatch, read_
     assert all(map(np.array_equal, *found))
 
 
+def test_a_recurring_word_is_solved_once_with_or_without_spaces_around_it():
+    vocabulary = parse_vocabulary(public_model())
+    search = lattice.Lattice(vocabulary, automaton_finder(vocabulary))
+    short, long = (search.solve(pa.array(["没有空格。line\n" * count])) for count in (1, 1_000))
+    assert len(long.data) == len(short.data)
+
+
 def test_ids_that_spell_no_text(spark):
     # Corrupt on purpose: control ids, half a character, and ids that do not exist.
     lists = [[1, 264, 2], [3 + 0xC3], [264, None, -5, 10**6]]

@@ -3,6 +3,8 @@
 Under a unigram model that is the path of highest score, summed in single precision, and of equal
 ones that whose last piece is longest. Under a BPE model a piece may only follow one from which the
 merges would leave it apart. Exactly one path obeys that rule, and it is the model's own encoding.
+
+A *word* is a stretch of text out of which no piece can reach, so its path is the same anywhere.
 """
 
 from collections.abc import Callable
@@ -61,17 +63,13 @@ class Lattice:
         self._memo = np.full(1 << _MEMO_BITS, -1, np.int64)
         if merges := vocabulary.merge_order:
             self._stays_apart = lru_cache(_REMEMBERED_PAIRS)(merges.pair_stays_apart)
-        # A unigram model's rounding depends on the sum so far, so its texts are solved whole.
-        self._by_word = vocabulary.merge_order is not None and not any(
-            b" " in vocabulary.spellings[piece].lstrip(b" ") for piece in vocabulary.matchable
-        )
+        self._is_border = _word_borders(vocabulary)
 
     def solve(self, texts: pa.Array) -> Paths:
         """The best paths through normalised texts. Null counts as empty."""
         data, offsets = to_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
+        is_cut[1:-1] = self._is_border[data[:-1], data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(data, cuts).dictionary_encode()
@@ -166,6 +164,23 @@ class Lattice:
         return answers == 1
 
 
+def _word_borders(vocabulary: Vocabulary) -> np.ndarray:
+    """For each two bytes, whether a word ends between them because no piece holds that pair."""
+    is_border = np.zeros((256, 256), bool)
+    if vocabulary.merge_order is None:
+        # A unigram model's rounding depends on the sum so far, so its texts are solved whole.
+        return is_border
+    spellings = [vocabulary.spellings[piece] for piece in vocabulary.matchable]
+    if vocabulary.byte_ids is None:
+        # A run of unknown characters takes one id, so a word has to start with a known one.
+        is_border[:, [spelling[0] for spelling in spellings if len(spelling) == 1]] = True
+    else:
+        is_border[:, _CHARACTER_BYTES > 0] = True
+    spelled = np.frombuffer(bytes([SEPARATOR]).join(spellings), np.uint8)
+    is_border[spelled[:-1], spelled[1:]] = False
+    return is_border
+
+
 def _depths_in_words(block: np.ndarray) -> np.ndarray:
     """How far each position lies from the last separator, or from the start of the block."""
     places = np.arange(len(block), dtype=np.int32)
