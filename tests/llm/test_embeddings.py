@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.corpus import brute_force_groups, defined, with_clashing_columns
 from tickloom.llm.embeddings import embedding_groups, similar_pairs
+from tickloom.llm.groups import summarise_links
 from tickloom.llm.queries import embedding_duplicates
 from tickloom.operators.tables import small_table
 
@@ -51,6 +52,22 @@ def test_many_tiles_and_odd_rows_match_brute_force(spark):
     assert all(row.vec_id == row.component_id for row in results if row.kept)
 
 
+@pytest.mark.parametrize("block_rows", [4_500, 9_000])
+def test_blocks_of_several_panels_count_every_link_once(spark, block_rows):
+    random = np.random.default_rng(0)
+    triplets = np.tile(random.normal(size=(3_000, 48)), (3, 1))
+    triplets += random.normal(0, 0.05, triplets.shape)
+    rows = small_table(spark, enumerate(triplets.tolist()), SCHEMA)
+    found = embedding_groups(rows, block_rows=block_rows).drop("kept").collect()
+    assert sorted(found) == [(number, 2, number % 3_000) for number in range(9_000)]
+
+
+def test_a_tile_reports_a_node_once_however_many_strips_link_it():
+    strips = np.array([[[3], [4]], [[1], [2]], [[2], [4]], [[1], [3]]])
+    summary = summarise_links(np.arange(10, 15), np.array([1, 1, 1, 1, 5]), strips).to_pydict()
+    assert summary == {"node": [11, 12, 13, 14], "root": [11] * 4, "n_links": [2, 6, 6, 2]}
+
+
 def test_a_cosine_exactly_at_the_threshold_links():
     left, right = np.array([[3.0, 4.0]]), np.array([[1.0, 0.0], [1.0, -1e-9]])
     assert [columns.tolist() for _, columns in similar_pairs(left, right, np.eye(2), 0.6)] == [[0]]

@@ -20,11 +20,15 @@ from tickloom.llm.batches import Batches, chunks, sum_over_tasks, with_computed
 from tickloom.llm.groups import LINK_SCHEMA, distinct_nodes, label_groups, summarise_links
 from tickloom.llm.tables import Store, row_key, scratch_tables, stored
 from tickloom.operators.tables import small_table, spread
+from tickloom.session import task_count
 
 # The first axis, from -1 to 1, is cut into this many bins. Their counts are all that is collected.
 _BINS = 4096
 _LEADING_AXES = 16
-_STRIP_ROWS = 128
+# A tile is worked off in strips of one block against panels of the other, which fit the cache.
+_STRIP_ROWS, _PANEL_ROWS = 128, 4096
+_NUMBERS_PER_BLOCK = 1 << 21
+_TILES_PER_TASK = 2
 # Bounds are computed on rotated vectors, so they get room for rounding. The verdict gets none.
 _SLACK = 1e-9
 
@@ -34,7 +38,7 @@ def embedding_groups(
     threshold: float = 0.95,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    block_rows: int = 4096,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Per row: its id, `n_links`, `component_id` and `kept`.
 
@@ -43,7 +47,8 @@ def embedding_groups(
 
     A vector that is null, empty or zero, or that holds a null or non-finite number, links with
     nothing, and vectors of different lengths never link. Equal vectors always do, in repeated
-    rows too. Ids may be null or shared. `block_rows` only steers the work.
+    rows too. Ids may be null or shared. `block_rows` only steers the work; by default blocks are
+    as large as a task's memory and the number of tasks allow.
     """
     rows = vectors.select(F.col(id_column).alias("id"), _usable(vector_column).alias("vector"))
     digest = F.when(F.col("vector").isNotNull(), row_key("vector"))
@@ -54,7 +59,11 @@ def embedding_groups(
         nodes = distinct_nodes(rows, store, "vector")
         # Each length in use is one model's output, and a search of its own.
         lengths = nodes.groupBy(F.size("vector")).count().where("count > 1").collect()
-        searches = [_links(nodes, length, threshold, block_rows, store) for length, _ in lengths]
+        tasks = task_count(rows.sparkSession)
+        searches = [
+            _links(nodes, length, threshold, block_rows or _block_rows(count, length, tasks), store)
+            for length, count in lengths
+        ]
         links = reduce(DataFrame.union, searches, small_table(rows.sparkSession, [], LINK_SCHEMA))
         labelled = label_groups(rows.drop("vector"), nodes, links, store)
         return stored(labelled.drop("key", "digest").withColumnRenamed("id", id_column))
@@ -103,6 +112,12 @@ def _usable(name: str) -> Column:
     return F.when(is_finite & F.exists(name, lambda x: x != 0), F.col(name))
 
 
+def _block_rows(count: int, length: int, tasks: int) -> int:
+    """A vector is shuffled once per block, so there are no more blocks than keep all tasks busy."""
+    blocks = math.ceil(math.sqrt(2 * _TILES_PER_TASK * tasks))
+    return max(_PANEL_ROWS, min(math.ceil(count / blocks), _NUMBERS_PER_BLOCK // length))
+
+
 def _links(
     nodes: DataFrame, length: int, threshold: float, block_rows: int, store: Store
 ) -> DataFrame:
@@ -119,17 +134,28 @@ def _links(
         ids, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
         matrix = _as_matrix(tile["vector"].combine_chunks())
         left, right = (np.flatnonzero(blocks == block.as_py()) for block in pair)
-        found = [summarise_links(ids, copies, left[:0], right[:0])]
-        for rows, columns in similar_pairs(matrix[left], matrix[right], axes, threshold):
-            once = (rows < columns) | (pair[0] != pair[1])
-            found.append(summarise_links(ids, copies, left[rows[once]], right[columns[once]]))
-        return pa.Table.from_batches(found)
+        strips = _tile_pairs(matrix, left, right, axes, threshold)
+        return pa.table(summarise_links(ids, copies, strips))
 
     binned = store(with_computed(nodes, F.col("vector"), locate, "bin bigint"))
     tiles = spread(_tiles(binned, threshold, block_rows), "low", "high")
     return tiles.groupBy("low", "high").applyInArrow(compare, LINK_SCHEMA)
 
 
+def _tile_pairs(
+    matrix: np.ndarray, left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The `similar_pairs` of two blocks of a matrix's rows, each once even if the two are one."""
+    is_one_block = np.array_equal(left, right)
+    for start in range(0, len(right), _PANEL_ROWS):
+        panel = right[start : start + _PANEL_ROWS]
+        side = left[: start + _PANEL_ROWS] if is_one_block else left
+        for in_side, in_panel in similar_pairs(matrix[side], matrix[panel], axes, threshold):
+            rows, columns = side[in_side], panel[in_panel]
+            once = (rows < columns) | (not is_one_block)
+            yield rows[once], columns[once]
+
+
 def _principal_axes(nodes: DataFrame, length: int) -> np.ndarray:
     """A rotation whose columns take up the most of all unit vectors first.
 

@@ -4,6 +4,8 @@ Rows with the same content form one node. A tile never returns its pairs: it rep
 node once, with its number of links and one node that stands for all it is connected with there.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,16 +29,16 @@ def distinct_nodes(members: DataFrame, store: Store, *shared: str) -> DataFrame:
 
 
 def summarise_links(
-    nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray
+    nodes: np.ndarray, copies: np.ndarray, strips: Iterable[tuple[np.ndarray, np.ndarray]]
 ) -> pa.RecordBatch:
-    """Rows of `LINK_SCHEMA` for the links between `nodes[left]` and `nodes[right]`."""
+    """Rows of `LINK_SCHEMA` for the links of all strips, each a pair of places in `nodes`."""
     size = len(nodes)
-    n_links = np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
-    linked = np.flatnonzero(n_links)
-    roots = _roots(size, left, right)[linked]
-    return pa.record_batch(
-        {"node": nodes[linked], "root": nodes[roots], "n_links": n_links[linked].astype(np.int64)}
-    )
+    n_links, roots = np.zeros(size), np.arange(size)
+    for left, right in strips:
+        n_links += np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
+        roots = _joined(roots, left, right)
+    summary = {"node": nodes, "root": nodes[roots], "n_links": n_links.astype(np.int64)}
+    return pa.record_batch(summary).filter(n_links > 0)
 
 
 def label_groups(members: DataFrame, nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
@@ -65,14 +67,11 @@ def label_groups(members: DataFrame, nodes: DataFrame, links: DataFrame, store:
     )
 
 
-def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each place, the lowest one that the pairs connect it with."""
-    roots = np.arange(size)
-    while len(left):
+def _joined(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each place, the lowest one that its root so far and the pairs connect it with."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while ((above := roots[roots]) != roots).any():
             roots = above
-        left, right = roots[left], roots[right]
-        apart = left != right
-        left, right = left[apart], right[apart]
     return roots

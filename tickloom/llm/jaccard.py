@@ -292,7 +292,7 @@ def _tile_links(tile: pa.RecordBatch, shingle_words: int, similarity: Fraction)
     is_open &= (whole + share) * overlaps >= share * (sizes[left, None] + sizes[right])
     in_left, in_right = np.nonzero(is_open)
     if len(in_left):
-        yield summarise_links(nodes, copies, left[in_left], right[in_right])
+        yield summarise_links(nodes, copies, [(left[in_left], right[in_right])])
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
