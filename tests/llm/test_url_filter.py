@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,21 @@ def test_many_rules_match_a_plain_search(spark):
         assert (row.verdict, row.rule) == max(fitting, default=(0, 0, "allow", None))[2:]
 
 
+def test_a_list_too_long_for_a_cascade_gives_the_same_verdicts(spark):
+    # Made-up addresses, a third of them on one host.
+    endings = ("example.net/en/", "example.com/de/", "org/fr/", "org/")
+    urls = [f"http://site{n % 50 * bool(n % 3)}.{endings[n % 4]}{n}" for n in range(300)]
+    pages = small_table(spark, zip([*urls, *urls[:9], None, ""]), "url string")
+    pages = with_clashing_columns(pages, "found", "keys")
+    domains = [None, "site3.org", *(f"site{n}.org" for n in range(0, 90, 3))]
+    by_cascade = with_url_verdict(pages, URL_RULES, domains).collect()
+    by_join = with_url_verdict(pages, URL_RULES, domains, max_cascade_bytes=8)
+    results = by_join.collect()
+    assert Counter(results) == Counter(by_cascade) and "Join" in plan_text(by_join)
+    assert len({(row.verdict, row.blocklisted) for row in results}) == 4
+    assert_own_columns_survive(results, "found", "keys")
+
+
 def test_no_rows_no_rules_or_a_bad_rule(spark):
     pages = small_table(spark, [("http://a.net/",)], "url string")
     assert with_url_verdict(pages.where("false"), URL_RULES).collect() == []

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.tables import scratch_tables
+from tickloom.llm.tables import lookup_join, scratch_tables, unused_name
 
 # The cascade is a constant in the plan of every task. It grows with the list, but only with the
 # logarithm of the universe: this is room for some five million keys among a trillion.
@@ -21,6 +21,10 @@ MAX_CASCADE_BYTES = 32 << 20
 _MAX_ERROR_RATE = 1 / 16
 
 
+class CascadeTooLarge(ValueError):
+    """The filters would outgrow what may be sent to every task."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """`words` are 64 bits each, and a key sets `probes` bits that depend on `seed`."""
@@ -52,6 +56,21 @@ class BloomCascade:
         return verdict.otherwise(len(self.levels) % 2 == 1)
 
 
+def keep_listed_keys(
+    rows: DataFrame, keys_column: str, listed: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
+) -> DataFrame:
+    """Reduce each row's array of keys to those in `listed`, a table of one column.
+
+    A cascade over the keys of all rows decides. If it would need more than `max_bytes`, the list
+    is joined instead, which keeps the same keys.
+    """
+    try:
+        cascade = build_cascade(listed, rows.select(F.explode(keys_column)), max_bytes)
+    except CascadeTooLarge:
+        return _keep_by_join(rows, keys_column, listed)
+    return rows.withColumn(keys_column, F.filter(keys_column, lambda key: cascade.holds(key)))
+
+
 def build_cascade(
     listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
 ) -> BloomCascade:
@@ -73,11 +92,21 @@ def build_cascade(
             probes = math.ceil(-math.log2(min(_MAX_ERROR_RATE, held / max(others, 1))))
             size = math.ceil(held * probes / math.log(2) / 64)
             if 8 * (size + sum(len(level.words) for level in levels)) > max_bytes:
-                raise ValueError(f"the list needs a cascade of more than {max_bytes} bytes")
+                raise CascadeTooLarge(f"the list needs a cascade of more than {max_bytes} bytes")
             levels.append(_build_filter(undecided.where(is_held), len(levels), probes, size))
             undecided = undecided.where(levels[-1].may_hold(F.col("key")))
 
 
+def _keep_by_join(rows: DataFrame, keys_column: str, listed: DataFrame) -> DataFrame:
+    """Each distinct array is looked up once, however many rows hold it."""
+    asked = rows.select(keys_column).toDF("keys").distinct().withColumn("key", F.explode("keys"))
+    hits = lookup_join(asked, listed.toDF("key").dropna().distinct(), "key", "left_semi")
+    found = unused_name(rows, "found")
+    answers = hits.groupBy("keys").agg(F.collect_list("key")).toDF(keys_column, found)
+    kept = F.filter(keys_column, lambda key: F.array_contains(found, key))
+    return lookup_join(rows, answers, keys_column, "left").withColumn(keys_column, kept).drop(found)
+
+
 def _build_filter(keys: DataFrame, seed: int, probes: int, size: int) -> BloomFilter:
     bits = keys.select(F.explode(_bits(F.col("key"), seed, probes, size)).alias("bit"))
     filled = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, bit % 64))"))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.bloom import build_cascade
+from tickloom.llm.bloom import MAX_CASCADE_BYTES, keep_listed_keys
 from tickloom.llm.tables import unused_name
 from tickloom.operators.tables import small_table
 
@@ -34,12 +34,14 @@ def with_url_verdict(
     rules: Sequence[Rule] = (),
     blocked_domains: Sequence[str] | DataFrame = (),
     url_column: str = "url",
+    max_cascade_bytes: int = MAX_CASCADE_BYTES,
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `blocklisted` and `verdict`.
 
     The longest rule that fits decides; of equally long ones, that with the longer host, and then
     `block`. Without a rule, a URL is blocked if its host is or lies under a blocked domain,
-    whatever its user and port. `blocked_domains` is a list or a table of one column.
+    whatever its user and port. `blocked_domains` is a list or a table of one column, of any
+    length: one whose cascade would exceed `max_cascade_bytes` is joined, with the same verdicts.
 
     A URL that is null or lacks `://` has an empty host and path, and is allowed. Repeated rows
     stay, and an empty table gives an empty one.
@@ -49,9 +51,7 @@ def with_url_verdict(
     pages = pages.withColumns({"host": _lower(host), "path": path})
 
     entries = _entries(pages, rules, blocked_domains)
-    candidates = _candidate_keys(entries)
     listed = entries.select(_key(F.col("host"), F.col("path"), F.col("kind")))
-    cascade = build_cascade(listed, pages.select(F.explode(candidates)))
 
     hits, best = unused_name(pages, "hits"), unused_name(pages, "best")
     fitting = F.transform(F.filter(hits, lambda key: ~key.endswith(_LISTED)), _precedence)
@@ -62,7 +62,8 @@ def with_url_verdict(
         "blocklisted": blocklisted,
         "verdict": F.coalesce(F.col(best)["verdict"], by_default),
     }
-    pages = pages.withColumn(hits, F.filter(candidates, lambda key: cascade.holds(key)))
+    pages = pages.withColumn(hits, _candidate_keys(entries))
+    pages = keep_listed_keys(pages, hits, listed, max_cascade_bytes)
     return pages.withColumn(best, F.array_max(fitting)).withColumns(verdicts).drop(hits, best)
 
 
