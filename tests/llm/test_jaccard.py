@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from tickloom.llm import jaccard
 from tickloom.llm.jaccard import drop_near_duplicates, incidence_product, jaccard_groups
 from tickloom.llm.queries import near_duplicate_documents
 
@@ -22,6 +24,11 @@ def shingle_set(text: str | None, size: int) -> set:
     return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
 
 
+def similar(a: set, b: set, percent: int) -> bool:
+    shared = len(a & b)
+    return shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
 def edited(text: str, edits: int, pick: random.Random) -> str:
     words = text.split()
     for _ in range(edits):
@@ -58,16 +65,51 @@ def test_links_and_groups_match_brute_force(spark, size, percent, tile_rows):
     docs = with_clashing_columns(documents(spark, rows), "n_links").repartition(3)
     results = jaccard_groups(docs, size, percent / 100, tile_rows=tile_rows).collect()
 
-    def links(a: set, b: set) -> bool:
-        shared = len(a & b)
-        return shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared)
-
+    links = partial(similar, percent=percent)
     ids, sets = [doc_id for doc_id, _ in rows], [shingle_set(text, size) for _, text in rows]
     expected = zip(ids, map(len, sets), brute_force_groups(ids, sets, links), strict=True)
     found = [(row.doc_id, row.n_shingles, (row.n_links, row.component_id)) for row in results]
     assert Counter(found) == Counter(expected)
 
 
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """The number of texts that each pass shuffles into its tiles."""
+    sizes, make_tiles = [], jaccard._tiles
+
+    def counted(*tables):
+        tiles = make_tiles(*tables)
+        sizes.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard, "_tiles", counted)
+    return sizes
+
+
+def test_groups_without_link_counts_match_brute_force(spark, tile_sizes):
+    # Each of these links with the original alone, which neighbouring parts mostly do not hold.
+    words = prose(7, 200).split()
+    spokes = [
+        " ".join(f"own{n}" if at in (20, 80, 140) else word for at, word in enumerate(words))
+        for n in range(60)
+    ]
+    rows = [*awkward_rows(), *enumerate([*spokes, " ".join(words)], 2000)]
+    groups = jaccard_groups(documents(spark, rows), tile_rows=4, count_links=False)
+
+    ids, sets = [doc_id for doc_id, _ in rows], [shingle_set(text, 5) for _, text in rows]
+    expected = [group for _, group in brute_force_groups(ids, sets, partial(similar, percent=80))]
+    found = groups.select("doc_id", "component_id").collect()
+    assert Counter(found) == Counter(zip(ids, expected, strict=True))
+    assert len(tile_sizes) == 2 and "n_links" not in groups.columns
+
+
+def test_a_family_of_near_copies_is_grouped_without_comparing_all_its_pairs(spark, tile_sizes):
+    family = documents(spark, [(n, f"{prose(0, 100)} ending{n}") for n in range(600)])
+    groups = jaccard_groups(family, tile_rows=20, count_links=False)
+    assert groups.groupBy("component_id").count().collect() == [(0, 600)]
+    assert sum(tile_sizes) <= 3 * 600
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(0, 200), prose(1, 200)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (5, other)]

@@ -11,10 +11,13 @@ Bounds that follow from set sizes keep the product small, and none of them loses
 - A pair of a block is a link if its overlap reaches `t / (1 + t)` times the sum of the sizes.
 
 Equal sets are merged first, and a large block is cut into tiles. Shingles are 64-bit hashes.
+
+Where only the groups are wanted, a crowded block first multiplies its neighbouring parts. That
+connects a family of near copies, and a second pass compares all pairs but those within it.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from hashlib import blake2b
 from itertools import pairwise
@@ -22,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import run_offsets, slabs, spans, to_bytes
@@ -30,11 +33,14 @@ from tickloom.llm.batches import Batches, chunk_slices, chunks, each_group, sum_
 from tickloom.llm.groups import LINK_SCHEMA, distinct_nodes, label_groups, summarise_links
 from tickloom.llm.tables import Store, lookup_join, row_key, scratch_tables, stored, unused_name
 from tickloom.llm.words import Shingles, Words, split_words
+from tickloom.operators.components import connected_components
 
 _COUNTER_BITS = 20
 # A set has to share about one in this many shingles of its prefix, which is rare by chance.
 _PREFIX_PER_MATCH = 10
 _SHINGLES_PER_TILE_SIDE = 1 << 19
+# A block of up to this many parts costs less to multiply whole than in two passes.
+_MAX_PARTS_IN_ONE_PASS = 8
 _CELLS_PER_STEP = 1 << 20
 # How many multiplications a dense product does in the time that one pair takes to list and count.
 _DENSE_ADVANTAGE = 256
@@ -47,6 +53,7 @@ def jaccard_groups(
     id_column: str = "doc_id",
     text_column: str = "text",
     tile_rows: int = 1024,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per row: its id, `key`, `n_shingles`, `n_links`, `component_id` and `kept`.
 
@@ -56,6 +63,9 @@ def jaccard_groups(
 
     A null or wordless text links with nothing. Rows with a null or shared id are still separate
     documents, and repeated rows link with each other. `tile_rows` only steers the work.
+
+    Counting links takes work in the square of a family of near copies. Without `count_links`
+    there is no `n_links`, and the same groups are found with work in proportion to the family.
     """
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < similarity <= 1:
@@ -66,14 +76,22 @@ def jaccard_groups(
     with scratch_tables(docs.sparkSession) as store:
         profiles = store(_profiles(texts, shingle_words, similarity))
         nodes = distinct_nodes(profiles, store, "n_shingles", "prefix", "matches")
-        tiles = _tiles(texts, _with_places(_block_members(nodes, similarity, store), tile_rows))
+        members = _block_members(nodes, similarity, store)
+        seats = _seats(members, tile_rows)
 
         def multiply(batches: Batches) -> Batches:
             for group in each_group(batches, "tile"):
                 yield from _tile_links(group, shingle_words, similarity)
 
-        links = tiles.mapInArrow(multiply, LINK_SCHEMA)
+        def search(places: DataFrame) -> DataFrame:
+            return _tiles(texts, members, places).mapInArrow(multiply, LINK_SCHEMA)
+
+        if count_links:
+            links = search(_places_within(seats, reach="parts"))
+        else:
+            links = _connecting_links(store(seats), search, tile_rows, store)
         labelled = label_groups(profiles.drop("prefix", "matches"), nodes, links, store)
+        labelled = labelled if count_links else labelled.drop("n_links")
         return stored(labelled.drop("digest").withColumnRenamed("id", id_column))
 
 
@@ -85,7 +103,9 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """The one row of each of the `jaccard_groups` that has the least id, with all its columns."""
-    groups = jaccard_groups(docs, shingle_words, threshold, id_column, text_column)
+    groups = jaccard_groups(
+        docs, shingle_words, threshold, id_column, text_column, count_links=False
+    )
     key = unused_name(docs, "key")
     keyed = docs.withColumn(key, row_key(id_column, text_column)).dropDuplicates([key])
     kept = groups.where("kept").select(F.col("key").alias(key)).distinct()
@@ -240,25 +260,78 @@ def _block_members(nodes: DataFrame, similarity: Fraction, store: Store) -> Data
     return store(hopeful.drop("shared").join(_shared(postings).groupBy("node").agg(blocks), "node"))
 
 
-def _with_places(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut each block into `parts` of bounded size, and add the `places` that a node takes."""
-    entries = members.selectExpr("node", "n_shingles", "blocks[0] lowest", "explode(blocks) block")
+def _part_count(tile_rows: int) -> Column:
+    """Into how many `parts` a group of nodes is cut, so that each fits one side of a tile."""
     needed = f"greatest(count(*) / {tile_rows}, sum(n_shingles) / {_SHINGLES_PER_TILE_SIDE})"
+    return F.expr(f"least(count(*), ceil({needed})) AS parts")
+
+
+def _seats(members: DataFrame, tile_rows: int) -> DataFrame:
+    """A row for each `node` of each `block` that has pairs of its own, with the block's `parts`."""
+    entries = members.selectExpr("node", "n_shingles", "blocks[0] lowest", "explode(blocks) block")
     sizes = entries.groupBy("block").agg(
-        F.expr(f"least(count(*), ceil({needed})) AS parts"),
+        _part_count(tile_rows),
         # A pair belongs to the lowest block that it shares, so such a block has none of its own.
         F.expr("min(lowest) = max(lowest) AND min(lowest) < block AS covered"),
     )
-    place = F.expr("struct(block, pmod(xxhash64(node), parts) AS part, parts)")
-    places = lookup_join(entries, sizes.where("NOT covered"), "block")
-    return members.join(places.groupBy("node").agg(F.collect_list(place).alias("places")), "node")
+    return lookup_join(entries, sizes.where("NOT covered"), "block").drop("lowest", "covered")
+
+
+def _places_within(seats: DataFrame, reach: str) -> DataFrame:
+    """Each seat's `part`, which meets the parts from `low` to `high`: those within `reach`."""
+    return seats.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).selectExpr(
+        "node",
+        "block",
+        "part",
+        f"greatest(part - {reach}, 0) AS low",
+        f"least(part + {reach}, parts - 1) AS high",
+    )
+
+
+def _connecting_links(
+    seats: DataFrame, search: Callable[[DataFrame], DataFrame], tile_rows: int, store: Store
+) -> DataFrame:
+    """Enough links to give the groups that all links would."""
+    is_crowded = f"parts > {_MAX_PARTS_IN_ONE_PASS}"
+    links = search(_places_within(seats, reach=f"if({is_crowded}, 1, parts)"))
+    crowded = seats.where(is_crowded).drop("parts")
+    if crowded.isEmpty():
+        return links
+    components = connected_components(links.select("node", "root"))
+    grouped = crowded.join(components, "node", "left")
+    grouped = store(grouped.withColumn("component", F.coalesce("component", "node")))
+    known = components.selectExpr("node", "component AS root", "0L AS n_links")
+    return known.union(search(store(_places_around_largest(grouped, tile_rows))))
+
+
+def _places_around_largest(seats: DataFrame, tile_rows: int) -> DataFrame:
+    """Places at which all pairs of a block meet, except those within its largest `component`.
+
+    That component takes the block's last parts, and these meet only the `others` before them.
+    """
+    counts = seats.groupBy("block", "component").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("block").agg(F.expr("max(struct(n, component)).component AS largest"))
+    seats = lookup_join(seats, largest, "block").withColumn("inside", F.expr("component = largest"))
+    sides = seats.groupBy("block", "inside").agg(_part_count(tile_rows))
+    sizes = sides.groupBy("block").agg(
+        F.expr("sum(if(inside, parts, 0)) AS own"), F.expr("sum(if(inside, 0, parts)) AS others")
+    )
+    return lookup_join(seats, sizes.where("others > 0"), "block").selectExpr(
+        "node",
+        "block",
+        "if(inside, others + pmod(xxhash64(node), own), pmod(xxhash64(node), others)) AS part",
+        "0L AS low",
+        "if(inside, others, others + own) - 1 AS high",
+    )
 
 
-def _tiles(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The members' texts, sorted into one `tile` for each two parts of a block."""
+def _tiles(texts: DataFrame, members: DataFrame, places: DataFrame) -> DataFrame:
+    """The members' texts, sorted into one `tile` for each two parts of a block that meet."""
+    place = F.struct("block", "part", "low", "high")
+    members = members.join(places.groupBy("node").agg(F.collect_list(place).alias("at")), "node")
     placed = lookup_join(texts.drop("id"), members, "key").dropDuplicates(["node"])
-    placed = placed.select("*", F.inline("places")).drop("key", "places")
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    placed = placed.select("*", F.inline("at")).drop("key", "at")
+    paired = placed.withColumn("other", F.explode(F.sequence("low", "high"))).drop("low", "high")
     tile = F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other"))
     return (
         paired.withColumns({"tile": tile, "blocks": F.expr("filter(blocks, b -> b < block)")})
