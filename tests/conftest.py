@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
 from tickloom.operators.skew import MIN_PIECE_ROWS_SETTING
-from tickloom.session import build_session, default_setting
+from tickloom.session import TASK_ROWS_SETTING, build_session, default_setting
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -46,6 +46,13 @@ def small_pieces(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def small_tasks(spark: SparkSession) -> Iterator[int]:
+    """Let a task hold this few rows, so that small tables are divided as huge ones would be."""
+    with default_setting(spark, TASK_ROWS_SETTING, "200"):
+        yield 200
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def any_dir(request: pytest.FixtureRequest) -> str:
     """The sample tables as they are, then the awkward ones with their large keys split."""

@@ -1,13 +1,13 @@
 """Streams of history rows, in any order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import DateLike, as_instant, utc_day
 from tickloom.functions.windows import last_rows
 from tickloom.operators.ordered import over_series
 from tickloom.operators.skew import drop_copies, find_hot_keys, salted_join
-from tickloom.operators.tables import stack_by_name
+from tickloom.operators.tables import in_bounded_tasks, stack_by_name
 from tickloom.plans.defaults import HOME_MARKET, STUDY_END, STUDY_START
 from tickloom.plans.history.features import (
     FEATURE_REACH,
@@ -18,6 +18,7 @@ from tickloom.plans.history.features import (
     time_order,
     timed_rows,
 )
+from tickloom.session import task_rows
 from tickloom.sources.stored import StoredTable
 from tickloom.storage import cached
 from tickloom.streaming.job import StreamJob
@@ -27,6 +28,11 @@ _TAIL_SCHEMA = f"ticker string, tail array<struct<{_ROW_SCHEMA}>>"
 _BAR_SCHEMA = """
     ticker string, date date, first_close double, high double, low double, last_close double,
     volume bigint, row_count bigint"""
+_BAR_KEYS = ["ticker", "date"]
+_BAR_LINE_SCHEMA = "ticker string, date date, ts timestamp, close double, volume bigint"
+
+# Keys are broadcast while they number at most this share of the rows that a task may hold.
+_BROADCAST_SHARE = 1 / 4
 
 
 class VolumeFeatures(StreamJob):
@@ -104,40 +110,70 @@ def _tails(rows: DataFrame) -> DataFrame:
 
 def daily_bars(history: DataFrame) -> DataFrame:
     """One bar per ticker and UTC day, counting repeated lines once. For a stream or a table."""
-    rows = timed_rows(history).where("close IS NOT NULL")
+    return _fold(drop_copies(_bar_lines(history)))
+
+
+def _bar_lines(history: DataFrame) -> DataFrame:
+    rows = timed_rows(history).where("close IS NOT NULL").withColumn("date", utc_day("ts"))
     # Adding zero turns -0.0 into 0.0, which streaming state would tell apart.
-    distinct = drop_copies(rows.selectExpr("ticker", "ts", "close + 0D AS close", "volume"))
-    return distinct.groupBy("ticker", utc_day("ts").alias("date")).agg(
+    return rows.selectExpr(*_BAR_KEYS, "ts", "close + 0D AS close", "volume")
+
+
+def _fold(distinct_lines: DataFrame, *extras: Column) -> DataFrame:
+    return distinct_lines.groupBy(*_BAR_KEYS).agg(
         F.expr("min(struct(ts, close)).close AS first_close"),
         F.expr("max(close) AS high"),
         F.expr("min(close) AS low"),
         F.expr("max(struct(ts, close)).close AS last_close"),
         F.expr("sum(volume) AS volume"),
         F.expr("count(*) AS row_count"),
+        *extras,
     )
 
 
+def _changed_bars(lines: DataFrame) -> DataFrame:
+    """The bars with a line of which no copy has been `seen` before."""
+    distinct = lines.groupBy(*lines.drop("seen").columns).agg(F.bool_or("seen").alias("seen"))
+    return _fold(distinct, F.bool_and("seen").alias("seen")).where("NOT seen")
+
+
 class DailyBars(StreamJob):
-    """Keeps `daily_bars` current. Spark's state holds the lines seen and the running bars."""
+    """Keeps `daily_bars` current, by folding each batch with the stored lines of its bars.
 
-    output_mode = "update"
+    Any line may come again, so all are remembered. They are kept in a table, where a batch reads
+    only its own buckets and days; as Spark's state they would cost an entry per line and per bar.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = StoredTable(spark, f"{folder}/bars", _BAR_SCHEMA, keys=["ticker", "date"])
+        self._table = StoredTable(spark, f"{folder}/bars", _BAR_SCHEMA, keys=_BAR_KEYS)
+        self._lines = StoredTable(spark, f"{folder}/lines", _BAR_LINE_SCHEMA, bucket_by="ticker")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return daily_bars(stream)
+        return _bar_lines(stream)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._table.write(batch, number)
-
-    def take_in(self, batch: DataFrame, number: int) -> None:
-        """The batch is read just once, by the write or else by a count, so it needs no cache."""
-        if number > self._table.last_batch():
-            self.store(batch, number)
-        else:
-            batch.count()
+        arrived, finished = batch.count(), self._table.last_batch()
+        if number > finished:
+            if self._lines.last_batch() != finished:
+                raise ValueError(f"{self.folder} lacks the lines of its bars and has to be rebuilt")
+            self._store_bars(batch, number, arrived)
+        # The lines go last, or a repeated batch would take its own for seen.
+        self._lines.write(batch, number, row_count=arrived)
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _store_bars(self, batch: DataFrame, number: int, arrived: int) -> None:
+        touched = batch.select(*_BAR_KEYS)
+        seen = self._lines.read_near(touched).withColumn("seen", F.lit(True))
+        if arrived <= _BROADCAST_SHARE * task_rows(self.spark):
+            seen = seen.join(F.broadcast(touched), _BAR_KEYS, "left_semi")
+        lines = batch.withColumn("seen", F.lit(False)).unionByName(seen)
+        hot = find_hot_keys(lines, ["ticker"])
+        # One shuffle serves both aggregations, except for tickers that must be reduced before it.
+        usual = lines.where(~hot.holds()) if hot else lines
+        bars = _changed_bars(in_bounded_tasks(usual, hot.total_rows, "ticker"))
+        if hot:
+            bars = bars.unionByName(_changed_bars(lines.where(hot.holds())))
+        self._table.write(bars, number, row_count=arrived)
