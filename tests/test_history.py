@@ -1,11 +1,13 @@
 import pytest
 from pyarrow import parquet
 
+from tests import markets
 from tests.compare import assert_same_rows, defined
 from tests.files import write_file
+from tests.stages import recorded_stages, rows_per_task
 from tickloom.plans.history.exports import QUARANTINE_FOLDER, split_by_day
 from tickloom.plans.history.features import HISTORY_FILE_COLUMNS, read_history, run_volume_features
-from tickloom.plans.history.queries import load_history
+from tickloom.plans.history.queries import feature_return_correlation, load_history
 from tickloom.plans.history.steps import sort_by_key_time
 from tickloom.session import default_setting
 from tickloom.sources.delimited import read_written_csv
@@ -75,3 +77,13 @@ def test_the_sorted_history_comes_in_order_with_missing_values_last(spark, awkwa
     rows = sort_by_key_time(spark, awkward_dir).toArrow().to_pylist()
     keys = [[(row[name] is None, row[name]) for name in ("ticker", "ts", "row_id")] for row in rows]
     assert keys == sorted(keys) and rows[-1]["ticker"] is None
+
+
+def test_correlations_shuffle_no_pairs_and_keep_their_tasks_small(spark, tmp_path, small_tasks):
+    history = markets.history(spark, 100, 24)
+    parquet.write_table(history.toArrow(), tmp_path / "price_history.parquet")
+    with recorded_stages(spark) as stages:
+        found = feature_return_correlation(spark, str(tmp_path)).toArrow()
+    assert max(stage.rows_shuffled for stage in stages) == 100 * 24
+    assert rows_per_task(stages) <= small_tasks
+    assert_same_rows(found, defined(str(tmp_path), "feature_return_correlation"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnLike, as_column
 from tickloom.operators.skew import HotKeys
-from tickloom.operators.tables import spread, stack_by_name
+from tickloom.operators.tables import in_bounded_tasks, spread, stack_by_name
 from tickloom.storage import materialize
 
 _SAMPLES_PER_SLICE = 32
@@ -70,6 +70,7 @@ def over_series(
     """
     keys = list(hot.columns)
     if not hot:
+        rows = in_bounded_tasks(rows, hot.total_rows, *keys)
         return compute(rows, Window.partitionBy(*keys).orderBy(*order))
 
     sliced = _Cuts(rows.where(hot.holds()), [*keys, *order], hot).with_slice(rows)
@@ -82,7 +83,8 @@ def over_series(
         .where(f"_from_end <= {reach}")
         .withColumn("_slice", F.expr(f"explode(sequence(_slice + 1, _slice + {reach}))"))
     )
-    computed = compute(stack_by_name([sliced, borrowed]), within_slice.orderBy(*order))
+    slices = in_bounded_tasks(stack_by_name([sliced, borrowed]), hot.total_rows, *keys, "_slice")
+    computed = compute(slices, within_slice.orderBy(*order))
     return computed.where("_from_end IS NULL").drop("_slice", "_from_end")
 
 
@@ -103,7 +105,8 @@ def with_ranks(
     ranked = large
     for value in values:
         ranked = _rank_in_slices(ranked, large, hot, groups, value, row_id)
-    return _rank_whole_groups(spread(small, *groups), groups, values).unionByName(ranked)
+    small = spread(small, *groups, row_count=small.count())
+    return _rank_whole_groups(small, groups, values).unionByName(ranked)
 
 
 def _rank_whole_groups(rows: DataFrame, groups: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -146,7 +149,7 @@ def _rank_in_slices(
         "group_rows": F.col("_total"),
     }
     return (
-        _rank_whole_groups(spread(salted, *piece), piece, [value])
+        _rank_whole_groups(spread(salted, *piece, row_count=stored.count()), piece, [value])
         .join(F.broadcast(sizes), [*groups, "_slice"])
         .withColumns(overall)
         .drop("_slice", "_salt", "_size", "_end", "_total")

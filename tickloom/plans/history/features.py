@@ -144,8 +144,10 @@ def long_series(features: DataFrame) -> DataFrame:
 
 def target_pairs(features: DataFrame) -> DataFrame:
     """One row per row and volume `feature` for which both its `value` and the return exist."""
-    kept = ["row_id", "ticker", "ts", TARGET]
-    pairs = features.dropna(subset=TARGET).unpivot(kept, list(VOLUME_FEATURES), "feature", "value")
+    # Unlike `unpivot`, a generator keeps the partitioning of its input.
+    entries = ", ".join(f"'{name}', double({name})" for name in VOLUME_FEATURES)
+    stacked = f"stack({len(VOLUME_FEATURES)}, {entries}) AS (feature, value)"
+    pairs = features.dropna(subset=TARGET).selectExpr("row_id", "ticker", "ts", TARGET, stacked)
     return pairs.dropna(subset="value").select("row_id", "feature", "ticker", "ts", TARGET, "value")
 
 

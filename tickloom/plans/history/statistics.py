@@ -1,5 +1,7 @@
 """How volume relates to returns, ticker by ticker, and how many tickers trade at all."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from tickloom.functions.dates import day_as_written
 from tickloom.functions.numbers import correlation, varies
 from tickloom.operators.ordered import with_ranks
 from tickloom.operators.skew import HotKeys
-from tickloom.operators.tables import computed_once
-from tickloom.plans.history.features import target_pairs
+from tickloom.operators.tables import computed_once, in_bounded_tasks
+from tickloom.plans.history.features import VOLUME_FEATURES, target_pairs
 
 _MIN_PAIRS = 3
 
@@ -17,8 +19,16 @@ def return_correlations(features: DataFrame, hot: HotKeys) -> DataFrame:
     """Pearson's and Spearman's correlation of each volume feature with the return, per ticker.
 
     Values that agree to twelve decimals tie, and ties share their mean rank. `hot` holds the
-    tickers that are too large to rank in one task.
+    tickers that are too large to rank in one task. The others are shuffled as whole rows, which
+    become pairs only in the task that ranks them.
     """
+    usual = features.where(~hot.holds()) if hot else features
+    usual = in_bounded_tasks(usual, hot.total_rows * len(VOLUME_FEATURES), "ticker")
+    found = _correlations(usual, replace(hot, pieces_by_hash={}))
+    return found.unionByName(_correlations(features.where(hot.holds()), hot)) if hot else found
+
+
+def _correlations(features: DataFrame, hot: HotKeys) -> DataFrame:
     pairs = target_pairs(features).selectExpr(
         "row_id",
         "ticker",
