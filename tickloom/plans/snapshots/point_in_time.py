@@ -1,53 +1,44 @@
 """Every day's snapshot as it was known on that day, and what has changed since.
 
-Running the daily job for each day would handle each line some sixty times. But on most days a
-ticker is *settled*: every bar in its look-back had already arrived in its final version, so one
-pass of windows over the corrected history gives its snapshot. Only the other days are replayed
-from the versions that were known at the time.
+Running the daily job for each day would shuffle each line some sixty times. Instead the days are
+cut into periods, a line goes to each period that can see it, and a task works out all days of one
+period for its tickers. A ticker is *settled* on a day if every bar in its look-back had already
+arrived in its final version; only the other days can have been restated.
 """
 
 import datetime as dt
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import quoted
 from tickloom.functions.dates import is_one_of
 from tickloom.functions.windows import up_to_here
 from tickloom.operators.lookback import lookback_join
-from tickloom.operators.skew import find_hot_keys, reduce_hot_copies
-from tickloom.operators.tables import drop_columns, spread
+from tickloom.operators.skew import HotKeys, find_hot_keys, reduce_hot_copies
+from tickloom.operators.tables import distinct_days, drop_columns, spread
 from tickloom.plans.defaults import LOOKBACK_DAYS
 from tickloom.plans.prices.bars import (
-    LONG_WINDOW,
-    SHORT_WINDOW,
+    MEASURES,
     last_line_per_day,
     newest_measures,
     ticker_days,
     typed_lines,
-    with_returns,
-    with_volatilities,
 )
 from tickloom.plans.prices.risk import NEGLIGIBLE
 from tickloom.plans.snapshots.daily import DROPPED_COLUMNS, snapshot_columns
+from tickloom.plans.snapshots.lookbacks import measured_days, whole_tickers
+from tickloom.session import task_rows
 
 RESTATED_MEASURES = ("log_return", "volatility_p21", "volatility_p60")
 
-# Up to this many days, replaying every ticker costs less than a pass of windows.
+# Up to this many days, replaying every ticker costs less than dealing them into periods.
 _FEW_DAYS = 2
 
-# How many bars back each measure reaches.
-_REACH = {
-    "previous_close": 1,
-    "simple_return": 1,
-    "log_return": 1,
-    "overnight_log_ret": 1,
-    "today_volatility_p21": SHORT_WINDOW - 1,
-    "volatility_p21": SHORT_WINDOW,
-    "overnight_volatility_p21": SHORT_WINDOW,
-    "volatility_p60": LONG_WINDOW,
-}
-
 
 def to_versions(lines: DataFrame) -> DataFrame:
     """What the day files say about each ticker and day, as typed lines.
@@ -55,29 +46,45 @@ def to_versions(lines: DataFrame) -> DataFrame:
     Of a hot ticker's lines, only each file's last word on a day is kept. The functions below read
     versions more than once, so store them first.
     """
-    hot = find_hot_keys(lines, ["ticker"])
-    versions = typed_lines(drop_columns(lines, DROPPED_COLUMNS))
+    return thinned_versions(all_versions(lines), find_hot_keys(lines, ["ticker"]))
+
+
+def all_versions(lines: DataFrame) -> DataFrame:
+    """The first half of `to_versions`, which reads the lines just once."""
+    return typed_lines(drop_columns(lines, DROPPED_COLUMNS))
+
+
+def thinned_versions(versions: DataFrame, hot: HotKeys) -> DataFrame:
+    """The second half of `to_versions`."""
     return reduce_hot_copies(versions, hot, ["date", "file_date"], "row_id")
 
 
+def days_with_rows(
+    versions: DataFrame, days: Sequence[dt.date], lookback_days: int = LOOKBACK_DAYS
+) -> list[dt.date]:
+    """Those of the `days` whose snapshot is not empty."""
+    on_time = versions.where(f"date_diff(date, file_date) BETWEEN 0 AND {lookback_days}")
+    return sorted(set(days).intersection(distinct_days(on_time, "date")))
+
+
 def published_snapshots(
     versions: DataFrame, days: Sequence[dt.date], lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The rows that the daily job gives on each of the `days`."""
-    is_wanted = is_one_of("date", days)
+    """The rows that the daily job gives on each of the `days`. A task holds only one period."""
     if len(days) <= _FEW_DAYS:
-        wanted = versions.where(is_wanted).selectExpr("ticker", "date AS as_of").distinct()
-        return replay(versions, wanted, lookback_days)
+        wanted = versions.where(is_one_of("date", days)).selectExpr("ticker", "date AS as_of")
+        return replay(versions, wanted.distinct(), lookback_days)
+
+    names = snapshot_columns(versions)
+    blanks = dict.fromkeys(MEASURES, F.lit(None).cast("double"))
+    schema = versions.withColumns(blanks).select(*map(quoted, names)).schema
 
-    bars = _final_bars(versions, lookback_days)
-    first_day = F.date_sub("date", lookback_days)
-    in_lookback = {
-        name: F.when(F.lag("date", reach).over(ticker_days()) >= first_day, F.col(name))
-        for name, reach in _REACH.items()
-    }
-    settled = with_volatilities(with_returns(bars)).withColumns(in_lookback).where("settled")
-    replayed = replay(versions, _unsettled_days(bars.where(is_wanted)), lookback_days)
-    return settled.where(is_wanted).select(snapshot_columns(versions)).unionByName(replayed)
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_tickers(batches):
+            yield measured_days(batch, lookback_days).select(names)
+
+    dealt = _by_period(versions, days, lookback_days)
+    return dealt.sortWithinPartitions("ticker", "date", "row_id").mapInArrow(measure, schema)
 
 
 def replay(versions: DataFrame, wanted: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -122,6 +129,28 @@ def restatements(
     )
 
 
+def _by_period(versions: DataFrame, days: Sequence[dt.date], lookback_days: int) -> DataFrame:
+    """Give each task what one period can see of some tickers, with its own days marked `wanted`.
+
+    Periods are longer than the look-back, so a version goes to two at most.
+    """
+    spark, length = versions.sparkSession, (max(days) - min(days)).days + 1
+    periods = max(1, length // (max(lookback_days, LOOKBACK_DAYS) + 1))
+    offset, span = f"date_diff(date, DATE '{min(days)}')", math.ceil(length / periods)
+    own, last = f"floor({offset} / {span})", f"floor(({offset} + {lookback_days}) / {span})"
+    offered = versions.withColumn("period", F.expr(f"explode(sequence({own}, {last}))"))
+    offered = offered.where(f"period BETWEEN 0 AND {periods - 1}")
+    sizes = dict(offered.groupBy("period").count().collect())
+    # About half of a task's rows are only looked back on.
+    share = min(2 * task_rows(spark), sum(sizes.values()) / spark.sparkContext.defaultParallelism)
+    tasks = [max(1, round(sizes.get(period, 0) / max(share, 1))) for period in range(periods)]
+    period = F.col("period").cast("int")
+    before = F.lit(list(accumulate(tasks, initial=0)))[period]
+    task = before + F.pmod(F.hash("ticker"), F.lit(tasks)[period])
+    wanted = is_one_of("date", days) & F.expr(f"period = {own}")
+    return offered.repartitionById(sum(tasks), task).withColumn("wanted", wanted).drop("period")
+
+
 def _final_bars(versions: DataFrame, lookback_days: int) -> DataFrame:
     """The corrected bars, each marked with whether the ticker was `settled` on its day."""
     # A late bar is unseen until its file comes. One sent ahead of its day leaves the look-back

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.paths import path_day
+from tickloom.operators.skew import find_hot_keys
 from tickloom.operators.tables import latest_by
 from tickloom.plans.defaults import LOOKBACK_DAYS
 from tickloom.plans.prices.bars import (
@@ -18,8 +19,8 @@ from tickloom.plans.prices.bars import (
     newest_measures,
     typed_lines,
 )
-from tickloom.plans.snapshots.backfill import SnapshotArchive
-from tickloom.plans.snapshots.point_in_time import to_versions
+from tickloom.plans.snapshots.backfill import SnapshotArchive, within_reach
+from tickloom.plans.snapshots.point_in_time import all_versions, thinned_versions
 from tickloom.sources.dated import DatedFile, list_dated_files, template_glob
 from tickloom.sources.delimited import CsvFiles
 from tickloom.sources.stored import StoredTable
@@ -82,7 +83,11 @@ class DailySnapshots(StreamJob):
             log.warning("the file of %s missed the snapshots up to %s", first, max(published))
         for step in batched(waiting, self._days_per_step):
             self._keep_versions(step)
-            self._archive.publish(self._versions.read(), [file.day for file in step])
+            days = [file.day for file in step]
+            # Hot tickers are counted among the stored rows, so that no file is unzipped twice.
+            versions = within_reach(self._versions.read(), days, self._lookback.days)
+            hot = find_hot_keys(versions, ["ticker"])
+            self._archive.publish(thinned_versions(versions, hot), days)
 
     def read(self) -> DataFrame:
         return self._archive.read()
@@ -94,7 +99,7 @@ class DailySnapshots(StreamJob):
         if unread and (files := CsvFiles(self.spark, list(unread.values()))):
             ignore_ids = notes["ignore_ids"] or not files.all_have("row_id")
             self._versions.write(
-                to_versions(day_file_lines(files, ignore_ids=ignore_ids)),
+                all_versions(day_file_lines(files, ignore_ids=ignore_ids)),
                 self._versions.last_batch() + 1,
                 {"read": [*notes["read"], *unread], "ignore_ids": ignore_ids},
                 retain=F.col("file_date") >= step[0].day - self._lookback,
