@@ -1,7 +1,9 @@
+import gc
 from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -161,6 +163,27 @@ def test_linked_groups_equal_brute_force(spark, panel, small_tiles, block_series
     assert {row.name: (row.links, row.component) for row in found.collect()} == expected
 
 
+def test_linking_long_series_holds_one_block_and_no_copy_of_it(spark, monkeypatch):
+    count, length, correlate = 6_000, 200, correlation.pairwise_correlation
+    block_bytes = count // 2 * length * 12
+
+    def watched(left, right, min_days):
+        held = [found for found in gc.get_objects() if type(found) in (pa.RecordBatch, pa.Table)]
+        if sum(rows.nbytes for rows in held) > 2 * block_bytes:
+            raise MemoryError("a task holds more than both of its blocks")
+        return correlate(left, right, min_days)
+
+    monkeypatch.setattr(correlation, "pairwise_correlation", watched)
+    series = spark.range(count).selectExpr(
+        "string(id) AS name",
+        "'k' AS kind",
+        f"transform(sequence(1, {length}), n -> date_from_unix_date(n)) AS date",
+        f"transform(sequence(1, {length}), n -> double(xxhash64(id DIV 2, n))) AS value",
+    )
+    found = correlation.linked_groups(series, "name", "value", "kind", 0.8, 60, count // 2)
+    assert found.agg(F.sum("links"), F.count_distinct("component")).first() == (count, count // 2)
+
+
 def test_approximate_peers_find_planted_twins_among_many(spark):
     random = np.random.default_rng(1)
     base = random.normal(size=(60, 3_000))

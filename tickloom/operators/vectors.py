@@ -1,15 +1,20 @@
 """Series held as one array per row, for numpy work inside tasks."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows handed to numpy at once, which bounds a task's memory whatever Spark's batch size.
 CHUNK_ROWS = 512
 
+# The values of some key columns, and consecutive rows that have them.
+Run = tuple[tuple[pa.Scalar, ...], pa.RecordBatch]
+
 
 def collect_series(
     rows: DataFrame, key: str, values: Sequence[str], *extras: Column, where: Column | None = None
@@ -31,6 +36,26 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, CHUNK_ROWS)
 
 
+def equal_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Run]:
+    """The batches, cut wherever one of the `keys` changes. No key may be null."""
+    for batch in filter(len, batches):
+        changes = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]
+        for start, end in pairwise([0, *(np.flatnonzero(np.any(changes, axis=0)) + 1), len(batch)]):
+            yield tuple(batch[key][start] for key in keys), batch[start:end]
+
+
+def rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of `size`, of which only the last may be shorter."""
+    waiting = []
+    for batch in batches:
+        while len(batch) >= (missing := size - sum(map(len, waiting))):
+            yield pa.concat_batches([*waiting, batch[:missing]])
+            waiting, batch = [], batch[missing:]
+        waiting.append(batch)
+    if any(map(len, waiting)):
+        yield pa.concat_batches(waiting)
+
+
 def flat(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All entries of a list column end to end, with NaN for null, and the length of each list."""
     if isinstance(lists, pa.ChunkedArray):
