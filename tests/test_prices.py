@@ -3,12 +3,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import markets
 from tests.awkward import days
 from tests.compare import assert_same_rows, defined
+from tests.stages import recorded_stages, rows_per_task
 from tests.stops import stopped_at_commit
 from tickloom.operators.tables import small_table
 from tickloom.plans.prices import ingest
-from tickloom.plans.prices.bars import VOLATILITIES, with_returns, with_volatilities
+from tickloom.plans.prices.bars import VOLATILITIES, to_bars, with_returns, with_volatilities
 from tickloom.plans.prices.queries import load_lines
 from tickloom.plans.prices.risk import with_ewma_volatility
 
@@ -59,3 +61,10 @@ def test_a_stopped_merge_stays_readable_and_resumes(spark, awkward_dir, tmp_path
     expected = defined(awkward_dir, "price_table_upsert")
     assert_same_rows(ingest.merge_day_files(lines, table, files_per_batch=70), expected)
     assert_same_rows(ingest.merge_day_files(lines, table), expected)
+
+
+def test_more_lines_make_more_tasks_for_the_ewma_not_larger_ones(spark, small_tasks):
+    bars = with_ewma_volatility(with_returns(to_bars(markets.price_lines(spark, 600, 10))))
+    with recorded_stages(spark) as stages:
+        assert bars.toArrow()["ewma_volatility"].drop_null().length() == 600 * 9
+    assert rows_per_task(stages) <= small_tasks
