@@ -126,9 +126,12 @@ def delivery_report(lines: DataFrame) -> DataFrame:
 def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """Runs of bars with one and the same close: halts or stuck feeds, which understate risk."""
     moved = ~(F.lag("close").over(ticker_days()) == F.col("close")).eqNullSafe(True)
+    stays = F.lead("close").over(ticker_days()) == F.col("close")
     last_move = F.expr("max(if(moved, date, NULL))").over(up_to_here(ticker_days()))
     return (
-        bars.withColumn("moved", moved)
+        bars.withColumns({"moved": moved, "stays": stays})
+        # Most bars are a run of one, and would each take an entry in the aggregation.
+        .where("stays OR NOT moved" if min_bars > 1 else "true")
         .withColumn("start_date", last_move)
         .groupBy("ticker", "start_date")
         .agg(
