@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import DateLike, as_instant, utc_day
 from tickloom.functions.windows import last_rows
 from tickloom.operators.ordered import over_series
-from tickloom.operators.skew import drop_copies, find_hot_keys, salted_join
+from tickloom.operators.skew import HotKeys, drop_copies, find_hot_keys
 from tickloom.operators.tables import in_bounded_tasks, stack_by_name
 from tickloom.plans.defaults import HOME_MARKET, STUDY_END, STUDY_START
 from tickloom.plans.history.features import (
@@ -63,36 +63,46 @@ class VolumeFeatures(StreamJob):
         return rows.where(F.col("ts") <= as_instant(self._end))
 
     def store(self, batch: DataFrame, number: int) -> None:
+        arrived = batch.count()
         tails = self._tails.read(batch.select("ticker").distinct())
         arrivals = batch.groupBy("ticker").agg(F.min("ts").alias("earliest_new"))
         is_late = F.expr("earliest_new <= array_max(tail.ts)")
         with cached(arrivals.join(tails, "ticker").withColumn("late", is_late)) as known:
-            parts = [batch.withColumn("new", F.lit(True))]
-            parts.append(known.where("NOT late").select(F.inline("tail")))
-            late = known.where("late").select("ticker", "earliest_new")
-            if not late.isEmpty():
-                parts.append(_history_since(late, self._rows.read_near(late.select("ticker"))))
-            with cached(stack_by_name(parts)) as rows:
-                self._features.write(self._revised_features(rows), number)
-            self._rows.write(batch, number)
+            rows = stack_by_name([batch.withColumn("new", F.lit(True)), self._neighbours(known)])
+            hot = find_hot_keys(rows, ["ticker"])
+            self._features.write(self._revised_features(rows, hot), number, row_count=arrived)
+            self._rows.write(batch, number, row_count=arrived)
             self._tails.write(_tails(batch.unionByName(known.select(F.inline("tail")))), number)
 
     def read(self) -> DataFrame:
         return self._features.read()
 
-    def _revised_features(self, rows: DataFrame) -> DataFrame:
+    def _neighbours(self, known: DataFrame) -> DataFrame:
+        """Stored rows, among them all that the batch's rows follow or revise.
+
+        The history is never shuffled just to pick these: that would cost more than it saves.
+        """
+        late = known.where("late").select("ticker", "earliest_new")
+        late_count = late.count()
+        if late_count > _BROADCAST_SHARE * task_rows(self.spark):
+            return self._rows.read_near(known.select("ticker"))
+        tails = known.where("NOT late").select(F.inline("tail"))
+        if not late_count:
+            return tails
+        return tails.unionByName(_history_since(late, self._rows.read_near(late.select("ticker"))))
+
+    def _revised_features(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
         def revise(series_rows: DataFrame, series: WindowSpec) -> DataFrame:
             follows_new = F.bool_or("new").over(last_rows(series, FEATURE_REACH + 1))
             return add_features(series_rows.withColumn("revised", follows_new), series)
 
-        hot = find_hot_keys(rows, ["ticker"])
         features = over_series(rows, hot, time_order(), FEATURE_REACH, revise)
         return features.where("revised").where(in_period(self._start, self._end))
 
 
 def _history_since(late: DataFrame, history: DataFrame) -> DataFrame:
     """Each late ticker's stored rows from its `earliest_new` instant on, and the two before."""
-    rows = salted_join(history, late, find_hot_keys(history, ["ticker"]), ["row_id"])
+    rows = history.join(F.broadcast(late), "ticker")
     lead_in = _last_rows(rows.where("ts < earliest_new"))
     return rows.where("ts >= earliest_new").unionByName(lead_in).drop("earliest_new")
 
