@@ -11,7 +11,7 @@ from tickloom.operators.tables import distinct_days
 from tickloom.plans.defaults import LOOKBACK_DAYS
 from tickloom.plans.prices.bars import MEASURES
 from tickloom.plans.snapshots.daily import folder_column, folder_name
-from tickloom.plans.snapshots.point_in_time import published_snapshots, to_versions
+from tickloom.plans.snapshots.point_in_time import days_with_rows, published_snapshots, to_versions
 from tickloom.sources.delimited import as_struct, read_written_csv
 from tickloom.sources.sinks import write_csv_folders
 from tickloom.storage import CommitLog, FileSystem, materialize
@@ -53,7 +53,8 @@ class SnapshotArchive:
         versions = within_reach(versions, days, self._lookback_days)
         rows = published_snapshots(versions, days, self._lookback_days)
         rows = rows.to(as_struct(SNAPSHOT_SCHEMA)).withColumn("folder", folder_column("date"))
-        write_csv_folders(rows, self._output_dir, "folder", list(map(folder_name, days)))
+        filled = list(map(folder_name, days_with_rows(versions, days, self._lookback_days)))
+        write_csv_folders(rows, self._output_dir, "folder", list(map(folder_name, days)), filled)
         self._progress.add({"days": sorted(map(str, finished + days))})
 
     def read(self, days: Sequence[dt.date] | None = None) -> DataFrame:
